@@ -1,0 +1,172 @@
+"""One round of gradient boosting, in two halves: what is read off each block, and what is decided from the sums."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from flatgauge.domain import SEED
+from flatgauge.models.bins import Bins
+from flatgauge.models.blocks import Block, SetSummary
+from flatgauge.models.forest import Forest, Node, Tree
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """How to boost. The shares are those of the rows and of the inputs that each tree may use."""
+
+    rounds: int = 100
+    learning_rate: float = 0.1
+    leaves: int = 31
+    min_leaf_rows: int = 20
+    row_share: float = 1.0
+    input_share: float = 1.0
+    l2_penalty: float = 0.0
+    max_depth: int = 20
+    log_target: bool = False
+    seed: int = SEED
+
+    @property
+    def waves(self) -> int:
+        """A tree splits its most promising leaves in this many steps: two more than a balanced tree would need."""
+        return min(self.max_depth, math.ceil(math.log2(self.leaves)) + 2)
+
+
+class Split(NamedTuple):
+    """Split number k moves the rows of leaf `parent` that pass `compare(code, bin)` to the new leaf k + 1."""
+
+    parent: int
+    compare: np.ufunc
+    bin: int
+
+
+class FittedTree(NamedTuple):
+    splits: list[Split]
+    values: np.ndarray
+    n_rows: np.ndarray
+
+
+class GrowingTree:
+    """Chooses splits from histograms summed over all blocks.
+
+    The smaller side of a split becomes the new leaf. Only its histogram has to be read: the other is the difference.
+    """
+
+    def __init__(self, settings: BoostingSettings, bins: Bins, seed: int):
+        self.settings, self.bins, self.seed = settings, bins, seed
+        self.splits: list[Split] = []
+        self.unread = range(1)
+        self.waves_left = settings.waves
+        self.histograms = np.empty((settings.leaves, bins.count), complex)
+        self.options: dict[int, tuple[float, int, bool]] = {}
+        usable = np.random.default_rng(seed).permutation(bins.n_inputs) < settings.input_share * bins.n_inputs
+        self.candidates = bins.candidates[usable[bins.input_of[bins.candidates]]]
+
+    def grow(self, histograms: np.ndarray) -> None:
+        """Take the histograms of the `unread` leaves, and make the next wave of splits."""
+        settings, new = self.settings, list(self.unread)
+        parents = [self.splits[leaf - 1].parent for leaf in new if leaf]
+        self.histograms[new] = histograms
+        self.histograms[parents] -= histograms[: len(parents)]
+        changed = self.histograms[parents + new]
+        best = self.bins.best_splits(changed, settings.min_leaf_rows, settings.l2_penalty, self.candidates)
+        inside_is_smaller = 2 * best.inside.imag <= best.total.imag
+        self.options.update(zip(parents + new, zip(best.gain.tolist(), best.bin.tolist(), inside_is_smaller.tolist())))
+
+        quota = math.ceil((settings.leaves - len(self.options)) / self.waves_left)
+        for leaf in sorted(self.options, key=self.options.get, reverse=True)[:quota]:
+            gain, bin_no, move_inside = self.options[leaf]
+            if gain > 0:
+                outside, inside = (np.greater, np.less_equal) if bin_no < self.bins.n_ordered else (np.not_equal, np.equal)
+                self.splits.append(Split(leaf, inside if move_inside else outside, bin_no))
+        self.waves_left -= 1
+        self.unread = range(self.unread.stop, len(self.splits) + 1) if self.waves_left else range(0)
+
+    def finish(self, leaf_counters: np.ndarray) -> FittedTree:
+        """Give each leaf its shrunken mean residual."""
+        means = leaf_counters.real / np.maximum(leaf_counters.imag + self.settings.l2_penalty, 1)
+        return FittedTree(self.splits, np.rint(self.settings.learning_rate * means), leaf_counters.imag.astype(int))
+
+
+class BlockReader:
+    """Follows the rows of one block down one tree and sums their residuals."""
+
+    def __init__(self, block: Block, bins: Bins, settings: BoostingSettings, seed: int):
+        self.block, self.bins, self.n_splits = block, bins, 0
+        self.leaf = np.zeros(len(block.rents), np.min_scalar_type(settings.leaves))
+        self.is_used = block.is_train & (block.lottery(seed) <= np.uint32(settings.row_share * (2**32 - 1)))
+
+    def follow(self, splits: Sequence[Split]) -> BlockReader:
+        """Apply the splits that have not been applied yet."""
+        for split in splits[self.n_splits :]:
+            self.n_splits += 1
+            moves = split.compare(self.block.columns[self.bins.column_of[split.bin]], split.bin)
+            moves &= self.leaf == split.parent
+            np.maximum(self.leaf, moves.view(np.uint8) * self.leaf.dtype.type(self.n_splits), out=self.leaf)
+        return self
+
+    def histograms(self, residuals: np.ndarray, leaves: range) -> np.ndarray:
+        """Histograms of the newest leaves."""
+        rows = (self.is_used & (self.leaf >= leaves.start)).nonzero()[0]
+        codes, nodes = self.block.codes.take(rows, axis=0), self.leaf.take(rows) - leaves.start
+        return self.bins.histograms(codes, residuals.take(rows) + 1j, nodes, len(leaves))
+
+    def leaf_counters(self, residuals: np.ndarray) -> np.ndarray:
+        """Sum of residuals and number of rows in every leaf."""
+        rows = self.is_used.nonzero()[0]
+        counters = np.zeros(self.n_splits + 1, complex)
+        np.add.at(counters, self.leaf.take(rows), residuals.take(rows) + 1j)
+        return counters
+
+
+@dataclass(frozen=True)
+class Fit:
+    """One model to boost: a set and the settings. Residuals and leaf values are whole numbers of the set's unit."""
+
+    set_no: int
+    summary: SetSummary
+    settings: BoostingSettings
+
+    @property
+    def unit(self) -> float:
+        return self.summary.unit(self.settings.log_target)
+
+    @property
+    def start(self) -> int:
+        """The prediction before the first tree: the mean label."""
+        return round((self.summary.mean_log_rent if self.settings.log_target else self.summary.mean_rent) / self.unit)
+
+    def reader(self, block: Block, seed: int = 0) -> BlockReader:
+        return BlockReader(block, self.summary.bins, self.settings, seed)
+
+    def first_residuals(self, block: Block) -> np.ndarray:
+        labels = np.log1p(block.rents) if self.settings.log_target else block.rents
+        return np.rint(labels / self.unit) - self.start
+
+    def held_out_errors(self, block: Block, residuals: np.ndarray) -> complex:
+        """Sum of the absolute errors in euros, and number, of the block's held-out rows."""
+        output = (self.first_residuals(block) - residuals + self.start) * self.unit
+        errors = np.abs(block.rents - (np.expm1(output) if self.settings.log_target else output))[~block.is_train]
+        return complex(math.fsum(errors), len(errors))
+
+    def forest(self, trees: Sequence[FittedTree]) -> Forest:
+        """The portable form. The first tree's leaves carry the starting prediction."""
+        offsets = [self.start] + [0] * (len(trees) - 1)
+        return Forest([self._portable(tree, offset) for tree, offset in zip(trees, offsets)], self.settings.log_target)
+
+    def _portable(self, tree: FittedTree, offset: int) -> Tree:
+        """Undo the splits from last to first: split k is placed at position k, and the leaves follow the splits."""
+        n_splits, values = len(tree.splits), (tree.values + offset) * self.unit
+        nodes = [None] * n_splits + [Node(*leaf) for leaf in zip(tree.n_rows.tolist(), values.tolist())]
+        top_of_leaf = list(range(n_splits, len(nodes)))
+        for position, split in reversed(list(enumerate(tree.splits))):
+            moved, stayed = top_of_leaf[position + 1], top_of_leaf[split.parent]
+            left, right = (moved, stayed) if split.compare in (np.less_equal, np.not_equal) else (stayed, moved)
+            test = self.summary.bins.test(split.bin)
+            nodes[position] = Node(nodes[left].n_rows + nodes[right].n_rows, None, test, left, right)
+            top_of_leaf[split.parent] = position
+        return nodes
