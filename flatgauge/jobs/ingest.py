@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatgauge.domain import LISTING_ID
+from flatgauge.domain import FLAT, LISTING_ID, POSTING_ORDER
+from flatgauge.jobs.workspace import log
+from flatgauge.operators.duplicates import drop_duplicates
 from flatgauge.operators.reshape import without_nan
 from flatgauge.session import run_together
 from flatgauge.sources import schemas
@@ -46,6 +48,15 @@ def upsert_feed(spark: SparkSession, listings: str, feed: str, output: str, quar
     return merged
 
 
+def remove_reposts(spark: SparkSession, listings: str, output: str, keep: str = "first") -> DataFrame:
+    """Write the listings with only the `first` or the `last` posting of each flat, or with `none` of a reposted one."""
+    stored = read_table(spark, listings, schemas.LISTINGS, "listings")
+    kept = publish(drop_duplicates(stored, FLAT, keep, POSTING_ORDER), output)
+    n_before, n_after = stored.count(), kept.count()
+    log.info("Removed %d of %d rows (%.1f%%)", n_before - n_after, n_before, 100 * (n_before - n_after) / max(n_before, 1))
+    return kept
+
+
 def ingest_log(spark: SparkSession, request_log: str, output: str) -> DataFrame:
     """Write the log's readable lines as a typed table and quarantine the others. Returns both, with `readable`."""
     lines = read_log(spark, request_log)

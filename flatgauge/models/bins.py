@@ -15,17 +15,19 @@ import numpy as np
 
 from flatgauge.models.forest import InputLayout
 
+# In place of a split's bin: the node is not split.
+LEAF = -1
+
 # A 0/1 input is tested against this threshold.
 CATEGORY_THRESHOLD = 0.5
 
 
 class BestSplits(NamedTuple):
-    """Per node: its best bin, the gain of splitting there (0 if it cannot), and the counters inside and in total."""
+    """Per node: the position of its best candidate, the gain there (not positive if none helps) and the inside counter."""
 
-    bin: np.ndarray
+    position: np.ndarray
     gain: np.ndarray
     inside: np.ndarray
-    total: np.ndarray
 
 
 class Bins:
@@ -62,31 +64,41 @@ class Bins:
 
     def histograms(self, codes: np.ndarray, counters: np.ndarray, nodes: np.ndarray, n_nodes: int) -> np.ndarray:
         """Add each row's counter to its bins in the histogram of its node."""
-        cells = codes + (nodes.astype(np.intp) * self.count)[:, None] if n_nodes > 1 else codes
         totals = np.zeros(n_nodes * self.count, complex)
-        np.add.at(totals, cells.ravel(), counters.repeat(self.n_columns))
+        offsets = nodes.astype(np.min_scalar_type(len(totals))) * self.count
+        cells = codes.ravel() + offsets.repeat(self.n_columns) if n_nodes > 1 else codes.ravel()
+        np.add.at(totals, cells, counters.repeat(self.n_columns))
         return totals.reshape(n_nodes, self.count)
 
-    def best_splits(
-        self, histograms: np.ndarray, min_rows: int, l2_penalty: float = 0.0, candidates: np.ndarray | None = None
-    ) -> BestSplits:
-        """For each histogram, the split that lowers the penalised squared error most and leaves `min_rows` a side."""
-        candidates = self.candidates if candidates is None else candidates
+    def insides(self, histograms: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """Per histogram, the counter inside each candidate split and, last, the total. Uses up the histograms."""
         total = histograms[:, : self.starts[1]].sum(axis=1) if self.cuts else histograms.sum(axis=1) / self.n_columns
-        if not len(candidates):
-            return BestSplits(np.zeros(len(total), int), np.zeros(len(total)), total, total)
-        running = histograms.copy()
-        running[:, self.starts[1:-1]] -= total[:, None]
-        ranges = running[:, : self.n_ordered]
+        # Each feature's ranges add up to the total, so taking it off where a feature starts restarts the running sum.
+        histograms[:, self.starts[1:-1]] -= total[:, None]
+        ranges = histograms[:, : self.n_ordered]
         ranges.cumsum(axis=1, out=ranges)
-        inside = running.take(candidates, axis=1)
+        return np.concatenate([histograms.take(candidates, axis=1), total[:, None]], axis=1)
+
+    def best_bins(self, histograms: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per histogram: the bin of the best split over all inputs or else `LEAF`, its inside counter and the total."""
+        insides = self.insides(histograms, self.candidates)
+        best = best_splits(insides, min_rows)
+        return np.where(best.gain > 0, np.append(self.candidates, LEAF)[best.position], LEAF), best.inside, insides[:, -1]
 
-        def score(sums: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
-            return sums * sums / (n_rows + max(l2_penalty, 1e-12))
 
-        n_inside, n_outside = inside.imag, total.imag[:, None] - inside.imag
-        scores = score(inside.real, n_inside) + score(total.real[:, None] - inside.real, n_outside)
-        scores *= np.minimum(n_inside, n_outside) >= min_rows
-        best = np.arange(len(total)), scores.argmax(axis=1)
-        gain = scores[best] - score(total.real, total.imag) * (1 + 1e-10)
-        return BestSplits(candidates[best[1]], np.maximum(gain, 0), inside[best], total)
+def best_splits(insides: np.ndarray, min_rows: int, l2_penalty: float = 0.0) -> BestSplits:
+    """Per row of `Bins.insides`, the split that lowers the penalised squared error most and leaves `min_rows` a side.
+
+    With weights a and b (rows plus penalty) and sums s and t on the two sides, s²/a + t²/b is a constant of the node plus
+    (a + b) / ab times the square of what s exceeds its share of s + t by. The product ab also tells a side that is too small.
+    """
+    total, least = insides[:, -1:], min_rows - 0.5 + l2_penalty
+    weight, inside_weight = np.maximum(total.imag, 1) + 2 * l2_penalty, insides.imag + l2_penalty
+    balance = inside_weight * (weight - inside_weight)
+    excess = insides.real - inside_weight * (total.real / weight)
+    is_allowed = balance > np.where(weight > 2 * least, least * (weight - least), np.inf)
+    scores = excess * excess / np.where(is_allowed, balance, np.inf)
+    best = np.arange(len(scores)), scores.argmax(axis=1)
+    total, weight = total[:, 0], weight[:, 0]
+    cost_of_second_leaf = total.real**2 * l2_penalty / (weight * (weight - l2_penalty))
+    return BestSplits(best[1], scores[best] * weight - cost_of_second_leaf, insides[best])

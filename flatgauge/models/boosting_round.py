@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 from flatgauge.domain import SEED
-from flatgauge.models.bins import Bins
+from flatgauge.models.bins import Bins, best_splits
 from flatgauge.models.blocks import Block, SetSummary
 from flatgauge.models.forest import Forest, Node, Tree
 
@@ -61,7 +61,7 @@ class GrowingTree:
         self.splits: list[Split] = []
         self.unread = range(1)
         self.waves_left = settings.waves
-        self.histograms = np.empty((settings.leaves, bins.count), complex)
+        self.insides: dict[int, np.ndarray] = {}
         self.options: dict[int, tuple[float, int, bool]] = {}
         usable = np.random.default_rng(seed).permutation(bins.n_inputs) < settings.input_share * bins.n_inputs
         self.candidates = bins.candidates[usable[bins.input_of[bins.candidates]]]
@@ -70,17 +70,24 @@ class GrowingTree:
         """Take the histograms of the `unread` leaves, and make the next wave of splits."""
         settings, new = self.settings, list(self.unread)
         parents = [self.splits[leaf - 1].parent for leaf in new if leaf]
-        self.histograms[new] = histograms
-        self.histograms[parents] -= histograms[: len(parents)]
-        changed = self.histograms[parents + new]
-        best = self.bins.best_splits(changed, settings.min_leaf_rows, settings.l2_penalty, self.candidates)
-        inside_is_smaller = 2 * best.inside.imag <= best.total.imag
-        self.options.update(zip(parents + new, zip(best.gain.tolist(), best.bin.tolist(), inside_is_smaller.tolist())))
+        insides = self.bins.insides(histograms, self.candidates)
+        if parents:
+            insides = np.concatenate([np.array([self.insides[leaf] for leaf in parents]) - insides, insides])
+        else:
+            # A split that leaves too few rows on a side of the root does so in every leaf.
+            n_inside, n_rows = insides.imag[0, :-1], insides.imag[0, -1]
+            is_possible = np.minimum(n_inside, n_rows - n_inside) >= settings.min_leaf_rows
+            self.candidates, insides = self.candidates[is_possible], insides[:, np.append(is_possible, True)]
+        best = best_splits(insides, settings.min_leaf_rows, settings.l2_penalty)
+        inside_is_smaller = 2 * best.inside.imag <= insides.imag[:, -1]
+        self.insides.update(zip(parents + new, insides))
+        self.options.update(zip(parents + new, zip(best.gain.tolist(), best.position.tolist(), inside_is_smaller.tolist())))
 
         quota = math.ceil((settings.leaves - len(self.options)) / self.waves_left)
         for leaf in sorted(self.options, key=self.options.get, reverse=True)[:quota]:
-            gain, bin_no, move_inside = self.options[leaf]
+            gain, position, move_inside = self.options[leaf]
             if gain > 0:
+                bin_no = int(self.candidates[position])
                 outside, inside = (np.greater, np.less_equal) if bin_no < self.bins.n_ordered else (np.not_equal, np.equal)
                 self.splits.append(Split(leaf, inside if move_inside else outside, bin_no))
         self.waves_left -= 1

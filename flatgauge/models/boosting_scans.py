@@ -105,7 +105,7 @@ class Progress:
         for tree in self._asking:
             if tree.unread:
                 histograms, counters = np.split(counters, [len(tree.unread) * tree.bins.count])
-                tree.grow(histograms.reshape(len(tree.unread), -1))
+                tree.grow(histograms.reshape(len(tree.unread), -1).copy())
             else:
                 self.finished.append(tree.finish(counters))
                 self.growing.popleft()

@@ -11,11 +11,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from flatgauge.models.bins import Bins
+from flatgauge.models.bins import LEAF, Bins
 from flatgauge.models.blocks import Block
 
-# In place of a split's bin: the node is a leaf, or it continues in a subtree that is stored on its own.
-LEAF, OPEN = -1, -2
+# In place of a split's bin: the node continues in a subtree that is stored on its own.
+OPEN = -2
 
 # Histograms are built for as many nodes at a time as fit in this many counters, which is about one processor cache.
 HISTOGRAM_CELLS = 32_768
@@ -78,8 +78,7 @@ class Levels:
             is_divisible = level.imag[nodes - first] >= 2 * min_rows
             sample, nodes = sample.take(is_divisible), nodes[is_divisible]
             for present, histograms in histograms_by_node(bins, sample, nodes - first):
-                best = bins.best_splits(histograms, min_rows)
-                split_bins[present], inside[present] = np.where(best.gain > 0, best.bin, LEAF), best.inside
+                split_bins[present], inside[present], _ = bins.best_bins(histograms, min_rows)
             tree = tree.extended(split_bins, level)
             level = np.column_stack([inside, level - inside])[split_bins != LEAF].ravel()
             is_split = tree.bins[nodes] != LEAF

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from flatgauge.domain import SEED
 from flatgauge.models.base import Learner, TrainingSet
-from flatgauge.models.bins import Bins
+from flatgauge.models.bins import LEAF, Bins
 from flatgauge.models.blocks import Block, PackedSets, SetSummary, records, tree_seeds
-from flatgauge.models.deep_trees import LEAF, OPEN, Levels, Sample, histograms_by_node, rows_by_node
+from flatgauge.models.deep_trees import OPEN, Levels, Sample, histograms_by_node, rows_by_node
 from flatgauge.models.forest import InputLayout, as_numpy
 from flatgauge.operators.encoding import Encoding
 from flatgauge.operators.reshape import stack
@@ -172,9 +172,9 @@ class RandomForest(Learner):
             node, bin_no, total, n = as_numpy(cells.columns)
             histogram = np.zeros((1, bins.count), complex)
             histogram[0, bin_no] = total + 1j * n
-            best = bins.best_splits(histogram, min_rows)
-            sides = dict(inside=best.inside.real, n_inside=best.inside.imag, total=best.total.real, n=best.total.imag)
-            return pa.table({"node": node[:1], "bin": np.where(best.gain > 0, best.bin, LEAF)} | sides)
+            best_bin, inside, whole = bins.best_bins(histogram, min_rows)
+            sides = dict(inside=inside.real, n_inside=inside.imag, total=whole.real, n=whole.imag)
+            return pa.table({"node": node[:1], "bin": best_bin} | sides)
 
         return (
             blocks.mapInArrow(count_bins, "node long, bin long, total double, n double")

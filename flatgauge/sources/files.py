@@ -22,6 +22,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is on a mounted file system rather than on HDFS or an object store."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return `path`, or raise an error that says what was expected there."""
     if not exists(spark, path):

@@ -12,6 +12,7 @@ from flatgauge.sources.tables import read_table
 from flatgauge.sources.versions import publish, published_versions
 from flatgauge.streaming.runner import UpsertTable, read_stream, start
 
+STATE_PARTITIONS = 2
 DAILY_DRIFT_SCHEMA = "log_day date, feature string, n_live long, psi double, verdict string"
 
 
@@ -21,12 +22,18 @@ def daily_drift_table(output: str) -> UpsertTable:
 
 
 def start_drift_stream(
-    spark: SparkSession, request_log: str, training: DataFrame, output: str, interval: str | None = None
+    spark: SparkSession,
+    request_log: str,
+    training: DataFrame,
+    output: str,
+    interval: str | None = None,
+    close_after: str | None = None,
 ) -> StreamingQuery:
     """Count arriving log lines into the training bins, and update the PSI of every day that they touch.
 
     The bins are fitted on the first start only, since the counts so far belong to them. The state is ten counters per day and
-    feature, small enough to keep for good, so there is no watermark and a line counts however late it comes.
+    feature, small enough to keep for good, so a line counts however late it comes. Where verdicts must become final, pass
+    `close_after`, such as "2 days": a watermark then closes a day once lines from that much later have been seen.
     """
     stored = f"{output}/profile"
     if not published_versions(spark, stored):
@@ -38,6 +45,8 @@ def start_drift_stream(
     else:
         lines = read_stream(spark, request_log, "json_line string", "text")
     entries = parse_log(lines).withColumn("log_day", F.to_date("logged_at")).filter(F.col("log_day").isNotNull())
-    days = profile.compare(feature_values(entries, DRIFT_FEATURES, ["log_day"]), ["log_day"])
-    verdicts = days.select("log_day", "feature", "n_live", "psi", "verdict")
-    return start(verdicts, daily_drift_table(output).upsert, output, interval, mode="update")
+    values = feature_values(entries, DRIFT_FEATURES, ["log_day"]).withColumn("day_start", F.to_timestamp("log_day"))
+    if close_after:
+        values = values.withWatermark("day_start", close_after)
+    verdicts = profile.compare(values, ["log_day", "day_start"]).select("log_day", "feature", "n_live", "psi", "verdict")
+    return start(verdicts, daily_drift_table(output).upsert, output, interval, STATE_PARTITIONS)

@@ -11,6 +11,7 @@ from flatgauge.sources import schemas
 from flatgauge.streaming.runner import UpsertTable, read_stream, start
 
 KEYS = ("scored_on", "model_name", "district")
+STATE_PARTITIONS = 4
 DAILY_ERRORS_SCHEMA = (
     "scored_on date, model_name string, district string, n long, mae double, rmse double, pct_within_100 double"
 )
@@ -29,4 +30,4 @@ def start_error_stream(spark: SparkSession, estimates: str, output: str, interva
     live = read_stream(spark, estimates, schemas.PAST_ESTIMATES).filter(F.col("stage") == "live")
     keyed = live.withColumns({"scored_on": F.to_date("scored_at"), "district": category(DISTRICT)})
     figures = measure_errors(keyed, KEYS, ["mae", "rmse", "pct_within_100"])
-    return start(figures, daily_errors_table(output).upsert, output, interval, mode="update")
+    return start(figures, daily_errors_table(output).upsert, output, interval, STATE_PARTITIONS)

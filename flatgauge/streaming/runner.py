@@ -10,12 +10,20 @@ from pyspark.sql.types import StructType
 
 from flatgauge.operators.duplicates import drop_duplicates
 from flatgauge.operators.lookup import local_frame
+from flatgauge.session import overriding
 from flatgauge.sources import files
 from flatgauge.sources.versions import append_once, appended_parts
 
 # Input per batch, so that a backlog is worked off in steps of bounded size.
 BATCH_BYTES = 64 * 2**30
 
+# On a mounted file system Spark's default starts a dozen shell commands per checkpoint file; a plain rename is atomic there.
+LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 # Every so many batches an upsert table is written in full, which bounds the changes that a reader has to merge.
 BATCHES_PER_SNAPSHOT = 32
 SNAPSHOT_SUFFIX = "-full"
@@ -35,12 +43,20 @@ def start(
     write_batch: Callable[[DataFrame, int], None],
     output: str,
     interval: str | None = None,
-    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run `write_batch` on every batch. Progress is kept inside `output`, beside what it describes."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/progress")
+    """Run `write_batch` on every batch. Progress is kept inside `output`, beside what it describes.
+
+    A stream that aggregates should name its `state_partitions`. Every one of them writes files in every batch, so their
+    number should follow the size of the state, not that of the input, which is reduced before it is shuffled.
+    """
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.foreachBatch(write_batch).trigger(**trigger).start()
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    # A query copies the session's settings when it starts.
+    with overriding(spark, settings | (LOCAL_CHECKPOINTS if files.is_local(spark, output) else {})):
+        return writer.foreachBatch(write_batch).trigger(**trigger).start()
 
 
 def batch_name(batch_id: int) -> str:
