@@ -26,7 +26,8 @@ def follow_drift(
     close_after: str | None = None,
 ) -> StreamingQuery:
     """Follow the request log and keep a drift verdict per day and feature."""
-    return drift.start_drift_stream(spark, request_log, read_modelling_table(spark, table), output, interval, close_after)
+    training = read_modelling_table(spark, table)
+    return drift.start_drift_stream(spark, request_log, training, output, interval, close_after)
 
 
 COMMANDS: dict[str, Callable] = {
@@ -73,7 +74,7 @@ OPTIONS = {
     "keep": dict(choices=("first", "last", "none"), help="which posting of a reposted flat to keep"),
     "models": dict(nargs="+", help="names of the models to compare"),
     "features": dict(nargs="+", help="numeric features to check"),
-    "candidates": dict(type=lambda count: draw_candidates(int(count)), help=f"number of settings to try ({CANDIDATES})"),
+    "candidates": dict(type=lambda count: draw_candidates(int(count)), help=f"settings to try (default {CANDIDATES})"),
     "split": dict(type=TemporalSplit, metavar="YYYY-MM-DD", help="first day of the test period"),
     "run_id": dict(help="name of the run; repeat it to resume the run"),
     "test_rows_only": dict(action="store_true", help="use only the postal codes that training held out"),

@@ -28,7 +28,8 @@ def export_assets(spark: SparkSession, table: str, model: str, output: str) -> D
 def export_options(training: DataFrame, output: str) -> DataFrame:
     """Write every category that the form's fields have in the training rows, as a table and as one JSON object."""
     spark = training.sparkSession
-    options = publish(rank_categories(training, FORM_FIELDS).toDF("field", "option_value", "place"), f"{output}/option_table")
+    ranked = rank_categories(training, FORM_FIELDS).toDF("field", "option_value", "place")
+    options = publish(ranked, f"{output}/option_table")
     rows = sorted(collect_at_most(options, MAX_CATEGORIES, "form options"), key=lambda row: row.place)
     document = {field: [row.option_value for row in rows if row.field == field] for field in FORM_FIELDS}
     with new_version(spark, f"{output}/options") as folder:

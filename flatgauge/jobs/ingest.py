@@ -28,11 +28,11 @@ def ingest_feed(spark: SparkSession, feed: str, output: str) -> DataFrame:
 
 
 def upsert_feed(spark: SparkSession, listings: str, feed: str, output: str, quarantine: str) -> DataFrame:
-    """Merge the feed's good records into the listings and replace the table at `output`, which may be `listings` itself.
+    """Merge the feed's good records into the listings and replace the table at `output`, which may be `listings`.
 
     Per listing the latest record wins, and any record beats the stored row. Stored rows and records go through one
-    aggregation, which needs no join and shrinks a posting with very many versions before the shuffle. Returns the merged
-    rows with their `outcome` (`kept`, `updated` or `inserted`) and the winning `record_no`.
+    aggregation, which needs no join and shrinks a posting with very many versions before the shuffle. Returns the
+    merged rows with their `outcome` (`kept`, `updated` or `inserted`) and the winning `record_no`.
     """
     stored, parsed = read_table(spark, listings, schemas.LISTINGS, "listings"), _parsed_feed(spark, feed)
     versions = good_records(parsed).unionByName(without_nan(stored), allowMissingColumns=True)
@@ -43,7 +43,9 @@ def upsert_feed(spark: SparkSession, listings: str, feed: str, output: str, quar
         versions.groupBy(LISTING_ID).agg(outcome.alias("outcome"), winner.alias("winner")).select("outcome", "winner.*")
     )
     run_together(
-        spark, lambda: publish(merged.select(*stored.columns), output), lambda: publish(faulty_records(parsed), quarantine)
+        spark,
+        lambda: publish(merged.select(*stored.columns), output),
+        lambda: publish(faulty_records(parsed), quarantine),
     )
     return merged
 
@@ -53,7 +55,8 @@ def remove_reposts(spark: SparkSession, listings: str, output: str, keep: str =
     stored = read_table(spark, listings, schemas.LISTINGS, "listings")
     kept = publish(drop_duplicates(stored, FLAT, keep, POSTING_ORDER), output)
     n_before, n_after = stored.count(), kept.count()
-    log.info("Removed %d of %d rows (%.1f%%)", n_before - n_after, n_before, 100 * (n_before - n_after) / max(n_before, 1))
+    n_removed = n_before - n_after
+    log.info("Removed %d of %d rows (%.1f%%)", n_removed, n_before, 100 * n_removed / max(n_before, 1))
     return kept
 
 

@@ -21,9 +21,12 @@ from flatgauge.sources.versions import publish
 RUN = ("model_name", "split_name")
 
 
-def check_drift(spark: SparkSession, request_log: str, table: str, features: Sequence[str] = DRIFT_FEATURES) -> DataFrame:
-    """Compare the logged requests with the modelling table: one PSI and verdict per feature with values on both sides."""
-    logged, training = parse_log(read_log(spark, request_log)), read_modelling_table(spark, table)
+def check_drift(
+    spark: SparkSession, request_log: str, table: str, features: Sequence[str] = DRIFT_FEATURES
+) -> DataFrame:
+    """Compare logged requests with the modelling table: a PSI and verdict per feature with values on both sides."""
+    logged = parse_log(read_log(spark, request_log), features, int_type="double")
+    training = read_modelling_table(spark, table)
     n_logged, n_training, profile = run_together(
         spark,
         logged.filter("readable").count,
@@ -31,7 +34,8 @@ def check_drift(spark: SparkSession, request_log: str, table: str, features: Seq
         lambda: DriftProfile.fit(feature_values(training, features)),
     )
     log.info("Comparing %d logged requests with %d training rows", n_logged, n_training)
-    return profile.compare(feature_values(logged, features)).select("feature", "n_reference", "n_live", "psi", "verdict")
+    compared = profile.compare(feature_values(logged, features))
+    return compared.select("feature", "n_reference", "n_live", "psi", "verdict")
 
 
 def publish_metrics(spark: SparkSession, estimates: str, output: str, run_id: str | None = None) -> DataFrame:

@@ -39,4 +39,5 @@ def train_per_region(spark: SparkSession, listings: str, output: str, split: Spl
         F.avg(F.abs(F.col(TARGET) - F.col("median_rent"))).alias("baseline_mae"),
         F.avg(F.abs(F.col(TARGET) - F.col(PREDICTION))).alias("ridge_mae"),
     )
-    return errors.join(models.input_counts(), key).select(key, "n_train", "n_test", "n_inputs", "baseline_mae", "ridge_mae")
+    report = errors.join(models.input_counts(), key)
+    return report.select(key, "n_train", "n_test", "n_inputs", "baseline_mae", "ridge_mae")

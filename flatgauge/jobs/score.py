@@ -42,8 +42,8 @@ def score(spark: SparkSession, requests: str, model: str, output: str, run_id: s
 def answer(checked: DataFrame, model: RentModel, output: str, part: str) -> DataFrame:
     """Append one part to the answers, the log and the quarantine under `output`, and return its answers.
 
-    Amounts are rounded to cents, and null for a rejected request. Log and quarantine are derived from the stored answers, so
-    a retry of the part completes them without scoring or writing anything twice.
+    Amounts are rounded to cents, and null for a rejected request. Log and quarantine are derived from the stored
+    answers, so a retry of the part completes them without scoring or writing anything twice.
     """
     amounts = [F.when(F.col("accepted"), F.bround(name, 2)).alias(name) for name in AMOUNTS]
     scored = model.with_intervals(derive_features(checked)).select(*checked.columns, *amounts)

@@ -30,7 +30,8 @@ class RentModel:
 
     def transform(self, flats: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Add the predicted rent to rows that have the features."""
-        return self.predictor.predict(self.encoding.transform(flats), self.encoding, output).select(*flats.columns, output)
+        encoded = self.encoding.transform(flats)
+        return self.predictor.predict(encoded, self.encoding, output).select(*flats.columns, output)
 
     def with_intervals(self, flats: DataFrame) -> DataFrame:
         """Add the predicted rent and its interval, whose ends are null if the model is not calibrated."""

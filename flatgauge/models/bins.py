@@ -23,7 +23,7 @@ CATEGORY_THRESHOLD = 0.5
 
 
 class BestSplits(NamedTuple):
-    """Per node: the position of its best candidate, the gain there (not positive if none helps) and the inside counter."""
+    """Per node: the position of its best candidate, its gain (not positive if none helps) and its inside counter."""
 
     position: np.ndarray
     gain: np.ndarray
@@ -83,14 +83,16 @@ class Bins:
         """Per histogram: the bin of the best split over all inputs or else `LEAF`, its inside counter and the total."""
         insides = self.insides(histograms, self.candidates)
         best = best_splits(insides, min_rows)
-        return np.where(best.gain > 0, np.append(self.candidates, LEAF)[best.position], LEAF), best.inside, insides[:, -1]
+        chosen = np.append(self.candidates, LEAF)[best.position]
+        return np.where(best.gain > 0, chosen, LEAF), best.inside, insides[:, -1]
 
 
 def best_splits(insides: np.ndarray, min_rows: int, l2_penalty: float = 0.0) -> BestSplits:
     """Per row of `Bins.insides`, the split that lowers the penalised squared error most and leaves `min_rows` a side.
 
-    With weights a and b (rows plus penalty) and sums s and t on the two sides, s²/a + t²/b is a constant of the node plus
-    (a + b) / ab times the square of what s exceeds its share of s + t by. The product ab also tells a side that is too small.
+    With weights a and b (rows plus penalty) and sums s and t on the two sides, s²/a + t²/b is a constant of the node
+    plus (a + b) / ab times the square of what s exceeds its share of s + t by. The product ab also tells a side that is
+    too small.
     """
     total, least = insides[:, -1:], min_rows - 0.5 + l2_penalty
     weight, inside_weight = np.maximum(total.imag, 1) + 2 * l2_penalty, insides.imag + l2_penalty

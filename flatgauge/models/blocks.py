@@ -26,7 +26,8 @@ BLOCK_SCHEMA = "set_no int, codes binary, rents binary, tickets binary, is_train
 
 RANGES_PER_FEATURE = 64
 
-# Ranges are found on a fixed grid over the standardised values, which bounds what is collected and makes them repeatable.
+# Ranges are found on a fixed grid over the standardised values, which bounds what is collected and
+# makes them repeatable.
 CELLS_PER_DEVIATION = 128
 GRID_DEVIATIONS = 16
 
@@ -149,7 +150,7 @@ def _totals(frames: Sequence[DataFrame]) -> dict[int, Row]:
 
 
 def _cuts(sets: Sequence[TrainingSet]) -> dict[int, list[np.ndarray]]:
-    """Per set and numeric feature, thresholds at quantiles that lie closer together in the tails, where rents spread."""
+    """Per set and numeric feature, thresholds at quantiles. They lie closer in the tails, where rents spread most."""
     parts = [
         training.rows.select(
             F.lit(number).alias("set_no"),

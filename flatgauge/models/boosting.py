@@ -3,15 +3,14 @@
 `pyspark.ml.GBTRegressor` cannot limit a tree by its leaves, has no penalty on leaf values, and scans the data once per
 tree level of every single model, which puts a search over 200 fits out of reach. This learner fills that gap.
 
-Spark divides the work along whichever axis is longer. With more blocks of rows than fits, tasks are partitions of the rows
-(see `boosting_scans`). With at least as many fits as blocks, and a size that is checked to be small, the blocks are
-broadcast and tasks are fits.
+Spark divides the work along whichever axis is longer. With more blocks of rows than fits, tasks are partitions of the
+rows (see `boosting_scans`). With at least as many fits as blocks, and a size that is checked to be small, the blocks
+are broadcast and tasks are fits.
 """
 
 from __future__ import annotations
 
 import json
-from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,15 +21,15 @@ from pyspark.sql import functions as F
 from flatgauge.functions.numbers import constant
 from flatgauge.models.base import Learner, TrainingSet
 from flatgauge.models.blocks import Block, PackedSets, records, tree_seeds
-from flatgauge.models.boosting_round import BoostingSettings, Fit, FittedTree, GrowingTree
-from flatgauge.models.boosting_scans import boost_by_scans, histogram_bytes
+from flatgauge.models.boosting_scans import boost_by_scans
+from flatgauge.models.boosting_tree import BoostingSettings, Fit, FittedTree, GrowingTree
 from flatgauge.models.forest import Forest
 
 # Most rows, over all sets, that may be broadcast. A packed row of 13 features takes 39 to 65 bytes.
 MAX_BROADCAST_ROWS = 4_000_000
 
-# Fits share a scan as long as their histograms stay below this size.
-MAX_SCAN_BYTES = 256 * 2**20
+# Fits share a scan as long as their histograms have no more counters than this.
+MAX_SCAN_COUNTERS = 16_000_000
 
 
 class Outcome(NamedTuple):
@@ -51,30 +50,34 @@ class BoostedTrees(Learner):
         return [outcome.forest for outcome in boost(PackedSets(sets), wanted)]
 
 
-def boost(packed: PackedSets, wanted: Sequence[tuple[int, BoostingSettings]], keep_forests: bool = True) -> list[Outcome]:
+def boost(
+    packed: PackedSets, wanted: Sequence[tuple[int, BoostingSettings]], keep_forests: bool = True
+) -> list[Outcome]:
     """Fit each pair of set number and settings."""
     fits = [Fit(set_no, packed.summaries[set_no], settings) for set_no, settings in wanted]
     is_small = sum(summary.n_rows for summary in packed.summaries) <= MAX_BROADCAST_ROWS
     if is_small and max(packed.blocks_in(fit.set_no) for fit in fits) <= len(fits):
         return _boost_in_tasks(packed, fits, keep_forests)
-    step = max(1, MAX_SCAN_BYTES // max(histogram_bytes(fit) for fit in fits))
+    step = max(1, MAX_SCAN_COUNTERS // max(fit.settings.leaves * fit.summary.bins.count for fit in fits))
     groups = [fits[start : start + step] for start in range(0, len(fits), step)]
     return [
-        _outcome(fit, *result, keep_forests) for group in groups for fit, result in zip(group, boost_by_scans(packed, group))
+        _outcome(fit, trees, errors, keep_forests)
+        for group in groups
+        for fit, (trees, errors) in zip(group, boost_by_scans(packed, group))
     ]
 
 
-def boost_block(block: Block, fit: Fit, overlap: int = 0) -> tuple[list[FittedTree], complex]:
-    """All rounds on rows that one task holds. A tree's splits ignore the `overlap` trees just before it."""
-    trees, history = [], deque([fit.first_residuals(block)], maxlen=overlap + 1)
+def boost_block(block: Block, fit: Fit) -> tuple[list[FittedTree], complex]:
+    """All rounds on rows that one task holds: the trees, and the counter of the held-out errors."""
+    trees, residuals = [], fit.first_residuals(block)
     for seed in tree_seeds(fit.settings.seed, fit.settings.rounds):
         tree, reader = GrowingTree(fit.settings, fit.summary.bins, seed), fit.reader(block, seed)
         while tree.unread:
-            tree.grow(reader.histograms(history[0], tree.unread))
+            tree.grow(reader.histograms(residuals, tree.unread))
             reader.follow(tree.splits)
-        trees.append(tree.finish(reader.leaf_counters(history[-1])))
-        history.append(history[-1] - trees[-1].values.take(reader.leaf))
-    return trees, fit.held_out_errors(block, history[-1])
+        trees.append(tree.finish(reader.leaf_counters(residuals)))
+        residuals -= trees[-1].values.take(reader.leaf)
+    return trees, fit.held_out_errors(block, residuals)
 
 
 def _outcome(fit: Fit, trees: list[FittedTree], errors: complex, keep_forest: bool) -> Outcome:
@@ -95,5 +98,6 @@ def _boost_in_tasks(packed: PackedSets, fits: Sequence[Fit], keep_forests: bool)
     set_of_task = constant([fits[no].set_no for no in longest_first], "array<int>")
     tasks = packed.spark.range(len(fits), numPartitions=len(fits))
     tasks = tasks.withColumn("set_no", F.get(set_of_task, F.col("id").cast("int")))
-    results = tasks.join(F.broadcast(packed.blocks), "set_no").mapInArrow(run_fit, "fit_no long, forest string, mae double")
+    with_rows = tasks.join(F.broadcast(packed.blocks), "set_no")
+    results = with_rows.mapInArrow(run_fit, "fit_no long, forest string, mae double")
     return [Outcome(text and Forest.from_document(json.loads(text)), mae) for _, text, mae in sorted(results.collect())]

@@ -1,119 +1,140 @@
 """Boosting over rows that stay spread across the cluster.
 
-Each scan reads every block once, sums the histograms that the growing trees ask for, and returns only those sums. Two
-things keep the number of scans low. All fits, such as the folds and candidates of a search, share each scan. And trees
-overlap: a new one starts in every scan while the older ones are still growing, so a fit takes about one scan per tree
-rather than one per tree level. An overlapping tree chooses its splits from the residuals at its start, but its leaf values
-always come from the residuals after all earlier trees.
-
-A scan is a pure function of the checkpointed blocks and the trees sent with it, so a lost executor costs one task.
+In a scan every task adds up, over its blocks, the histograms that the growing trees ask for, and a Spark aggregation
+sums them across tasks. Two things keep the number of scans low. All fits, such as the folds and candidates of a search,
+share each scan. And trees overlap: a new one starts in every scan while the older ones are still growing, so a fit
+takes about one scan per tree rather than one per tree level. A tree chooses its splits from the residuals that the
+older trees left when it started, finished or not. Its leaf values come from the residuals after all of them are
+finished.
+
+A scan is a pure function of the checkpointed blocks and the trees sent with it, so a lost executor
+costs only its tasks.
 """
 
 from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.models.blocks import BLOCK_SCHEMA, Block, PackedSets, records, tree_seeds
-from flatgauge.models.boosting_round import Fit, FittedTree, GrowingTree, Split
+from flatgauge.models.boosting_tree import Fit, FittedTree, GrowingTree, Split
+from flatgauge.models.forest import as_numpy
 from flatgauge.sources.scratch import materialize
 
 # Scans between two checkpoints of the residuals. In between, tasks replay the trees finished since the last one.
-SCANS_PER_CHECKPOINT = 32
+SCANS_PER_CHECKPOINT = 24
 
 MAX_BLOCKS_PER_TASK = 256
 
-# Partial sums are merged on the executors, this many at a time, until no more than these bytes are left to collect.
-MERGE_FAN_IN = 64
-MAX_COLLECTED_BYTES = 32 * 2**20
-
-SUMS_SCHEMA = "fit_no long, counters binary"
-
 
 class Reading(NamedTuple):
-    """What one tree needs: the histograms of `leaves`, or else its leaf counters, after `n_replayed` recent trees."""
+    """What one tree of an order needs: the histograms of `leaves`, or its leaf counters if there are none.
 
-    seed: int
-    splits: list[Split]
+    The residuals are those after the trees before it, of which the last ones count with the `provisional` leaf values.
+    """
+
+    tree_no: int
     leaves: range
-    n_replayed: int
+    provisional: list[np.ndarray]
 
 
 class Order(NamedTuple):
-    """What one fit needs from a scan. `recent` are its trees that the stored residuals do not include yet."""
+    """What one fit needs from a scan.
+
+    `trees` has the seed and splits of each tree that the stored residuals do not include yet, and `values` the leaf
+    values of those among them that are finished.
+    """
 
     fit: Fit
-    recent: list[FittedTree]
+    trees: list[tuple[int, list[Split]]]
+    values: list[np.ndarray]
     readings: list[Reading]
 
-    def replay(self, block: Block, stored: bytes | None) -> list[np.ndarray]:
-        """The block's residuals as stored, and after each recent tree."""
-        history = [np.frombuffer(stored) if stored else self.fit.first_residuals(block)]
-        for tree in self.recent:
-            history.append(history[-1] - tree.values.take(self.fit.reader(block).follow(tree.splits).leaf))
-        return history
-
-    def read(self, block: Block, stored: bytes | None) -> np.ndarray:
+    def read(self, block: Block, stored: np.ndarray) -> np.ndarray:
         """All readings of one block, end to end."""
-        history, parts = self.replay(block, stored), [np.zeros(0, complex)]
-        for seed, splits, leaves, n_replayed in self.readings:
-            reader, residuals = self.fit.reader(block, seed).follow(splits), history[n_replayed]
-            parts.append(reader.histograms(residuals, leaves).ravel() if leaves else reader.leaf_counters(residuals))
+        readers = [self.fit.reader(block, seed).follow(splits) for seed, splits in self.trees]
+        leaves, history = [reader.leaf.astype(np.intp) for reader in readers], [stored]
+        for values, leaf in zip(self.values, leaves):
+            history.append(history[-1] - values[leaf])
+        parts = [np.zeros(0, complex)]
+        for tree_no, wanted, provisional in self.readings:
+            first, reader = tree_no - len(provisional), readers[tree_no]
+            residuals = history[first] - sum(values[leaf] for values, leaf in zip(provisional, leaves[first:]))
+            parts.append(reader.histograms(residuals, wanted).ravel() if wanted else reader.leaf_counters(residuals))
         return np.concatenate(parts)
 
-    def read_errors(self, block: Block, stored: bytes | None) -> np.ndarray:
-        return np.array([self.fit.held_out_errors(block, self.replay(block, stored)[-1])])
+    def sizes(self) -> list[int]:
+        """The number of counters in each reading."""
+        n_bins = self.fit.summary.bins.count
+        return [len(leaves) * n_bins or len(self.trees[tree_no][1]) + 1 for tree_no, leaves, _ in self.readings]
+
+    def residuals(self, block: Block, stored: np.ndarray) -> np.ndarray:
+        """The block's residuals after the finished trees."""
+        finished = zip(self.trees, self.values)
+        for (seed, splits), values in finished:
+            stored = stored - values[self.fit.reader(block, seed).follow(splits).leaf]
+        return stored
+
+    def read_errors(self, block: Block, stored: np.ndarray) -> np.ndarray:
+        return np.array([self.fit.held_out_errors(block, self.residuals(block, stored))])
 
 
 class Progress:
     """The finished and the growing trees of one fit."""
 
     def __init__(self, fit: Fit):
-        self.fit = fit
-        self.seeds = deque(tree_seeds(fit.settings.seed, fit.settings.rounds))
+        self.fit, self.seeds = fit, tree_seeds(fit.settings.seed, fit.settings.rounds)
         self.finished: list[FittedTree] = []
-        self.growing: deque[tuple[GrowingTree, int]] = deque()
+        # Each growing tree, with the leaf values that the then growing trees had when it started.
+        self.growing: deque[tuple[GrowingTree, list[list[float]]]] = deque()
         self.n_stored = 0
-        self._asking: list[GrowingTree] = []
 
     @property
     def is_done(self) -> bool:
-        return not self.seeds and not self.growing
+        return len(self.finished) == len(self.seeds)
 
     def next_order(self, scan_no: int) -> Order:
-        """Start a tree. Ask for histograms for the trees that still split, and for the leaves of the one that is due."""
-        if self.seeds:
-            tree = GrowingTree(self.fit.settings, self.fit.summary.bins, self.seeds.popleft())
-            self.growing.append((tree, len(self.finished)))
-        asking = [(tree, n_before) for tree, n_before in self.growing if tree.unread]
+        """Start a tree. Ask for the histograms of the trees that still split, and the leaves of the one that is due."""
+        if scan_no < len(self.seeds):
+            newest = GrowingTree(self.fit.settings, self.fit.summary.bins, self.seeds[scan_no])
+            self.growing.append((newest, [older.provisional_values() for older, _ in self.growing]))
+        recent = self.finished[self.n_stored :]
+        splits = [tree.splits for tree in recent] + [tree.splits for tree, _ in self.growing]
+        readings = [
+            Reading(number, tree.unread, list(map(_handed_down, provisional, splits[number - len(provisional) :])))
+            for number, (tree, provisional) in enumerate(self.growing, start=len(recent))
+            if tree.unread
+        ]
         if scan_no >= self.fit.settings.waves:
-            asking.append((self.growing[0][0], len(self.finished)))
-        self._asking = [tree for tree, _ in asking]
-        readings = [Reading(tree.seed, tree.splits, tree.unread, n_before - self.n_stored) for tree, n_before in asking]
-        return Order(self.fit, self.finished[self.n_stored :], readings)
-
-    def receive(self, counters: np.ndarray) -> None:
-        """Hand the sums for the last order to the trees that asked."""
-        for tree in self._asking:
-            if tree.unread:
-                histograms, counters = np.split(counters, [len(tree.unread) * tree.bins.count])
-                tree.grow(histograms.reshape(len(tree.unread), -1).copy())
+            readings.append(Reading(len(recent), range(0), []))
+        trees = list(zip(self.seeds[self.n_stored :], splits))
+        return Order(self.fit, trees, [tree.values for tree in recent], readings)
+
+    def receive(self, order: Order, counters: np.ndarray) -> None:
+        """Hand the sums for an order to the trees that asked. Zeros at the end of `counters` may be left out."""
+        ends = np.cumsum([0, *order.sizes()])
+        for reading, part in zip(order.readings, np.split(np.pad(counters, (0, ends[-1] - len(counters))), ends[1:])):
+            tree, _ = self.growing[reading.tree_no - len(order.values)]
+            if reading.leaves:
+                tree.grow(part.reshape(len(reading.leaves), -1))
             else:
-                self.finished.append(tree.finish(counters))
+                self.finished.append(tree.finish(part))
                 self.growing.popleft()
 
     def settle(self) -> Order:
-        """An order to fold into the stored residuals every tree that precedes all growing trees."""
-        first, self.n_stored = self.n_stored, self.growing[0][1] if self.growing else len(self.finished)
-        return Order(self.fit, self.finished[first : self.n_stored], [])
+        """An order to fold into the stored residuals the trees that were finished before any growing one started."""
+        n_overlapped = len(self.growing[0][1]) if self.growing else 0
+        first, self.n_stored = self.n_stored, len(self.finished) - n_overlapped
+        settled = self.finished[first : self.n_stored]
+        trees = [(seed, tree.splits) for seed, tree in zip(self.seeds[first:], settled)]
+        return Order(self.fit, trees, [tree.values for tree in settled], [])
 
 
 class ResidualTable:
@@ -122,28 +143,31 @@ class ResidualTable:
     def __init__(self, packed: PackedSets, set_numbers: set[int]):
         n_blocks = sum(packed.blocks_in(number) for number in set_numbers)
         slots = packed.spark.sparkContext.defaultParallelism
-        self.n_partitions = max(min(n_blocks, slots), math.ceil(n_blocks / MAX_BLOCKS_PER_TASK))
-        blocks = packed.blocks.filter(F.col("set_no").isin(set_numbers)).repartition(self.n_partitions)
+        n_partitions = max(min(n_blocks, slots), math.ceil(n_blocks / MAX_BLOCKS_PER_TASK))
+        blocks = packed.blocks.filter(F.col("set_no").isin(set_numbers)).repartition(n_partitions)
         self.table = materialize(blocks.withColumn("residuals", F.lit(None).cast("map<long, binary>"))).persist()
 
     def total(self, orders: dict[int, Order], read: Callable[..., np.ndarray]) -> dict[int, np.ndarray]:
-        """Per fit, the sum of `read(order, block, residuals)` over the blocks of its set."""
+        """Per fit, the sum of `read(order, block, residuals)` over its set's blocks, without trailing zeros."""
 
         def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = ((no, read(*work)) for record in records(batches) for no, work in _work_on(record, orders))
-            return _as_batches(_add_by_fit(parts))
-
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _as_batches(_add_by_fit(_from_batches(batches)))
-
-        sums, copies = self.table.mapInArrow(read_blocks, SUMS_SCHEMA), self.n_partitions
-        size = sum(histogram_bytes(order.fit) for order in orders.values())
-        while copies > 1 and copies * size > MAX_COLLECTED_BYTES:
-            copies = math.ceil(copies / MERGE_FAN_IN)
-            lanes = sums.withColumn("lane", F.spark_partition_id() % copies)
-            n_tasks = min(copies * len(orders), self.n_partitions)
-            sums = lanes.repartition(n_tasks, "fit_no", "lane").mapInArrow(merge, SUMS_SCHEMA)
-        return _add_by_fit(_from_batches(sums.toArrow().to_batches()))
+            sums = {}
+            for record in records(batches):
+                for number, work in _work_on(record, orders):
+                    sums[number] = sums.get(number, 0) + read(*work)
+            for number, counters in sums.items():
+                cells = counters.imag.nonzero()[0]
+                used, fit_no = counters[cells], np.full(len(cells), number)
+                yield pa.record_batch({"fit_no": fit_no, "cell": cells, "total": used.real, "n": used.imag})
+
+        partial_sums = self.table.mapInArrow(read_blocks, "fit_no long, cell long, total double, n double")
+        summed = partial_sums.groupBy("fit_no", "cell").sum("total", "n").toArrow().sort_by("fit_no")
+        fit_nos, cells, totals, n_rows = as_numpy(summed.columns)
+        by_fit = {}
+        for number in orders:
+            own = slice(*fit_nos.searchsorted([number, number + 1]))
+            by_fit[number] = np.bincount(cells[own], totals[own]) + 1j * np.bincount(cells[own], n_rows[own])
+        return by_fit
 
     def store(self, orders: dict[int, Order]) -> None:
         """Subtract the orders' trees from the stored residuals, and cut the lineage."""
@@ -151,7 +175,7 @@ class ResidualTable:
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 residuals = [
-                    [(no, Order.replay(*work)[-1].tobytes()) for no, work in _work_on(record, orders)]
+                    [(number, Order.residuals(*work).tobytes()) for number, work in _work_on(record, orders)]
                     for record in batch.to_pylist()
                 ]
                 field = batch.schema.field("residuals")
@@ -162,11 +186,6 @@ class ResidualTable:
         self.table = updated.persist()
 
 
-def histogram_bytes(fit: Fit) -> int:
-    """About how much one partition returns for a fit in one scan."""
-    return fit.settings.leaves * fit.summary.bins.count * np.dtype(complex).itemsize
-
-
 def boost_by_scans(packed: PackedSets, fits: Sequence[Fit]) -> list[tuple[list[FittedTree], complex]]:
     """Per fit, its trees and the counter of its held-out errors."""
     runs = {number: Progress(fit) for number, fit in enumerate(fits)}
@@ -177,35 +196,27 @@ def boost_by_scans(packed: PackedSets, fits: Sequence[Fit]) -> list[tuple[list[F
             if not orders:
                 break
             for number, counters in rows.total(orders, Order.read).items():
-                runs[number].receive(counters)
+                runs[number].receive(orders[number], counters)
             if (scan_no + 1) % SCANS_PER_CHECKPOINT == 0:
                 rows.store({number: run.settle() for number, run in runs.items()})
         errors = rows.total({number: run.settle() for number, run in runs.items()}, Order.read_errors)
-        return [(run.finished, complex(errors[number][0])) for number, run in runs.items()]
+        return [(run.finished, complex(errors[number].sum())) for number, run in runs.items()]
     finally:
         rows.table.unpersist()
 
 
-def _work_on(record: dict, orders: dict[int, Order]) -> Iterator[tuple[int, tuple[Order, Block, bytes | None]]]:
+def _handed_down(values: list[float], splits: Sequence[Split]) -> np.ndarray:
+    """Earlier leaf values for a tree that has split further since: a new leaf takes its parent's."""
+    values = list(values)
+    for split in splits[len(values) - 1 :]:
+        values.append(values[split.parent])
+    return np.array(values)
+
+
+def _work_on(record: dict, orders: dict[int, Order]) -> Iterator[tuple[int, tuple[Order, Block, np.ndarray]]]:
     """For a stored block, each fit that trains on it, with its order, the unpacked block and its stored residuals."""
     stored, block = dict(record["residuals"] or []), None
     for number, order in orders.items():
         if order.fit.set_no == record["set_no"]:
             block = block or Block.unpack([record], order.fit.summary.bins)
-            yield number, (order, block, stored.get(number))
-
-
-def _add_by_fit(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    sums = {}
-    for number, counters in parts:
-        sums[number] = sums[number] + counters if number in sums else counters
-    return sums
-
-
-def _as_batches(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for number, counters in sums.items():
-        yield pa.record_batch({"fit_no": [number], "counters": [counters.tobytes()]})
-
-
-def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    return ((record["fit_no"], np.frombuffer(record["counters"], complex)) for record in records(batches))
+            yield number, (order, block, np.frombuffer(stored[number]) if stored else order.fit.first_residuals(block))

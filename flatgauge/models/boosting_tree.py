@@ -1,4 +1,4 @@
-"""One round of gradient boosting, in two halves: what is read off each block, and what is decided from the sums."""
+"""One boosted tree, in two halves: what is read off each block, and what is decided from the sums."""
 
 from __future__ import annotations
 
@@ -62,7 +62,8 @@ class GrowingTree:
         self.unread = range(1)
         self.waves_left = settings.waves
         self.insides: dict[int, np.ndarray] = {}
-        self.options: dict[int, tuple[float, int, bool]] = {}
+        self.counters: dict[int, complex] = {}
+        self.options: dict[int, tuple[int, float, complex]] = {}
         usable = np.random.default_rng(seed).permutation(bins.n_inputs) < settings.input_share * bins.n_inputs
         self.candidates = bins.candidates[usable[bins.input_of[bins.candidates]]]
 
@@ -79,17 +80,14 @@ class GrowingTree:
             is_possible = np.minimum(n_inside, n_rows - n_inside) >= settings.min_leaf_rows
             self.candidates, insides = self.candidates[is_possible], insides[:, np.append(is_possible, True)]
         best = best_splits(insides, settings.min_leaf_rows, settings.l2_penalty)
-        inside_is_smaller = 2 * best.inside.imag <= insides.imag[:, -1]
         self.insides.update(zip(parents + new, insides))
-        self.options.update(zip(parents + new, zip(best.gain.tolist(), best.position.tolist(), inside_is_smaller.tolist())))
+        self.counters.update(zip(parents + new, insides[:, -1].tolist()))
+        self.options.update(zip(parents + new, zip(*(part.tolist() for part in best))))
 
         quota = math.ceil((settings.leaves - len(self.options)) / self.waves_left)
-        for leaf in sorted(self.options, key=self.options.get, reverse=True)[:quota]:
-            gain, position, move_inside = self.options[leaf]
+        for leaf, (position, gain, inside) in sorted(self.options.items(), key=lambda item: -item[1][1])[:quota]:
             if gain > 0:
-                bin_no = int(self.candidates[position])
-                outside, inside = (np.greater, np.less_equal) if bin_no < self.bins.n_ordered else (np.not_equal, np.equal)
-                self.splits.append(Split(leaf, inside if move_inside else outside, bin_no))
+                self._split(leaf, int(self.candidates[position]), inside)
         self.waves_left -= 1
         self.unread = range(self.unread.stop, len(self.splits) + 1) if self.waves_left else range(0)
 
@@ -98,6 +96,20 @@ class GrowingTree:
         means = leaf_counters.real / np.maximum(leaf_counters.imag + self.settings.l2_penalty, 1)
         return FittedTree(self.splits, np.rint(self.settings.learning_rate * means), leaf_counters.imag.astype(int))
 
+    def provisional_values(self) -> list[float]:
+        """The leaf values if the tree stopped growing now."""
+        return self.finish(np.array(list(self.counters.values()))).values.tolist()
+
+    def _split(self, leaf: int, bin_no: int, inside: complex) -> None:
+        outside, is_range = self.counters[leaf] - inside, bin_no < self.bins.n_ordered
+        if inside.imag <= outside.imag:
+            compare, moved = np.less_equal if is_range else np.equal, inside
+        else:
+            compare, moved = np.greater if is_range else np.not_equal, outside
+        self.splits.append(Split(leaf, compare, bin_no))
+        self.counters[leaf] -= moved
+        self.counters[len(self.splits)] = moved
+
 
 class BlockReader:
     """Follows the rows of one block down one tree and sums their residuals."""

@@ -20,7 +20,7 @@ from flatgauge.operators.encoding import Encoding
 
 
 class Node(NamedTuple):
-    """A leaf has a `value`. A split has a `test` (input index, threshold, default_left) and its children's positions."""
+    """A leaf has a `value`; a split a `test` (input index, threshold, default_left) and its children's positions."""
 
     n_rows: int
     value: float | None = None

@@ -32,7 +32,7 @@ MAX_SOLVER_STEPS = 20_000
 
 @dataclass(frozen=True)
 class GroupedRidge:
-    """Fitted models. `scaling` has a row per group and numeric feature, `weights` one per group and input or intercept."""
+    """Fitted models. Per group, `scaling` has a row per numeric feature and `weights` one per input or intercept."""
 
     key: str
     scaling: Lookup

@@ -36,7 +36,9 @@ class LinearModel:
     def terms(self, encoding: Encoding) -> dict[str, Column]:
         """What each feature adds to the prediction of an encoded row."""
         weights, columns = constant([float(weight) for weight in self.weights], "array<double>"), encoding.columns
-        numeric = {item.feature: F.col(columns[item.feature]) * self.weights[item.input_index] for item in encoding.numbers}
+        numeric = {
+            item.feature: F.col(columns[item.feature]) * self.weights[item.input_index] for item in encoding.numbers
+        }
         return numeric | {name: F.zeroifnull(F.get(weights, F.col(columns[name]))) for name in encoding.vocabularies}
 
     def predict(self, encoded: DataFrame, encoding: Encoding, output: str) -> DataFrame:
@@ -61,7 +63,8 @@ class MedianBaseline(Learner):
     """Predicts the exact median training rent for every flat."""
 
     def fit_predictors(self, sets: Sequence[TrainingSet]) -> list[LinearModel]:
-        return [_flat(summarize(training.rows, [], TARGET, {"rent": MEDIAN}).first().rent, training) for training in sets]
+        medians = [summarize(training.rows, [], TARGET, {"rent": MEDIAN}).first().rent for training in sets]
+        return list(map(_flat, medians, sets))
 
 
 @dataclass(frozen=True)

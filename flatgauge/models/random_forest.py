@@ -1,10 +1,10 @@
 """Random forests whose nodes stay on the cluster.
 
-A hundred trees of depth 20 have up to 200 million nodes, and `pyspark.ml` keeps them all in one process and scans the data
-for every few thousand of them. This learner follows Panda et al., "PLANET" (VLDB 2009) instead. The crown of each tree,
-whose nodes hold many rows, is grown from histograms summed over all partitions. Once a node is small enough, its rows are
-shuffled to one task, which grows the whole subtree. Crowns and subtrees are rows of a table, and scoring shuffles flats to
-the subtrees that they reach.
+A hundred trees of depth 20 have up to 200 million nodes, and `pyspark.ml` keeps them all in one process and scans the
+data for every few thousand of them. This learner follows Panda et al., "PLANET" (VLDB 2009) instead. The crown of each
+tree, whose nodes hold many rows, is grown from histograms summed over all partitions. Once a node is small enough, its
+rows are shuffled to one task, which grows the whole subtree. Crowns and subtrees are rows of a table, and scoring
+shuffles flats to the subtrees that they reach.
 """
 
 from __future__ import annotations
@@ -89,7 +89,8 @@ class StoredForest:
                     continue
                 row_ids = np.frombuffer(record["row_ids"], np.int64)
                 if not record["is_open"]:
-                    yield pa.record_batch({"_row": row_ids, "vote": np.full(len(row_ids), crown.values[record["node"]])})
+                    votes = np.full(len(row_ids), crown.values[record["node"]])
+                    yield pa.record_batch({"_row": row_ids, "vote": votes})
                 elif record["node"] == subtree_node:
                     codes = np.frombuffer(record["codes"], bins.dtype).reshape(len(row_ids), -1)
                     yield pa.record_batch({"_row": row_ids, "vote": subtree.values[subtree.descend(bins, codes, 0)]})

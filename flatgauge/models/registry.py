@@ -6,7 +6,7 @@ from typing import Any
 
 from flatgauge.models.base import Learner
 from flatgauge.models.boosting import BoostedTrees
-from flatgauge.models.boosting_round import BoostingSettings
+from flatgauge.models.boosting_tree import BoostingSettings
 from flatgauge.models.linear import ElasticNet, Lasso, LeastSquares, MeanBaseline, MedianBaseline, Ridge
 from flatgauge.models.random_forest import RandomForest
 

@@ -1,7 +1,8 @@
 """Turn features into model inputs, with statistics learned from training rows alone.
 
-A numeric feature gives one input: missing values become the median, then the value is standardised. A text feature gives
-one 0/1 input per training category except the first in code point order; the first and any unseen category set none.
+A numeric feature gives one input: missing values become the median, then the value is standardised. A text feature
+gives one 0/1 input per training category except the first in code point order; the first and any unseen category set
+none.
 """
 
 import math
@@ -40,11 +41,12 @@ MAX_INLINE_CATEGORIES = 256
 def fit_scaling(frame: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Per group and feature with values: the median as `fill_value`, and `center` and `spread` after filling.
 
-    The moments of the filled column follow from those of the present values, so filling costs no further scan. The spread
-    is the population standard deviation, or 1 for a constant feature.
+    The moments of the filled column follow from those of the present values, so filling costs no further scan. The
+    spread is the population standard deviation, or 1 for a constant feature.
     """
     value = F.col("value")
-    moments = dict(n_train=F.count("*"), mean=F.avg(value), variance=F.var_pop(value), varies=F.min(value) < F.max(value))
+    varies = F.min(value) < F.max(value)
+    moments = dict(n_train=F.count("*"), mean=F.avg(value), variance=F.var_pop(value), varies=varies)
     summary = summarize(melt_numbers(frame, features, keys), [*keys, "feature"], value, {"fill_value": MEDIAN}, moments)
     present, gap = F.col("n") / F.col("n_train"), F.col("mean") - F.col("fill_value")
     variance = present * (F.col("variance") + (1 - present) * gap * gap)
@@ -119,8 +121,8 @@ class CategoryInput(NamedTuple):
 class Encoding(Model):
     """Fitted preprocessing. It applies to any rows that have the features, in batch or in a stream.
 
-    `transform` adds one column per feature: `num__<feature>` holds the standardised value and `hot__<feature>` the index
-    of the one input that the row sets. Rows thus stay narrow however many categories there are.
+    `transform` adds one column per feature: `num__<feature>` holds the standardised value and `hot__<feature>` the
+    index of the one input that the row sets. Rows thus stay narrow however many categories there are.
     """
 
     def __init__(self, numbers: Iterable[NumericInput], categories: Iterable[CategoryInput]):
@@ -166,7 +168,8 @@ class Encoding(Model):
                 texts = frame.drop(column).withColumn("_category", category(feature))
                 frame = Lookup.of(indexes, ["_category"]).attach(texts, "left")
                 found[column] = F.col(column)
-        return frame.withColumns({name: F.nvl(index, F.lit(NO_INPUT)) for name, index in found.items()}).drop("_category")
+        hot_columns = {name: F.coalesce(index, F.lit(NO_INPUT)) for name, index in found.items()}
+        return frame.withColumns(hot_columns).drop("_category")
 
     def hot_input_names(self) -> Column:
         """For a transformed frame, the names of the 0/1 inputs that a row sets."""
@@ -189,7 +192,8 @@ class Encoding(Model):
         frame, one_hots = encoded.select("*", *positions.values()), [f"{part}_hot" for part in positions]
         if positions:
             frame = OneHotEncoder(inputCols=list(positions), outputCols=one_hots).fit(frame).transform(frame)
-        return VectorAssembler(inputCols=parts + one_hots, outputCol=name).transform(frame).select(*encoded.columns, name)
+        assembler = VectorAssembler(inputCols=parts + one_hots, outputCol=name)
+        return assembler.transform(frame).select(*encoded.columns, name)
 
 
 class FeatureEncoder(Estimator):

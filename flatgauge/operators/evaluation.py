@@ -1,7 +1,7 @@
 """Error reports over scored rows, which carry `actual_rent` and `predicted_rent` side by side.
 
-Rows where either is not finite are left out. The error is actual minus predicted. Every report takes grouping `keys`, so
-any number of models, splits and segments are evaluated in the same scans.
+Rows where either is not finite are left out. The error is actual minus predicted. Every report takes grouping `keys`,
+so any number of models, splits and segments are evaluated in the same scans.
 """
 
 from collections.abc import Sequence
@@ -111,7 +111,7 @@ def sketch_errors(scored: DataFrame, keys: Sequence[str], accuracy: int = 1000)
 
 
 def lift_and_leakage(scored: DataFrame, baseline: str = "median") -> DataFrame:
-    """Per model: its MAE on the random and the grouped split, their gap, and the share of the baseline's MAE it saves."""
+    """Per model: its MAE on the random and the grouped split, their gap, and its gain over the baseline on each."""
     splits = ("random", "grouped")
     maes = [F.avg(F.when(F.col("split_name") == split, F.abs(error()))).alias(f"mae_{split}") for split in splits]
     models = usable(scored).groupBy("model_name").agg(*maes)
@@ -124,7 +124,7 @@ def lift_and_leakage(scored: DataFrame, baseline: str = "median") -> DataFrame:
 
 
 def fairness(scored: DataFrame, keys: Sequence[str], segment: str = DISTRICT) -> DataFrame:
-    """Per group and segment: the MAE, its ratio to the whole group's, and how far and how often rents are overestimated."""
+    """Per group and segment: the MAE, its ratio to the group's, and how far and how often rents are overestimated."""
     segments = (
         usable(scored)
         .filter(F.col(segment).isNotNull() & (F.col(ACTUAL) > 0))

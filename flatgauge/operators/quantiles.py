@@ -1,9 +1,9 @@
 """Exact quantiles of groups of any size, in two scans.
 
 Spark's `percentile` gathers every distinct value of a group in one task. Here the first scan sketches each group, which
-brackets every wanted quantile with a guaranteed rank error. The second scan moves each value outside the brackets to the
-nearest bracket edge above it. That changes no rank inside a bracket, but leaves so few distinct values that counting
-them is almost entirely map-side work. The quantiles are then read from the running counts.
+brackets every wanted quantile with a guaranteed rank error. The second scan moves each value outside the brackets to
+the nearest bracket edge above it. That changes no rank inside a bracket, but leaves so few distinct values that
+counting them is almost entirely map-side work. The quantiles are then read from the running counts.
 """
 
 from collections.abc import Mapping, Sequence

@@ -38,7 +38,7 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows of each group with their `place`. Every task keeps only its own best before the shuffle."""
+    """The first `count` rows of each group with their `place`. A task keeps only its own best before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("place", place).filter(F.col("place") <= count)
 

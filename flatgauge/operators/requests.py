@@ -33,4 +33,5 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def accepted_requests(requests: DataFrame) -> DataFrame:
     """Each accepted request once. The rules reach the scan, so prefer this where rejections are of no interest."""
-    return with_all_columns(requests, RENT_REQUESTS).filter(reduce(and_, _rules().values())).dropDuplicates([REQUEST_ID])
+    meets_all_rules = reduce(and_, _rules().values())
+    return with_all_columns(requests, RENT_REQUESTS).filter(meets_all_rules).dropDuplicates([REQUEST_ID])

@@ -56,7 +56,8 @@ def draw(keys: DataFrame, column: str, share: Fraction | float, seed: int) -> Co
             break
     last = keys.select(rank.alias("rank")).orderBy("rank").take(wanted)[-1].rank
     key_type = keys.schema[column].dataType
-    return rank <= F.struct(F.lit(last.ticket).cast("long").alias("ticket"), F.lit(last.key).cast(key_type).alias("key"))
+    last_ticket, last_key = F.lit(last.ticket).cast("long"), F.lit(last.key).cast(key_type)
+    return rank <= F.struct(last_ticket.alias("ticket"), last_key.alias("key"))
 
 
 def with_side(frame: DataFrame, is_test: Column) -> DataFrame:

@@ -18,7 +18,8 @@ def _training_values(spark: SparkSession, data_dir: str, *keys: str) -> DataFram
 
 def check_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged requests against the training data: a population stability index and a verdict per feature."""
-    return check_drift(spark, table_path(data_dir, "request_log"), store(city_flats(spark, data_dir).select(*DRIFT_FEATURES)))
+    table = store(city_flats(spark, data_dir).select(*DRIFT_FEATURES))
+    return check_drift(spark, table_path(data_dir, "request_log"), table)
 
 
 def drift_reference_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,9 @@ def drift_bins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, the logged predictions against the rents in the training data."""
     profile = DriftProfile.fit(feature_values(materialize(modelling_table(spark, data_dir).select(TARGET)), [TARGET]))
-    logged = parse_log(read_log(spark, table_path(data_dir, "request_log"))).select(
+    logged = parse_log(read_log(spark, table_path(data_dir, "request_log")), ["logged_at", "prediction"]).select(
         F.trunc(F.to_date("logged_at"), "week").alias("week_start"), F.col("prediction").alias(TARGET)
     )
-    weeks = profile.compare(feature_values(logged.dropna(subset="week_start"), [TARGET], ["week_start"]), ["week_start"])
+    predictions = feature_values(logged.dropna(subset="week_start"), [TARGET], ["week_start"])
+    weeks = profile.compare(predictions, ["week_start"])
     return weeks.select("week_start", "n_live", F.col("mean_value").alias("mean_prediction"), "psi", "verdict")

@@ -45,7 +45,8 @@ def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ten worst test estimates with the flat's size and rooms."""
     worst = evaluation.largest_errors(estimates(spark, data_dir, TEST), "estimate_id", RUN)
-    return without_nan(worst.select(*RUN, "place", "estimate_id", ACTUAL, PREDICTION, "abs_error", "living_space", "rooms"))
+    columns = "place", "estimate_id", ACTUAL, PREDICTION, "abs_error", "living_space", "rooms"
+    return without_nan(worst.select(*RUN, *columns))
 
 
 def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def _intervals(spark: SparkSession, data_dir: str, *stages: str) -> DataFrame:
 
 def conformal_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A calibrated 90% interval around every test and live estimate, and whether it held."""
-    return _intervals(spark, data_dir, TEST, LIVE).select("estimate_id", "stage", "interval_low", "interval_high", "covered")
+    intervals = _intervals(spark, data_dir, TEST, LIVE)
+    return intervals.select("estimate_id", "stage", "interval_low", "interval_high", "covered")
 
 
 def interval_coverage_by_district(spark: SparkSession, data_dir: str) -> DataFrame:

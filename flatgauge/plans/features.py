@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.domain import FALLBACK_TARGET, FORM_FIELDS, LISTING_ID, NUMERIC_FEATURES, POSTAL_CODE, TARGET
-from flatgauge.operators.encoding import FeatureEncoder, fit_scaling, fit_vocabulary, unseen_rates
 from flatgauge.operators.cleaning import plausible_listings
+from flatgauge.operators.encoding import FeatureEncoder, fit_scaling, fit_vocabulary, unseen_rates
 from flatgauge.operators.features import derive_features, select_features, with_model_names
 from flatgauge.operators.folds import deal_folds
 from flatgauge.operators.reshape import names_where, numeric_columns, only_finite
@@ -59,9 +59,11 @@ def refit_scaling_per_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = deal_folds(flats, name="own_fold")
     used = [row.own_fold for row in folds.table.select("own_fold").distinct().collect()]
     served = names_where({fold: F.col("own_fold") != fold for fold in used}).cast("array<int>")
-    return fit_scaling(folds.attach(flats).withColumn("fold", F.explode(served)), NUMERIC_FEATURES, ["fold"]).drop("n_missing")
+    training = folds.attach(flats).withColumn("fold", F.explode(served))
+    return fit_scaling(training, NUMERIC_FEATURES, ["fold"]).drop("n_missing")
 
 
 def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often requests carry a place or category that training never saw and the model therefore ignores."""
-    return unseen_rates(plausible_listings(city_listings(spark, data_dir)), valid_requests(spark, data_dir), FORM_FIELDS)
+    training = plausible_listings(city_listings(spark, data_dir))
+    return unseen_rates(training, valid_requests(spark, data_dir), FORM_FIELDS)

@@ -47,7 +47,8 @@ def baseline_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = summarize(table.filter(F.col(SIDE) == TRAIN), [], ACTUAL, {"median": MEDIAN}, {"mean": F.avg(ACTUAL)})
     tested = Lookup.of(fitted.withColumnRenamed("n", "n_train"), []).attach(table.filter(F.col(SIDE) == TEST))
     constants = as_rows({"model_name": name, PREDICTION: F.col(name)} for name in ("mean", "median"))
-    measured = measure_errors(tested.select(ACTUAL, "n_train", constants), ["model_name", PREDICTION, "n_train"], METRICS)
+    scored = tested.select(ACTUAL, "n_train", constants)
+    measured = measure_errors(scored, ["model_name", PREDICTION, "n_train"], METRICS)
     return measured.withColumnRenamed("n", "n_test")
 
 
@@ -97,7 +98,7 @@ def fit_log_target_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_trained_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's rent by a freshly boosted forest, beside that by its export, scored from the stored files alone."""
+    """Each listing's rent by a freshly boosted forest, and by its export as loaded from the stored files alone."""
     table, folder = _split_table(spark, data_dir), new_folder(spark, "forest-export")
     trained = _fit(table, "log_boosted", rounds=40, leaves=15)
     save_model(spark, trained, f"{folder}/model")

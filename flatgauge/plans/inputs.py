@@ -56,7 +56,8 @@ def stored_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct requests that meet the service's rules."""
-    return accepted_requests(read_table(spark, table_path(data_dir, "rent_requests"), schemas.RENT_REQUESTS, "requests"))
+    requests = read_table(spark, table_path(data_dir, "rent_requests"), schemas.RENT_REQUESTS, "requests")
+    return accepted_requests(requests)
 
 
 def estimates(spark: SparkSession, data_dir: str, *stages: str) -> DataFrame:

@@ -25,7 +25,7 @@ def import_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_listings_portable_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's rent by each saved forest: with missing numbers filled, and with the forest routing them itself."""
+    """Each listing's rent by each saved forest, with missing numbers filled and with the forest routing them."""
     folder = ModelFolder(spark, data_dir)
     encoding, predictors = run_together(spark, folder.encoding, folder.predictors)
     unfilled = {f"_unfilled_{name}": value for name, value in encoding.scaled_numbers(fill=False).items()}
@@ -35,7 +35,8 @@ def score_listings_portable_forest(spark: SparkSession, data_dir: str) -> DataFr
         if isinstance(forest, Forest):
             rents[f"_filled_{number}"] = forest.prediction(encoding)
             rents[f"_routed_{number}"] = forest.prediction(encoding, unfilled_inputs)
-            records.append(dict(model_name=name, rent_filled=F.col(f"_filled_{number}"), rent_unfilled=F.col(f"_routed_{number}")))
+            filled, routed = F.col(f"_filled_{number}"), F.col(f"_routed_{number}")
+            records.append(dict(model_name=name, rent_filled=filled, rent_unfilled=routed))
     scored = encoding.transform(city_flats(spark, data_dir)).withColumns(unfilled).withColumns(rents)
     return scored.select(LISTING_ID, as_rows(records))
 
@@ -43,9 +44,12 @@ def score_listings_portable_forest(spark: SparkSession, data_dir: str) -> DataFr
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of every saved model on the current listings, with a mark on the one to serve."""
     folder = ModelFolder(spark, data_dir)
-    encoding, predictors, table = run_together(spark, folder.encoding, folder.predictors, lambda: modelling_table(spark, data_dir))
+    encoding, predictors, table = run_together(
+        spark, folder.encoding, folder.predictors, lambda: modelling_table(spark, data_dir)
+    )
     scored = materialize(predict_with_each(encoding, predictors, table))
-    metrics = materialize(measure_errors(scored, ["model_name"], ["mae", "rmse", "mean_error", "median_ae", "pct_within_100"]))
+    wanted = ["mae", "rmse", "mean_error", "median_ae", "pct_within_100"]
+    metrics = materialize(measure_errors(scored, ["model_name"], wanted))
     best = metrics.agg(F.min_by("model_name", F.struct("mae", "model_name"))).scalar()
     return metrics.withColumn("best", F.col("model_name") == best)
 
@@ -70,7 +74,8 @@ def district_reference_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same standard flat priced in every district and postal code, beside the median rent per m² asked there."""
     place = [DISTRICT, POSTAL_CODE]
     model, table = run_together(spark, lambda: load_model(spark, data_dir), lambda: modelling_table(spark, data_dir))
-    rates = materialize(table.dropna(subset=place).select(*place, (F.col(TARGET) / F.col("living_space")).alias("rate")))
+    rate = F.col(TARGET) / F.col("living_space")
+    rates = materialize(table.dropna(subset=place).select(*place, rate.alias("rate")))
     places = summarize(rates, place, "rate", {"median_rent_per_m2": MEDIAN})
     standard = places.withColumns({name: F.lit(value) for name, value in STANDARD_FLAT.items()})
     return model.transform(derive_features(with_all_columns(standard, RENT_REQUESTS))).select(

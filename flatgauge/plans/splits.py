@@ -53,5 +53,9 @@ def assign_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per way of splitting, the test listings whose postal code, district or identical twin is in training."""
     flats = with_folds(materialize(city_flats(spark, data_dir)))
-    tests = {"temporal": RECENT.is_test(flats), "spatial": HELD_OUT_DISTRICTS.is_test(flats), "grouped": F.col("fold") == 0}
+    tests = {
+        "temporal": RECENT.is_test(flats),
+        "spatial": HELD_OUT_DISTRICTS.is_test(flats),
+        "grouped": F.col("fold") == 0,
+    }
     return audit_leakage(flats, tests, LEAKS)

@@ -12,14 +12,18 @@ walk (id, is_filled, model_name, tree_no, node_path) AS (
     UNION ALL
     SELECT
         id, is_filled, model_name, tree_no,
-        node_path || if(coalesce(if(filled IS NULL, 0, if(is_filled, filled, unfilled)) <= threshold, default_left), 'L', 'R')
+        node_path || if(
+            coalesce(if(filled IS NULL, 0, if(is_filled, filled, unfilled)) <= threshold, default_left), 'L', 'R'
+        )
     FROM walk
     JOIN nodes USING (model_name, tree_no, node_path)
     LEFT JOIN inputs USING (id, input_index)
     WHERE leaf_value IS NULL
 ),
 sums AS (
-    SELECT id, model_name, sum(leaf_value) FILTER (is_filled) AS filled, sum(leaf_value) FILTER (NOT is_filled) AS unfilled
+    SELECT
+        id, model_name,
+        sum(leaf_value) FILTER (is_filled) AS filled, sum(leaf_value) FILTER (NOT is_filled) AS unfilled
     FROM walk
     JOIN nodes USING (model_name, tree_no, node_path)
     GROUP BY ALL

@@ -1,9 +1,12 @@
 -- The non-zero saved inputs of the enclosing statement's flats, which have an id. `unfilled` is null where missing.
-SELECT id, feature, input_index, (coalesce(x, fill_value) - center) / spread AS filled, (x - center) / spread AS unfilled
+SELECT
+    id, feature, input_index,
+    (coalesce(x, fill_value) - center) / spread AS filled, (x - center) / spread AS unfilled
 FROM (
     SELECT
         id,
-        unnest(['living_space', 'rooms', 'floor_no', 'building_age', 'log_size', 'rooms_per_m2', 'amenity_score']) AS feature,
+        unnest(['living_space', 'rooms', 'floor_no', 'building_age', 'log_size', 'rooms_per_m2', 'amenity_score'])
+            AS feature,
         unnest([living_space, rooms, floor_no, building_age, log_size, rooms_per_m2, amenity_score]::DOUBLE[]) AS x
     FROM flats
 )

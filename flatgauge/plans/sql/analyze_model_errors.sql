@@ -5,7 +5,9 @@ scored AS (
     JOIN flats USING (id)
     WHERE model_name = 'final_model'
 ),
-largest AS (SELECT geo_bln FROM flats WHERE geo_bln IS NOT NULL GROUP BY geo_bln ORDER BY count(*) DESC, geo_bln LIMIT 10),
+largest AS (
+    SELECT geo_bln FROM flats WHERE geo_bln IS NOT NULL GROUP BY geo_bln ORDER BY count(*) DESC, geo_bln LIMIT 10
+),
 segments AS (
     SELECT
         actual_rent,

@@ -8,7 +8,9 @@ queue AS MATERIALIZED (
 dealing (turn, loads) AS (
     SELECT 1::BIGINT, [0, 0, 0, 0, 0]::BIGINT[]
     UNION ALL
-    SELECT turn + 1, list_transform(loads, lambda rows, fold: rows + if(fold = list_position(loads, list_min(loads)), n, 0))
+    SELECT
+        turn + 1,
+        list_transform(loads, lambda rows, fold: rows + if(fold = list_position(loads, list_min(loads)), n, 0))
     FROM dealing
     JOIN queue USING (turn)
 )

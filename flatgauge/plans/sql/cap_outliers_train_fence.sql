@@ -12,6 +12,7 @@ fences AS (
     GROUP BY regio1
 )
 SELECT
-    listing_id, regio1, side, least(greatest(base_rent, lower_bound), upper_bound) AS capped_rent, lower_bound, upper_bound
+    listing_id, regio1, side,
+    least(greatest(base_rent, lower_bound), upper_bound) AS capped_rent, lower_bound, upper_bound
 FROM rents
 LEFT JOIN fences USING (regio1)

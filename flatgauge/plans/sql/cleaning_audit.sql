@@ -20,4 +20,6 @@ SELECT
     step_no, rule_name, rows_before,
     if(step_no = 5, (SELECT count(*) FROM capped), rows_before - rows_after) AS rows_affected,
     rows_after, lower_bound, upper_bound
-FROM (SELECT *, coalesce(lag(rows_after) OVER (ORDER BY step_no), (SELECT count(*) FROM city)) AS rows_before FROM steps)
+FROM (
+    SELECT *, coalesce(lag(rows_after) OVER (ORDER BY step_no), (SELECT count(*) FROM city)) AS rows_before FROM steps
+)

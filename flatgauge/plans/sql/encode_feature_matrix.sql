@@ -1,7 +1,9 @@
 WITH numbers AS (SELECT *, if(listed_on >= '2026-01-01', 'test', 'train') AS side FROM $_numeric_features),
 training_values AS (SELECT 0 AS fold, feature, x FROM numbers WHERE side = 'train'),
 scaled AS (
-    SELECT listing_id, side, 'num__' || feature AS input_name, coalesce((coalesce(x, fill_value) - center) / spread, 0) AS z
+    SELECT
+        listing_id, side, 'num__' || feature AS input_name,
+        coalesce((coalesce(x, fill_value) - center) / spread, 0) AS z
     FROM numbers
     LEFT JOIN $_fitted_scaling USING (feature)
 ),
@@ -22,7 +24,9 @@ vocabulary AS (
     QUALIFY input_name > min(input_name) OVER (PARTITION BY feature)
 ),
 hot AS (
-    SELECT listing_id, coalesce(list(input_name ORDER BY feature_no) FILTER (input_name IN (FROM vocabulary)), []) AS hot_inputs
+    SELECT
+        listing_id,
+        coalesce(list(input_name ORDER BY feature_no) FILTER (input_name IN (FROM vocabulary)), []) AS hot_inputs
     FROM texts
     GROUP BY listing_id
 )

@@ -13,5 +13,6 @@ SELECT
     feature,
     category,
     if(has_input, 'cat__' || feature || '_' || category, NULL) AS input_name,
-    if(has_input, row_number() OVER (PARTITION BY has_input ORDER BY feature_no, category) - 1, NULL)::INT AS input_index
+    if(has_input, row_number() OVER (PARTITION BY has_input ORDER BY feature_no, category) - 1, NULL)::INT
+        AS input_index
 FROM (SELECT *, category > min(category) OVER (PARTITION BY feature) AS has_input FROM categories)

@@ -4,7 +4,9 @@ SELECT
     count(*) FILTER (rent < 0) AS n_negative, count(*) FILTER (rent = 0) AS n_zero
 FROM (
     SELECT *, if(isfinite(x), x, NULL) AS rent
-    FROM (SELECT regio1, unnest(['base_rent', 'total_rent']) AS target, unnest([base_rent, total_rent]) AS x FROM listings)
+    FROM (
+        SELECT regio1, unnest(['base_rent', 'total_rent']) AS target, unnest([base_rent, total_rent]) AS x FROM listings
+    )
 )
 WHERE regio1 IS NOT NULL
 GROUP BY ALL

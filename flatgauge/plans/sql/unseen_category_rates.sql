@@ -10,7 +10,8 @@ WITH categories AS (
     )
 ),
 marked AS (
-    SELECT *, coalesce(x, 'unknown') AS category, bool_and(is_request) OVER (PARTITION BY feature, category) AS is_unseen
+    SELECT
+        *, coalesce(x, 'unknown') AS category, bool_and(is_request) OVER (PARTITION BY feature, category) AS is_unseen
     FROM categories
 )
 SELECT

@@ -20,7 +20,8 @@ def serve_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drift verdict per day and feature, kept up to date from the request log."""
     output = new_folder(spark, "drift-stream")
-    start_drift_stream(spark, table_path(data_dir, "request_log"), city_flats(spark, data_dir), output).awaitTermination()
+    training = city_flats(spark, data_dir)
+    start_drift_stream(spark, table_path(data_dir, "request_log"), training, output).awaitTermination()
     return daily_drift_table(output).read(spark)
 
 

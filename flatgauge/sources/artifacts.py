@@ -111,7 +111,9 @@ class ModelFolder:
             return collect_at_most(rows.drop("owner"), MAX_CATEGORIES, "model inputs")
 
         numbers, categories = run_together(
-            self.spark, partial(fetch, SCALING, schemas.SAVED_SCALING), partial(fetch, CATEGORIES, schemas.SAVED_CATEGORIES)
+            self.spark,
+            partial(fetch, SCALING, schemas.SAVED_SCALING),
+            partial(fetch, CATEGORIES, schemas.SAVED_CATEGORIES),
         )
         return Encoding(map(NumericInput._make, numbers), map(CategoryInput._make, categories))
 
@@ -119,7 +121,8 @@ class ModelFolder:
         """One row per node of every portable forest. `node_path` spells the way from the root in `L` and `R`."""
         schema = ", ".join(f"{name} {data_type}" for name, data_type in NODE_COLUMNS.items())
         nodes = self._table(MODELS, schemas.SAVED_MODELS).mapInPandas(_node_tables, schema)
-        numbers, categories = self._inputs(SCALING, schemas.SAVED_SCALING), self._inputs(CATEGORIES, schemas.SAVED_CATEGORIES)
+        numbers = self._inputs(SCALING, schemas.SAVED_SCALING)
+        categories = self._inputs(CATEGORIES, schemas.SAVED_CATEGORIES)
         names = numbers.unionByName(categories, allowMissingColumns=True).select("owner", "input_index", "input_name")
         is_own = F.col("owner").isNull() | (F.col("owner") == F.col("model_name"))
         named = nodes.join(names, (nodes.input_index == names.input_index) & is_own, "left")

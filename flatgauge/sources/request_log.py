@@ -1,6 +1,7 @@
 """The JSON-lines log of answered requests: written by scoring, read by the drift checks."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,8 @@ FIELDS = {
     "prediction": ("prediction", "double"),
 }
 
-# Per column type, the kinds of JSON value that it accepts, as `schema_of_variant` names them.
-ACCEPTED_KINDS = {
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
-    "int": "^BIGINT",
-    "string": "^STRING",
-    "boolean": "^BOOLEAN",
-}
+# Types that the log holds as JSON strings.
+TEXT_TYPES = ("string", "timestamp_ntz")
 
 UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -43,27 +39,32 @@ END_KEY = "end_of_line"
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The log's lines as `json_line`: from a Parquet table of lines, from plain text files, or as scoring appends them."""
+    """The log as `json_line`: from a Parquet table of lines, from plain text files, or as scoring appends it."""
     if path.endswith(".parquet"):
         return read_table(spark, path, schemas.REQUEST_LOG, "request log")
     parts = appended_parts(spark, files.require(spark, path, "request log"))
     return spark.read.text(list(parts.values()) or path).toDF("json_line")
 
 
-def parse_log(lines: DataFrame) -> DataFrame:
-    """Add `readable`, true if the line is exactly one JSON object, and the typed fields.
+def parse_log(lines: DataFrame, columns: Sequence[str] = tuple(FIELDS), int_type: str = "int") -> DataFrame:
+    """Add `readable`, true if the line is exactly one JSON object, and the named columns.
+
+    A value of the wrong JSON type is null. Text is read as a variant for that, since Spark would turn anything into a
+    string. Spark's parser stops at the end of the first object, so each line is parsed as a list with a second object
+    behind it, which only turns up there, with the line's own hash, if nothing else followed.
 
-    Values are read as variants, so that one of the wrong JSON type is null instead of being converted or spoiling its line.
-    Spark's parser stops at the end of the first object, so each line is parsed as a list with a second object behind it,
-    which only turns up there, with the line's own hash, if nothing else followed.
+    An integer column takes only numbers written as integers, unless `int_type` asks for doubles.
     """
+    wanted = {name: field for name, field in FIELDS.items() if name in columns}
+    fields = {name: (key, int_type if data_type == "int" else data_type) for name, (key, data_type) in wanted.items()}
     line, items, seal = F.col("json_line"), F.col("_items"), F.xxhash64("json_line")
     sealed = F.concat(F.lit("["), line, F.lit(f',{{"{END_KEY}":'), seal.cast("string"), F.lit("}]"))
-    keys = ", ".join(f"`{key}` variant" for key in (END_KEY, *(key for key, _ in FIELDS.values())))
+    declared = [(END_KEY, "long"), *fields.values()]
+    keys = ", ".join(f"`{key}` {'variant' if data_type in TEXT_TYPES else data_type}" for key, data_type in declared)
     parsed = lines.withColumn("_items", computed_once(F.from_json(sealed, f"array<struct<{keys}>>", STRICT_JSON)))
-    is_alone = (F.size(items) == 2) & (F.try_variant_get(F.get(items, 1)[END_KEY], "$", "long") == seal)
+    is_alone = (F.size(items) == 2) & (F.get(items, 1)[END_KEY] == seal)
     entries = parsed.withColumn("_entry", F.when(is_alone, F.get(items, 0)))
-    typed = [_typed(F.col("_entry")[key], data_type).alias(name) for name, (key, data_type) in FIELDS.items()]
+    typed = [_typed(F.col("_entry")[key], data_type).alias(name) for name, (key, data_type) in fields.items()]
     return entries.select(*lines.columns, F.col("_entry").isNotNull().alias("readable"), *typed)
 
 
@@ -76,7 +77,8 @@ def format_log(answers: DataFrame) -> DataFrame:
 
 
 def _typed(value: Column, data_type: str) -> Column:
-    if data_type == "timestamp_ntz":
-        text = _typed(value, "string")
-        return F.when(text.rlike(UTC_TIME), text.try_cast(data_type))
-    return F.when(F.schema_of_variant(value).rlike(ACCEPTED_KINDS[data_type]), F.try_variant_get(value, "$", data_type))
+    if data_type not in TEXT_TYPES:
+        return value
+    text = value.cast("string")
+    is_right = F.schema_of_variant(value) == "STRING" if data_type == "string" else text.rlike(UTC_TIME)
+    return F.when(is_right, text.try_cast(data_type))

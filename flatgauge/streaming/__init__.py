@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each `start_*` function returns the running query. Without an `interval` it works off the files that are there and stops;
-started again with the same output folder, it goes on where it left off.
+Each `start_*` function returns the running query. Without an `interval` it works off the files that are there and
+stops; started again with the same output folder, it goes on where it left off.
 """

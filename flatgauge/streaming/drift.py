@@ -31,9 +31,10 @@ def start_drift_stream(
 ) -> StreamingQuery:
     """Count arriving log lines into the training bins, and update the PSI of every day that they touch.
 
-    The bins are fitted on the first start only, since the counts so far belong to them. The state is ten counters per day and
-    feature, small enough to keep for good, so a line counts however late it comes. Where verdicts must become final, pass
-    `close_after`, such as "2 days": a watermark then closes a day once lines from that much later have been seen.
+    The bins are fitted on the first start only, since the counts so far belong to them. The state is ten counters per
+    day and feature, small enough to keep for good, so a line counts however late it comes. Where verdicts must become
+    final, pass `close_after`, such as "2 days": a watermark then closes a day once lines from that much later have been
+    seen.
     """
     stored = f"{output}/profile"
     if not published_versions(spark, stored):
@@ -44,9 +45,11 @@ def start_drift_stream(
         lines = read_stream(spark, request_log, schemas.REQUEST_LOG)
     else:
         lines = read_stream(spark, request_log, "json_line string", "text")
-    entries = parse_log(lines).withColumn("log_day", F.to_date("logged_at")).filter(F.col("log_day").isNotNull())
-    values = feature_values(entries, DRIFT_FEATURES, ["log_day"]).withColumn("day_start", F.to_timestamp("log_day"))
+    entries = parse_log(lines, ["logged_at", *DRIFT_FEATURES]).withColumn("log_day", F.to_date("logged_at"))
+    values = feature_values(entries.dropna(subset="log_day"), DRIFT_FEATURES, ["log_day"])
+    values = values.withColumn("day_start", F.to_timestamp("log_day"))
     if close_after:
         values = values.withWatermark("day_start", close_after)
-    verdicts = profile.compare(values, ["log_day", "day_start"]).select("log_day", "feature", "n_live", "psi", "verdict")
+    days = profile.compare(values, ["log_day", "day_start"])
+    verdicts = days.select("log_day", "feature", "n_live", "psi", "verdict")
     return start(verdicts, daily_drift_table(output).upsert, output, interval, STATE_PARTITIONS)

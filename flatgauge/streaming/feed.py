@@ -31,7 +31,8 @@ def start_feed_stream(
     The estimate is null for a posting outside the model's region or of implausible size.
     """
     saved = load_model(spark, model)
-    can_be_priced = (F.col(REGION) == region) & within("living_space", *LIVING_SPACE_RANGE) & within("rooms", *ROOMS_RANGE)
+    is_plausible = within("living_space", *LIVING_SPACE_RANGE) & within("rooms", *ROOMS_RANGE)
+    can_be_priced = (F.col(REGION) == region) & is_plausible
     estimate = F.when(can_be_priced, F.col(PREDICTION)).alias(PREDICTION)
 
     def update_estimates(batch: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,10 @@ from flatgauge.sources.artifacts import load_model
 from flatgauge.sources.versions import appended_parts
 from flatgauge.streaming.runner import batch_name, read_parts, read_stream, start
 
-ANSWER_SCHEMA = "request_id long, received_at timestamp_ntz, accepted boolean, " + ", ".join(f"{n} double" for n in AMOUNTS)
+ANSWER_SCHEMA = (
+    "request_id long, received_at timestamp_ntz, accepted boolean, "
+    "predicted_rent double, interval_low double, interval_high double"
+)
 
 
 def start_request_stream(
@@ -19,9 +22,9 @@ def start_request_stream(
 ) -> StreamingQuery:
     """Score arriving request files into the answers, the request log and the quarantine under `output`.
 
-    A repeat may arrive weeks late, so no watermark could expire the ids that were seen. Instead of keeping them all in stream
-    state, a batch is checked against the stored answers. Repeats share their `received_at`, so only answers from the batch's
-    own span of time are read.
+    A repeat may arrive weeks late, so no watermark could expire the ids that were seen. Instead of keeping them all in
+    stream state, a batch is checked against the stored answers. Repeats share their `received_at`, so only answers from
+    the batch's own span of time are read.
     """
     saved = load_model(spark, model)
 

@@ -17,7 +17,8 @@ from flatgauge.sources.versions import append_once, appended_parts
 # Input per batch, so that a backlog is worked off in steps of bounded size.
 BATCH_BYTES = 64 * 2**30
 
-# On a mounted file system Spark's default starts a dozen shell commands per checkpoint file; a plain rename is atomic there.
+# On a mounted file system Spark's default starts a dozen shell commands per checkpoint file; a
+# plain rename is atomic there.
 LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

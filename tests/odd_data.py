@@ -71,9 +71,10 @@ ODD_LINES = [
     "null",
     "  ",
     ' {"rooms": 2, "floor": 3, "ts": "2026-07-12T23:59:59", "prediction": 1e3}\t',
-    '{"rooms": "2", "floor": true, "livingSpace": [1], "geo_plz": 8150, "cellar": "true", "ts": "2026-07-13T00:00:00.5"}',
+    '{"rooms": "2", "floor": true, "livingSpace": [1], "geo_plz": 8150, "ts": "2026-07-13T00:00:00.5"}',
     '{"livingSpace": 50.5, "ts": "2026-02-30T10:00:00"}',
     '{"livingSpace": 50.5, "ts": "2026-07-13 10:00:00"}',
+    '{"floor": 2.5, "livingSpace": 1e999}',
     '{"rooms": 2} trailing',
     '{"rooms": 2}{"rooms": 3}',
     "{'rooms': 2}",

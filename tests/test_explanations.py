@@ -56,7 +56,8 @@ def test_random_forests_with_stumps_deep_trees_and_repeated_inputs():
     found = attributions(forest, Decisions([*numbers, hot], layout), range(6))
     assert np.allclose(found.T, brute_force.forest_attributions(document, dense()), atol=1e-10)
     numbers[rng.random(numbers.shape) < 0.2] = np.nan
-    assert np.allclose(forest.evaluate(Decisions([*numbers, hot], layout)), brute_force.forest_predictions(document, dense()))
+    predicted = forest.evaluate(Decisions([*numbers, hot], layout))
+    assert np.allclose(predicted, brute_force.forest_predictions(document, dense()))
 
 
 def test_the_most_important_inputs(spark, odd_dir, inputs, reports):
@@ -75,7 +76,8 @@ def test_the_top_factors_of_every_listing(spark, odd_dir, flats, inputs):
     found = explanations.explain_listing_top_factors(spark, odd_dir).toPandas().sort_values(["listing_id", "place"])
     assert list(found.input_name) == list(inputs.columns[best.ravel()])
     assert np.allclose(found.attribution, np.take_along_axis(values, best, axis=1).ravel())
-    assert np.allclose(found.residual[::5], flats.base_rent - brute_force.forest_predictions(document, inputs.to_numpy()))
+    predicted = brute_force.forest_predictions(document, inputs.to_numpy())
+    assert np.allclose(found.residual[::5], flats.base_rent - predicted)
 
 
 def test_permutation_importance_is_near_its_expectation(spark, odd_dir, flats, inputs):
@@ -109,7 +111,8 @@ def test_sampled_shapley_importance_is_near_the_exact_one(spark, odd_dir, flats)
     frame, model = spark.createDataFrame(few.drop(columns="listed_on")), load_model(spark, odd_dir)
     found = agnostic.shapley_importance(model, frame).collect()
     assert [row.place for row in sorted(found, key=lambda row: (-row.importance, row.feature))] == list(range(1, 14))
-    assert {row.feature: row.importance for row in found} == pytest.approx(dict.fromkeys(FEATURES, 0) | expected, 0.03, 0.5)
+    importance = {row.feature: row.importance for row in found}
+    assert importance == pytest.approx(dict.fromkeys(FEATURES, 0) | expected, rel=0.03, abs=0.5)
 
 
 def test_model_agnostic_importance_repeats_itself(spark, odd_dir):

@@ -6,7 +6,6 @@ import io
 import json
 
 import pandas as pd
-import pytest
 
 from flatgauge.jobs import ingest
 from flatgauge.operators.lookup import local_frame
@@ -60,7 +59,8 @@ def test_good_records_keep_their_text_whole(spark):
     quoted = '"' + description.replace('"', '""') + '"'
     fields = dict(listing_id='"+007"', geo_plz="01", street=" NA", regio3='"NA"', base_rent="-.5E+1", cellar="tRuE")
     (row,) = parsed_records(spark, [csv_record(**fields, listed_on="2024-02-29", total_rent="5.", description=quoted)])
-    assert (row.fault, row.listed_on, row.total_rent, row.description) == (None, datetime.date(2024, 2, 29), 5, description)
+    assert (row.fault, row.listed_on, row.total_rent) == (None, datetime.date(2024, 2, 29), 5)
+    assert row.description == description
     assert [row[name] for name in fields] == [7, "01", " NA", None, -5, True]
 
 
@@ -71,7 +71,9 @@ def test_the_feed_reads_as_with_the_csv_module(spark, medium_dir):
         try:
             (fields,) = csv.reader(io.StringIO(record, newline=""), strict=True)
             pairs = zip(schemas.LISTINGS, fields, strict=True)
-            values = [None if text in ("", "NA") else readers[field.dataType.simpleString()](text) for field, text in pairs]
+            values = [
+                None if text in ("", "NA") else readers[field.dataType.simpleString()](text) for field, text in pairs
+            ]
         except (ValueError, KeyError, csv.Error):
             values = [None]
         return [None] * 23 if values[0] is None else values
@@ -129,7 +131,8 @@ def test_the_log_reads_as_with_the_json_module(spark, medium_dir):
 
 
 def test_odd_lines(spark):
-    unreadable = ["", "null", "3", "[{}]", "{} x", "{}{}", "{},{}", '{}, {"end_of_line": 1}]', '{"rooms": NaN}', '{"a": 1,}']
+    unreadable = ["", "null", "3", "[{}]", "{} x", "{}{}", "{},{}", '{}, {"end_of_line": 1}]']
+    unreadable += ['{"rooms": NaN}', '{"a": 1,}', '{"rooms": [1,}', '{"geo_plz": "\\x"}']
     readable = {
         " {} \n": {},
         '{"rooms": 1, "rooms": 2, "Floor": 1, "other": {"floor": 1}}': {"rooms": 2},
@@ -153,7 +156,8 @@ def test_torn_lines_of_a_text_log_are_quarantined(spark, tmp_path):
 
 
 def test_a_csv_export_is_read_with_declared_types(spark, tmp_path):
-    lines = ["geo_plz,scoutId,baseRent,hasKitchen,floor,description", '01067,7,512.5,TRUE,NA,"a ""b"",\nc"', "x,8,dear,,2,"]
+    header = "geo_plz,scoutId,baseRent,hasKitchen,floor,description"
+    lines = [header, '01067,7,512.5,TRUE,NA,"a ""b"",\nc"', "x,8,dear,,2,"]
     (tmp_path / "listings.csv").write_text("\n".join(lines))
     export = read_export(spark, str(tmp_path))
     assert export.columns == ["geo_plz", "listing_id", "base_rent", "has_kitchen", "floor_no", "description"]

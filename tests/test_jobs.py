@@ -5,7 +5,6 @@ from pathlib import Path
 from unittest.mock import Mock, patch
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from flatgauge import cli
@@ -14,7 +13,7 @@ from flatgauge.jobs.prepare import prepare
 from flatgauge.jobs.train import train
 from flatgauge.jobs.tune import tune
 from flatgauge.jobs.workspace import Workspace
-from flatgauge.models.boosting_round import BoostingSettings
+from flatgauge.models.boosting_tree import BoostingSettings
 from flatgauge.operators.lookup import local_frame
 from flatgauge.operators.splits import GroupedSplit
 from flatgauge.sources.artifacts import load_model
@@ -86,8 +85,9 @@ def test_retraining_reports_on_rows_that_the_tuned_model_never_saw(spark, resume
     workspace, scored = resumed_run
     tested = scored[scored.side == "test"]
     results = read_table(spark, workspace.report("tuning_results")).toPandas().set_index("variant_name")
-    tuned, overall = results.loc["log_tuned"], read_table(spark, workspace.report("errors")).filter("segment = 'all'").first()
-    assert scored.side.value_counts().to_dict() == {side: tuned[f"n_{side}"] for side in ("train", "calibration", "test")}
+    tuned = results.loc["log_tuned"]
+    overall = read_table(spark, workspace.report("errors")).filter("segment = 'all'").first()
+    assert all((scored.side == side).sum() == tuned[f"n_{side}"] for side in ("train", "calibration", "test"))
     assert abs(tested.base_rent - tested.predicted_rent).mean() == pytest.approx(tuned.mae) == overall.mae
     assert (results.mae <= 0.65 * results.baseline_mae).all() and 0.75 <= tuned.coverage <= 0.98
     assert tested.base_rent.between(tested.interval_low, tested.interval_high).mean() == pytest.approx(tuned.coverage)
@@ -105,7 +105,8 @@ def test_tuning_does_not_depend_on_restarts_or_on_the_file_layout(spark, resumed
 def test_scoring_logs_what_the_drift_job_reads(spark, small_dir, tmp_path):
     requests, output, table = (str(tmp_path / name) for name in ("requests", "scoring", "table"))
     rows = [(1, 60.0, 2.0, "Kernwall"), (2, 60.0, 2.0, "Grünvesk"), (3, 5.0, None, None)]
-    local_frame(spark, rows, "request_id long, living_space double, rooms double, geo_bln string").write.parquet(requests)
+    schema = "request_id long, living_space double, rooms double, geo_bln string"
+    local_frame(spark, rows, schema).write.parquet(requests)
     for run_id in ("first", "second", "second"):
         answers = score.score(spark, requests, small_dir, output, run_id).orderBy("request_id").collect()
     assert all(row.interval_low < row.predicted_rent < row.interval_high for row in answers)
@@ -152,6 +153,7 @@ def test_the_command_line(spark, odd_dir, tmp_path, reports):
     listings = f"{odd_dir}/listings.parquet"
     assert cli.main(["remove-reposts", "--listings", listings, "--output", str(tmp_path), "--keep", "last"]) == 0
     assert cli.main(["describe", "--model", odd_dir]) == 0
-    assert cli.main(["train", "--listings", listings, "--workspace", str(tmp_path), "--region", "x", "--models", "y"]) == 1
+    training = ["train", "--listings", listings, "--workspace", str(tmp_path), "--region", "Velmark"]
+    assert cli.main([*training, "--models", "y"]) == 1
     assert all(text in reports.text for text in ("Removed", "'type': 'Forest'", "Unknown model 'y'"))
     assert len(cli.build_parser().parse_args(["tune", "--workspace", "w", "--candidates", "3"]).candidates) == 3

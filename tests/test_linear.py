@@ -131,7 +131,8 @@ def test_the_update_policy_replays_like_a_plain_loop(spark, medium_dir):
     for month, rows in table.drop(training.index).groupby(months):
         mae = ridge_mae(training, rows)
         first_mae = first_mae or mae
-        expected.append((month, len(rows), version, pytest.approx(mae), pytest.approx(first_mae), mae > 1.1 * first_mae))
+        errors = pytest.approx(mae), pytest.approx(first_mae)
+        expected.append((month, len(rows), version, *errors, mae > 1.1 * first_mae))
         if mae > 1.1 * first_mae:
             training, version, first_mae = table[months <= month], version + 1, None
     assert version > 1

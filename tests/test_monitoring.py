@@ -72,7 +72,8 @@ def test_psi_tells_a_shift_from_noise(spark):
     training = local_frame(spark, [(value, 1.0) for value in rng.normal(size=4000)], "x double, constant double")
     profile = DriftProfile.fit(feature_values(training, ["x", "constant", "absent"]))
     rows = [(shift, value + shift, 9.0) for shift in (0.0, 0.42, 1.5) for value in rng.normal(size=4000)]
-    live = feature_values(local_frame(spark, rows, "shift double, x double, constant double"), training.columns, ["shift"])
+    asked = local_frame(spark, rows, "shift double, x double, constant double")
+    live = feature_values(asked, training.columns, ["shift"])
     found = profile.compare(live, ["shift"]).toPandas().set_index(["feature", "shift"]).sort_index()
     assert list(found.verdict["x"]) == ["STABLE", "MODERATE", "SHIFTED"]
     assert list(found.psi["constant"]) == [0, 0, 0]

@@ -35,7 +35,7 @@ def crash_before_finishing(output_name):
             raise OSError("made-up outage")
         write_text(spark, path, text)
 
-    with patch.object(files, "write_text", write_or_fail), pytest.raises(StreamingQueryException, match="made-up outage"):
+    with patch.object(files, "write_text", write_or_fail), pytest.raises(StreamingQueryException, match="outage"):
         yield
 
 
@@ -92,7 +92,8 @@ def test_a_watermark_closes_old_days_of_a_text_log(spark, tmp_path):
     for name, days in {"first": [1, 9], "second": [1, 8, 9]}.items():
         (inbox / name).write_text("".join(f'{{"rooms": 2, "ts": "2026-07-0{day}T12:00:00"}}\n' for day in days))
         start_drift_stream(spark, str(inbox), training, output, close_after="2 days").awaitTermination()
-    assert {row.log_day.day: row.n_live for row in daily_drift_table(output).read(spark).collect()} == {1: 1, 8: 1, 9: 2}
+    counted = {row.log_day.day: row.n_live for row in daily_drift_table(output).read(spark).collect()}
+    assert counted == {1: 1, 8: 1, 9: 2}
 
 
 def test_daily_errors_count_late_rows_once(spark, odd_dir, tmp_path):

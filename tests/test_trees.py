@@ -11,7 +11,7 @@ from flatgauge.models import boosting_scans, random_forest
 from flatgauge.models.base import RentModel, training_sets
 from flatgauge.models.blocks import Block, PackedSets
 from flatgauge.models.boosting import boost, boost_block
-from flatgauge.models.boosting_round import BoostingSettings, Fit
+from flatgauge.models.boosting_tree import BoostingSettings, Fit
 from flatgauge.models.deep_trees import Levels, Sample
 from flatgauge.models.random_forest import RandomForest
 from flatgauge.models.registry import learner_named
@@ -61,7 +61,11 @@ def exhaustive_tree(bins, codes, labels, depth, min_rows, penalty=0.0):
     def score(part):
         return part.sum() ** 2 / (len(part) + penalty)
 
-    sides = [(np.less_equal if b < bins.n_ordered else np.equal)(codes[:, bins.column_of[b]], b) for b in bins.candidates]
+    def inside(bin_no):
+        found = codes[:, bins.column_of[bin_no]]
+        return found <= bin_no if bin_no < bins.n_ordered else found == bin_no
+
+    sides = map(inside, bins.candidates)
     allowed = [side for side in sides if min_rows <= side.sum() <= len(labels) - min_rows] if depth else []
     gains = [score(labels[side]) + score(labels[~side]) - score(labels) for side in allowed]
     values = np.full(len(labels), labels.sum() / (len(labels) + penalty))
@@ -100,14 +104,36 @@ def test_trees_keep_their_limits(packed, blocks):
     assert all(tree.n_rows.sum() == pytest.approx(0.7 * fit.summary.n_train, rel=0.15) for tree in trees)
 
 
+def overlapping_trees(block, fit):
+    """The trees of `boost_by_scans` for a single block, without Spark and without checkpoints."""
+    run = boosting_scans.Progress(fit)
+    for scan_no in range(fit.settings.rounds + fit.settings.waves):
+        order = run.next_order(scan_no)
+        run.receive(order, order.read(block, fit.first_residuals(block)))
+    assert run.is_done
+    return run.finished
+
+
+def test_overlapping_trees_have_exact_leaves_and_fit_as_well_as_consecutive_ones(packed, blocks):
+    fit, block = Fit(0, packed.summaries[0], BoostingSettings(rounds=40, leaves=12)), blocks[0]
+
+    def training_error(trees):
+        residuals = fit.first_residuals(block)[block.is_train]
+        for tree in trees:
+            leaf = fit.reader(block).follow(tree.splits).leaf[block.is_train]
+            assert np.allclose(tree.values, 0.1 * np.bincount(leaf, residuals) / np.bincount(leaf), atol=0.51)
+            residuals -= tree.values[leaf]
+        return residuals.std()
+
+    assert training_error(overlapping_trees(block, fit)) <= 1.03 * training_error(boost_block(block, fit)[0])
+
+
 def test_scans_over_partitions_give_the_trees_of_a_single_block(packed, blocks, sets, monkeypatch):
     monkeypatch.setattr(boosting_scans, "SCANS_PER_CHECKPOINT", 4)
-    monkeypatch.setattr(boosting_scans, "MERGE_FAN_IN", 2)
-    monkeypatch.setattr(boosting_scans, "MAX_COLLECTED_BYTES", 250_000)
     wanted = [(0, replace(SMALL, rounds=10)), (1, SAMPLED)]
     for (number, settings), outcome in zip(wanted, boost(packed, wanted)):
         fit = Fit(number, packed.summaries[number], settings)
-        assert outcome.forest == fit.forest(boost_block(blocks[number], fit, overlap=settings.waves)[0])
+        assert outcome.forest == fit.forest(overlapping_trees(blocks[number], fit))
         scored = RentModel(sets[number].encoding, outcome.forest).transform(sets[number].held_out)
         assert outcome.held_out_mae == pytest.approx(held_out_mae(scored.toPandas()))
 
@@ -142,7 +168,8 @@ def test_the_search_scores_folds_as_models_that_never_saw_them_would(spark, tabl
     search = Search.run(table, [replace(SAMPLED, rounds=1), SAMPLED, SAMPLED], n_folds=2)
     assert [row.best for row in search.table(spark).collect()] == [False, True, False]
 
-    spoiled = table.withColumns({"true_rent": F.col("base_rent"), "base_rent": F.col("base_rent") * (1 + F.col("fold"))})
+    rent = F.col("base_rent")
+    spoiled = table.withColumns({"true_rent": rent, "base_rent": rent * (1 + F.col("fold"))})
     predicted = out_of_fold(spoiled, learner_named("boosted", **vars(SAMPLED)), n_folds=2).filter("fold = 1").toPandas()
     assert search.fold_maes[1][1] == pytest.approx(abs(predicted.true_rent - predicted.predicted_rent).mean())
 
@@ -191,6 +218,7 @@ def test_cross_conformal_intervals_hold_in_unseen_postal_codes(spark, medium_dir
     found = selection.cross_conformal_intervals(spark, medium_dir).toPandas()
     train, test = found[found.side == "train"], found[found.side == "test"]
     scores, n = abs(np.log1p(train.base_rent) - np.log1p(train.predicted_rent)), len(train)
-    assert np.allclose(found.conformal_q, np.quantile(scores, -(-9 * (n + 1) // 10) / n)) and found.conformal_q[0] <= 0.41
+    assert np.allclose(found.conformal_q, np.quantile(scores, -(-9 * (n + 1) // 10) / n))
+    assert found.conformal_q[0] <= 0.41
     assert set(train.inner_fold) == set(range(5)) and test.inner_fold.isna().all() and train.interval_low.isna().all()
     assert 0.78 <= test.base_rent.between(test.interval_low, test.interval_high).mean() <= 0.98
