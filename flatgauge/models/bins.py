@@ -41,7 +41,7 @@ class Bins:
         sizes = [len(thresholds) + 1 for thresholds in cuts]
         self.starts = np.cumsum([0, *sizes])
         self.n_ordered = int(self.starts[-1])
-        self.n_inputs, self.n_columns = len(layout.column_of_input), max(layout.column_of_input) + 1
+        self.n_inputs, self.n_columns = len(layout.column_of_input), layout.n_columns
         self.input_of = np.r_[np.repeat(np.arange(len(cuts)), sizes), -1, len(cuts) : self.n_inputs]
         self.column_of = np.take(layout.column_of_input, self.input_of)
         self.count = len(self.input_of)
@@ -55,6 +55,12 @@ class Bins:
         inputs = [self.n_ordered + np.maximum(indexes - n_numeric + 1, 0) for indexes in columns[n_numeric:]]
         return np.column_stack(ranges + inputs).astype(self.dtype)
 
+    def without_rare_inputs(self, rows_per_bin: np.ndarray, min_rows: int) -> tuple[Bins, np.ndarray]:
+        """These bins without the 0/1 inputs that too few rows set to split on, and the old number of each bin kept."""
+        kept = np.flatnonzero((np.arange(self.count) <= self.n_ordered) | (rows_per_bin >= min_rows))
+        columns = [*range(len(self.cuts)), *self.column_of[kept[self.n_ordered + 1 :]]]
+        return Bins(self.cuts, InputLayout(columns, len(self.cuts), self.n_columns)), kept
+
     def test(self, bin_no: int) -> tuple[int, float, bool]:
         """A split as a portable forest states it. A missing number goes where the mean, 0, would go."""
         index = int(self.input_of[bin_no])

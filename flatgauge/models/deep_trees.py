@@ -71,7 +71,16 @@ class Levels:
 
     @classmethod
     def grown(cls, bins: Bins, sample: Sample, max_depth: int, min_rows: int) -> Levels:
-        """One tree fitted to the sample."""
+        """One tree fitted to the sample. Its cost follows the categories in the sample, not those of the table."""
+        rows_per_bin = np.bincount(sample.codes.ravel(), sample.copies.repeat(bins.n_columns), bins.count)
+        fewer_bins, kept = bins.without_rare_inputs(rows_per_bin, min_rows)
+        new_number = np.full(bins.count, bins.n_ordered, fewer_bins.dtype)
+        new_number[kept] = np.arange(len(kept))
+        tree = cls._grown(fewer_bins, sample._replace(codes=new_number[sample.codes]), max_depth, min_rows)
+        return cls(np.append(kept, LEAF)[tree.bins].astype(np.int32), tree.values, 1)
+
+    @classmethod
+    def _grown(cls, bins: Bins, sample: Sample, max_depth: int, min_rows: int) -> Levels:
         tree, level, nodes = cls.empty(1), sample.counters().sum(keepdims=True), np.zeros(len(sample.labels), int)
         for _ in range(max_depth):
             first, split_bins, inside = len(tree.bins), np.full(len(level), LEAF), np.zeros_like(level)

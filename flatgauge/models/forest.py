@@ -38,11 +38,12 @@ class InputLayout(NamedTuple):
 
     column_of_input: list[int]
     n_numeric: int
+    n_columns: int
 
     @classmethod
     def of(cls, encoding: Encoding) -> InputLayout:
         features = list(encoding.columns)
-        return cls([features.index(item.feature) for item in encoding.inputs], len(encoding.numbers))
+        return cls([features.index(item.feature) for item in encoding.inputs], len(encoding.numbers), len(features))
 
 
 class Decisions(dict):

@@ -1,33 +1,18 @@
-"""One ridge regression per group, such as per region, all fitted in the same scans.
-
-A ridge fit depends on its rows only through the sums of products of its inputs. Spark aggregates those per group, so a
-group with most of the rows costs no task more than any other. What one task then solves is the group's sparse system of
-equations, whose size depends on the categories and not on the rows.
-"""
-
-from __future__ import annotations
+"""One ridge regression per group, such as per region, all preprocessed, fitted and applied in the same scans."""
 
 from dataclasses import dataclass
-from itertools import combinations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatgauge.domain import NUMERIC_FEATURES, PREDICTION, TARGET, TEXT_FEATURES
+from flatgauge.domain import NUMERIC_FEATURES, PREDICTION, TEXT_FEATURES
 from flatgauge.functions.listing import category
 from flatgauge.functions.numbers import add_up, finite
+from flatgauge.models.normal_equations import INTERCEPT, fit_weights
 from flatgauge.operators.encoding import fit_scaling
 from flatgauge.operators.lookup import Lookup
-from flatgauge.operators.reshape import as_rows
 
-INTERCEPT = "intercept"
 DENSE_TERMS = (INTERCEPT, *NUMERIC_FEATURES)
-TERMS = (*DENSE_TERMS, *TEXT_FEATURES)
-
-SOLVER_TOLERANCE = 1e-13
-MAX_SOLVER_STEPS = 20_000
 
 
 @dataclass(frozen=True)
@@ -39,16 +24,11 @@ class GroupedRidge:
     weights: Lookup
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, penalty: float = 1.0) -> GroupedRidge:
+    def fit(cls, rows: DataFrame, key: str, penalty: float = 1.0) -> "GroupedRidge":
         """Fit each group's preprocessing, and minimise its SSE + penalty * sum w² with a free intercept."""
         scaling = Lookup.of(fit_scaling(rows, NUMERIC_FEATURES, [key]), [key, "feature"])
-
-        def solve(products: pd.DataFrame) -> pd.DataFrame:
-            return _solve(products, penalty).assign(**{key: products[key].iloc[0]})
-
-        key_type = rows.schema[key].dataType.simpleString()
-        schema = f"{key} {key_type}, feature string, category string, input_index long, weight double"
-        weights = _sums_of_products(_scaled(rows, scaling, key), key).groupBy(key).applyInPandas(solve, schema)
+        numbers = {name: F.col(f"num__{name}") for name in NUMERIC_FEATURES}
+        weights = fit_weights(_scaled(rows, scaling, key), [key], numbers, TEXT_FEATURES, l1=0.0, l2=penalty)
         return cls(key, scaling, Lookup.of(weights, [key, "feature", "category"]))
 
     def input_counts(self) -> DataFrame:
@@ -81,67 +61,3 @@ def _scaled(rows: DataFrame, scaling: Lookup, key: str) -> DataFrame:
     scales = _side_by_side(scaling.table, key, NUMERIC_FEATURES, F.struct("fill_value", "center", "spread"), "_scale_")
     inputs = {f"num__{INTERCEPT}": F.lit(1.0)} | {f"num__{name}": scaled(name) for name in NUMERIC_FEATURES}
     return scales.attach(rows, "left").withColumns(inputs)
-
-
-def _sums_of_products(scaled: DataFrame, key: str) -> DataFrame:
-    """Per input, the `sums` of its products with the dense terms and the rent; per two categories, the same of both."""
-
-    def entry(name: str, other: str | None = None) -> dict:
-        is_text = name in TEXT_FEATURES
-        return dict(
-            term=TERMS.index(name),
-            category=category(name) if is_text else "",
-            other_term=TERMS.index(other) if other else -1,
-            other_category=category(other) if other else "",
-            value=1.0 if is_text else F.col(f"num__{name}"),
-        )
-
-    entries = [entry(name) for name in TERMS] + [entry(*pair) for pair in combinations(TEXT_FEATURES, 2)]
-    factors = [*(f"num__{name}" for name in DENSE_TERMS), TARGET]
-    sums = F.array(*[F.sum(F.col("value") * F.col(factor)) for factor in factors])
-    rows = scaled.select(key, *factors, as_rows(entries))
-    return rows.groupBy(key, "term", "category", "other_term", "other_category").agg(sums.alias("sums"))
-
-
-def _solve(products: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    """One group's weights from its normal equations."""
-    n_dense = len(DENSE_TERMS)
-    inputs = products[products.other_term < 0].sort_values(["term", "category"])
-    inputs = inputs[(inputs.term < n_dense) | inputs.term.duplicated()]
-    sums = np.stack(inputs.sums)
-    dense, targets = sums[:, :n_dense], sums[:, n_dense]
-
-    pairs, known = products[products.other_term >= 0], pd.MultiIndex.from_frame(inputs[["term", "category"]])
-    one = known.get_indexer(pd.MultiIndex.from_frame(pairs[["term", "category"]]))
-    other = known.get_indexer(pd.MultiIndex.from_frame(pairs[["other_term", "other_category"]]))
-    both_known = (one >= 0) & (other >= 0)
-    one, other, together = one[both_known], other[both_known], np.stack(pairs.sums)[both_known, 0]
-    extra_diagonal = np.r_[0.0, np.full(n_dense - 1, penalty), dense[n_dense:, 0] + penalty]
-
-    def times_matrix(vector: np.ndarray) -> np.ndarray:
-        result = dense @ vector[:n_dense] + extra_diagonal * vector
-        result[:n_dense] += vector[n_dense:] @ dense[n_dense:]
-        np.add.at(result, one, together * vector[other])
-        np.add.at(result, other, together * vector[one])
-        return result
-
-    diagonal = extra_diagonal + np.r_[dense.diagonal(), np.zeros(len(inputs) - n_dense)]
-    weights = _conjugate_gradients(times_matrix, diagonal, targets)
-    features, indexes = np.take(TERMS, inputs.term), np.arange(len(inputs)) - 1
-    return pd.DataFrame({"feature": features, "category": inputs.category, "input_index": indexes, "weight": weights})
-
-
-def _conjugate_gradients(times_matrix, diagonal: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Solve a symmetric positive definite system that is given by its product with a vector and its diagonal."""
-    solution, residual = np.zeros(len(targets)), targets.copy()
-    direction = residual / diagonal
-    size = first_size = residual @ direction
-    for _ in range(MAX_SOLVER_STEPS):
-        if size <= SOLVER_TOLERANCE**2 * first_size:
-            return solution
-        image = times_matrix(direction)
-        step = size / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        previous_size, size = size, residual @ (residual / diagonal)
-        direction = residual / diagonal + size / previous_size * direction
-    raise ArithmeticError("The ridge equations did not converge")

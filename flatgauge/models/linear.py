@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from flatgauge.domain import TARGET
 from flatgauge.functions.numbers import add_up, constant
 from flatgauge.models.base import Learner, TrainingSet
+from flatgauge.models.normal_equations import fit_weights
 from flatgauge.operators.encoding import Encoding
 from flatgauge.operators.quantiles import MEDIAN, summarize
 from flatgauge.session import run_together
 
+# `LinearRegression` sums a dense matrix of all pairs of inputs, and where that gets too large it scans the data
+# hundreds of times instead. With more inputs than this the sums are kept sparse.
+MAX_DENSE_INPUTS = 1024
+
 MAX_ITERATIONS = 5000
 TOLERANCE = 1e-12
 
@@ -69,7 +74,7 @@ class MedianBaseline(Learner):
 
 @dataclass(frozen=True)
 class LeastSquares(Learner):
-    """Minimises the squared error. Up to 4,096 inputs Spark solves this from one scan, beyond that iteratively."""
+    """Minimises the squared error, from the sums of products that one scan gathers."""
 
     def penalties(self, n_rows: int) -> tuple[float, float]:
         """l1 and l2 in the objective SSE / 2n + l1 * sum |w| + l2 / 2 * sum w²."""
@@ -82,8 +87,14 @@ class LeastSquares(Learner):
         n_rows, mean, deviation = training.rows.agg(F.count("*"), F.avg(TARGET), F.stddev_pop(TARGET)).first()
         if not deviation:
             return _flat(mean, training)
+        (l1, l2), encoding = self.penalties(n_rows), training.encoding
+        if len(encoding.inputs) > MAX_DENSE_INPUTS:
+            numbers, texts = encoding.scaled_numbers(), list(encoding.vocabularies)
+            table = fit_weights(training.rows, [], numbers, texts, l1 * n_rows, l2 * n_rows)
+            intercept, *weights = (weight for _, weight in sorted(table.select("input_index", "weight").collect()))
+            return LinearModel(intercept, weights)
+
         # Spark divides the label by its deviation before it applies the squared penalty; this undoes that.
-        l1, l2 = self.penalties(n_rows)
         strength = l1 + l2 * deviation
         regression = LinearRegression(
             labelCol=TARGET,
@@ -93,7 +104,6 @@ class LeastSquares(Learner):
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
         )
-        encoding = training.encoding
         fitted = regression.fit(encoding.with_vector(encoding.transform(training.rows)).select(TARGET, "features"))
         return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 

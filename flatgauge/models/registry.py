@@ -8,6 +8,7 @@ from flatgauge.models.base import Learner
 from flatgauge.models.boosting import BoostedTrees
 from flatgauge.models.boosting_tree import BoostingSettings
 from flatgauge.models.linear import ElasticNet, Lasso, LeastSquares, MeanBaseline, MedianBaseline, Ridge
+from flatgauge.models.mllib import MLlibBoosting
 from flatgauge.models.random_forest import RandomForest
 
 
@@ -31,6 +32,7 @@ LEARNERS: dict[str, Callable[..., Learner]] = {
     "boosted": _boosted,
     "log_boosted": partial(_boosted, log_target=True),
     "depthwise_boosted": _depthwise,
+    "mllib_boosted": MLlibBoosting,
 }
 
 

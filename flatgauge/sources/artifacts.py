@@ -19,8 +19,9 @@ from pyspark.sql.types import StructField, StructType
 from flatgauge.domain import FEATURES, SERVED_MODEL
 from flatgauge.models.base import Predictor, RentModel
 from flatgauge.models.forest import Forest
-from flatgauge.models.grouped_ridge import DENSE_TERMS, INTERCEPT, GroupedRidge
+from flatgauge.models.grouped_ridge import DENSE_TERMS, GroupedRidge
 from flatgauge.models.linear import LinearModel
+from flatgauge.models.normal_equations import INTERCEPT
 from flatgauge.models.random_forest import StoredForest
 from flatgauge.operators.encoding import MAX_CATEGORIES, UNFITTED_SCALING, CategoryInput, Encoding, NumericInput
 from flatgauge.operators.lookup import collect_at_most, local_frame

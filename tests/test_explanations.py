@@ -47,7 +47,7 @@ def test_random_forests_with_stumps_deep_trees_and_repeated_inputs():
     rng = np.random.default_rng(5)
     document = {"expm1": True, "trees": [random_tree(rng, depth, 10**7) for depth in (0, 1, 3, 5, 9)]}
     numbers, hot = rng.choice([-2, -1, 0, 0.5, 1, 2], (3, 80)), rng.choice([-1, 3, 4, 5], 80)
-    forest, layout = Forest.from_document(document), InputLayout([0, 1, 2, 3, 3, 3], 3)
+    forest, layout = Forest.from_document(document), InputLayout([0, 1, 2, 3, 3, 3], 3, 4)
     assert len(forest.trees[-1]) > 256
 
     def dense():

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flatgauge.jobs.regions import train_per_region
 from flatgauge.jobs.retrain import replay_updates
+from flatgauge.models import linear
 from flatgauge.models.linear import MeanBaseline, Ridge
 from flatgauge.models.registry import learner_named
 from flatgauge.operators.encoding import FeatureEncoder
@@ -27,6 +28,12 @@ def table(odd_dir):
     return brute_force.modelling_table(odd_dir)
 
 
+@pytest.fixture(params=["dense", "sparse"])
+def either_solver(request, monkeypatch):
+    if request.param == "sparse":
+        monkeypatch.setattr(linear, "MAX_DENSE_INPUTS", 0)
+
+
 def by_id(frame):
     return frame.toPandas().sort_values("listing_id", ignore_index=True)
 
@@ -35,13 +42,13 @@ def ridge_mae(training, tested):
     return abs(tested.base_rent - brute_force.ridge_predictions(training, tested)).mean()
 
 
-def test_ridge_is_the_exact_minimiser(spark, odd_dir, table):
+def test_ridge_is_the_exact_minimiser(spark, odd_dir, table, either_solver):
     found = by_id(fits.fit_ridge(spark, odd_dir))
     assert list(found.side == "test") == list(table.is_test)
     assert np.allclose(found.predicted_rent, brute_force.ridge_predictions(table[~table.is_test], table), atol=1e-4)
 
 
-def test_least_squares_reaches_the_least_error_despite_collinear_inputs(spark, odd_dir, table):
+def test_least_squares_reaches_the_least_error_despite_collinear_inputs(spark, odd_dir, table, either_solver):
     training = table[~table.is_test]
     found = by_id(fits.fit_least_squares(spark, odd_dir))
     least = ((training.base_rent - brute_force.ridge_predictions(training, training, 0)) ** 2).sum()
@@ -50,7 +57,7 @@ def test_least_squares_reaches_the_least_error_despite_collinear_inputs(spark, o
 
 
 @pytest.mark.parametrize("query, l1, l2", [(fits.fit_lasso, 1.0, 0.0), (fits.fit_elastic_net, 0.5, 0.5)])
-def test_sparse_fits_reach_the_objective_of_coordinate_descent(spark, odd_dir, table, query, l1, l2):
+def test_absolute_penalties_match_coordinate_descent(spark, odd_dir, table, either_solver, query, l1, l2):
     training = table[~table.is_test]
     named = brute_force.fitted_inputs(training, training)
     inputs, rents = named.to_numpy(), training.base_rent.to_numpy()
@@ -70,7 +77,7 @@ def test_sparse_fits_reach_the_objective_of_coordinate_descent(spark, odd_dir, t
     assert objective(rents - found["intercept"] - inputs @ weights, weights) <= 1.00001 * objective(residuals, best)
 
 
-def test_ridge_with_too_many_inputs_for_normal_equations(spark):
+def test_ridge_on_thousands_of_categories_and_no_numbers(spark):
     rng = np.random.default_rng(0)
     places = np.repeat(np.arange(4200), 2)
     rents = rng.normal(900, 300, 4200)[places] + rng.normal(0, 50, len(places))

@@ -13,6 +13,7 @@ from flatgauge.models.blocks import Block, PackedSets
 from flatgauge.models.boosting import boost, boost_block
 from flatgauge.models.boosting_tree import BoostingSettings, Fit
 from flatgauge.models.deep_trees import Levels, Sample
+from flatgauge.models.mllib import forest_from_mllib
 from flatgauge.models.random_forest import RandomForest
 from flatgauge.models.registry import learner_named
 from flatgauge.models.selection import LOG_RANGES, SHARE_RANGES, WHOLE_RANGES, Search, draw_candidates, out_of_fold
@@ -200,6 +201,15 @@ def test_an_exported_forest_predicts_like_the_trained_one(spark, odd_dir):
     assert list(found.trained_rent) == list(found.portable_rent) and found.trained_rent.corr(found.base_rent) > 0.8
 
 
+def test_a_forest_converted_from_mllib_predicts_like_the_original(table, sets):
+    learner, encoding = learner_named("mllib_boosted", rounds=3, max_depth=4), sets[0].encoding
+    original = learner.fit_original(sets[0])
+    scored = original.transform(encoding.with_vector(encoding.transform(table)))
+    forest = forest_from_mllib(table.sparkSession, original)
+    found = forest.predict(scored, encoding, "portable").select("prediction", "portable").toPandas()
+    assert np.allclose(found.prediction, found.portable, rtol=1e-12) and found.portable.nunique() > 16
+
+
 def test_the_json_of_a_forest_can_be_scored_without_the_library(odd_dir, table, sets, packed, blocks):
     fit, flats = Fit(0, packed.summaries[0], SAMPLED), brute_force.modelling_table(odd_dir)
     forest = fit.forest(boost_block(blocks[0], fit)[0])
