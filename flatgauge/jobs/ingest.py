@@ -30,7 +30,8 @@ def ingest_feed(spark: SparkSession, feed: str, output: str) -> DataFrame:
 def upsert_feed(spark: SparkSession, listings: str, feed: str, output: str, quarantine: str) -> DataFrame:
     """Merge the feed's good records into the listings and replace the table at `output`, which may be `listings`.
 
-    Per listing the latest record wins, and any record beats the stored row. Stored rows and records go through one
+    Per listing the latest record wins. Any record beats the stored row, which has no time of change, so `feed` must
+    hold all records that may overtake each other. Stored rows and records go through one
     aggregation, which needs no join and shrinks a posting with very many versions before the shuffle. Returns the
     merged rows with their `outcome` (`kept`, `updated` or `inserted`) and the winning `record_no`.
     """

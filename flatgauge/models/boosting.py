@@ -85,11 +85,12 @@ def _outcome(fit: Fit, trees: list[FittedTree], errors: complex, keep_forest: bo
 
 
 def _boost_in_tasks(packed: PackedSets, fits: Sequence[Fit], keep_forests: bool) -> list[Outcome]:
+    """One task per fit. Only for blocks whose size `boost` has checked."""
     longest_first = sorted(range(len(fits)), key=lambda no: -fits[no].settings.rounds * fits[no].settings.waves)
 
     def run_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored = list(records(batches))
-        fit_no = longest_first[stored[0]["id"]]
+        (fit_no,) = {longest_first[record["id"]] for record in stored}
         fit = fits[fit_no]
         forest, mae = _outcome(fit, *boost_block(Block.unpack(stored, fit.summary.bins), fit), keep_forests)
         text = pa.array([forest and forest.to_json()], pa.string())

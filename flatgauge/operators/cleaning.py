@@ -28,13 +28,12 @@ def plausible_listings(listings: DataFrame) -> DataFrame:
     return enforce_ranges(_standardized(listings), list(RULES.values()))
 
 
-def feature_table(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def feature_table(listings: DataFrame) -> DataFrame:
     """The modelling table with the rents as they were asked.
 
     Capping changes no feature and removes no row, so work that does not learn from rents can skip the quartiles.
     """
-    distinct = plausible_listings(listings).dropDuplicates([LISTING_ID])
-    return with_all_columns(derive_features(distinct), MODELLING_TABLE).select(*MODELLING_TABLE.names, *keep)
+    return _distinct_with_features(plausible_listings(listings))
 
 
 class Cleaning:
@@ -46,11 +45,12 @@ class Cleaning:
 
     def __init__(self, listings: DataFrame, keys: Sequence[str] = ()):
         self.listings = _standardized(listings)
-        self.fences = fit_fences(plausible_listings(self.listings), TARGET, keys)
+        self.plausible = enforce_ranges(self.listings, list(RULES.values()))
+        self.fences = fit_fences(self.plausible, TARGET, keys)
 
     def modelling_table(self) -> DataFrame:
         """One row per clean listing: its id, date, features and capped rent, and the keys."""
-        table = feature_table(self.listings, self.fences.keys)
+        table = _distinct_with_features(self.plausible, self.fences.keys)
         return cap_outliers(table, TARGET, self.fences).select(*table.columns)
 
     def audit(self) -> DataFrame:
@@ -75,6 +75,12 @@ def _standardized(listings: DataFrame) -> DataFrame:
     return with_model_names(listings).withColumnRenamed(choose_target(listings), TARGET)
 
 
+def _distinct_with_features(plausible: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows that share an id are copies. Keying on the id alone lets Spark read only the columns that are used later."""
+    flats = derive_features(plausible.dropDuplicates([LISTING_ID]))
+    return with_all_columns(flats, MODELLING_TABLE).select(*MODELLING_TABLE.names, *keep)
+
+
 def _step(
     name: str, before: Column, after: Column, lower: Column | float | None = None, upper: Column | float | None = None
 ) -> dict:

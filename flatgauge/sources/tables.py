@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from flatgauge.domain import LISTING_ID
 from flatgauge.sources import files, schemas
 from flatgauge.sources.versions import current_version
 
@@ -25,6 +26,8 @@ EXPORT_HEADERS = {
     "floor": "floor_no",
     "yearConstructed": "year_constructed",
     "hasKitchen": "has_kitchen",
+    "hasBalcony": "balcony",
+    "hasGarden": "garden",
     "condition": "flat_condition",
     "interiorQual": "interior_qual",
     "heatingType": "heating_type",
@@ -48,6 +51,7 @@ def read_export(spark: SparkSession, path: str, names: Sequence[str] = EXPORT_NA
 
     Unlike `read_table` this does not pad absent columns with nulls, so that validation can notice them. `path` is the
     export itself or a folder that holds it under one of `names`. A value that does not fit its type reads as null.
+    An export without ids gets a hash of each row as its id, so that only equal rows count as repeats.
     """
     path = next((f"{path}/{name}" for name in names if files.exists(spark, f"{path}/{name}")), path)
     if path.endswith((".csv", ".csv.gz")):
@@ -58,4 +62,11 @@ def read_export(spark: SparkSession, path: str, names: Sequence[str] = EXPORT_NA
         stored = read_table(spark, path, what="listings")
     declared = [field for field in schemas.LISTINGS if field.name in stored.columns]
     mistyped = [field for field in declared if field.dataType != stored.schema[field.name].dataType]
-    return stored.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in mistyped})
+    typed = stored.withColumns({field.name: _as_declared(field) for field in mistyped})
+    return typed if LISTING_ID in typed.columns else typed.withColumn(LISTING_ID, F.xxhash64(F.to_json(F.struct("*"))))
+
+
+def _as_declared(field: StructField) -> Column:
+    """Tools that have no missing integers write floors and years as `2.0`, so those go through a double."""
+    value = F.col(field.name)
+    return (value.try_cast("double") if field.dataType == schemas.INT else value).try_cast(field.dataType)

@@ -34,7 +34,9 @@ def start_request_stream(
         if earlier:
             times = batch.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
             in_span = F.col("received_at").between(*[F.lit(time).cast("timestamp_ntz") for time in times])
-            checked = checked.join(read_parts(session, earlier, ANSWER_SCHEMA).filter(in_span), REQUEST_ID, "left_anti")
+            # Narrowing the answers to the batch's ids first spares them a shuffle whenever the batch is small.
+            repeats = read_parts(session, earlier, ANSWER_SCHEMA).filter(in_span).join(checked, REQUEST_ID, "left_semi")
+            checked = checked.join(repeats, REQUEST_ID, "left_anti")
         answer(checked, saved, output, part)
 
     return start(read_stream(spark, requests, schemas.RENT_REQUESTS), answer_new_requests, output, interval)

@@ -12,7 +12,7 @@ from flatgauge.operators.duplicates import drop_duplicates
 from flatgauge.operators.lookup import local_frame
 from flatgauge.session import overriding
 from flatgauge.sources import files
-from flatgauge.sources.versions import append_once, appended_parts
+from flatgauge.sources.versions import append_once, appended_parts, published_versions
 
 # Input per batch, so that a backlog is worked off in steps of bounded size.
 BATCH_BYTES = 64 * 2**30
@@ -83,11 +83,15 @@ class UpsertTable:
     order: Sequence[str] = ()
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Applying it again after a restart changes nothing."""
-        rows, part = changes.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_name(batch_id)
-        if batch_id % BATCHES_PER_SNAPSHOT == 0:
-            rows, part = self._versions(changes.sparkSession).unionByName(rows), part + SNAPSHOT_SUFFIX
-        append_once(self._latest(rows), self.path, part)
+        """Apply a batch that has one row per key. Applying it again after a restart changes nothing."""
+        spark, is_snapshot = changes.sparkSession, batch_id % BATCHES_PER_SNAPSHOT == 0
+        part = batch_name(batch_id) + (SNAPSHOT_SUFFIX if is_snapshot else "")
+        if published_versions(spark, f"{self.path}/{part}"):
+            # An aggregating stream commits its state only when the batch is computed.
+            changes.write.format("noop").mode("append").save()
+            return
+        rows = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        append_once(self._latest(self._versions(spark).unionByName(rows)) if is_snapshot else rows, self.path, part)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""

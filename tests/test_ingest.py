@@ -157,7 +157,7 @@ def test_torn_lines_of_a_text_log_are_quarantined(spark, tmp_path):
 
 def test_a_csv_export_is_read_with_declared_types(spark, tmp_path):
     header = "geo_plz,scoutId,baseRent,hasKitchen,floor,description"
-    lines = [header, '01067,7,512.5,TRUE,NA,"a ""b"",\nc"', "x,8,dear,,2,"]
+    lines = [header, '01067,7,512.5,TRUE,NA,"a ""b"",\nc"', "x,8,dear,,2.0,"]
     (tmp_path / "listings.csv").write_text("\n".join(lines))
     export = read_export(spark, str(tmp_path))
     assert export.columns == ["geo_plz", "listing_id", "base_rent", "has_kitchen", "floor_no", "description"]

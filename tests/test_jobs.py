@@ -41,7 +41,7 @@ def test_preparation_falls_back_to_the_warm_rent_and_stops_without_any(spark, tm
     export_path, output = tmp_path / "listings.csv", str(tmp_path / "table")
     with pytest.raises(FileNotFoundError, match="No listings found"):
         prepare(spark, str(export_path), output, "Velmark")
-    export_path.write_text("listing_id,total_rent,living_space\n1,700,50\n2,20,50\n")
+    export_path.write_text("total_rent,living_space\n700,50\n700,50\n20,50\n")
     assert [row.base_rent for row in prepare(spark, str(export_path), output, "Velmark").collect()] == [700]
     assert "modelling total_rent" in reports.text
     export_path.write_text("listing_id,living_space\n1,50\n")

@@ -26,29 +26,31 @@ from tests.records import csv_record, feed_rows
 
 
 @contextmanager
-def crash_before_finishing(output_name):
-    """Make a stream fail after it has written a part of that output, but before the part is marked as finished."""
+def crash_at(output_name, after_marking=False):
+    """Make a stream fail once it has written a part of that output, just before or after marking it as finished."""
     write_text = files.write_text
 
     def write_or_fail(spark, path, text):
+        if after_marking or f"/{output_name}/" not in path:
+            write_text(spark, path, text)
         if f"/{output_name}/" in path:
             raise OSError("made-up outage")
-        write_text(spark, path, text)
 
     with patch.object(files, "write_text", write_or_fail), pytest.raises(StreamingQueryException, match="outage"):
         yield
 
 
 def deliver_in_two_halves(source, inbox, start, output_name):
-    """Shuffle a table into two files. The stream crashes on the second and is started again."""
+    """Shuffle a table into two files. The stream crashes twice on the second and is started again."""
     table = pq.read_table(source)
     first, second = np.array_split(np.random.default_rng(0).permutation(len(table)), 2)
     inbox.mkdir()
     pq.write_table(table.take(first), inbox / "first.parquet")
     start().awaitTermination()
     pq.write_table(table.take(second), inbox / "second.parquet")
-    with crash_before_finishing(output_name):
-        start().awaitTermination()
+    for after_marking in (False, True):
+        with crash_at(output_name, after_marking):
+            start().awaitTermination()
     start().awaitTermination()
 
 
@@ -117,7 +119,7 @@ def test_a_late_older_posting_never_replaces_a_newer_one(spark, small_dir, tmp_p
     feed_rows(spark, early).write.parquet(inbox)
     run()
     feed_rows(spark, late, first_number=3).write.mode("append").parquet(inbox)
-    with crash_before_finishing("quarantine"):
+    with crash_at("quarantine"):
         run()
     run()
     found = estimates_table(output).read(spark).selectExpr("listing_id", "record_no", "predicted_rent IS NOT NULL")
