@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,7 +105,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("flatgauge").setLevel(logging.INFO)
     try:
         result = COMMANDS[command](SparkSession.getActiveSession() or build_session(), **options)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, ValueError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if isinstance(result, StreamingQuery):

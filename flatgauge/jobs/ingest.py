@@ -17,7 +17,10 @@ from flatgauge.sources.versions import publish
 
 
 def ingest_feed(spark: SparkSession, feed: str, output: str) -> DataFrame:
-    """Write the feed's good records as typed listings and quarantine the others. Returns both, with their `fault`."""
+    """Write the feed's good records as typed listings and quarantine the others.
+
+    Returns both, with their `fault`.
+    """
     parsed = _parsed_feed(spark, feed)
     good, faulty = run_together(
         spark,
@@ -62,7 +65,10 @@ def remove_reposts(spark: SparkSession, listings: str, output: str, keep: str =
 
 
 def ingest_log(spark: SparkSession, request_log: str, output: str) -> DataFrame:
-    """Write the log's readable lines as a typed table and quarantine the others. Returns both, with `readable`."""
+    """Write the log's readable lines as a typed table and quarantine the others.
+
+    Returns both, with `readable`.
+    """
     lines = read_log(spark, request_log)
     parsed = materialize(parse_log(lines).withColumn("json_line", F.when(~F.col("readable"), F.col("json_line"))))
     entries, torn = run_together(

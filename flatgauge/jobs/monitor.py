@@ -15,6 +15,7 @@ from flatgauge.session import run_together
 from flatgauge.sources import schemas
 from flatgauge.sources.request_log import parse_log, read_log
 from flatgauge.sources.run_history import record_run
+from flatgauge.sources.scratch import materialize
 from flatgauge.sources.tables import read_modelling_table, read_table
 from flatgauge.sources.versions import publish
 
@@ -25,15 +26,15 @@ def check_drift(
     spark: SparkSession, request_log: str, table: str, features: Sequence[str] = DRIFT_FEATURES
 ) -> DataFrame:
     """Compare logged requests with the modelling table: a PSI and verdict per feature with values on both sides."""
-    logged = parse_log(read_log(spark, request_log), features, int_type="double")
+    entries = parse_log(read_log(spark, request_log).select("json_line"), features, int_type="double")
     training = read_modelling_table(spark, table)
-    n_logged, n_training, profile = run_together(
+    logged, n_training, profile = run_together(
         spark,
-        logged.filter("readable").count,
+        lambda: materialize(entries.filter("readable").drop("json_line")),
         training.count,
         lambda: DriftProfile.fit(feature_values(training, features)),
     )
-    log.info("Comparing %d logged requests with %d training rows", n_logged, n_training)
+    log.info("Comparing %d logged requests with %d training rows", logged.count(), n_training)
     compared = profile.compare(feature_values(logged, features))
     return compared.select("feature", "n_reference", "n_live", "psi", "verdict")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.domain import PREDICTION
+from flatgauge.jobs.workspace import log
 from flatgauge.models.base import RentModel
 from flatgauge.operators.features import derive_features
 from flatgauge.operators.requests import REQUEST_ID, check_requests
@@ -35,8 +36,10 @@ def score(spark: SparkSession, requests: str, model: str, output: str, run_id: s
     """Price every valid request with its interval, log the answers, and quarantine the invalid requests."""
     saved = load_model(spark, model)
     checked = check_requests(read_table(spark, requests, schemas.RENT_REQUESTS, "requests"))
-    answers = answer(checked, saved, output, run_id or new_run_id()).filter("accepted")
-    return answers.select(REQUEST_ID, *AMOUNTS, (F.col(PREDICTION) / F.col("living_space")).alias("rent_per_m2"))
+    answers = answer(checked, saved, output, run_id or new_run_id())
+    log.info("Priced %d of %d requests", *answers.agg(F.count_if("accepted"), F.count("*")).first())
+    rent_per_m2 = F.col(PREDICTION) / F.col("living_space")
+    return answers.filter("accepted").select(REQUEST_ID, *AMOUNTS, rent_per_m2.alias("rent_per_m2"))
 
 
 def answer(checked: DataFrame, model: RentModel, output: str, part: str) -> DataFrame:

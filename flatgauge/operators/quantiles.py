@@ -1,12 +1,12 @@
 """Exact quantiles of groups of any size, in two scans.
 
-Spark's `percentile` gathers every distinct value of a group in one task. Here the first scan sketches each group, which
-brackets every wanted quantile with a guaranteed rank error. The second scan moves each value outside the brackets to
-the nearest bracket edge above it. That changes no rank inside a bracket, but leaves so few distinct values that
-counting them is almost entirely map-side work. The quantiles are then read from the running counts.
+Spark's `percentile` gathers every distinct value of a group in one task. Here the first scan counts each group's values
+in a fixed set of narrow buckets, which shows the buckets that hold the wanted ranks and how many values come before
+them. The second scan counts the distinct values of just those buckets, a few thousandths of the rows, and the quantiles
+are read from the running counts. Both scans are plain aggregations that do most of their work before the shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -17,13 +17,15 @@ from flatgauge.functions.numbers import as_column
 from flatgauge.operators.lookup import Lookup
 from flatgauge.operators.ranking import running_total
 
-# A sketch misses a rank by at most 1 / SKETCH_ACCURACY of its group. A bracket reaches MARGIN such errors to each side.
-SKETCH_ACCURACY = 10_000
-MARGIN = 3
+# Buckets on each side of zero. Between 0.0001 and 10,000 none is wider than 0.6% of its values.
+BUCKETS = 8192
 
 # Most distinct values of one group that a single task may sort.
 MAX_TASK_VALUES = 1_000_000
 
+# Where an estimate will do, a sketch from one scan misses a rank by at most 1 / SKETCH_ACCURACY of its group.
+SKETCH_ACCURACY = 2500
+
 
 @dataclass(frozen=True)
 class Quantile:
@@ -31,10 +33,10 @@ class Quantile:
 
     share: Fraction
 
-    def position(self, n: Column) -> tuple[Column, Column, Column]:
-        """Whole part, numerator and denominator of the position. Integers keep a whole position exactly whole."""
-        scaled, denominator = (n - 1) * self.share.numerator, F.lit(self.share.denominator)
-        return F.call_function("div", scaled, denominator), scaled % denominator, denominator
+    def position(self) -> tuple[str, str, str]:
+        """The position's whole part, numerator and denominator, as SQL over `n`. Integers keep a whole one exact."""
+        scaled, denominator = f"(n - 1) * {self.share.numerator}", str(self.share.denominator)
+        return f"{scaled} div {denominator}", f"{scaled} % {denominator}", denominator
 
 
 LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE = (Quantile(Fraction(quarters, 4)) for quarters in (1, 2, 3))
@@ -53,53 +55,54 @@ def summarize(
     first if it is costly to compute.
     """
     aggregates = aggregates or {}
-    rows = frame.withColumn("_value", as_column(value).cast("double"))
-    shares = sorted({quantile.share for quantile in quantiles.values()})
-    named = [column.alias(name) for name, column in aggregates.items()]
-    groups = Lookup.of(rows.groupBy(*keys).agg(F.count("_value").alias("n"), _brackets(shares), *named), keys)
-
-    def has_group_above(size: float) -> bool:
-        return not groups.table.filter(F.col("n") > size).isEmpty()
-
-    values = rows.select(*keys, "_value")
-    if has_group_above(_unbracketed_size()):
-        values = groups.attach(values).select(*keys, _snapped(len(shares)).alias("_value"))
-    counts = values.groupBy(*keys, "_value").agg(F.count("_value").alias("_count"))
-
-    share_in_brackets = len(shares) * 2 * (MARGIN + 1) / SKETCH_ACCURACY
-    if has_group_above(MAX_TASK_VALUES / share_in_brackets):
-        counts = running_total(counts, keys, ["_value"], F.col("_count"), "_reached")
+    rows = frame.withColumn("_value", as_column(value).cast("double")).withColumn("_bucket", _bucket())
+    buckets = Lookup.of(_wanted_buckets(rows, keys, quantiles.values()), [*keys, "_bucket"])
+
+    # Values outside the wanted buckets become null and so fall into one cell. One more cell holds the whole group.
+    narrowed = buckets.attach(rows, "left").withColumn("_value", F.expr("if(n IS NULL, NULL, _value)"))
+    cell = [*keys, "n", "_skipped", "_value"]
+    whole_group = [F.when(F.grouping("_value") == 1, column).alias(name) for name, column in aggregates.items()]
+    grouped = narrowed.groupingSets([cell, keys], *cell) if aggregates else narrowed.groupBy(*cell)
+    cells, weight = grouped.agg(F.count("*").alias("_count"), *whole_group), F.expr("if(n IS NULL, 0, _count)")
+
+    if buckets.table.filter(F.col("_to_sort") > MAX_TASK_VALUES).isEmpty():
+        cells = cells.withColumn("_reached", F.sum(weight).over(Window.partitionBy(*keys).orderBy("_value")))
     else:
-        so_far = Window.partitionBy(*keys).orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
-        counts = counts.withColumn("_reached", F.sum("_count").over(so_far))
-
-    picks = [_read_off(quantile).alias(name) for name, quantile in quantiles.items()]
-    return groups.attach(counts).groupBy(*keys, "n", *aggregates).agg(*picks)
+        cells = running_total(cells, keys, ["_value"], weight, "_reached")
 
+    summary = cells.groupBy(*keys).agg(
+        F.max(F.zeroifnull("n")).alias("n"),
+        *[F.max(name).alias(name) for name in aggregates],
+        *[_read_off(quantile).alias(name) for name, quantile in quantiles.items()],
+    )
+    return summary.filter("n IS NOT NULL")
 
-def _unbracketed_size() -> int:
-    """Up to this size a margin spans too few ranks to be safe, and the group is small enough to do without."""
-    return 2 * SKETCH_ACCURACY
 
+def _bucket() -> Column:
+    """A bucket number that never falls as the value rises. Roots are much cheaper to take than a logarithm."""
+    return F.expr(f"int(signum(_value) * ({BUCKETS} - {BUCKETS} / (1 + sqrt(sqrt(abs(_value))))))")
 
-def _brackets(shares: Sequence[Fraction]) -> Column:
-    """Lower and upper edge of each share's bracket in turn; null for a small group."""
-    margin = MARGIN / SKETCH_ACCURACY
-    edges = [edge for share in shares for edge in (max(0.0, share - margin), min(1.0, share + margin))]
-    sketch = F.percentile_approx("_value", edges, SKETCH_ACCURACY)
-    return F.when(F.count("_value") > _unbracketed_size(), sketch).alias("_brackets")
 
+def _wanted_buckets(rows: DataFrame, keys: Sequence[str], quantiles: Iterable[Quantile]) -> DataFrame:
+    """The buckets that hold the two values around each quantile, with the group's `n`.
 
-def _snapped(n_brackets: int) -> Column:
-    value, brackets = F.col("_value"), F.col("_brackets")
-    snapped = F.when(value.isNull() | brackets.isNull(), value)
-    for lower in range(0, 2 * n_brackets, 2):
-        snapped = snapped.when(value <= brackets[lower + 1], F.greatest(value, brackets[lower]))
-    return snapped.otherwise(brackets[2 * n_brackets - 1])
+    Up to and including a bucket, these hold at most `_to_sort` distinct values, and `_skipped` values lie in others.
+    """
+    wholes = ", ".join(quantile.position()[0] for quantile in quantiles)
+    so_far = Window.partitionBy(*keys).orderBy("_bucket")
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.filter("_value IS NOT NULL")
+        .groupBy(*keys, "_bucket")
+        .agg(F.count("*").alias("count"), F.expr("if(min(_value) = max(_value), 1, count(*)) AS _distinct"))
+        .withColumns({"_reached": F.sum("count").over(so_far), "n": F.sum("count").over(everything)})
+        .filter(f"exists(array({wholes}), whole -> whole < _reached AND _reached - count <= whole + 1)")
+        .withColumns({"_kept": F.sum("count").over(so_far), "_to_sort": F.sum("_distinct").over(so_far)})
+        .select(*keys, "_bucket", "n", "_to_sort", F.expr("_reached - _kept AS _skipped"))
+    )
 
 
 def _read_off(quantile: Quantile) -> Column:
-    whole, numerator, denominator = quantile.position(F.col("n"))
-    value, reached = F.col("_value"), F.col("_reached")
-    below, above = F.min(F.when(reached > whole, value)), F.min(F.when(reached > whole + 1, value))
-    return F.coalesce(below + F.try_divide((above - below) * numerator, denominator), below)
+    whole, numerator, denominator = quantile.position()
+    below, above = (f"min(if(_skipped + _reached > {whole} + {step}, _value, NULL))" for step in (0, 1))
+    return F.expr(f"coalesce({below} + ({above} - {below}) * max({numerator}) / max({denominator}), {below})")

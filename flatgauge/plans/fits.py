@@ -16,7 +16,7 @@ from flatgauge.operators.reshape import as_rows
 from flatgauge.operators.splits import SIDE, TEST, TRAIN, with_side
 from flatgauge.plans.inputs import RECENT, modelling_table, stored_modelling_table, table_path
 from flatgauge.sources.artifacts import save_model
-from flatgauge.sources.scratch import new_folder
+from flatgauge.sources.scratch import materialize, new_folder
 
 
 def _split_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def _weights(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def baseline_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the two constants that every model has to beat."""
-    table = _split_table(spark, data_dir).withColumnRenamed(TARGET, ACTUAL)
+    rows = modelling_table(spark, data_dir)
+    table = materialize(with_side(rows, RECENT.is_test(rows)).select(SIDE, F.col(TARGET).alias(ACTUAL)))
     fitted = summarize(table.filter(F.col(SIDE) == TRAIN), [], ACTUAL, {"median": MEDIAN}, {"mean": F.avg(ACTUAL)})
     tested = Lookup.of(fitted.withColumnRenamed("n", "n_train"), []).attach(table.filter(F.col(SIDE) == TEST))
     constants = as_rows({"model_name": name, PREDICTION: F.col(name)} for name in ("mean", "median"))

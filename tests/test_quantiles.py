@@ -27,15 +27,16 @@ def groups():
         "sorted": np.arange(4000.0) ** 2,
         "tied": rng.integers(0, 4, 3000).astype(float),
         "two clumps": np.repeat([-1e12, 1e12], 500),
+        "around zero": np.r_[rng.normal(size=500) * 1e-30, 0.0, -0.0, -1e150, 1e150],
         "single": np.array([-0.5]),
         None: np.array([1.0, 2.0]),
     }
 
 
-@pytest.mark.parametrize("limits", ["usual", "bracketed", "beyond one task"])
+@pytest.mark.parametrize("limits", ["usual", "coarse buckets", "beyond one task"])
 def test_quantiles_are_exact(spark, groups, limits, monkeypatch):
     if limits != "usual":
-        monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 100)
+        monkeypatch.setattr(quantiles, "BUCKETS", 5)
     if limits == "beyond one task":
         monkeypatch.setattr(quantiles, "MAX_TASK_VALUES", 10)
         monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 2)

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -28,10 +29,24 @@ def duck(odd_dir):
     return database(odd_dir)
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, request):
+    """The selected queries, run a few at a time, since one tiny query leaves most cores idle."""
+
+    def run(name):
+        result = query_named(name)(spark, odd_dir)
+        return result, result.toArrow()
+
+    selected = {item.name for item in request.session.items}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in STATEMENTS if f"test_query_equals_its_sql[{name}]" in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, odd_dir, duck, name, capsys):
-    result = query_named(name)(spark, odd_dir)
-    assert_same_table(result.toArrow(), duck.sql(STATEMENTS[name]).to_arrow_table())
+def test_query_equals_its_sql(results, duck, name, capsys):
+    result, rows = results[name].result()
+    assert_same_table(rows, duck.sql(STATEMENTS[name]).to_arrow_table())
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
