@@ -15,6 +15,8 @@ from flatgauge.sources.scratch import materialize
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.versions import publish
 
+REPORTED_COLUMNS = ("listed_on", "regio1", "geo_plz", "base_rent", "living_space", "flat_condition")
+
 
 def ingest_feed(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Write the feed's good records as typed listings and quarantine the others.
@@ -34,24 +36,16 @@ def upsert_feed(spark: SparkSession, listings: str, feed: str, output: str, quar
     """Merge the feed's good records into the listings and replace the table at `output`, which may be `listings`.
 
     Per listing the latest record wins. Any record beats the stored row, which has no time of change, so `feed` must
-    hold all records that may overtake each other. Stored rows and records go through one
-    aggregation, which needs no join and shrinks a posting with very many versions before the shuffle. Returns the
-    merged rows with their `outcome` (`kept`, `updated` or `inserted`) and the winning `record_no`.
+    hold all records that may overtake each other. Returns a report on every listing: its `outcome` (`kept`, `updated`
+    or `inserted`), the winning `record_no` and its main columns.
     """
     stored, parsed = read_table(spark, listings, schemas.LISTINGS, "listings"), _parsed_feed(spark, feed)
-    versions = good_records(parsed).unionByName(without_nan(stored), allowMissingColumns=True)
-    is_stored = F.col("record_no").isNull()
-    outcome = F.when(F.bool_and(is_stored), "kept").when(F.bool_or(is_stored), "updated").otherwise("inserted")
-    winner = F.max_by(F.struct("record_no", *stored.columns), F.struct(*VERSION_ORDER))
-    merged = materialize(
-        versions.groupBy(LISTING_ID).agg(outcome.alias("outcome"), winner.alias("winner")).select("outcome", "winner.*")
-    )
     run_together(
         spark,
-        lambda: publish(merged.select(*stored.columns), output),
+        lambda: publish(_merged(stored, good_records(parsed)).select(*stored.columns), output),
         lambda: publish(faulty_records(parsed), quarantine),
     )
-    return merged
+    return _merged(stored.select(LISTING_ID, *REPORTED_COLUMNS), good_records(parsed))
 
 
 def remove_reposts(spark: SparkSession, listings: str, output: str, keep: str = "first") -> DataFrame:
@@ -81,3 +75,14 @@ def ingest_log(spark: SparkSession, request_log: str, output: str) -> DataFrame:
 
 def _parsed_feed(spark: SparkSession, feed: str) -> DataFrame:
     return materialize(parse_feed(read_table(spark, feed, schemas.LISTING_FEED, "listing feed")))
+
+
+def _merged(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """One aggregation over both inputs needs no join, and shrinks a posting with many versions before the shuffle."""
+    changes = records.select(*VERSION_ORDER, *stored.columns)
+    versions = changes.unionByName(without_nan(stored), allowMissingColumns=True)
+    is_stored = F.col("record_no").isNull()
+    outcome = F.when(F.bool_and(is_stored), "kept").when(F.bool_or(is_stored), "updated").otherwise("inserted")
+    winner = F.max_by(F.struct("record_no", *stored.drop(LISTING_ID).columns), F.struct(*VERSION_ORDER))
+    merged = versions.groupBy(LISTING_ID).agg(outcome.alias("outcome"), winner.alias("winner"))
+    return merged.select(LISTING_ID, "outcome", "winner.*")

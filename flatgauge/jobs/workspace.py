@@ -30,9 +30,11 @@ class Workspace:
         return f"{self.root}/run_history"
 
     def report(self, name: str) -> str:
+        """Where a named report table lies."""
         return f"{self.root}/reports/{name}"
 
     def stage_marker(self, run_id: str, stage: str) -> str:
+        """The file whose presence says that a run has finished a stage."""
         return f"{self.root}/runs/{run_id}/{stage}.done"
 
 

@@ -33,7 +33,9 @@ class BestSplits(NamedTuple):
 class Bins:
     """The bins of one training set: the ranges of each numeric feature, one for "no input", then one per 0/1 input.
 
-    A split at a bin has an inside: the rows up to that range, or the rows that set that input.
+    A split at a bin has an inside: the rows up to that range, or the rows that set that input. `cuts` are each numeric
+    feature's thresholds and `starts` its first bin; the ranges take up the first `n_ordered` of all `count` bins.
+    `input_of` and `column_of` lead from a bin to its input and its feature, and `candidates` are the bins to split at.
     """
 
     def __init__(self, cuts: Sequence[np.ndarray], layout: InputLayout):

@@ -31,7 +31,8 @@ RANGES_PER_FEATURE = 64
 CELLS_PER_DEVIATION = 128
 GRID_DEVIATIONS = 16
 
-# Labels are rounded to this many binary digits. Sums of them are then exact, so no tree depends on the order of adding.
+# Labels are rounded to this many binary digits. Sums of up to half a billion of them are then
+# exact, so no tree depends on the order of adding.
 LABEL_BITS = 24
 
 
@@ -74,6 +75,7 @@ class Block:
 
     @cached_property
     def columns(self) -> np.ndarray:
+        """The codes as features by rows, for testing one feature of all rows."""
         return np.ascontiguousarray(self.codes.T)
 
     def lottery(self, seed: int) -> np.ndarray:

@@ -83,6 +83,7 @@ class Order(NamedTuple):
         return stored
 
     def read_errors(self, block: Block, stored: np.ndarray) -> np.ndarray:
+        """The counter of the block's held-out errors after the finished trees."""
         return np.array([self.fit.held_out_errors(block, self.residuals(block, stored))])
 
 
@@ -144,8 +145,10 @@ class ResidualTable:
         n_blocks = sum(packed.blocks_in(number) for number in set_numbers)
         slots = packed.spark.sparkContext.defaultParallelism
         n_partitions = max(min(n_blocks, slots), math.ceil(n_blocks / MAX_BLOCKS_PER_TASK))
-        blocks = packed.blocks.filter(F.col("set_no").isin(set_numbers)).repartition(n_partitions)
-        self.table = materialize(blocks.withColumn("residuals", F.lit(None).cast("map<long, binary>"))).persist()
+        blocks = packed.blocks.filter(F.col("set_no").isin(set_numbers))
+        stored = materialize(blocks.withColumn("residuals", F.lit(None).cast("map<long, binary>")))
+        # Every task returns histograms of the same size, so fewer and larger tasks mean less to sum.
+        self.table = stored.coalesce(n_partitions).persist()
 
     def total(self, orders: dict[int, Order], read: Callable[..., np.ndarray]) -> dict[int, np.ndarray]:
         """Per fit, the sum of `read(order, block, residuals)` over its set's blocks, without trailing zeros."""

@@ -45,6 +45,8 @@ class Split(NamedTuple):
 
 
 class FittedTree(NamedTuple):
+    """A finished tree: its splits, and each leaf's value in units and number of training rows."""
+
     splits: list[Split]
     values: np.ndarray
     n_rows: np.ndarray
@@ -54,6 +56,8 @@ class GrowingTree:
     """Chooses splits from histograms summed over all blocks.
 
     The smaller side of a split becomes the new leaf. Only its histogram has to be read: the other is the difference.
+    The tree is complete once no leaf is `unread`. Per leaf it keeps the counters inside each candidate split, the total
+    counter, and the best split as its option.
     """
 
     def __init__(self, settings: BoostingSettings, bins: Bins, seed: int):
@@ -160,9 +164,11 @@ class Fit:
         return round((self.summary.mean_log_rent if self.settings.log_target else self.summary.mean_rent) / self.unit)
 
     def reader(self, block: Block, seed: int = 0) -> BlockReader:
+        """A reader for one tree, whose seed picks the rows that the tree learns from."""
         return BlockReader(block, self.summary.bins, self.settings, seed)
 
     def first_residuals(self, block: Block) -> np.ndarray:
+        """The labels minus the starting prediction."""
         labels = np.log1p(block.rents) if self.settings.log_target else block.rents
         return np.rint(labels / self.unit) - self.start
 

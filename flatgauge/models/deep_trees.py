@@ -33,6 +33,7 @@ class Sample(NamedTuple):
 
     @classmethod
     def drawn(cls, block: Block, seed: int, unit: float) -> Sample:
+        """A tree's resample of a block. It depends only on the rows' ids and the seed."""
         copies = COPY_THRESHOLDS.searchsorted(block.lottery(seed)).astype(np.uint8)
         return cls(block.codes, np.rint(block.rents / unit).astype(np.int32), copies).take(copies > 0)
 
@@ -50,6 +51,7 @@ class Sample(NamedTuple):
         return Sample(*(array.take(rows, axis=0) for array in self))
 
     def counters(self) -> np.ndarray:
+        """What each row adds to a histogram."""
         return (self.labels + 1j) * self.copies
 
 
@@ -96,6 +98,7 @@ class Levels:
         return tree.extended(np.full(len(level), LEAF), level)
 
     def pack(self, node: int) -> pa.Table:
+        """The stored form, as the part that belongs at a node of the crown."""
         return pa.table({"node": [node], "bins": [self.bins.tobytes()], "leaf_values": [self.values.tobytes()]})
 
     def extended(self, split_bins: np.ndarray, counters: np.ndarray) -> Levels:
@@ -105,6 +108,7 @@ class Levels:
 
     @cached_property
     def inside_child(self) -> np.ndarray:
+        """Per split, the position of its inside child; the outside child follows it."""
         return self.n_roots + 2 * (np.cumsum(self.bins >= 0) - 1)
 
     def children(self, bins: Bins, codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:

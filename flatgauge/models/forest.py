@@ -83,6 +83,7 @@ class Forest:
         return cls([_flatten(root) for root in document["trees"]], bool(document.get("expm1")))
 
     def to_json(self) -> str:
+        """The portable JSON."""
         return json.dumps({"expm1": self.expm1, "trees": [_nest(tree) for tree in self.trees]})
 
     def evaluate(self, decisions: Decisions) -> np.ndarray:

@@ -36,6 +36,7 @@ class LinearModel:
     weights: Sequence[float]
 
     def to_json(self) -> str:
+        """The stored form, with the weights by input index."""
         return json.dumps({"intercept": self.intercept, "weights": list(self.weights)})
 
     def terms(self, encoding: Encoding) -> dict[str, Column]:

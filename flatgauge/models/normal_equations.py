@@ -93,6 +93,7 @@ class Equations:
         self.scale = np.where(diagonal > 0, diagonal, 1.0)
 
     def times(self, vector: np.ndarray) -> np.ndarray:
+        """The product of the system's matrix, penalty included, with a vector."""
         result = self.dense @ vector[: self.n_dense] + self.sparse_diagonal * vector
         result[: self.n_dense] += vector[self.n_dense :] @ self.dense[self.n_dense :]
         np.add.at(result, self.one, self.together * vector[self.other])
@@ -100,6 +101,7 @@ class Equations:
         return result
 
     def size(self, gradient: np.ndarray) -> float:
+        """The squared length of a gradient, with every input on its own scale."""
         return gradient @ (gradient / self.scale)
 
     def solve(self) -> np.ndarray:

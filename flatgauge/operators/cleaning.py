@@ -50,11 +50,17 @@ class Cleaning:
 
     def modelling_table(self) -> DataFrame:
         """One row per clean listing: its id, date, features and capped rent, and the keys."""
-        table = _distinct_with_features(self.plausible, self.fences.keys)
+        return self.cap(_distinct_with_features(self.plausible, self.fences.keys))
+
+    def cap(self, table: DataFrame) -> DataFrame:
+        """Turn the result of `feature_table` into the modelling table."""
         return cap_outliers(table, TARGET, self.fences).select(*table.columns)
 
-    def audit(self) -> DataFrame:
-        """One row per cleaning step with the rows before it, affected by it and after it, all from one scan."""
+    def audit(self, n_clean: int | None = None) -> DataFrame:
+        """One row per cleaning step with the rows before it, affected by it and after it, all from one scan.
+
+        Passing the modelling table's row count as `n_clean` spares the shuffle that counts the distinct listings.
+        """
         passes = nan_as_null(TARGET).isNotNull()
         steps = [_step("missing_target", F.count("*"), F.count_if(passes))]
         for name, rule in RULES.items():
@@ -66,7 +72,8 @@ class Cleaning:
         is_moved = F.abs(clip(TARGET, lower, upper) - F.col(TARGET)) > CAP_TOLERANCE
         capping = _step("target_cap", passing, passing, F.min(lower), F.max(upper))
         steps.append(capping | {"rows_affected": F.count_if(passes & is_moved)})
-        steps.append(_step("duplicates", passing, F.count_distinct(F.when(passes, F.col(LISTING_ID)))))
+        distinct = F.count_distinct(F.when(passes, F.col(LISTING_ID))) if n_clean is None else F.lit(n_clean)
+        steps.append(_step("duplicates", passing, distinct))
         numbered = ({"step_no": number} | step for number, step in enumerate(steps, start=1))
         return self.fences.attach(self.listings, "left").select(as_rows(numbered))
 

@@ -103,6 +103,8 @@ def _category_input_name(feature: Column, text: Column) -> Column:
 
 
 class NumericInput(NamedTuple):
+    """An input that is (value - center) / spread, with `fill_value` for a missing value."""
+
     input_name: str
     input_index: int
     feature: str
@@ -112,6 +114,8 @@ class NumericInput(NamedTuple):
 
 
 class CategoryInput(NamedTuple):
+    """An input that is 1 where the feature equals the category, else 0."""
+
     input_name: str
     input_index: int
     feature: str

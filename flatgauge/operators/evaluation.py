@@ -15,6 +15,7 @@ from flatgauge.operators.lookup import join_null_safe
 from flatgauge.operators.quantiles import LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE, summarize
 from flatgauge.operators.ranking import top_per_group
 from flatgauge.operators.reshape import as_rows
+from flatgauge.sources.scratch import materialize
 
 ACTUAL = "actual_rent"
 
@@ -114,7 +115,7 @@ def lift_and_leakage(scored: DataFrame, baseline: str = "median") -> DataFrame:
     """Per model: its MAE on the random and the grouped split, their gap, and its gain over the baseline on each."""
     splits = ("random", "grouped")
     maes = [F.avg(F.when(F.col("split_name") == split, F.abs(error()))).alias(f"mae_{split}") for split in splits]
-    models = usable(scored).groupBy("model_name").agg(*maes)
+    models = materialize(usable(scored).groupBy("model_name").agg(*maes))
     yardstick = models.filter(F.col("model_name") == baseline)
     lifts = {
         f"lift_{split}": 1 - F.try_divide(f"mae_{split}", yardstick.agg(F.max(f"mae_{split}")).scalar())
@@ -125,7 +126,7 @@ def lift_and_leakage(scored: DataFrame, baseline: str = "median") -> DataFrame:
 
 def fairness(scored: DataFrame, keys: Sequence[str], segment: str = DISTRICT) -> DataFrame:
     """Per group and segment: the MAE, its ratio to the group's, and how far and how often rents are overestimated."""
-    segments = (
+    segments = materialize(
         usable(scored)
         .filter(F.col(segment).isNotNull() & (F.col(ACTUAL) > 0))
         .groupBy(*keys, segment)

@@ -25,6 +25,7 @@ class Fills:
 
     @property
     def n_filled(self) -> dict[str, int]:
+        """Per column, how many of the fitted frame's values `transform` fills."""
         values = self.numbers | self.texts
         return {name: 0 if values[name] is None else count for name, count in self.n_missing.items()}
 

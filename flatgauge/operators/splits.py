@@ -19,6 +19,7 @@ from flatgauge.domain import CALIBRATION_SEED, DISTRICT, LISTING_ID, POSTAL_CODE
 from flatgauge.functions.numbers import as_fraction, holds
 from flatgauge.operators.quantiles import Quantile, summarize
 from flatgauge.operators.reshape import as_rows
+from flatgauge.sources.scratch import materialize
 
 SIDE = "side"
 TRAIN, CALIBRATION, TEST = "train", "calibration", "test"
@@ -99,7 +100,7 @@ class GroupedSplit(Split):
     seed: int = SEED
 
     def _condition(self, frame: DataFrame) -> Column:
-        return draw(frame.select(self.column).distinct(), self.column, self.test_share, self.seed)
+        return draw(materialize(frame.select(self.column).distinct()), self.column, self.test_share, self.seed)
 
     def _check(self, frame: DataFrame, is_test: Column) -> None:
         """A draw rounds up, so it picks something whenever there are rows."""
@@ -107,9 +108,16 @@ class GroupedSplit(Split):
 
 @dataclass(frozen=True)
 class RandomSplit(GroupedSplit):
-    """Hold out an exact share of the listings. Repeats of a listing count once and share its side."""
+    """Hold out an exact share of the listings. Repeats of a listing count once and share its side.
+
+    For a table that is known to hold every id once, `may_repeat=False` spares the shuffle that finds the distinct ids.
+    """
 
     column: str = LISTING_ID
+    may_repeat: bool = True
+
+    def _condition(self, frame: DataFrame) -> Column:
+        return super()._condition(frame) if self.may_repeat else draw(frame, self.column, self.test_share, self.seed)
 
 
 @dataclass(frozen=True)
@@ -158,8 +166,9 @@ def split_named(name: str, **options: Any) -> Split:
 
 def with_three_sides(frame: DataFrame, column: str = POSTAL_CODE) -> DataFrame:
     """Add `side` so that no group is on two sides: the grouped split's `test`, then `calibration`, then `train`."""
-    is_test = GroupedSplit(column).is_test(frame)
-    is_calibration = GroupedSplit(column, seed=CALIBRATION_SEED).is_test(frame.filter(~is_test))
+    groups = materialize(frame.select(column).distinct())
+    is_test = draw(groups, column, TEST_SHARE, SEED)
+    is_calibration = draw(groups.filter(~is_test), column, TEST_SHARE, CALIBRATION_SEED)
     return frame.withColumn(SIDE, F.when(is_test, TEST).when(is_calibration, CALIBRATION).otherwise(TRAIN))
 
 

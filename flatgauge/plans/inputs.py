@@ -6,6 +6,7 @@ from flatgauge.operators.cleaning import Cleaning, feature_table
 from flatgauge.operators.features import select_region
 from flatgauge.operators.requests import accepted_requests
 from flatgauge.operators.splits import SpatialSplit, TemporalSplit
+from flatgauge.session import run_together
 from flatgauge.sources import schemas
 from flatgauge.sources.scratch import new_folder
 from flatgauge.sources.tables import read_modelling_table, read_table
@@ -51,7 +52,9 @@ def store(table: DataFrame) -> str:
 
 def stored_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's modelling table, for a query that reads it many times, often only a few columns of it."""
-    return read_modelling_table(spark, store(modelling_table(spark, data_dir)))
+    rows = city_listings(spark, data_dir)
+    path, cleaning = run_together(spark, lambda: store(feature_table(rows)), lambda: Cleaning(rows))
+    return cleaning.cap(read_modelling_table(spark, path))
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ LEAKS = {"n_known_code": [POSTAL_CODE], "n_known_district": [DISTRICT], "n_twins
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly a fifth of the listings, rounded up, drawn repeatably as test rows."""
-    return RandomSplit().assign(materialize(listings(spark, data_dir).select(LISTING_ID).distinct()))
+    ids = materialize(listings(spark, data_dir).select(LISTING_ID).distinct())
+    return RandomSplit(may_repeat=False).assign(ids)
 
 
 def split_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:

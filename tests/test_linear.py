@@ -96,8 +96,8 @@ def test_a_single_row_is_predicted_as_it_is(spark, name):
 
 
 def test_unknown_models_and_empty_training_sets_are_errors(spark):
-    with pytest.raises(ValueError, match="Unknown model 'oracle'"):
-        learner_named("oracle")
+    with pytest.raises(ValueError, match="Unknown model 'crystal_ball'"):
+        learner_named("crystal_ball")
     with pytest.raises(ValueError, match="no training rows"):
         Ridge().fit(local_frame(spark, [], MODELLING_TABLE))
 
