@@ -6,11 +6,10 @@ lower bound and turn a missing value into a bound.
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import add
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,6 +73,12 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
-def constant(value: Any, data_type: str) -> Column:
-    """An array or map literal, handed to Spark in one piece rather than element by element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def constant(values: Sequence, data_type: str) -> Column:
+    """An array literal, handed to Spark in one piece rather than element by element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type, {"mode": "FAILFAST"})
+
+
+def number_of(text: Column, numbers: Mapping[str, int]) -> Column:
+    """The number that a short mapping gives the text; null if it has none."""
+    keys, values = constant(list(numbers), "array<string>"), constant(list(numbers.values()), "array<int>")
+    return F.try_element_at(F.map_from_arrays(keys, values), text)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from flatgauge.domain import PREDICTION
 from flatgauge.jobs.workspace import log
 from flatgauge.models.base import RentModel
-from flatgauge.operators.features import derive_features
 from flatgauge.operators.requests import REQUEST_ID, check_requests
 from flatgauge.session import run_together
 from flatgauge.sources import schemas
@@ -49,7 +48,7 @@ def answer(checked: DataFrame, model: RentModel, output: str, part: str) -> Data
     answers, so a retry of the part completes them without scoring or writing anything twice.
     """
     amounts = [F.when(F.col("accepted"), F.bround(name, 2)).alias(name) for name in AMOUNTS]
-    scored = model.with_intervals(derive_features(checked)).select(*checked.columns, *amounts)
+    scored = model.price(checked).select(*checked.columns, *amounts)
     answers = append_once(scored, f"{output}/{ANSWERS}", part)
     run_together(
         checked.sparkSession,

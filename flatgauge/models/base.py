@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from flatgauge.domain import PREDICTION
 from flatgauge.functions.intervals import interval_ends
 from flatgauge.operators.encoding import Encoding, FeatureEncoder
+from flatgauge.operators.features import derive_features
+from flatgauge.operators.reshape import with_all_columns
+from flatgauge.sources.schemas import RENT_REQUESTS
 
 
 class Predictor(Protocol):
@@ -37,6 +40,10 @@ class RentModel:
         """Add the predicted rent and its interval, whose ends are null if the model is not calibrated."""
         return self.transform(flats).withColumns(interval_ends(PREDICTION, self.conformal_q))
 
+    def price(self, requests: DataFrame) -> DataFrame:
+        """`with_intervals` for flats as a user describes them. Absent fields count as null; features are derived."""
+        return self.with_intervals(derive_features(with_all_columns(requests, RENT_REQUESTS)))
+
 
 @dataclass(frozen=True)
 class TrainingSet:

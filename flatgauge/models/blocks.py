@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from flatgauge.domain import LISTING_ID, TARGET
 from flatgauge.functions.numbers import clip
 from flatgauge.models.base import TrainingSet
+from flatgauge.models.batches import BLOCK_ROWS, in_blocks
 from flatgauge.models.bins import Bins
-from flatgauge.models.forest import InputLayout, as_numpy
+from flatgauge.models.forest import InputLayout
 from flatgauge.operators.reshape import stack
 from flatgauge.session import run_together
 
-BLOCK_ROWS = 65_536
 BLOCK_SCHEMA = "set_no int, codes binary, rents binary, tickets binary, is_train binary"
 
 RANGES_PER_FEATURE = 64
@@ -88,12 +88,6 @@ def tree_seeds(seed: int, count: int) -> list[int]:
     return np.random.default_rng(seed).integers(2**32, size=count).tolist()
 
 
-def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of a partition of blocks, one at a time."""
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
 class PackedSets:
     """Training sets as one DataFrame of blocks, numbered by `set_no` in the order given."""
 
@@ -116,27 +110,14 @@ class PackedSets:
     def _pack(self, set_no: int, rows: DataFrame, training: TrainingSet) -> DataFrame:
         bins, block_rows = self.summaries[set_no].bins, self.block_rows
 
-        def block(table: pa.Table) -> pa.RecordBatch:
-            rents, tickets, is_train, *inputs = as_numpy(table.columns)
-            arrays = dict(codes=bins.locate(inputs), rents=rents, tickets=tickets, is_train=is_train)
-            stored = {name: [array.tobytes()] for name, array in arrays.items()}
-            return pa.record_batch({"set_no": pa.array([set_no], pa.int32())} | stored)
-
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting = None
-            for batch in batches:
-                waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
-                while len(waiting) >= block_rows:
-                    yield block(waiting[:block_rows])
-                    waiting = waiting[block_rows:]
-            if waiting:
-                yield block(waiting)
-
-        inputs = training.encoding.columns.values()
-        encoded = training.encoding.transform(rows)
-        return encoded.select(F.col(TARGET).cast("double"), F.hash(LISTING_ID), "_is_train", *inputs).mapInArrow(
-            pack, BLOCK_SCHEMA
-        )
+            for rents, tickets, is_train, *inputs in in_blocks(batches, block_rows):
+                arrays = dict(codes=bins.locate(inputs), rents=rents, tickets=tickets, is_train=is_train)
+                stored = {name: [array.tobytes()] for name, array in arrays.items()}
+                yield pa.record_batch({"set_no": pa.array([set_no], pa.int32())} | stored)
+
+        columns = F.col(TARGET).cast("double"), F.hash(LISTING_ID), "_is_train", *training.encoding.columns.values()
+        return training.encoding.transform(rows).select(*columns).mapInArrow(pack, BLOCK_SCHEMA)
 
 
 def _numbered(set_no: int, training: TrainingSet, with_held_out: bool) -> DataFrame:

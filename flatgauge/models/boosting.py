@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from flatgauge.functions.numbers import constant
 from flatgauge.models.base import Learner, TrainingSet
-from flatgauge.models.blocks import Block, PackedSets, records, tree_seeds
+from flatgauge.models.batches import records
+from flatgauge.models.blocks import Block, PackedSets, tree_seeds
 from flatgauge.models.boosting_scans import boost_by_scans
 from flatgauge.models.boosting_tree import BoostingSettings, Fit, FittedTree, GrowingTree
 from flatgauge.models.forest import Forest

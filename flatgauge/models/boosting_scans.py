@@ -23,9 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from flatgauge.models.blocks import BLOCK_SCHEMA, Block, PackedSets, records, tree_seeds
+from flatgauge.models.batches import as_numpy, records
+from flatgauge.models.blocks import BLOCK_SCHEMA, Block, PackedSets, tree_seeds
 from flatgauge.models.boosting_tree import Fit, FittedTree, GrowingTree, Split
-from flatgauge.models.forest import as_numpy
 from flatgauge.sources.scratch import materialize
 
 # Scans between two checkpoints of the residuals. In between, tasks replay the trees finished since the last one.

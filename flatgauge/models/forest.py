@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatgauge.models.batches import as_numpy
 from flatgauge.operators.encoding import Encoding
 
 
@@ -65,11 +66,6 @@ class Decisions(dict):
         return self[test]
 
 
-def as_numpy(columns: Sequence[pa.Array]) -> list[np.ndarray]:
-    """Arrow columns as arrays, with NaN for null."""
-    return [column.to_numpy(zero_copy_only=False) for column in columns]
-
-
 @dataclass(frozen=True)
 class Forest:
     """Predicts the sum s of the leaves that a row reaches, or exp(s) - 1 if the trees were fitted to ln(1 + rent)."""

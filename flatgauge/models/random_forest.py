@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from flatgauge.domain import SEED
 from flatgauge.models.base import Learner, TrainingSet
+from flatgauge.models.batches import as_numpy, in_blocks, records
 from flatgauge.models.bins import LEAF, Bins
-from flatgauge.models.blocks import Block, PackedSets, SetSummary, records, tree_seeds
+from flatgauge.models.blocks import Block, PackedSets, SetSummary, tree_seeds
 from flatgauge.models.deep_trees import OPEN, Levels, Sample, histograms_by_node, rows_by_node
-from flatgauge.models.forest import InputLayout, as_numpy
+from flatgauge.models.forest import InputLayout
 from flatgauge.operators.encoding import Encoding
 from flatgauge.operators.reshape import stack
 from flatgauge.session import run_together
@@ -73,8 +74,7 @@ class StoredForest:
         crown = Levels.unpack(parts.filter(F.col("node") == CROWN).first(), self.group_sizes[group])
 
         def send_down_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                row_ids, *columns = as_numpy(batch.columns)
+            for row_ids, *columns in in_blocks(batches):
                 codes = bins.locate(columns)
                 for root in range(crown.n_roots):
                     nodes, rows = rows_by_node(crown.descend(bins, codes, root))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flatgauge.domain import NUMERIC_FEATURES, TEXT_FEATURES
 from flatgauge.functions.listing import category
-from flatgauge.functions.numbers import constant, finite
+from flatgauge.functions.numbers import finite, number_of
 from flatgauge.operators.lookup import Lookup, collect_at_most, local_frame
 from flatgauge.operators.quantiles import MEDIAN, summarize
 from flatgauge.operators.ranking import number_rows
@@ -35,7 +35,7 @@ UNFITTED_SCALING = {"fill_value": 0.0, "center": 0.0, "spread": math.inf}
 MAX_CATEGORIES = 2_000_000
 
 # Spark searches a map literal from its start, so longer vocabularies are joined instead.
-MAX_INLINE_CATEGORIES = 256
+MAX_INLINE_CATEGORIES = 96
 
 
 def fit_scaling(frame: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +78,7 @@ def fit_vocabulary(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     sizes = dict(ranked.groupBy("feature").count().collect())
     starts = dict(zip(features, accumulate((sizes.get(name, 1) - 1 for name in features), initial=0)))
     has_input = F.col("place") > 1
-    index = constant(starts, "map<string, int>")[F.col("feature")] + F.col("place") - 2
+    index = number_of(F.col("feature"), starts) + F.col("place") - 2
     name = F.when(has_input, _category_input_name(F.col("feature"), F.col("category")))
     return ranked.select("feature", "category", name.alias("input_name"), F.when(has_input, index).alias("input_index"))
 
@@ -135,6 +135,7 @@ class Encoding(Model):
         self.categories = sorted(categories, key=lambda item: item.input_index)
         self.inputs = sorted([*self.numbers, *self.categories], key=lambda item: item.input_index)
         self.vocabularies: dict[str, dict[str, int]] = {}
+        self._lookups: dict[str, Lookup] = {}
         for item in self.categories:
             self.vocabularies.setdefault(item.feature, {})[item.category] = item.input_index
 
@@ -166,11 +167,13 @@ class Encoding(Model):
         for feature, vocabulary in self.vocabularies.items():
             column = self.columns[feature]
             if len(vocabulary) <= MAX_INLINE_CATEGORIES:
-                found[column] = constant(vocabulary, "map<string, int>")[category(feature)]
+                found[column] = number_of(category(feature), vocabulary)
             else:
-                indexes = local_frame(frame.sparkSession, vocabulary.items(), f"_category string, {column} int")
+                if feature not in self._lookups:
+                    indexes = local_frame(frame.sparkSession, vocabulary.items(), f"_category string, {column} int")
+                    self._lookups[feature] = Lookup.of(indexes, ["_category"])
                 texts = frame.drop(column).withColumn("_category", category(feature))
-                frame = Lookup.of(indexes, ["_category"]).attach(texts, "left")
+                frame = self._lookups[feature].attach(texts, "left")
                 found[column] = F.col(column)
         hot_columns = {name: F.coalesce(index, F.lit(NO_INPUT)) for name, index in found.items()}
         return frame.withColumns(hot_columns).drop("_category")

@@ -43,7 +43,7 @@ class Lookup:
     """A table with one row per key, computed once and then joined to any number of large frames.
 
     If it is small it is broadcast, and the large side is not shuffled at all. Otherwise it is checkpointed and the join
-    is salted, so that a key with a large share of the rows is still spread over several tasks.
+    is salted by input partition, so that a key with a large share of the rows is still spread over several tasks.
     """
 
     table: DataFrame
@@ -64,7 +64,7 @@ class Lookup:
             return self._attach_constants(rows, how)
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return join_null_safe(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
 

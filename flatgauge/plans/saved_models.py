@@ -7,13 +7,11 @@ from flatgauge.domain import DISTRICT, LISTING_ID, POSTAL_CODE, PREDICTION, TARG
 from flatgauge.models.forest import Forest
 from flatgauge.models.selection import predict_with_each
 from flatgauge.operators.evaluation import measure_errors
-from flatgauge.operators.features import derive_features
 from flatgauge.operators.quantiles import MEDIAN, summarize
-from flatgauge.operators.reshape import as_rows, with_all_columns
+from flatgauge.operators.reshape import as_rows
 from flatgauge.plans.inputs import city_flats, modelling_table
 from flatgauge.session import run_together
 from flatgauge.sources.artifacts import ModelFolder, load_model
-from flatgauge.sources.schemas import RENT_REQUESTS
 from flatgauge.sources.scratch import materialize
 
 STANDARD_FLAT = {"living_space": 60.0, "rooms": 2.0}
@@ -78,7 +76,7 @@ def district_reference_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = materialize(table.dropna(subset=place).select(*place, rate.alias("rate")))
     places = summarize(rates, place, "rate", {"median_rent_per_m2": MEDIAN})
     standard = places.withColumns({name: F.lit(value) for name, value in STANDARD_FLAT.items()})
-    return model.transform(derive_features(with_all_columns(standard, RENT_REQUESTS))).select(
+    return model.price(standard).select(
         *place,
         F.col("n").alias("n_listings"),
         "median_rent_per_m2",

@@ -5,6 +5,7 @@ take the newest marked one. A crash therefore never exposes half an output, a jo
 and earlier versions stay available until the storage's own retention rules remove them.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatgauge.sources import files
 
+log = logging.getLogger(__name__)
+
 MARKER = "_PUBLISHED"
 VERSION_DIGITS = 8
 VERSION_PATTERN = "v" + "[0-9]" * VERSION_DIGITS
@@ -25,6 +28,7 @@ def new_version(spark: SparkSession, output: str) -> Iterator[str]:
     folder = f"{output}/v{number:0{VERSION_DIGITS}d}"
     yield folder
     files.write_text(spark, f"{folder}/{MARKER}", "")
+    log.info("Published %s", folder)
 
 
 def published_versions(spark: SparkSession, output: str) -> list[str]:

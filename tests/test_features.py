@@ -79,6 +79,12 @@ def test_new_rows_are_encoded_with_the_training_statistics(spark, encoding, inli
     assert [list(row[0].toArray()) for row in found] == [pytest.approx(values) for values in expected]
 
 
+def test_categories_are_matched_by_their_whole_text(spark):
+    texts = ["", "x" * 60_000 + "a", "x" * 60_000 + "b"]
+    frame = local_frame(spark, [(text,) for text in texts], "kind string")
+    assert [row.hot__kind for row in FeatureEncoder([], ["kind"]).fit(frame).transform(frame).collect()] == [-1, 0, 1]
+
+
 def test_each_selection_of_rows_gets_its_own_statistics(training):
     selections = {"low": F.col("size") < 2, "high": F.col("size") > 2, "empty": F.lit(False)}
     fitted = FeatureEncoder(["size"], ["kind"]).fit_each(training, selections)

@@ -14,6 +14,7 @@ from flatgauge.jobs.train import train
 from flatgauge.jobs.tune import tune
 from flatgauge.jobs.workspace import Workspace
 from flatgauge.models.boosting_tree import BoostingSettings
+from flatgauge.operators.features import with_model_names
 from flatgauge.operators.lookup import local_frame
 from flatgauge.operators.splits import GroupedSplit
 from flatgauge.sources.artifacts import load_model
@@ -102,6 +103,14 @@ def test_tuning_does_not_depend_on_restarts_or_on_the_file_layout(spark, resumed
     assert_same_rows(results.collect(), read_table(spark, resumed.report("tuning_results")).collect())
 
 
+def test_a_listing_is_priced_alike_as_a_request_and_as_a_training_row(spark, odd_dir):
+    flats, document = brute_force.modelling_table(odd_dir), brute_force.saved_document(odd_dir, "final_model")
+    expected = brute_force.forest_predictions(document, brute_force.saved_inputs(odd_dir, flats).to_numpy())
+    requests = with_model_names(read_table(spark, f"{odd_dir}/listings.parquet"))
+    priced = dict(load_model(spark, odd_dir).price(requests).select("listing_id", "predicted_rent").collect())
+    assert np.allclose(flats.listing_id.map(priced), expected)
+
+
 def test_scoring_logs_what_the_drift_job_reads(spark, small_dir, tmp_path):
     requests, output, table = (str(tmp_path / name) for name in ("requests", "scoring", "table"))
     rows = [(1, 60.0, 2.0, "Kernwall"), (2, 60.0, 2.0, "Grünvesk"), (3, 5.0, None, None)]

@@ -152,6 +152,16 @@ def test_a_random_forest_is_the_same_however_its_nodes_are_spread(spark, table,
     assert predictions(load_model(spark, str(tmp_path))) == predictions(whole)
 
 
+def test_more_identical_flats_than_a_task_may_hold_end_in_a_leaf_of_the_crown(spark):
+    rows = [(number, 60.0, 700.0 + number % 2 * 200) for number in range(400)]
+    rows += [(number, 90.0, 1500.0) for number in range(400, 440)]
+    flats = local_frame(spark, rows, "listing_id long, living_space double, base_rent double")
+    flats = with_all_columns(flats, MODELLING_TABLE)
+    scored = RandomForest(trees=5, subtree_rows=100).fit(flats).transform(flats)
+    rents = scored.groupBy("living_space", "predicted_rent").count().orderBy("living_space").collect()
+    assert [tuple(row) for row in rents] == [(60, pytest.approx(800, abs=15), 400), (90, 1500, 40)]
+
+
 @pytest.mark.parametrize("name, settings", [("log_boosted", {"rounds": 2}), ("random_forest", {"trees": 20})])
 def test_a_single_row_without_features_is_predicted_as_it_is(spark, name, settings):
     row = with_all_columns(local_frame(spark, [(1, 640.1)], "listing_id long, base_rent double"), MODELLING_TABLE)
