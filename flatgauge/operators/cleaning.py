@@ -28,12 +28,12 @@ def plausible_listings(listings: DataFrame) -> DataFrame:
     return enforce_ranges(_standardized(listings), list(RULES.values()))
 
 
-def feature_table(listings: DataFrame) -> DataFrame:
-    """The modelling table with the rents as they were asked.
+def feature_table(listings: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The modelling table, or the named columns of it, with the rents as they were asked.
 
     Capping changes no feature and removes no row, so work that does not learn from rents can skip the quartiles.
     """
-    return _distinct_with_features(plausible_listings(listings))
+    return _distinct_flats(plausible_listings(listings), columns or MODELLING_TABLE.names)
 
 
 class Cleaning:
@@ -48,9 +48,12 @@ class Cleaning:
         self.plausible = enforce_ranges(self.listings, list(RULES.values()))
         self.fences = fit_fences(self.plausible, TARGET, keys)
 
-    def modelling_table(self) -> DataFrame:
-        """One row per clean listing: its id, date, features and capped rent, and the keys."""
-        return self.cap(_distinct_with_features(self.plausible, self.fences.keys))
+    def modelling_table(self, columns: Sequence[str] = ()) -> DataFrame:
+        """One row per clean listing: its id, date, features and capped rent, and the keys.
+
+        Naming `columns`, the rent among them, keeps all others out of the scan and the shuffle.
+        """
+        return self.cap(_distinct_flats(self.plausible, [*(columns or MODELLING_TABLE.names), *self.fences.keys]))
 
     def cap(self, table: DataFrame) -> DataFrame:
         """Turn the result of `feature_table` into the modelling table."""
@@ -82,10 +85,10 @@ def _standardized(listings: DataFrame) -> DataFrame:
     return with_model_names(listings).withColumnRenamed(choose_target(listings), TARGET)
 
 
-def _distinct_with_features(plausible: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Rows that share an id are copies. Keying on the id alone lets Spark read only the columns that are used later."""
-    flats = derive_features(plausible.dropDuplicates([LISTING_ID]))
-    return with_all_columns(flats, MODELLING_TABLE).select(*MODELLING_TABLE.names, *keep)
+def _distinct_flats(plausible: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows that share an id are copies, so the distinct rows of any columns that include the id are the listings."""
+    flats = with_all_columns(derive_features(plausible), MODELLING_TABLE)
+    return flats.select(*dict.fromkeys([LISTING_ID, *columns])).distinct().select(*columns)
 
 
 def _step(

@@ -86,7 +86,9 @@ def _bucket() -> Column:
 def _wanted_buckets(rows: DataFrame, keys: Sequence[str], quantiles: Iterable[Quantile]) -> DataFrame:
     """The buckets that hold the two values around each quantile, with the group's `n`.
 
-    Up to and including a bucket, these hold at most `_to_sort` distinct values, and `_skipped` values lie in others.
+    The windows run over a group's bucket counts, of which there are at most 2 * BUCKETS + 1 however many rows it has.
+    Up to and including a bucket, the wanted ones hold at most `_to_sort` distinct values, and `_skipped` values lie in
+    others.
     """
     wholes = ", ".join(quantile.position()[0] for quantile in quantiles)
     so_far = Window.partitionBy(*keys).orderBy("_bucket")

@@ -19,6 +19,7 @@ def running_total(
     Spark finds their bounds by sampling and both steps must see the same ones.
     """
     ranges = materialize(frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    # This window sees one row per range of a group.
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranges.groupBy(*keys, "_range")

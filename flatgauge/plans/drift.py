@@ -13,12 +13,12 @@ from flatgauge.sources.versions import publish
 
 
 def _training_values(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    return feature_values(materialize(city_flats(spark, data_dir).select(*keys, *DRIFT_FEATURES)), DRIFT_FEATURES, keys)
+    return feature_values(materialize(city_flats(spark, data_dir, *keys, *DRIFT_FEATURES)), DRIFT_FEATURES, keys)
 
 
 def check_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged requests against the training data: a population stability index and a verdict per feature."""
-    table = store(city_flats(spark, data_dir).select(*DRIFT_FEATURES))
+    table = store(city_flats(spark, data_dir, *DRIFT_FEATURES))
     return check_drift(spark, table_path(data_dir, "request_log"), table)
 
 
@@ -45,7 +45,7 @@ def drift_bins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, the logged predictions against the rents in the training data."""
-    profile = DriftProfile.fit(feature_values(materialize(modelling_table(spark, data_dir).select(TARGET)), [TARGET]))
+    profile = DriftProfile.fit(feature_values(materialize(modelling_table(spark, data_dir, TARGET)), [TARGET]))
     logged = parse_log(read_log(spark, table_path(data_dir, "request_log")), ["logged_at", "prediction"]).select(
         F.trunc(F.to_date("logged_at"), "week").alias("week_start"), F.col("prediction").alias(TARGET)
     )

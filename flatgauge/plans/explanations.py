@@ -23,7 +23,8 @@ def explain_listing_top_factors(spark: SparkSession, data_dir: str) -> DataFrame
 
 def explain_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved linear model's prediction for each listing, split into one contribution per feature."""
-    return linear_contributions(load_model(spark, data_dir, LINEAR_MODEL), city_flats(spark, data_dir), [LISTING_ID])
+    flats = materialize(city_flats(spark, data_dir))
+    return linear_contributions(load_model(spark, data_dir, LINEAR_MODEL), flats, [LISTING_ID])
 
 
 def explain_model_agnostic(spark: SparkSession, data_dir: str) -> DataFrame:

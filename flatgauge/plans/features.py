@@ -55,7 +55,7 @@ def encode_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_scaling_per_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric preprocessing for each cross-validation fold, fitted on the other folds only."""
-    flats = materialize(city_flats(spark, data_dir).select(POSTAL_CODE, *NUMERIC_FEATURES))
+    flats = materialize(city_flats(spark, data_dir, POSTAL_CODE, *NUMERIC_FEATURES))
     folds = deal_folds(flats, name="own_fold")
     used = [row.own_fold for row in folds.table.select("own_fold").distinct().collect()]
     served = names_where({fold: F.col("own_fold") != fold for fold in used}).cast("array<int>")

@@ -43,7 +43,7 @@ def _weights(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def baseline_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the two constants that every model has to beat."""
-    rows = modelling_table(spark, data_dir)
+    rows = modelling_table(spark, data_dir, RECENT.column, TARGET)
     table = materialize(with_side(rows, RECENT.is_test(rows)).select(SIDE, F.col(TARGET).alias(ACTUAL)))
     fitted = summarize(table.filter(F.col(SIDE) == TRAIN), [], ACTUAL, {"median": MEDIAN}, {"mean": F.avg(ACTUAL)})
     tested = Lookup.of(fitted.withColumnRenamed("n", "n_train"), []).attach(table.filter(F.col(SIDE) == TEST))
@@ -55,7 +55,7 @@ def baseline_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_district_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district, how far the mean and the median of the rest of the city miss its rents."""
-    return leave_one_out_baselines(modelling_table(spark, data_dir), DISTRICT, TARGET)
+    return leave_one_out_baselines(modelling_table(spark, data_dir, DISTRICT, TARGET), DISTRICT, TARGET)
 
 
 def fit_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,14 +33,14 @@ def city_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_region(listings(spark, data_dir), CITY)
 
 
-def city_flats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and features of the modelling table, with rents as asked rather than capped."""
-    return feature_table(city_listings(spark, data_dir))
+def city_flats(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The modelling table or the named columns of it, with rents as asked rather than capped."""
+    return feature_table(city_listings(spark, data_dir), columns)
 
 
-def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city's modelling table, for a query that reads it once."""
-    return Cleaning(city_listings(spark, data_dir)).modelling_table()
+def modelling_table(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The city's modelling table or the named columns of it, for a query that reads it once."""
+    return Cleaning(city_listings(spark, data_dir)).modelling_table(columns)
 
 
 def store(table: DataFrame) -> str:

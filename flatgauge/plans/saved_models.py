@@ -71,7 +71,11 @@ def flag_mispriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_reference_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same standard flat priced in every district and postal code, beside the median rent per m² asked there."""
     place = [DISTRICT, POSTAL_CODE]
-    model, table = run_together(spark, lambda: load_model(spark, data_dir), lambda: modelling_table(spark, data_dir))
+    model, table = run_together(
+        spark,
+        lambda: load_model(spark, data_dir),
+        lambda: modelling_table(spark, data_dir, *place, "living_space", TARGET),
+    )
     rate = F.col(TARGET) / F.col("living_space")
     rates = materialize(table.dropna(subset=place).select(*place, rate.alias("rate")))
     places = summarize(rates, place, "rate", {"median_rent_per_m2": MEDIAN})

@@ -48,7 +48,7 @@ def split_train_calibration_test(spark: SparkSession, data_dir: str) -> DataFram
 
 def assign_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table in five folds of similar size that share no postal code."""
-    return with_folds(plausible_listings(city_listings(spark, data_dir)).select(LISTING_ID, POSTAL_CODE).distinct())
+    return with_folds(materialize(city_flats(spark, data_dir, LISTING_ID, POSTAL_CODE)))
 
 
 def audit_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

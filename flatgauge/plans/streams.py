@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatgauge.domain import DRIFT_FEATURES
 from flatgauge.plans.inputs import CITY, city_flats, table_path
-from flatgauge.sources.scratch import new_folder
+from flatgauge.sources.scratch import materialize, new_folder
 from flatgauge.streaming.drift import daily_drift_table, start_drift_stream
 from flatgauge.streaming.errors import daily_errors_table, start_error_stream
 from flatgauge.streaming.feed import estimates_table, start_feed_stream
@@ -20,7 +21,7 @@ def serve_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drift verdict per day and feature, kept up to date from the request log."""
     output = new_folder(spark, "drift-stream")
-    training = city_flats(spark, data_dir)
+    training = materialize(city_flats(spark, data_dir, *DRIFT_FEATURES))
     start_drift_stream(spark, table_path(data_dir, "request_log"), training, output).awaitTermination()
     return daily_drift_table(output).read(spark)
 
