@@ -91,7 +91,7 @@ class Levels:
             for present, histograms in histograms_by_node(bins, sample, nodes - first):
                 split_bins[present], inside[present], _ = bins.best_bins(histograms, min_rows)
             tree = tree.extended(split_bins, level)
-            level = np.column_stack([inside, level - inside])[split_bins != LEAF].ravel()
+            level = child_counters(split_bins, inside, level)
             is_split = tree.bins[nodes] != LEAF
             sample = sample.take(is_split)
             nodes = tree.children(bins, sample.codes, np.arange(len(sample.codes)), nodes[is_split])
@@ -126,6 +126,22 @@ class Levels:
         return nodes
 
 
+def child_counters(split_bins: np.ndarray, inside: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The counters of the next level: inside and outside each node that is split."""
+    return np.column_stack([inside, total - inside])[split_bins != LEAF].ravel()
+
+
+def occupied_bins(bins: Bins, sample: Sample, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Node, bin and counter wherever the sample has rows. The work follows the rows, however many nodes there are."""
+    present, slots = np.unique(nodes, return_inverse=True)
+    cells, n_cells = (slots[:, None] * bins.count + sample.codes).ravel(), len(present) * bins.count
+    possible, positions = np.unique(cells, return_inverse=True) if n_cells > len(cells) else (np.arange(n_cells), cells)
+    counters = np.zeros(len(possible), complex)
+    np.add.at(counters, positions, sample.counters().repeat(bins.n_columns))
+    slot, bin_no = np.divmod(possible[counters.imag > 0], bins.count)
+    return present[slot], bin_no, counters[counters.imag > 0]
+
+
 def rows_by_node(nodes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The nodes that have rows, and the positions of each one's rows."""
     order = nodes.argsort(kind="stable")

@@ -25,7 +25,7 @@ from flatgauge.models.base import Learner, TrainingSet
 from flatgauge.models.batches import as_numpy, in_blocks, records
 from flatgauge.models.bins import LEAF, Bins
 from flatgauge.models.blocks import Block, PackedSets, SetSummary, tree_seeds
-from flatgauge.models.deep_trees import OPEN, Levels, Sample, histograms_by_node, rows_by_node
+from flatgauge.models.deep_trees import OPEN, Levels, Sample, child_counters, occupied_bins, rows_by_node
 from flatgauge.models.forest import InputLayout
 from flatgauge.operators.encoding import Encoding
 from flatgauge.operators.reshape import stack
@@ -69,7 +69,10 @@ class StoredForest:
         return flats.join(votes.groupBy("_row").agg(mean.alias(output)), "_row").drop("_row")
 
     def _votes(self, inputs: DataFrame, bins: Bins, group: int, lanes: int) -> DataFrame:
-        """Each tree's leaf value for each row. A subtree is copied to `lanes` tasks, which share its rows."""
+        """Each tree's leaf value for each row. A subtree is copied to `lanes` tasks, which share its rows.
+
+        Sorting puts each subtree just before its rows. A tree whose resample was empty has none, and so no vote.
+        """
         parts = self.parts.filter(F.col("group") == group).drop("group")
         crown = Levels.unpack(parts.filter(F.col("node") == CROWN).first(), self.group_sizes[group])
 
@@ -126,6 +129,7 @@ class RandomForest(Learner):
 
     def _fit_one(self, blocks: DataFrame, summary: SetSummary) -> StoredForest:
         seeds = tree_seeds(self.seed, self.trees)
+        # Each level of a tree has at most n_train / subtree_rows large nodes, and each of them two children.
         step = max(1, MAX_CROWN_NODES * self.subtree_rows // (2 * self.max_depth * summary.n_train))
         groups = [seeds[start : start + step] for start in range(0, len(seeds), step)]
         parts = []
@@ -139,35 +143,36 @@ class RandomForest(Learner):
         return StoredForest(stack(parts), list(map(len, groups)), cuts, summary.unit(), summary.n_train, rent_range)
 
     def _grow_crown(self, blocks: DataFrame, summary: SetSummary, seeds: list[int]) -> tuple[Levels, np.ndarray]:
-        """Split the large nodes of all trees, one scan per level. Returns the crown and the depth of each node."""
+        """Split the large nodes of all trees, one scan per level. Returns the crown and its inner nodes' depths."""
         crown, depths = Levels.empty(len(seeds)), []
+        # The counters of one level's nodes. A resample has about as many rows as the training set.
         level = np.full(len(seeds), complex(0, summary.n_train))
-        for depth in range(self.max_depth + 1):
-            may_split = depth < self.max_depth
-            split_bins, children = np.where(may_split & (level.imag <= self.subtree_rows), OPEN, LEAF), level[:0]
-            if may_split and (split_bins == LEAF).any():
-                first = len(crown.bins)
-                found = self._split_large_nodes(blocks, summary, seeds, crown.extended(split_bins, level), first)
-                nodes, best_bins, *counters = as_numpy(found.toArrow().sort_by("node").columns)
-                inside, total = counters[0] + 1j * counters[1], counters[2] + 1j * counters[3]
+        for depth in range(self.max_depth):
+            split_bins, next_level = np.where(level.imag <= self.subtree_rows, OPEN, LEAF), np.zeros(0, complex)
+            if (split_bins == LEAF).any():
+                first, unsplit = len(crown.bins), crown.extended(split_bins, level)
+                nodes, best_bins, inside, total = self._split_large_nodes(blocks, summary, seeds, unsplit, first)
                 split_bins[nodes - first], level[nodes - first] = best_bins, total
-                children = np.column_stack([inside, total - inside])[best_bins != LEAF].ravel()
-            crown, depths, level = crown.extended(split_bins, level), depths + [depth] * len(level), children
-        return crown, np.array(depths, np.int8)
+                next_level = child_counters(best_bins, inside, total)
+            crown = crown.extended(split_bins, level)
+            depths += [depth] * len(level)
+            level = next_level
+        return crown.extended(np.full(len(level), LEAF), level), np.array(depths, np.int8)
 
     def _split_large_nodes(
         self, blocks: DataFrame, summary: SetSummary, seeds: list[int], crown: Levels, first: int
-    ) -> DataFrame:
-        """The best split of each leaf of the crown from node `first` on. Histograms never leave the executors."""
+    ) -> tuple[np.ndarray, ...]:
+        """The crown's leaves from node `first` on, with each one's best bin, inside counter and total counter.
+
+        The histograms are summed and searched on the executors; only the choices come back.
+        """
         bins, min_rows = summary.bins, self.min_leaf_rows
 
         def count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for sample, nodes in _resampled(batches, summary, seeds, crown):
                 is_large = (nodes >= first) & (crown.bins[nodes] == LEAF)
-                for present, histograms in histograms_by_node(bins, sample.take(is_large), nodes[is_large]):
-                    slot, bin_no = histograms.imag.nonzero()
-                    cells = histograms[slot, bin_no]
-                    yield pa.record_batch({"node": present[slot], "bin": bin_no, "total": cells.real, "n": cells.imag})
+                node, bin_no, counters = occupied_bins(bins, sample.take(is_large), nodes[is_large])
+                yield pa.record_batch({"node": node, "bin": bin_no, "total": counters.real, "n": counters.imag})
 
         def choose(cells: pa.Table) -> pa.Table:
             node, bin_no, total, n = as_numpy(cells.columns)
@@ -177,13 +182,15 @@ class RandomForest(Learner):
             sides = dict(inside=inside.real, n_inside=inside.imag, total=whole.real, n=whole.imag)
             return pa.table({"node": node[:1], "bin": best_bin} | sides)
 
-        return (
+        choices = (
             blocks.mapInArrow(count_bins, "node long, bin long, total double, n double")
             .groupBy("node", "bin")
             .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
             .groupBy("node")
             .applyInArrow(choose, "node long, bin long, inside double, n_inside double, total double, n double")
         )
+        nodes, best_bins, inside, n_inside, total, n = as_numpy(choices.toArrow().sort_by("node").columns)
+        return nodes, best_bins, inside + 1j * n_inside, total + 1j * n
 
     def _grow_subtrees(
         self, blocks: DataFrame, summary: SetSummary, seeds: list[int], crown: Levels, depths: np.ndarray
