@@ -27,6 +27,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and working folder spelled out."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return `path`, or raise an error that says what was expected there."""
     if not exists(spark, path):
