@@ -3,9 +3,9 @@
 import json
 import uuid
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatgauge.sources import files
 from flatgauge.sources.versions import new_version, published_versions
@@ -20,25 +20,22 @@ class LineRuns:
 
     A run is a Parquet table, bucketed and sorted by hash, and no two runs share a hash. All runs have the same buckets,
     so probing and compacting them merges bucket with bucket and never shuffles what is stored. Every batch adds a run
-    to level 0, and `fan_in` runs of a level are compacted into one of the next. A batch therefore meets a number of
+    to level 0, and two runs of a level are compacted into one of the next. A batch therefore meets a number of
     runs that grows with the logarithm of the number of batches. Runs are never changed or removed.
     """
 
     spark: SparkSession
     folder: str
     n_buckets: int
-    fan_in: int
     levels: list[list[str]] = field(default_factory=lambda: [[]])
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, n_buckets: int | None = None, fan_in: int = 2) -> "LineRuns":
+    def open(cls, spark: SparkSession, folder: str, n_buckets: int | None = None) -> "LineRuns":
         """The runs last saved in `folder`, or none. New runs have one bucket per shuffle partition by default."""
-        if fan_in < 2:
-            raise ValueError("fan_in must be at least 2")
         saved = published_versions(spark, f"{folder}/manifest")
         if saved:
-            return cls(spark, folder, fan_in=fan_in, **json.loads(files.read_text(spark, f"{saved[-1]}/{MANIFEST}")))
-        return cls(spark, folder, n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), fan_in)
+            return cls(spark, folder, **json.loads(files.read_text(spark, f"{saved[-1]}/{MANIFEST}")))
+        return cls(spark, folder, n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def save(self) -> None:
         """Publish the batches added so far. Call it once their results are stored; until then they can be redone."""
@@ -57,8 +54,10 @@ class LineRuns:
 
     def _compact(self) -> None:
         for number, level in enumerate(self.levels):
-            if len(level) >= self.fan_in:
-                merged = self._write(reduce(DataFrame.union, map(self._read, level)).dropDuplicates(["line_hash"]))
+            if len(level) == 2:
+                older, newer = map(self._read, level)
+                both = older.join(newer.hint("merge"), "line_hash", "full")
+                merged = self._write(both.select("line_hash", F.coalesce(older.doc_id, newer.doc_id).alias("doc_id")))
                 if number + 1 == len(self.levels):
                     self.levels.append([])
                 self.levels[number + 1].append(merged)
