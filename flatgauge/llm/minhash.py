@@ -199,8 +199,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     others = sets.select(F.col("doc_id").alias("other_id"), F.col("shingles").alias("other_shingles"))
     both = join_spread(pairs, others.hint("merge"), "other_id", "doc_id")
     both = both.join(sets.select("doc_id", "shingles").hint("merge"), "doc_id")
-    names = pairs.columns
-    return both.mapInArrow(lambda batches: (_similar(batch, similarity).select(names) for batch in batches), pairs.schema)
+    schema = pairs.schema
+    return both.mapInArrow(lambda batches: (_similar(one, similarity).select(schema.names) for one in batches), schema)
 
 
 def _similar(pairs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:

@@ -114,7 +114,8 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tupl
     n_rows = np.searchsorted(np.cumsum([row.size for row in sizes]), training.max_indicators, "right")
     if not n_rows:
         return [], np.zeros(0, bool)
-    last = F.struct(*(F.lit(value).cast("long").alias(name) for name, value in sizes[n_rows - 1].place.asDict().items()))
+    last_place = sizes[n_rows - 1].place.asDict()
+    last = F.struct(*(F.lit(value).cast("long").alias(name) for name, value in last_place.items()))
     sample = described.filter(F.col("place") <= last).select("place.*", "is_good", "features").toArrow()
     rows = [row for chunk in sample["features"].chunks for row in _rows(*list_view(chunk))]
     order = np.lexsort((sample["text_hash"].to_numpy(), sample["draw"].to_numpy()))

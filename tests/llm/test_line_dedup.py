@@ -38,7 +38,8 @@ def test_a_later_corpus_continues_saved_runs_and_an_unsaved_attempt_leaves_no_tr
     first = results(drop_repeated_lines(documents_of(spark, rows[:9]), n_batches=1, runs=runs))
     runs.save()
     for _ in range(2):
-        second = drop_repeated_lines(documents_of(spark, rows[9:]), n_batches=1, runs=LineRuns.open(spark, str(tmp_path)))
+        reopened = LineRuns.open(spark, str(tmp_path))
+        second = drop_repeated_lines(documents_of(spark, rows[9:]), n_batches=1, runs=reopened)
     assert first + results(second) == brute_force.without_repeated_lines(rows)
     assert not spark.catalog.listTables()
 

@@ -49,7 +49,8 @@ def test_one_document_of_each_group_stays_with_its_columns_also_without_broadcas
     documents = documents_of(spark, rows)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    expected = [(doc_id, dict(rows)[doc_id]) for doc_id, _, _, stays in brute_force.shingle_groups(rows, 5, 80) if stays]
+    groups = brute_force.shingle_groups(rows, 5, 80)
+    expected = [(doc_id, dict(rows)[doc_id]) for doc_id, _, _, stays in groups if stays]
     assert sorted((row.doc_id, row.text) for row in kept.collect()) == expected
 
 
@@ -60,7 +61,8 @@ def test_an_empty_table_has_no_groups(spark):
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(2)
     chain = rng.sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *((500, node) for node in range(100, 300)), (7, 7), (900, 900), (600, 601), (601, 600)]
+    links = [*zip(chain, chain[1:]), *((500, node) for node in range(100, 300))]
+    links += [(7, 7), (900, 900), (600, 601), (601, 600)]
     least = brute_force.components({node for link in links for node in link}, links)
     found = connected_components(local_frame(spark, links, "a long, b long")).collect()
     assert sorted(map(tuple, found)) == sorted((node, root) for node, root in least.items() if node != root)

@@ -20,7 +20,8 @@ def run_on(spark, documents, labels, folder, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "new_folder", lambda *_: str(folder / "stages"))
     n_pieces = corpus_pipeline.run(spark, str(folder)).count()
     results = [pq.read_table(folder / "stages" / name) for name, _ in corpus_pipeline.STAGES]
-    assert all(result.schema.names == documents.schema.names for result in results[:-1]) and len(results[-1]) == n_pieces
+    assert len(results[-1]) == n_pieces
+    assert all(result.schema.names == documents.schema.names for result in results[:-1])
     assert all(result.schema.types == documents.schema.types for result in results[:-1])
     return [result.to_pylist() for result in results]
 
@@ -51,7 +52,7 @@ def test_each_stage_does_its_job(spark, tables, tmp_path, monkeypatch):
     assert verdicts[1, False] <= 1 and verdicts[0, False] > 2 * verdicts[0, True]
 
     shortened = brute_force.without_repeated_lines(texts(good))
-    assert texts(by_line) == [(doc_id, text) for doc_id, _, n_dropped, text in shortened if text.strip() or not n_dropped]
+    assert texts(by_line) == [(doc_id, text) for doc_id, _, n_lost, text in shortened if text.strip() or not n_lost]
     assert all(row["n_chars"] in (None, len(row["text"] or "")) for row in by_line)
 
     groups = brute_force.shingle_groups(texts(by_line), 5, 80)
@@ -64,8 +65,14 @@ def test_each_stage_does_its_job(spark, tables, tmp_path, monkeypatch):
 
     ids = brute_force.token_ids(tokenizer_file(), [text for _, text in texts(mixed)], 2)
     expected = Counter((doc_id, *token) for (doc_id, _), own in zip(texts(mixed), ids) for token in enumerate(own))
-    assert Counter((row["doc_id"], *token) for row in pieces for token in enumerate(row["ids"], row["start"])) == expected
+    packed = Counter((row["doc_id"], *token) for row in pieces for token in enumerate(row["ids"], row["start"]))
+    assert packed == expected
 
 
 def test_an_empty_corpus_passes_through(spark, tables, tmp_path, monkeypatch):
     assert run_on(spark, tables[0][:0], tables[1], tmp_path, monkeypatch) == [[]] * 5
+
+
+def test_without_labels_no_document_is_rejected(spark, tables, tmp_path):
+    pq.write_table(tables[1][:0], tmp_path / "labels.parquet")
+    assert corpus_pipeline.filter_quality(spark, spark.createDataFrame(tables[0][:9]), str(tmp_path)).count() == 9

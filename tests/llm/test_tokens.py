@@ -48,7 +48,8 @@ def test_a_store_returns_every_document_at_its_place_in_the_stream(spark, tmp_pa
     rows, folder = sorted(planted_rows(), key=lambda row: row[0]), str(tmp_path / "store")
     write_token_store(documents_of(spark, [*rows, (None, "lost")]), folder, tokenizer_file(), 0, n_files=3)
     ids = brute_force.token_ids(tokenizer_file(), [text for _, text in rows], 0)
-    expected = [(row[0], start, len(own), own) for row, start, own in zip(rows, accumulate(map(len, ids), initial=0), ids)]
+    starts = accumulate(map(len, ids), initial=0)
+    expected = [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids)]
     assert sorted(map(tuple, read_token_store(spark, folder).collect())) == expected
 
     paths = sorted(Path(folder, "ids").glob("*.orc"))

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from flatgauge.llm import grid_join, neighbours, queries
 from flatgauge.llm.cross_polytope import HashTables, hadamard
@@ -25,7 +24,8 @@ def planted_rows():
     rng = np.random.default_rng(8)
     centre, angles = rng.normal(size=6), np.arange(30) * 0.15
     arc = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((30, 4))])
-    vectors = np.vstack([rng.normal(size=(400, 6)), centre + 0.2 * rng.normal(size=(200, 6)), [centre] * 40, arc]).tolist()
+    cloud = centre + 0.2 * rng.normal(size=(200, 6))
+    vectors = np.vstack([rng.normal(size=(400, 6)), cloud, [centre] * 40, arc]).tolist()
     labels = [*rng.choice([1, 1, 1, 2, None], 640), *[1] * (30 + 2 * len(UNUSABLE) + len(EXTREME))]
     return list(zip((rng.permutation(len(labels)) - 20).tolist(), vectors + 2 * UNUSABLE + EXTREME, labels))
 
@@ -62,7 +62,8 @@ def test_probes_start_at_the_own_bucket_and_reach_every_bucket_once():
     tables, matrix = HashTables(width=8, bits=6, n_tables=2, seed=0), np.random.default_rng(0).normal(size=(20, 8))
     probes = tables.probes(matrix, 64)
     assert (np.sort(probes.reshape(20, -1)) == np.arange(128)).all()
-    assert (probes[:, :, :1] == tables.probes(3 * matrix, 1)).all() and (probes[:, :, :5] == tables.probes(matrix, 5)).all()
+    assert (probes[:, :, :1] == tables.probes(3 * matrix, 1)).all()
+    assert (probes[:, :, :5] == tables.probes(matrix, 5)).all()
 
 
 def recall_of(found, cosines, k):
