@@ -21,9 +21,10 @@ from flatgauge.sources.scratch import new_folder
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the folder's labels, scores below 0.7.
 
-    Without any usable label every document scores 0.5, and none is kept.
+    Unless both good and bad documents are labelled there is nothing to tell them apart by, and none is rejected.
     """
-    return keep_good_documents(docs, queries.learn_quality(spark, docs, sf_dir), queries.MIN_QUALITY_SCORE)
+    model = queries.learn_quality(spark, docs, sf_dir)
+    return keep_good_documents(docs, model, queries.MIN_QUALITY_SCORE if model.weights.any() else 0)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
