@@ -17,9 +17,14 @@ def as_numpy(columns: Sequence[pa.Array]) -> list[np.ndarray]:
 
 
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of a partition one at a time, for rows that each hold a whole block."""
+    """The rows of a partition one at a time, for rows that each hold a whole block. Binary values are not copied."""
     for batch in batches:
-        yield from batch.to_pylist()
+        columns = [
+            [value.as_buffer() for value in column] if pa.types.is_binary(column.type) else column.to_pylist()
+            for column in batch.columns
+        ]
+        names = batch.schema.names
+        yield from (dict(zip(names, row)) for row in zip(*columns))
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], n_rows: int = BLOCK_ROWS) -> Iterator[list[np.ndarray]]:

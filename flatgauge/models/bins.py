@@ -21,13 +21,20 @@ LEAF = -1
 # A 0/1 input is tested against this threshold.
 CATEGORY_THRESHOLD = 0.5
 
+# The usual multiplier for hashing small integers.
+GOLDEN_RATIO_32 = 0x9E3779B1
+
 
 class BestSplits(NamedTuple):
-    """Per node: the position of its best candidate, its gain (not positive if none helps) and its inside counter."""
+    """Per node: the position of its best candidate, its gain (not positive if none helps) and its inside counter.
+
+    `scores` rank all of a node's candidates, and are 0 for those that are not allowed.
+    """
 
     position: np.ndarray
     gain: np.ndarray
     inside: np.ndarray
+    scores: np.ndarray
 
 
 class Bins:
@@ -36,25 +43,35 @@ class Bins:
     A split at a bin has an inside: the rows up to that range, or the rows that set that input. `cuts` are each numeric
     feature's thresholds and `starts` its first bin; the ranges take up the first `n_ordered` of all `count` bins.
     `input_of` and `column_of` lead from a bin to its input and its feature, and `candidates` are the bins to split at.
+    Only the 0/1 `inputs` that are named, by default all, have a bin; the others count as "no input".
     """
 
-    def __init__(self, cuts: Sequence[np.ndarray], layout: InputLayout):
+    def __init__(self, cuts: Sequence[np.ndarray], layout: InputLayout, inputs: Sequence[int] | None = None):
         self.cuts = cuts
+        self.inputs = np.array(range(len(cuts), len(layout.column_of_input)) if inputs is None else inputs, np.int64)
         sizes = [len(thresholds) + 1 for thresholds in cuts]
         self.starts = np.cumsum([0, *sizes])
         self.n_ordered = int(self.starts[-1])
-        self.n_inputs, self.n_columns = len(layout.column_of_input), layout.n_columns
-        self.input_of = np.r_[np.repeat(np.arange(len(cuts)), sizes), -1, len(cuts) : self.n_inputs]
+        self.n_columns = layout.n_columns
+        self.input_of = np.r_[np.repeat(np.arange(len(cuts)), sizes), -1, self.inputs]
         self.column_of = np.take(layout.column_of_input, self.input_of)
         self.count = len(self.input_of)
         self.dtype = np.min_scalar_type(self.count)
         self.candidates = np.setdiff1d(np.arange(self.count), [*(self.starts[1:] - 1), self.n_ordered])
 
+    @property
+    def tickets(self) -> np.ndarray:
+        """Per bin, a 32-bit hash of its input, with which a tree draws the inputs that it may use."""
+        scrambled = (self.input_of + 2).astype(np.uint32) * np.uint32(GOLDEN_RATIO_32)
+        return (scrambled ^ (scrambled >> 15)) * np.uint32(GOLDEN_RATIO_32)
+
     def locate(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """The bins of encoded rows, as a matrix of rows by features."""
-        n_numeric = len(self.cuts)
         ranges = [start + cuts.searchsorted(values) for start, cuts, values in zip(self.starts, self.cuts, columns)]
-        inputs = [self.n_ordered + np.maximum(indexes - n_numeric + 1, 0) for indexes in columns[n_numeric:]]
+        inputs = [
+            self.n_ordered + np.where(np.isin(indexes, self.inputs), self.inputs.searchsorted(indexes) + 1, 0)
+            for indexes in columns[len(self.cuts) :]
+        ]
         return np.column_stack(ranges + inputs).astype(self.dtype)
 
     def without_rare_inputs(self, rows_per_bin: np.ndarray, min_rows: int) -> tuple[Bins, np.ndarray]:
@@ -95,20 +112,22 @@ class Bins:
         return np.where(best.gain > 0, chosen, LEAF), best.inside, insides[:, -1]
 
 
-def best_splits(insides: np.ndarray, min_rows: int, l2_penalty: float = 0.0) -> BestSplits:
+def best_splits(
+    insides: np.ndarray, min_rows: int, l2_penalty: float = 0.0, is_usable: np.ndarray | bool = True
+) -> BestSplits:
     """Per row of `Bins.insides`, the split that lowers the penalised squared error most and leaves `min_rows` a side.
 
     With weights a and b (rows plus penalty) and sums s and t on the two sides, s²/a + t²/b is a constant of the node
     plus (a + b) / ab times the square of what s exceeds its share of s + t by. The product ab also tells a side that is
-    too small.
+    too small. `is_usable` can rule out further candidates.
     """
     total, least = insides[:, -1:], min_rows - 0.5 + l2_penalty
     weight, inside_weight = np.maximum(total.imag, 1) + 2 * l2_penalty, insides.imag + l2_penalty
     balance = inside_weight * (weight - inside_weight)
     excess = insides.real - inside_weight * (total.real / weight)
     is_allowed = balance > np.where(weight > 2 * least, least * (weight - least), np.inf)
-    scores = excess * excess / np.where(is_allowed, balance, np.inf)
+    scores = excess * excess / np.where(is_allowed & is_usable, balance, np.inf)
     best = np.arange(len(scores)), scores.argmax(axis=1)
     total, weight = total[:, 0], weight[:, 0]
     cost_of_second_leaf = total.real**2 * l2_penalty / (weight * (weight - l2_penalty))
-    return BestSplits(best[1], scores[best] * weight - cost_of_second_leaf, insides[best])
+    return BestSplits(best[1], scores[best] * weight - cost_of_second_leaf, insides[best], scores)

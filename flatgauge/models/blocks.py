@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,22 +14,29 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flatgauge.domain import LISTING_ID, TARGET
-from flatgauge.functions.numbers import clip
 from flatgauge.models.base import TrainingSet
-from flatgauge.models.batches import BLOCK_ROWS, in_blocks
+from flatgauge.models.batches import in_blocks
 from flatgauge.models.bins import Bins
 from flatgauge.models.forest import InputLayout
+from flatgauge.operators.encoding import NO_INPUT
+from flatgauge.operators.lookup import Lookup
+from flatgauge.operators.ranking import running_total
 from flatgauge.operators.reshape import stack
 from flatgauge.session import run_together
+from flatgauge.sources.scratch import materialize
 
-BLOCK_SCHEMA = "set_no int, codes binary, rents binary, tickets binary, is_train binary"
+BLOCK_SCHEMA = "set_no int, part int, codes binary, rents binary, tickets binary, is_train binary"
+
+BLOCK_ROWS = 16_384
+
+# A set's rows are dealt into at least two parts, and into enough that none has more than this many blocks. Every task
+# returns histograms of the same size, so fewer and larger parts mean less to sum.
+MIN_PARTS, MAX_BLOCKS_PER_PART = 2, 256
 
 RANGES_PER_FEATURE = 64
 
-# Ranges are found on a fixed grid over the standardised values, which bounds what is collected and
-# makes them repeatable.
-CELLS_PER_DEVIATION = 128
-GRID_DEVIATIONS = 16
+# A threshold lies this far above its quantile, in the feature's own unit or in deviations, whichever is less.
+THRESHOLD_MARGIN = 1e-7
 
 # Labels are rounded to this many binary digits. Sums of up to half a billion of them are then
 # exact, so no tree depends on the order of adding.
@@ -64,23 +71,26 @@ class Block:
     is_train: np.ndarray
 
     @classmethod
-    def unpack(cls, records: Sequence[dict], bins: Bins) -> Block:
-        """Join stored blocks into one."""
-
-        def joined(name: str, dtype: np.dtype | type) -> np.ndarray:
-            return np.frombuffer(b"".join(record[name] for record in records), dtype)
-
-        codes = joined("codes", bins.dtype).reshape(-1, bins.n_columns)
-        return cls(codes, joined("rents", float), joined("tickets", np.uint32), joined("is_train", bool))
+    def unpack(cls, record: Mapping, bins: Bins) -> Block:
+        """A view of a stored block."""
+        dtypes = dict(codes=bins.dtype, rents=float, tickets=np.uint32, is_train=bool)
+        codes, *others = (np.frombuffer(record[name], dtype) for name, dtype in dtypes.items())
+        return cls(codes.reshape(-1, bins.n_columns), *others)
 
     @cached_property
     def columns(self) -> np.ndarray:
-        """The codes as features by rows, for testing one feature of all rows."""
-        return np.ascontiguousarray(self.codes.T)
+        """The codes as features by rows, ready to serve as indexes."""
+        return np.ascontiguousarray(self.codes.T, np.intp)
 
-    def lottery(self, seed: int) -> np.ndarray:
-        """A 32-bit number per row that looks random but depends only on the row's id and the seed."""
-        return self.tickets * np.uint32(seed | 1)
+    def training_rows(self) -> Block:
+        """The block without its held-out rows."""
+        rows = self.is_train.nonzero()[0]
+        return Block(*(array.take(rows, axis=0) for array in (self.codes, self.rents, self.tickets, self.is_train)))
+
+
+def lottery(tickets: np.ndarray, seed: int | np.ndarray) -> np.ndarray:
+    """A 32-bit number per ticket that looks random but depends only on the ticket and the seed."""
+    return tickets * np.uint32(seed | 1)
 
 
 def tree_seeds(seed: int, count: int) -> list[int]:
@@ -89,35 +99,40 @@ def tree_seeds(seed: int, count: int) -> list[int]:
 
 
 class PackedSets:
-    """Training sets as one DataFrame of blocks, numbered by `set_no` in the order given."""
-
-    def __init__(self, sets: Sequence[TrainingSet], with_held_out: bool = False, block_rows: int = BLOCK_ROWS):
-        self.spark = sets[0].table.sparkSession
-        self.block_rows = block_rows
+    """Training sets as one DataFrame of blocks, numbered by `set_no` in the order given and dealt into `n_parts` parts.
+
+    A category with fewer than `min_leaf_rows` training rows can never be split off, so it gets no bin.
+    """
+
+    def __init__(
+        self,
+        sets: Sequence[TrainingSet],
+        min_leaf_rows: int = 1,
+        with_held_out: bool = False,
+        block_rows: int = BLOCK_ROWS,
+        n_parts: int | None = None,
+    ):
+        self.spark, self.block_rows = sets[0].table.sparkSession, block_rows
         frames = [_numbered(number, training, with_held_out) for number, training in enumerate(sets)]
-        totals, cuts = run_together(self.spark, lambda: _totals(frames), lambda: _cuts(sets))
-        self.summaries = [
-            SetSummary(Bins(cuts[number], InputLayout.of(training.encoding)), *totals[number])
-            for number, training in enumerate(sets)
-        ]
-        packed = [self._pack(number, frames[number], training) for number, training in enumerate(sets)]
-        self.blocks = stack(packed)
-
-    def blocks_in(self, set_no: int) -> int:
-        """The number of full blocks that would hold a set."""
-        return math.ceil(self.summaries[set_no].n_rows / self.block_rows)
+        totals, bins = run_together(self.spark, lambda: _totals(frames), lambda: _fit_bins(sets, min_leaf_rows))
+        self.summaries = [SetSummary(bins[number], *totals[number]) for number in range(len(sets))]
+        n_blocks = math.ceil(max(summary.n_rows for summary in self.summaries) / block_rows)
+        slots = self.spark.sparkContext.defaultParallelism
+        self.n_parts = n_parts or max(MIN_PARTS, min(n_blocks, slots), math.ceil(n_blocks / MAX_BLOCKS_PER_PART))
+        self.blocks = stack(self._pack(number, frames[number], training) for number, training in enumerate(sets))
 
     def _pack(self, set_no: int, rows: DataFrame, training: TrainingSet) -> DataFrame:
-        bins, block_rows = self.summaries[set_no].bins, self.block_rows
+        bins, block_rows, n_parts = self.summaries[set_no].bins, self.block_rows, self.n_parts
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rents, tickets, is_train, *inputs in in_blocks(batches, block_rows):
                 arrays = dict(codes=bins.locate(inputs), rents=rents, tickets=tickets, is_train=is_train)
                 stored = {name: [array.tobytes()] for name, array in arrays.items()}
-                yield pa.record_batch({"set_no": pa.array([set_no], pa.int32())} | stored)
+                yield pa.record_batch({"set_no": np.int32([set_no]), "part": tickets[:1] % n_parts} | stored)
 
-        columns = F.col(TARGET).cast("double"), F.hash(LISTING_ID), "_is_train", *training.encoding.columns.values()
-        return training.encoding.transform(rows).select(*columns).mapInArrow(pack, BLOCK_SCHEMA)
+        ticket, encoded = F.hash(LISTING_ID).alias("ticket"), training.encoding.transform(rows)
+        narrow = encoded.select(F.col(TARGET).cast("double"), ticket, "_is_train", *training.encoding.columns.values())
+        return narrow.repartitionById(n_parts, F.pmod("ticket", F.lit(n_parts))).mapInArrow(pack, BLOCK_SCHEMA)
 
 
 def _numbered(set_no: int, training: TrainingSet, with_held_out: bool) -> DataFrame:
@@ -132,23 +147,46 @@ def _totals(frames: Sequence[DataFrame]) -> dict[int, Row]:
     return {row[0]: row[1:] for row in stacked.groupBy("_set_no").agg(*statistics).collect()}
 
 
-def _cuts(sets: Sequence[TrainingSet]) -> dict[int, list[np.ndarray]]:
-    """Per set and numeric feature, thresholds at quantiles. They lie closer in the tails, where rents spread most."""
+def _fit_bins(sets: Sequence[TrainingSet], min_leaf_rows: int) -> list[Bins]:
+    """Each set's bins, from one count of the distinct values of its encoded columns."""
     parts = [
-        training.rows.select(
-            F.lit(number).alias("set_no"),
-            F.posexplode(F.array(*training.encoding.scaled_numbers().values()).cast("array<double>")),
-        )
+        training.encoding.transform(training.rows)
+        .select(F.array(*training.encoding.columns.values()).cast("array<double>").alias("values"))
+        .select(F.posexplode("values").alias("column", "value"))
+        .withColumns({"set_no": F.lit(number), "is_number": F.col("column") < len(training.encoding.numbers)})
         for number, training in enumerate(sets)
     ]
-    cell = F.rint(clip("col", -GRID_DEVIATIONS, GRID_DEVIATIONS) * CELLS_PER_DEVIATION).cast("int").alias("cell")
-    counts = stack(parts).groupBy("set_no", "pos", cell).count().toArrow().to_pandas()
-    levels = (1 - np.cos(np.pi * np.arange(1, RANGES_PER_FEATURE) / RANGES_PER_FEATURE)) / 2
-    cuts = defaultdict(list)
-    for (set_no, _), grid in counts.sort_values("cell").groupby(["set_no", "pos"]):
-        cells, reached = grid["cell"].to_numpy(), grid["count"].cumsum().to_numpy()
-        middles = (cells[:-1] + cells[1:]) // 2 + 0.5
-        if len(cells) > RANGES_PER_FEATURE:
-            middles = np.unique(middles.take(reached.searchsorted(levels * reached[-1]), mode="clip"))
-        cuts[set_no].append(middles / CELLS_PER_DEVIATION)
-    return cuts
+    counts = materialize(stack(parts).groupBy("set_no", "column", "is_number", "value").count())
+    frequent = counts.filter(~F.col("is_number") & (F.col("value") != NO_INPUT) & (F.col("count") >= min_leaf_rows))
+    chosen = _quantiles(counts.filter("is_number")).union(frequent.select("set_no", "column", "value"))
+    values = defaultdict(list)
+    for set_no, column, value in sorted(chosen.collect()):
+        values[set_no, column].append(value)
+
+    def bins_of(set_no: int, training: TrainingSet) -> Bins:
+        layout, numbers = InputLayout.of(training.encoding), training.encoding.numbers
+        cuts = [np.add(values[set_no, at], THRESHOLD_MARGIN / max(item.spread, 1)) for at, item in enumerate(numbers)]
+        inputs = sorted(index for at in range(len(numbers), layout.n_columns) for index in values[set_no, at])
+        return Bins(cuts, layout, inputs)
+
+    return [bins_of(set_no, training) for set_no, training in enumerate(sets)]
+
+
+def _quantiles(counts: DataFrame) -> DataFrame:
+    """The values at which a feature's ranges end: its exact quantiles, or all values if it has few.
+
+    The quantiles lie closer in the tails, where rents spread most. They depend on ranks alone, so that a wild value
+    costs the ordinary ones no resolution.
+    """
+    keys = ["set_no", "column"]
+    totals, ranked = run_together(
+        counts.sparkSession,
+        lambda: Lookup.of(counts.groupBy(*keys).agg(F.sum("count").alias("n"), F.count("*").alias("n_values")), keys),
+        lambda: running_total(counts, keys, ["value"], F.col("count"), "reached"),
+    )
+    before, after = (
+        F.floor(F.acos(1 - 2 * rank / F.col("n")) * (RANGES_PER_FEATURE / math.pi))
+        for rank in (F.col("reached") - F.col("count"), F.col("reached"))
+    )
+    ends_range = (F.col("reached") < F.col("n")) & ((after > before) | (F.col("n_values") <= RANGES_PER_FEATURE))
+    return totals.attach(ranked).filter(ends_range).select(*keys, "value")

@@ -3,34 +3,36 @@
 `pyspark.ml.GBTRegressor` cannot limit a tree by its leaves, has no penalty on leaf values, and scans the data once per
 tree level of every single model, which puts a search over 200 fits out of reach. This learner fills that gap.
 
-Spark divides the work along whichever axis is longer. With more blocks of rows than fits, tasks are partitions of the
-rows (see `boosting_scans`). With at least as many fits as blocks, and a size that is checked to be small, the blocks
-are broadcast and tasks are fits.
+The rows stay partitioned at every size, and all decisions come from sums over all of them. Two things keep the number
+of scans low. All fits, such as the folds and candidates of a search, share each scan. And trees overlap: a new one
+starts in every scan while the older ones are still growing, so a fit takes about one scan per tree. A tree chooses its
+splits from the residuals that the older trees leave as they stand, and gets its leaf values once they are finished.
+
+Sums are whole numbers, so a forest is the same for any partitioning, and whether it is fitted alone or among others.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, groupby, islice
+from operator import attrgetter
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import functions as F
+import numpy as np
 
-from flatgauge.functions.numbers import constant
 from flatgauge.models.base import Learner, TrainingSet
-from flatgauge.models.batches import records
-from flatgauge.models.blocks import Block, PackedSets, tree_seeds
-from flatgauge.models.boosting_scans import boost_by_scans
-from flatgauge.models.boosting_tree import BoostingSettings, Fit, FittedTree, GrowingTree
+from flatgauge.models.blocks import PackedSets, tree_seeds
+from flatgauge.models.boosting_scans import Order, ResidualTable
+from flatgauge.models.boosting_tree import BoostingSettings, Choice, Fit, GrowingTree
 from flatgauge.models.forest import Forest
 
-# Most rows, over all sets, that may be broadcast. A packed row of 13 features takes 39 to 65 bytes.
-MAX_BROADCAST_ROWS = 4_000_000
+# Most trees of one fit that grow at the same time.
+OVERLAP = 12
 
-# Fits share a scan as long as their histograms have no more counters than this.
-MAX_SCAN_COUNTERS = 16_000_000
+# Scans between two checkpoints of the residuals. In between, tasks replay the trees finished since the last one.
+SCANS_PER_CHECKPOINT = 16
 
 
 class Outcome(NamedTuple):
@@ -48,7 +50,44 @@ class BoostedTrees(Learner):
 
     def fit_predictors(self, sets: Sequence[TrainingSet]) -> list[Forest]:
         wanted = [(set_no, self.settings) for set_no in range(len(sets))]
-        return [outcome.forest for outcome in boost(PackedSets(sets), wanted)]
+        return [outcome.forest for outcome in boost(PackedSets(sets, self.settings.min_leaf_rows), wanted)]
+
+
+class Progress:
+    """The trees of one fit: those `stored` in the residuals, those finished but only `recent`, and those `growing`."""
+
+    def __init__(self, fit: Fit, keep_trees: bool = True, overlap: int = OVERLAP):
+        self.fit, self.keep_trees, self.overlap = fit, keep_trees, overlap
+        self.seeds = deque(tree_seeds(fit.settings.seed, fit.settings.rounds))
+        self.stored: list[GrowingTree] = []
+        self.recent: list[GrowingTree] = []
+        self.growing: deque[GrowingTree] = deque()
+
+    @property
+    def is_done(self) -> bool:
+        return not self.seeds and not self.growing
+
+    def next_order(self) -> Order:
+        """Start a tree. Ask for the histograms of all unread leaves, and for the oldest tree's leaves if it is due."""
+        if self.seeds and len(self.growing) < self.overlap:
+            self.growing.append(GrowingTree(self.fit.settings, self.seeds.popleft()))
+        return Order.of(self.fit, [*self.recent, *self.growing], None if self.growing[0].unread else len(self.recent))
+
+    def receive(self, choices: np.ndarray, leaf_counters: np.ndarray) -> None:
+        """Hand the answer to the last order to the trees that asked."""
+        if not self.growing[0].unread:
+            self.growing[0].finish(leaf_counters)
+            self.recent.append(self.growing.popleft())
+        in_order = (list(own) for _, own in groupby(map(Choice._make, choices.tolist()), attrgetter("slot")))
+        for tree in self.growing:
+            if tree.unread:
+                tree.grow(islice(in_order, len(tree.unread)))
+
+    def settle(self) -> Order:
+        """An order to fold the recent trees into the stored residuals."""
+        settled, self.recent = self.recent, []
+        self.stored += settled if self.keep_trees else []
+        return Order.of(self.fit, settled)
 
 
 def boost(
@@ -56,50 +95,15 @@ def boost(
 ) -> list[Outcome]:
     """Fit each pair of set number and settings."""
     fits = [Fit(set_no, packed.summaries[set_no], settings) for set_no, settings in wanted]
-    is_small = sum(summary.n_rows for summary in packed.summaries) <= MAX_BROADCAST_ROWS
-    if is_small and max(packed.blocks_in(fit.set_no) for fit in fits) <= len(fits):
-        return _boost_in_tasks(packed, fits, keep_forests)
-    step = max(1, MAX_SCAN_COUNTERS // max(fit.settings.leaves * fit.summary.bins.count for fit in fits))
-    groups = [fits[start : start + step] for start in range(0, len(fits), step)]
-    return [
-        _outcome(fit, trees, errors, keep_forests)
-        for group in groups
-        for fit, (trees, errors) in zip(group, boost_by_scans(packed, group))
-    ]
-
-
-def boost_block(block: Block, fit: Fit) -> tuple[list[FittedTree], complex]:
-    """All rounds on rows that one task holds: the trees, and the counter of the held-out errors."""
-    trees, residuals = [], fit.first_residuals(block)
-    for seed in tree_seeds(fit.settings.seed, fit.settings.rounds):
-        tree, reader = GrowingTree(fit.settings, fit.summary.bins, seed), fit.reader(block, seed)
-        while tree.unread:
-            tree.grow(reader.histograms(residuals, tree.unread))
-            reader.follow(tree.splits)
-        trees.append(tree.finish(reader.leaf_counters(residuals)))
-        residuals -= trees[-1].values.take(reader.leaf)
-    return trees, fit.held_out_errors(block, residuals)
-
-
-def _outcome(fit: Fit, trees: list[FittedTree], errors: complex, keep_forest: bool) -> Outcome:
-    return Outcome(fit.forest(trees) if keep_forest else None, errors.real / errors.imag if errors.imag else None)
-
-
-def _boost_in_tasks(packed: PackedSets, fits: Sequence[Fit], keep_forests: bool) -> list[Outcome]:
-    """One task per fit. Only for blocks whose size `boost` has checked."""
-    longest_first = sorted(range(len(fits)), key=lambda no: -fits[no].settings.rounds * fits[no].settings.waves)
-
-    def run_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored = list(records(batches))
-        (fit_no,) = {longest_first[record["id"]] for record in stored}
-        fit = fits[fit_no]
-        forest, mae = _outcome(fit, *boost_block(Block.unpack(stored, fit.summary.bins), fit), keep_forests)
-        text = pa.array([forest and forest.to_json()], pa.string())
-        yield pa.record_batch({"fit_no": [fit_no], "forest": text, "mae": pa.array([mae], pa.float64())})
-
-    set_of_task = constant([fits[no].set_no for no in longest_first], "array<int>")
-    tasks = packed.spark.range(len(fits), numPartitions=len(fits))
-    tasks = tasks.withColumn("set_no", F.get(set_of_task, F.col("id").cast("int")))
-    with_rows = tasks.join(F.broadcast(packed.blocks), "set_no")
-    results = with_rows.mapInArrow(run_fit, "fit_no long, forest string, mae double")
-    return [Outcome(text and Forest.from_document(json.loads(text)), mae) for _, text, mae in sorted(results.collect())]
+    runs = {number: Progress(fit, keep_forests) for number, fit in enumerate(fits)}
+    with ResidualTable(packed, fits) as rows:
+        for scan_no in count(1):
+            orders = {number: run.next_order() for number, run in runs.items() if not run.is_done}
+            if not orders:
+                break
+            for number, answer in rows.answer(orders).items():
+                runs[number].receive(*answer)
+            if scan_no % SCANS_PER_CHECKPOINT == 0:
+                rows.store({number: run.settle() for number, run in runs.items()})
+        maes = rows.held_out_maes({number: run.settle() for number, run in runs.items()})
+    return [Outcome(run.fit.forest(run.stored) if keep_forests else None, maes[number]) for number, run in runs.items()]

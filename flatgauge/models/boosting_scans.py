@@ -1,225 +1,297 @@
-"""Boosting over rows that stay spread across the cluster.
+"""The scans of boosting: tasks count residuals into histograms, and the sums over all tasks decide the splits.
 
-In a scan every task adds up, over its blocks, the histograms that the growing trees ask for, and a Spark aggregation
-sums them across tasks. Two things keep the number of scans low. All fits, such as the folds and candidates of a search,
-share each scan. And trees overlap: a new one starts in every scan while the older ones are still growing, so a fit
-takes about one scan per tree rather than one per tree level. A tree chooses its splits from the residuals that the
-older trees left when it started, finished or not. Its leaf values come from the residuals after all of them are
-finished.
-
-A scan is a pure function of the checkpointed blocks and the trees sent with it, so a lost executor
-costs only its tasks.
+A scan is a pure function of the checkpointed blocks and the trees sent with it, so a lost executor costs only its
+tasks. No histogram outlives its scan.
 """
 
 from __future__ import annotations
 
-import math
-from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from itertools import count
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from flatgauge.models.batches import as_numpy, records
-from flatgauge.models.blocks import BLOCK_SCHEMA, Block, PackedSets, tree_seeds
-from flatgauge.models.boosting_tree import Fit, FittedTree, GrowingTree, Split
+from flatgauge.functions.numbers import constant
+from flatgauge.models.batches import records
+from flatgauge.models.bins import best_splits
+from flatgauge.models.blocks import Block, PackedSets, lottery
+from flatgauge.models.boosting_tree import CHOICE_DTYPE, Fit, GrowingTree
 from flatgauge.sources.scratch import materialize
 
-# Scans between two checkpoints of the residuals. In between, tasks replay the trees finished since the last one.
-SCANS_PER_CHECKPOINT = 24
+# If the tasks of a scan have no more counters than this, these are collected and searched, which saves a stage.
+# Otherwise they are shuffled by fit and searched on the executors. The choices are the same.
+MAX_COLLECTED_COUNTERS = 2_000_000
 
-MAX_BLOCKS_PER_TASK = 256
+# A leaf that splits off a category also splits off the feature's other categories that gain this share as much. One
+# category per wave would make trees slow to grow, since location takes many such splits.
+FURTHER_GAIN_SHARE = 0.15
 
+# Within a block a counter is one integer, with the number of rows in so many low bits and their sum above.
+COUNT_BITS = 18
 
-class Reading(NamedTuple):
-    """What one tree of an order needs: the histograms of `leaves`, or its leaf counters if there are none.
+# Held-out errors are added up as whole multiples of this many euros.
+ERROR_STEP = 2.0**-16
 
-    The residuals are those after the trees before it, of which the last ones count with the `provisional` leaf values.
-    """
+COUNTERS = StructType(
+    [StructField("fit_no", LongType()), *(StructField(name, BinaryType()) for name in ("occupied", "sums", "counts"))]
+)
 
-    tree_no: int
-    leaves: range
-    provisional: list[np.ndarray]
+
+class Question(NamedTuple):
+    """What one fit wants to know: how to split some leaves, whose trees have `seeds`, and `n_leaves` leaf counters."""
+
+    fit: Fit
+    seeds: np.ndarray
+    n_leaves: int
+
+    @property
+    def n_counters(self) -> int:
+        return len(self.seeds) * self.fit.summary.bins.count + self.n_leaves
+
+    def answer(self, parts: Iterable[Mapping]) -> tuple[np.ndarray, np.ndarray]:
+        """The choices and the leaf counters, from what each task has counted."""
+        bins, settings = self.fit.summary.bins, self.fit.settings
+        sums, counts = np.zeros((2, self.n_counters), np.int64)
+        for part in parts:
+            cells = np.unpackbits(np.frombuffer(part["occupied"], np.uint8)).view(bool).nonzero()[0]
+            np.add.at(sums, cells, _widened(part["sums"], len(cells)))
+            np.add.at(counts, cells, _widened(part["counts"], len(cells)))
+        counters = np.empty(self.n_counters, complex)
+        counters.real, counters.imag = sums, counts
+        histograms, leaf_counters = np.split(counters, [len(self.seeds) * bins.count])
+
+        candidates = np.append(bins.candidates, 0)
+        draws = lottery(bins.tickets[candidates], self.seeds[:, None])
+        insides = bins.insides(histograms.reshape(-1, bins.count), bins.candidates)
+        is_usable = draws <= np.uint32(settings.input_share * (2**32 - 1))
+        best = best_splits(insides, settings.min_leaf_rows, settings.l2_penalty, is_usable)
+
+        # Categories of one feature share no rows, so their counters stay right when one of them is split off.
+        leaves, columns = np.arange(len(insides)), np.where(candidates > bins.n_ordered, bins.column_of[candidates], -1)
+        least = np.where(columns[best.position] >= 0, FURTHER_GAIN_SHARE * best.scores[leaves, best.position], np.inf)
+        is_chosen = (best.scores > least[:, None]) & (columns == columns[best.position, None])
+        is_chosen[leaves, best.position] = True
+        slots, positions = np.divmod(np.flatnonzero(is_chosen), len(candidates))
+        positions = positions[np.lexsort((-best.scores[slots, positions], slots))]
+        fields = slots, best.gain[slots], candidates[positions], insides[slots, positions], insides[slots, -1]
+        choices = np.empty(len(slots), CHOICE_DTYPE)
+        for name, values in zip(CHOICE_DTYPE.names, fields):
+            choices[name] = values
+        return choices, leaf_counters
 
 
 class Order(NamedTuple):
     """What one fit needs from a scan.
 
-    `trees` has the seed and splits of each tree that the stored residuals do not include yet, and `values` the leaf
-    values of those among them that are finished.
+    The arrays have a row for each tree that the stored residuals do not include yet, oldest first. `unread` lists the
+    tree and leaf of each wanted histogram, and `due` is the tree whose leaves are to be counted.
     """
 
-    fit: Fit
-    trees: list[tuple[int, list[Split]]]
-    values: list[np.ndarray]
-    readings: list[Reading]
-
-    def read(self, block: Block, stored: np.ndarray) -> np.ndarray:
-        """All readings of one block, end to end."""
-        readers = [self.fit.reader(block, seed).follow(splits) for seed, splits in self.trees]
-        leaves, history = [reader.leaf.astype(np.intp) for reader in readers], [stored]
-        for values, leaf in zip(self.values, leaves):
-            history.append(history[-1] - values[leaf])
-        parts = [np.zeros(0, complex)]
-        for tree_no, wanted, provisional in self.readings:
-            first, reader = tree_no - len(provisional), readers[tree_no]
-            residuals = history[first] - sum(values[leaf] for values, leaf in zip(provisional, leaves[first:]))
-            parts.append(reader.histograms(residuals, wanted).ravel() if wanted else reader.leaf_counters(residuals))
-        return np.concatenate(parts)
-
-    def sizes(self) -> list[int]:
-        """The number of counters in each reading."""
-        n_bins = self.fit.summary.bins.count
-        return [len(leaves) * n_bins or len(self.trees[tree_no][1]) + 1 for tree_no, leaves, _ in self.readings]
-
-    def residuals(self, block: Block, stored: np.ndarray) -> np.ndarray:
-        """The block's residuals after the finished trees."""
-        finished = zip(self.trees, self.values)
-        for (seed, splits), values in finished:
-            stored = stored - values[self.fit.reader(block, seed).follow(splits).leaf]
-        return stored
-
-    def read_errors(self, block: Block, stored: np.ndarray) -> np.ndarray:
-        """The counter of the block's held-out errors after the finished trees."""
-        return np.array([self.fit.held_out_errors(block, self.residuals(block, stored))])
-
-
-class Progress:
-    """The finished and the growing trees of one fit."""
-
-    def __init__(self, fit: Fit):
-        self.fit, self.seeds = fit, tree_seeds(fit.settings.seed, fit.settings.rounds)
-        self.finished: list[FittedTree] = []
-        # Each growing tree, with the leaf values that the then growing trees had when it started.
-        self.growing: deque[tuple[GrowingTree, list[list[float]]]] = deque()
-        self.n_stored = 0
-
-    @property
-    def is_done(self) -> bool:
-        return len(self.finished) == len(self.seeds)
-
-    def next_order(self, scan_no: int) -> Order:
-        """Start a tree. Ask for the histograms of the trees that still split, and the leaves of the one that is due."""
-        if scan_no < len(self.seeds):
-            newest = GrowingTree(self.fit.settings, self.fit.summary.bins, self.seeds[scan_no])
-            self.growing.append((newest, [older.provisional_values() for older, _ in self.growing]))
-        recent = self.finished[self.n_stored :]
-        splits = [tree.splits for tree in recent] + [tree.splits for tree, _ in self.growing]
-        readings = [
-            Reading(number, tree.unread, list(map(_handed_down, provisional, splits[number - len(provisional) :])))
-            for number, (tree, provisional) in enumerate(self.growing, start=len(recent))
-            if tree.unread
-        ]
-        if scan_no >= self.fit.settings.waves:
-            readings.append(Reading(len(recent), range(0), []))
-        trees = list(zip(self.seeds[self.n_stored :], splits))
-        return Order(self.fit, trees, [tree.values for tree in recent], readings)
-
-    def receive(self, order: Order, counters: np.ndarray) -> None:
-        """Hand the sums for an order to the trees that asked. Zeros at the end of `counters` may be left out."""
-        ends = np.cumsum([0, *order.sizes()])
-        for reading, part in zip(order.readings, np.split(np.pad(counters, (0, ends[-1] - len(counters))), ends[1:])):
-            tree, _ = self.growing[reading.tree_no - len(order.values)]
-            if reading.leaves:
-                tree.grow(part.reshape(len(reading.leaves), -1))
-            else:
-                self.finished.append(tree.finish(part))
-                self.growing.popleft()
-
-    def settle(self) -> Order:
-        """An order to fold into the stored residuals the trees that were finished before any growing one started."""
-        n_overlapped = len(self.growing[0][1]) if self.growing else 0
-        first, self.n_stored = self.n_stored, len(self.finished) - n_overlapped
-        settled = self.finished[first : self.n_stored]
-        trees = [(seed, tree.splits) for seed, tree in zip(self.seeds[first:], settled)]
-        return Order(self.fit, trees, [tree.values for tree in settled], [])
+    question: Question
+    seeds: np.ndarray
+    parents: np.ndarray
+    bins: np.ndarray
+    values: np.ndarray
+    unread: np.ndarray
+    due: int | None
+
+    @classmethod
+    def of(cls, fit: Fit, trees: Sequence[GrowingTree], due: int | None = None) -> Order:
+        """Trees with fewer splits than others are filled up with splits of a leaf that does not exist."""
+        width = max((len(tree.bins) for tree in trees), default=0)
+        parents = np.full((len(trees), width), width + 1, np.min_scalar_type(width + 1))
+        bins = np.zeros((len(trees), width), fit.summary.bins.dtype)
+        values = np.zeros((len(trees), width + 1), np.int32)
+        for row, tree in enumerate(trees):
+            size = len(tree.bins)
+            parents[row, :size], bins[row, :size], values[row, : size + 1] = tree.parents, tree.bins, tree.values
+        seeds = np.array([tree.seed for tree in trees], np.uint32)
+        unread = np.int32([(row, leaf) for row, tree in enumerate(trees) for leaf in tree.unread]).reshape(-1, 2)
+        question = Question(fit, seeds[unread[:, 0]], 0 if due is None else len(trees[due].values))
+        return cls(question, seeds, parents, bins, values, unread, due)
+
+    def leaves(self, tests: Tests) -> np.ndarray:
+        """For each tree and row, the leaf that the row is in. The rows of a leaf are tracked as a set of bits."""
+        n_trees, n_splits = self.parents.shape
+        trees, lines = np.arange(n_trees), tests.bins.searchsorted(self.bins.T)
+        members = np.zeros((n_splits + 2, n_trees, tests.insides.shape[1]), np.uint8)
+        members[0], members[1:-1] = 255, tests.insides.take(lines, axis=0)
+        by_leaf_and_tree = members.reshape((n_splits + 2) * n_trees, members.shape[2])
+        for moved, parents in zip(members[1:], self.parents.T.astype(np.intp) * n_trees + trees):
+            staying = by_leaf_and_tree.take(parents, axis=0)
+            moved &= staying
+            by_leaf_and_tree[parents] = staying ^ moved
+
+        leaves = np.zeros((n_trees, tests.n_rows), self.parents.dtype)
+        for bit in reversed(range(n_splits.bit_length())):
+            has_bit = np.bitwise_or.reduce(members[np.arange(n_splits + 2) >> bit & 1 == 1])
+            leaves += leaves
+            leaves += np.unpackbits(has_bit, axis=1, count=tests.n_rows)
+        return leaves
+
+    def residuals(self, tests: Tests, stored: np.ndarray) -> np.ndarray:
+        """The residuals after all trees of the order."""
+        return stored - sum(map(np.take, self.values, self.leaves(tests)))
+
+    def count(self, block: Block, tests: Tests, stored: np.ndarray) -> np.ndarray:
+        """The packed counters of one block. Each tree sees its own share of the rows, after the trees before it."""
+        fit = self.question.fit
+        n_bins, counters = fit.summary.bins.count, np.zeros(self.question.n_counters, np.int64)
+        first_cell = np.full(self.values.shape, -1)
+        first_cell[*self.unread.T] = np.arange(len(self.unread)) * n_bins
+        is_used = lottery(block.tickets, self.seeds[:, None]) <= np.uint32(fit.settings.row_share * (2**32 - 1))
+
+        residuals, steps = stored.astype(np.int64) << COUNT_BITS | 1, self.values.astype(np.int64) << COUNT_BITS
+        asking, entries = set(self.unread[:, 0].tolist()), []
+        for tree, leaves in enumerate(self.leaves(tests)):
+            leaves = leaves.astype(np.intp)
+            if tree == self.due:
+                np.add.at(counters[len(self.unread) * n_bins :], leaves, residuals * is_used[tree])
+            elif tree in asking:
+                cells = first_cell[tree][leaves]
+                rows = ((cells >= 0) & is_used[tree]).nonzero()[0]
+                entries.append((rows, cells[rows], residuals[rows]))
+            residuals -= steps[tree][leaves]
+        if entries:
+            rows, cells, packed = map(np.concatenate, zip(*entries))
+            for column in block.columns:
+                found = column[rows]
+                found += cells
+                np.add.at(counters, found, packed)
+        return counters
+
+
+class Tests(NamedTuple):
+    """For each of the `bins` that some orders split at, which of a block's rows are inside, as a set of bits."""
+
+    bins: np.ndarray
+    insides: np.ndarray
+    n_rows: int
+
+    @classmethod
+    def of(cls, block: Block, orders: Sequence[Order]) -> Tests:
+        layout = orders[0].question.fit.summary.bins
+        bins = np.bincount(np.concatenate([order.bins.ravel() for order in orders])).nonzero()[0].astype(layout.dtype)
+        found, n_ranges = block.codes.T.take(layout.column_of[bins], axis=0), bins.searchsorted(layout.n_ordered)
+        ranges, inputs = found[:n_ranges] <= bins[:n_ranges, None], found[n_ranges:] == bins[n_ranges:, None]
+        return cls(bins, np.packbits(np.concatenate([ranges, inputs]), axis=1), len(block.rents))
 
 
 class ResidualTable:
-    """The blocks with each fit's residuals, checkpointed and cached."""
-
-    def __init__(self, packed: PackedSets, set_numbers: set[int]):
-        n_blocks = sum(packed.blocks_in(number) for number in set_numbers)
-        slots = packed.spark.sparkContext.defaultParallelism
-        n_partitions = max(min(n_blocks, slots), math.ceil(n_blocks / MAX_BLOCKS_PER_TASK))
-        blocks = packed.blocks.filter(F.col("set_no").isin(set_numbers))
-        stored = materialize(blocks.withColumn("residuals", F.lit(None).cast("map<long, binary>")))
-        # Every task returns histograms of the same size, so fewer and larger tasks mean less to sum.
-        self.table = stored.coalesce(n_partitions).persist()
-
-    def total(self, orders: dict[int, Order], read: Callable[..., np.ndarray]) -> dict[int, np.ndarray]:
-        """Per fit, the sum of `read(order, block, residuals)` over its set's blocks, without trailing zeros."""
-
-        def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = {}
-            for record in records(batches):
-                for number, work in _work_on(record, orders):
-                    sums[number] = sums.get(number, 0) + read(*work)
-            for number, counters in sums.items():
-                cells = counters.imag.nonzero()[0]
-                used, fit_no = counters[cells], np.full(len(cells), number)
-                yield pa.record_batch({"fit_no": fit_no, "cell": cells, "total": used.real, "n": used.imag})
-
-        partial_sums = self.table.mapInArrow(read_blocks, "fit_no long, cell long, total double, n double")
-        summed = partial_sums.groupBy("fit_no", "cell").sum("total", "n").toArrow().sort_by("fit_no")
-        fit_nos, cells, totals, n_rows = as_numpy(summed.columns)
-        by_fit = {}
-        for number in orders:
-            own = slice(*fit_nos.searchsorted([number, number + 1]))
-            by_fit[number] = np.bincount(cells[own], totals[own]) + 1j * np.bincount(cells[own], n_rows[own])
-        return by_fit
-
-    def store(self, orders: dict[int, Order]) -> None:
-        """Subtract the orders' trees from the stored residuals, and cut the lineage."""
+    """The blocks with the residuals of the fits that train on them, checkpointed and cached.
+
+    A partition is one part of the rows. Where the cluster has room for several tasks per part, the fits are dealt into
+    that many teams, each with its own copy of the part.
+    """
+
+    def __init__(self, packed: PackedSets, fits: Sequence[Fit]):
+        self.n_parts = packed.n_parts
+        n_teams = max(1, min(len(fits), packed.spark.sparkContext.defaultParallelism // packed.n_parts))
+        members = [defaultdict(list) for _ in packed.summaries]
+        for turn, number in enumerate(sorted(range(len(fits)), key=lambda number: fits[number].settings.rounds)):
+            members[fits[number].set_no][turn % n_teams].append(number)
+        teams = [[dict(team=team, fit_nos=numbers) for team, numbers in of_set.items()] for of_set in members]
+        own_teams = F.get(constant(teams, "array<array<struct<team: int, fit_nos: array<int>>>>"), "set_no")
+        copies = packed.blocks.select("*", F.inline(own_teams), F.lit(None).cast("binary").alias("residuals"))
+        dealt = copies.repartitionById(packed.n_parts * n_teams, F.col("part") * n_teams + F.col("team"))
+        self.table = materialize(dealt).persist()
+
+    def __enter__(self) -> ResidualTable:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.table.unpersist()
+
+    def answer(self, orders: Mapping[int, Order]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """One scan: per fit, the choices and leaf counters that its order asks for."""
+        questions = {number: order.question for number, order in orders.items()}
+        counted = self.table.mapInArrow(lambda batches: _count(batches, orders), COUNTERS)
+        if self.n_parts * sum(question.n_counters for question in questions.values()) <= MAX_COLLECTED_COUNTERS:
+            parts = defaultdict(list)
+            for part in records(counted.toArrow().to_batches()):
+                parts[part["fit_no"]].append(part)
+            return {number: question.answer(parts[number]) for number, question in questions.items()}
+
+        def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            choices, leaves = questions[key[0].as_py()].answer(records(batches))
+            yield pa.record_batch({"fit_no": [key[0]], "choices": [choices.tobytes()], "leaves": [leaves.tobytes()]})
+
+        answers = counted.groupBy("fit_no").applyInArrow(search, "fit_no long, choices binary, leaves binary")
+        return {
+            row["fit_no"]: (np.frombuffer(row["choices"], CHOICE_DTYPE), np.frombuffer(row["leaves"], complex))
+            for row in records(answers.toArrow().to_batches())
+        }
+
+    def store(self, orders: Mapping[int, Order]) -> None:
+        """Subtract the trees of one order per fit from the stored residuals, and cut the lineage."""
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                residuals = [
-                    [(number, Order.residuals(*work).tobytes()) for number, work in _work_on(record, orders)]
-                    for record in batch.to_pylist()
-                ]
-                field = batch.schema.field("residuals")
-                yield batch.drop_columns("residuals").append_column(field, pa.array(residuals, field.type))
-
-        updated = materialize(self.table.mapInArrow(update, f"{BLOCK_SCHEMA}, residuals map<long, binary>"))
+                stored = [b"".join(_settled(record, orders)[1].values()) for record in records([batch])]
+                yield batch.drop_columns("residuals").append_column("residuals", pa.array(stored, pa.binary()))
+
+        updated = materialize(self.table.mapInArrow(update, self.table.schema))
         self.table.unpersist()
         self.table = updated.persist()
 
+    def held_out_maes(self, orders: Mapping[int, Order]) -> dict[int, float | None]:
+        """Per fit, the mean absolute error of its held-out rows after the trees of its order."""
 
-def boost_by_scans(packed: PackedSets, fits: Sequence[Fit]) -> list[tuple[list[FittedTree], complex]]:
-    """Per fit, its trees and the counter of its held-out errors."""
-    runs = {number: Progress(fit) for number, fit in enumerate(fits)}
-    rows = ResidualTable(packed, {fit.set_no for fit in fits})
-    try:
-        for scan_no in count():
-            orders = {number: run.next_order(scan_no) for number, run in runs.items() if not run.is_done}
-            if not orders:
-                break
-            for number, counters in rows.total(orders, Order.read).items():
-                runs[number].receive(orders[number], counters)
-            if (scan_no + 1) % SCANS_PER_CHECKPOINT == 0:
-                rows.store({number: run.settle() for number, run in runs.items()})
-        errors = rows.total({number: run.settle() for number, run in runs.items()}, Order.read_errors)
-        return [(run.finished, complex(errors[number].sum())) for number, run in runs.items()]
-    finally:
-        rows.table.unpersist()
-
-
-def _handed_down(values: list[float], splits: Sequence[Split]) -> np.ndarray:
-    """Earlier leaf values for a tree that has split further since: a new leaf takes its parent's."""
-    values = list(values)
-    for split in splits[len(values) - 1 :]:
-        values.append(values[split.parent])
-    return np.array(values)
-
-
-def _work_on(record: dict, orders: dict[int, Order]) -> Iterator[tuple[int, tuple[Order, Block, np.ndarray]]]:
-    """For a stored block, each fit that trains on it, with its order, the unpacked block and its stored residuals."""
-    stored, block = dict(record["residuals"] or []), None
-    for number, order in orders.items():
-        if order.fit.set_no == record["set_no"]:
-            block = block or Block.unpack([record], order.fit.summary.bins)
-            yield number, (order, block, np.frombuffer(stored[number]) if stored else order.fit.first_residuals(block))
+        def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for record in records(batches):
+                block, residuals = _settled(record, orders)
+                errors = [orders[number].question.fit.held_out_errors(block, own) for number, own in residuals.items()]
+                steps = [np.rint(own / ERROR_STEP).sum() for own in errors]
+                yield pa.record_batch({"fit_no": list(residuals), "steps": steps, "n": list(map(len, errors))})
+
+        errors = self.table.mapInArrow(sum_errors, "fit_no long, steps double, n long")
+        return dict(errors.groupBy("fit_no").agg(F.try_divide(F.sum("steps") * ERROR_STEP, F.sum("n"))).collect())
+
+
+def _unpack(record: Mapping, orders: Mapping[int, Order]) -> tuple[Block, dict[int, np.ndarray]]:
+    """A stored block, and its stored residuals for each of its fits that has an order."""
+    fits = {number: orders[number].question.fit for number in record["fit_nos"] if number in orders}
+    block = Block.unpack(record, next(iter(fits.values())).summary.bins)
+    if record["residuals"] is None:
+        return block, {number: fit.first_residuals(block) for number, fit in fits.items()}
+    stored = np.frombuffer(record["residuals"], np.int32).reshape(len(record["fit_nos"]), -1)
+    return block, {number: own for number, own in zip(record["fit_nos"], stored) if number in fits}
+
+
+def _settled(record: Mapping, orders: Mapping[int, Order]) -> tuple[Block, dict[int, np.ndarray]]:
+    block, stored = _unpack(record, orders)
+    tests = Tests.of(block, [orders[number] for number in stored])
+    return block, {number: orders[number].residuals(tests, own) for number, own in stored.items()}
+
+
+def _count(batches: Iterable[pa.RecordBatch], orders: Mapping[int, Order]) -> Iterator[pa.RecordBatch]:
+    """One row per fit with the sums over the task's blocks. Only counters that have rows are sent."""
+    sums, counts = defaultdict(int), defaultdict(int)
+    for record in records(batches):
+        if not orders.keys().isdisjoint(record["fit_nos"]):
+            block, stored = _unpack(record, orders)
+            training = block.training_rows()
+            tests = Tests.of(training, [orders[number] for number in stored])
+            for number, own in stored.items():
+                packed = orders[number].count(training, tests, own[block.is_train])
+                sums[number] += packed >> COUNT_BITS
+                counts[number] += packed & (2**COUNT_BITS - 1)
+    rows = []
+    for number, n_rows in counts.items():
+        is_occupied = n_rows > 0
+        cells, occupied = is_occupied.nonzero()[0], np.packbits(is_occupied).tobytes()
+        rows.append((number, occupied, _narrowed(sums[number].take(cells)), _narrowed(n_rows.take(cells))))
+    if rows:
+        yield pa.record_batch(list(map(list, zip(*rows))), COUNTERS.names)
+
+
+def _narrowed(values: np.ndarray) -> bytes:
+    return values.astype(np.min_scalar_type(-np.abs(values).max(initial=0) - 1)).tobytes()
+
+
+def _widened(stored: pa.Buffer, n_values: int) -> np.ndarray:
+    return np.frombuffer(stored, f"i{len(stored) // n_values if n_values else 1}").astype(np.int64)

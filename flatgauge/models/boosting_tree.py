@@ -1,19 +1,20 @@
-"""One boosted tree, in two halves: what is read off each block, and what is decided from the sums."""
+"""One boosted tree as it grows, and the fit that it belongs to."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from flatgauge.domain import SEED
-from flatgauge.models.bins import Bins, best_splits
 from flatgauge.models.blocks import Block, SetSummary
 from flatgauge.models.forest import Forest, Node, Tree
 
+# In one wave a tree splits every leaf that gains at least this share of what its most promising leaf gains.
+WAVE_GAIN_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -30,120 +31,80 @@ class BoostingSettings:
     log_target: bool = False
     seed: int = SEED
 
-    @property
-    def waves(self) -> int:
-        """A tree splits its most promising leaves in this many steps: two more than a balanced tree would need."""
-        return min(self.max_depth, math.ceil(math.log2(self.leaves)) + 2)
 
+class Choice(NamedTuple):
+    """A split of the leaf that was asked about in place `slot`, with the counters inside it and of the whole leaf.
 
-class Split(NamedTuple):
-    """Split number k moves the rows of leaf `parent` that pass `compare(code, bin)` to the new leaf k + 1."""
+    A leaf's best split comes first, and `gain` is that one's.
+    """
 
-    parent: int
-    compare: np.ufunc
+    slot: int
+    gain: float
     bin: int
+    inside: complex
+    total: complex
 
 
-class FittedTree(NamedTuple):
-    """A finished tree: its splits, and each leaf's value in units and number of training rows."""
-
-    splits: list[Split]
-    values: np.ndarray
-    n_rows: np.ndarray
+CHOICE_DTYPE = np.dtype(list(zip(Choice._fields, (int, float, int, complex, complex))))
 
 
 class GrowingTree:
-    """Chooses splits from histograms summed over all blocks.
+    """Grows best first, in waves, until it has all its leaves or no leaf above `max_depth` gains from a split.
 
-    The smaller side of a split becomes the new leaf. Only its histogram has to be read: the other is the difference.
-    The tree is complete once no leaf is `unread`. Per leaf it keeps the counters inside each candidate split, the total
-    counter, and the best split as its option.
+    Split number k moves the rows of leaf `parents[k]` that are inside `bins[k]` to the new leaf k + 1. The tree is
+    complete once no leaf is `unread`. Its leaf `values` are provisional until it is finished.
     """
 
-    def __init__(self, settings: BoostingSettings, bins: Bins, seed: int):
-        self.settings, self.bins, self.seed = settings, bins, seed
-        self.splits: list[Split] = []
-        self.unread = range(1)
-        self.waves_left = settings.waves
-        self.insides: dict[int, np.ndarray] = {}
-        self.counters: dict[int, complex] = {}
-        self.options: dict[int, tuple[int, float, complex]] = {}
-        usable = np.random.default_rng(seed).permutation(bins.n_inputs) < settings.input_share * bins.n_inputs
-        self.candidates = bins.candidates[usable[bins.input_of[bins.candidates]]]
-
-    def grow(self, histograms: np.ndarray) -> None:
-        """Take the histograms of the `unread` leaves, and make the next wave of splits."""
-        settings, new = self.settings, list(self.unread)
-        parents = [self.splits[leaf - 1].parent for leaf in new if leaf]
-        insides = self.bins.insides(histograms, self.candidates)
-        if parents:
-            insides = np.concatenate([np.array([self.insides[leaf] for leaf in parents]) - insides, insides])
-        else:
-            # A split that leaves too few rows on a side of the root does so in every leaf.
-            n_inside, n_rows = insides.imag[0, :-1], insides.imag[0, -1]
-            is_possible = np.minimum(n_inside, n_rows - n_inside) >= settings.min_leaf_rows
-            self.candidates, insides = self.candidates[is_possible], insides[:, np.append(is_possible, True)]
-        best = best_splits(insides, settings.min_leaf_rows, settings.l2_penalty)
-        self.insides.update(zip(parents + new, insides))
-        self.counters.update(zip(parents + new, insides[:, -1].tolist()))
-        self.options.update(zip(parents + new, zip(*(part.tolist() for part in best))))
-
-        quota = math.ceil((settings.leaves - len(self.options)) / self.waves_left)
-        for leaf, (position, gain, inside) in sorted(self.options.items(), key=lambda item: -item[1][1])[:quota]:
-            if gain > 0:
-                self._split(leaf, int(self.candidates[position]), inside)
-        self.waves_left -= 1
-        self.unread = range(self.unread.stop, len(self.splits) + 1) if self.waves_left else range(0)
-
-    def finish(self, leaf_counters: np.ndarray) -> FittedTree:
+    def __init__(self, settings: BoostingSettings, seed: int):
+        self.settings, self.seed = settings, seed
+        self.parents: list[int] = []
+        self.bins: list[int] = []
+        self.values, self.depths, self.n_rows = [0], [0], [0]
+        self.unread = [0] if settings.max_depth else []
+        self.options: dict[int, list[Choice]] = {}
+
+    def grow(self, choices: Iterable[list[Choice]]) -> None:
+        """Take the best splits of the `unread` leaves, and make the next wave of splits."""
+        for leaf, own in zip(self.unread, choices):
+            self.values[leaf] = self._value(own[0].total)
+            if own[0].gain > 0:
+                self.options[leaf] = own
+        self.unread, leaves = [], self.settings.leaves
+        # Where depth alone limits the tree, the order of its splits does not matter.
+        share = WAVE_GAIN_SHARE if leaves < 2**self.settings.max_depth else 0
+        while self.options and not self.unread and len(self.values) < leaves:
+            ranked = sorted(((own[0].gain, leaf) for leaf, own in self.options.items()), reverse=True)
+            for gain, leaf in ranked:
+                if gain >= share * ranked[0][0]:
+                    self._split(leaf, self.options.pop(leaf))
+        if len(self.values) >= leaves:
+            self.unread, self.options = [], {}
+
+    def finish(self, leaf_counters: np.ndarray) -> None:
         """Give each leaf its shrunken mean residual."""
-        means = leaf_counters.real / np.maximum(leaf_counters.imag + self.settings.l2_penalty, 1)
-        return FittedTree(self.splits, np.rint(self.settings.learning_rate * means), leaf_counters.imag.astype(int))
-
-    def provisional_values(self) -> list[float]:
-        """The leaf values if the tree stopped growing now."""
-        return self.finish(np.array(list(self.counters.values()))).values.tolist()
-
-    def _split(self, leaf: int, bin_no: int, inside: complex) -> None:
-        outside, is_range = self.counters[leaf] - inside, bin_no < self.bins.n_ordered
-        if inside.imag <= outside.imag:
-            compare, moved = np.less_equal if is_range else np.equal, inside
-        else:
-            compare, moved = np.greater if is_range else np.not_equal, outside
-        self.splits.append(Split(leaf, compare, bin_no))
-        self.counters[leaf] -= moved
-        self.counters[len(self.splits)] = moved
-
-
-class BlockReader:
-    """Follows the rows of one block down one tree and sums their residuals."""
-
-    def __init__(self, block: Block, bins: Bins, settings: BoostingSettings, seed: int):
-        self.block, self.bins, self.n_splits = block, bins, 0
-        self.leaf = np.zeros(len(block.rents), np.min_scalar_type(settings.leaves))
-        self.is_used = block.is_train & (block.lottery(seed) <= np.uint32(settings.row_share * (2**32 - 1)))
-
-    def follow(self, splits: Sequence[Split]) -> BlockReader:
-        """Apply the splits that have not been applied yet."""
-        for split in splits[self.n_splits :]:
-            self.n_splits += 1
-            moves = split.compare(self.block.columns[self.bins.column_of[split.bin]], split.bin)
-            moves &= self.leaf == split.parent
-            np.maximum(self.leaf, moves.view(np.uint8) * self.leaf.dtype.type(self.n_splits), out=self.leaf)
-        return self
-
-    def histograms(self, residuals: np.ndarray, leaves: range) -> np.ndarray:
-        """Histograms of the newest leaves."""
-        rows = (self.is_used & (self.leaf >= leaves.start)).nonzero()[0]
-        codes, nodes = self.block.codes.take(rows, axis=0), self.leaf.take(rows) - leaves.start
-        return self.bins.histograms(codes, residuals.take(rows) + 1j, nodes, len(leaves))
-
-    def leaf_counters(self, residuals: np.ndarray) -> np.ndarray:
-        """Sum of residuals and number of rows in every leaf."""
-        rows = self.is_used.nonzero()[0]
-        counters = np.zeros(self.n_splits + 1, complex)
-        np.add.at(counters, self.leaf.take(rows), residuals.take(rows) + 1j)
-        return counters
+        self.values = list(map(self._value, leaf_counters.tolist()))
+        self.n_rows = leaf_counters.imag.astype(int).tolist()
+
+    def _value(self, counter: complex) -> int:
+        return round(self.settings.learning_rate * counter.real / max(counter.imag + self.settings.l2_penalty, 1))
+
+    def _split(self, leaf: int, choices: Sequence[Choice]) -> None:
+        settings, rest = self.settings, choices[0].total
+        for choice in choices[: min(settings.leaves - len(self.values), settings.max_depth - self.depths[leaf])]:
+            if (rest - choice.inside).imag >= settings.min_leaf_rows:
+                rest -= choice.inside
+                self.depths[leaf] += 1
+                self.parents.append(leaf)
+                self.bins.append(choice.bin)
+                self.values.append(0)
+                self.depths.append(self.depths[leaf])
+                self._reach(len(self.bins), choice.inside)
+        self._reach(leaf, rest)
+
+    def _reach(self, leaf: int, counter: complex) -> None:
+        self.values[leaf] = self._value(counter)
+        if self.depths[leaf] < self.settings.max_depth and counter.imag >= 2 * self.settings.min_leaf_rows:
+            self.unread.append(leaf)
 
 
 @dataclass(frozen=True)
@@ -163,35 +124,29 @@ class Fit:
         """The prediction before the first tree: the mean label."""
         return round((self.summary.mean_log_rent if self.settings.log_target else self.summary.mean_rent) / self.unit)
 
-    def reader(self, block: Block, seed: int = 0) -> BlockReader:
-        """A reader for one tree, whose seed picks the rows that the tree learns from."""
-        return BlockReader(block, self.summary.bins, self.settings, seed)
-
     def first_residuals(self, block: Block) -> np.ndarray:
         """The labels minus the starting prediction."""
         labels = np.log1p(block.rents) if self.settings.log_target else block.rents
-        return np.rint(labels / self.unit) - self.start
+        return np.rint(labels / self.unit).astype(np.int32) - self.start
 
-    def held_out_errors(self, block: Block, residuals: np.ndarray) -> complex:
-        """Sum of the absolute errors in euros, and number, of the block's held-out rows."""
+    def held_out_errors(self, block: Block, residuals: np.ndarray) -> np.ndarray:
+        """The absolute errors, in euros, of the block's held-out rows."""
         output = (self.first_residuals(block) - residuals + self.start) * self.unit
-        errors = np.abs(block.rents - (np.expm1(output) if self.settings.log_target else output))[~block.is_train]
-        return complex(math.fsum(errors), len(errors))
+        return np.abs(block.rents - (np.expm1(output) if self.settings.log_target else output))[~block.is_train]
 
-    def forest(self, trees: Sequence[FittedTree]) -> Forest:
+    def forest(self, trees: Sequence[GrowingTree]) -> Forest:
         """The portable form. The first tree's leaves carry the starting prediction."""
         offsets = [self.start] + [0] * (len(trees) - 1)
         return Forest([self._portable(tree, offset) for tree, offset in zip(trees, offsets)], self.settings.log_target)
 
-    def _portable(self, tree: FittedTree, offset: int) -> Tree:
+    def _portable(self, tree: GrowingTree, offset: int) -> Tree:
         """Undo the splits from last to first: split k is placed at position k, and the leaves follow the splits."""
-        n_splits, values = len(tree.splits), (tree.values + offset) * self.unit
-        nodes = [None] * n_splits + [Node(*leaf) for leaf in zip(tree.n_rows.tolist(), values.tolist())]
-        top_of_leaf = list(range(n_splits, len(nodes)))
-        for position, split in reversed(list(enumerate(tree.splits))):
-            moved, stayed = top_of_leaf[position + 1], top_of_leaf[split.parent]
-            left, right = (moved, stayed) if split.compare in (np.less_equal, np.not_equal) else (stayed, moved)
-            test = self.summary.bins.test(split.bin)
-            nodes[position] = Node(nodes[left].n_rows + nodes[right].n_rows, None, test, left, right)
-            top_of_leaf[split.parent] = position
+        bins, n_splits = self.summary.bins, len(tree.bins)
+        leaves = [Node(n_rows, (value + offset) * self.unit) for n_rows, value in zip(tree.n_rows, tree.values)]
+        nodes, top_of_leaf = [None] * n_splits + leaves, list(range(n_splits, 2 * n_splits + 1))
+        for position, (parent, bin_no) in reversed(list(enumerate(zip(tree.parents, tree.bins)))):
+            inside, outside = top_of_leaf[position + 1], top_of_leaf[parent]
+            left, right = (inside, outside) if bin_no < bins.n_ordered else (outside, inside)
+            nodes[position] = Node(nodes[left].n_rows + nodes[right].n_rows, None, bins.test(bin_no), left, right)
+            top_of_leaf[parent] = position
         return nodes

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from flatgauge.models.bins import LEAF, Bins
-from flatgauge.models.blocks import Block
+from flatgauge.models.blocks import Block, lottery
 
 # In place of a split's bin: the node continues in a subtree that is stored on its own.
 OPEN = -2
@@ -34,7 +34,7 @@ class Sample(NamedTuple):
     @classmethod
     def drawn(cls, block: Block, seed: int, unit: float) -> Sample:
         """A tree's resample of a block. It depends only on the rows' ids and the seed."""
-        copies = COPY_THRESHOLDS.searchsorted(block.lottery(seed)).astype(np.uint8)
+        copies = COPY_THRESHOLDS.searchsorted(lottery(block.tickets, seed)).astype(np.uint8)
         return cls(block.codes, np.rint(block.rents / unit).astype(np.int32), copies).take(copies > 0)
 
     @classmethod
@@ -111,6 +111,14 @@ class Levels:
         """Per split, the position of its inside child; the outside child follows it."""
         return self.n_roots + 2 * (np.cumsum(self.bins >= 0) - 1)
 
+    @cached_property
+    def root_of(self) -> np.ndarray:
+        """Per node, the root of its tree."""
+        above = np.r_[np.arange(self.n_roots), np.flatnonzero(self.bins >= 0).repeat(2)]
+        while (above >= self.n_roots).any():
+            above = above[above]
+        return above
+
     def children(self, bins: Bins, codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Where these rows go from the splits at which they stand."""
         split_bins = self.bins.take(nodes)

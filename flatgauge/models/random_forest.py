@@ -2,27 +2,27 @@
 
 A hundred trees of depth 20 have up to 200 million nodes, and `pyspark.ml` keeps them all in one process and scans the
 data for every few thousand of them. This learner follows Panda et al., "PLANET" (VLDB 2009) instead. The crown of each
-tree, whose nodes hold many rows, is grown from histograms summed over all partitions. Once a node is small enough, its
-rows are shuffled to one task, which grows the whole subtree. Crowns and subtrees are rows of a table, and scoring
-shuffles flats to the subtrees that they reach.
+tree, its upper levels and every node with many rows, is grown from histograms summed over all partitions. The rows of
+each remaining node are shuffled to one task, which grows its subtree. Crowns and subtrees are rows of a table. Scoring
+leaves the flats where they are and sends them the trees, in loads of a checked size.
 """
 
 from __future__ import annotations
 
 import json
-import math
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.domain import SEED
 from flatgauge.models.base import Learner, TrainingSet
-from flatgauge.models.batches import as_numpy, in_blocks, records
+from flatgauge.models.batches import as_numpy, records
 from flatgauge.models.bins import LEAF, Bins
 from flatgauge.models.blocks import Block, PackedSets, SetSummary, tree_seeds
 from flatgauge.models.deep_trees import OPEN, Levels, Sample, child_counters, occupied_bins, rows_by_node
@@ -35,6 +35,12 @@ from flatgauge.sources.scratch import materialize
 # Most rows of a node that one task may receive.
 SUBTREE_ROWS = 250_000
 
+# So many levels belong to the crown however small the table is, so that no task receives a whole resample.
+CROWN_LEVELS = 2
+
+# About the most bytes of subtrees that are broadcast at a time for scoring.
+LOAD_BYTES = 64 * 2**20
+
 # Trees are grown in groups whose crowns together have about this many nodes at most.
 MAX_CROWN_NODES = 1_000_000
 
@@ -53,59 +59,60 @@ class StoredForest:
     unit: float
     n_train: int
     rent_range: Sequence[float]
+    inputs: list[int] | None = None
 
     def to_json(self) -> str:
         """Everything but the parts."""
         return json.dumps({"random_forest": {name: value for name, value in vars(self).items() if name != "parts"}})
 
     def predict(self, encoded: DataFrame, encoding: Encoding, output: str) -> DataFrame:
-        bins = Bins([np.array(cuts) for cuts in self.cuts], InputLayout.of(encoding))
-        flats = materialize(encoded.withColumn("_row", F.monotonically_increasing_id()))
-        inputs = flats.select("_row", *encoding.columns.values())
-        lanes = max(1, math.ceil(flats.count() / self.n_train))
-        votes = stack(self._votes(inputs, bins, group, lanes) for group in range(len(self.group_sizes)))
+        """Each load adds to a running sum of votes. Rows are stored between loads, so a task needs only one of them."""
+        bins = Bins([np.array(cuts) for cuts in self.cuts], InputLayout.of(encoding), self.inputs)
+        flats = encoded.withColumns({"_total": F.lit(0.0), "_n_votes": F.lit(0)})
+        for number, (group, nodes) in enumerate(self._loads()):
+            votes = self._votes(bins, group, nodes, list(encoding.columns.values()))
+            added = {"_total": F.expr("_total + _votes.total"), "_n_votes": F.expr("_n_votes + _votes.n")}
+            so_far = materialize(flats) if number else flats
+            flats = so_far.withColumn("_votes", votes).withColumns(added).drop("_votes")
         lowest, highest = (F.lit(rent) for rent in self.rent_range)
-        mean = F.least(F.greatest(F.avg("vote") * self.unit, lowest), highest)
-        return flats.join(votes.groupBy("_row").agg(mean.alias(output)), "_row").drop("_row")
-
-    def _votes(self, inputs: DataFrame, bins: Bins, group: int, lanes: int) -> DataFrame:
-        """Each tree's leaf value for each row. A subtree is copied to `lanes` tasks, which share its rows.
-
-        Sorting puts each subtree just before its rows. A tree whose resample was empty has none, and so no vote.
+        mean = F.least(F.greatest(F.try_divide("_total", "_n_votes") * self.unit, lowest), highest)
+        return flats.withColumn(output, mean).drop("_total", "_n_votes")
+
+    def _loads(self) -> Iterator[tuple[int, range]]:
+        """Per group, ranges of the crown's nodes whose subtrees take no more than `LOAD_BYTES` plus one subtree."""
+        size = F.octet_length("bins") + F.octet_length("leaf_values")
+        for group in range(len(self.group_sizes)):
+            parts = self.parts.filter(F.col("group") == group).select("node", size).toArrow().sort_by("node")
+            nodes, sizes = as_numpy(parts.columns)
+            firsts = nodes[np.unique(sizes.cumsum() // LOAD_BYTES, return_index=True)[1]].tolist()
+            yield from ((group, range(first, stop)) for first, stop in zip(firsts, [*firsts[1:], sys.maxsize]))
+
+    def _votes(self, bins: Bins, group: int, nodes: range, columns: Sequence[str]) -> Column:
+        """The sum and number of the leaf values of the trees in which a row leaves the crown at one of these nodes.
+
+        A tree whose resample was empty ends in an open node without a subtree, and so has no vote.
         """
-        parts = self.parts.filter(F.col("group") == group).drop("group")
-        crown = Levels.unpack(parts.filter(F.col("node") == CROWN).first(), self.group_sizes[group])
-
-        def send_down_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row_ids, *columns in in_blocks(batches):
-                codes = bins.locate(columns)
-                for root in range(crown.n_roots):
-                    nodes, rows = rows_by_node(crown.descend(bins, codes, root))
-                    packed = _packed(rows, codes=codes, row_ids=row_ids)
-                    yield pa.record_batch({"node": nodes, "is_open": crown.bins[nodes] == OPEN} | packed)
-
-        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            subtree_node, subtree = None, None
-            for record in records(batches):
-                if record["row_ids"] is None:
-                    subtree_node, subtree = record["node"], Levels.unpack(record)
-                    continue
-                row_ids = np.frombuffer(record["row_ids"], np.int64)
-                if not record["is_open"]:
-                    votes = np.full(len(row_ids), crown.values[record["node"]])
-                    yield pa.record_batch({"_row": row_ids, "vote": votes})
-                elif record["node"] == subtree_node:
-                    codes = np.frombuffer(record["codes"], bins.dtype).reshape(len(row_ids), -1)
-                    yield pa.record_batch({"_row": row_ids, "vote": subtree.values[subtree.descend(bins, codes, 0)]})
-
-        spread = F.hash("row_ids")
-        routed = inputs.mapInArrow(send_down_crown, "node long, is_open boolean, codes binary, row_ids binary")
-        routed = routed.withColumn("lane", F.when(F.col("is_open"), F.pmod(spread, F.lit(lanes))).otherwise(spread))
-        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-        subtrees = parts.filter(F.col("node") != CROWN).withColumn("lane", every_lane)
-        together = subtrees.unionByName(routed, allowMissingColumns=True).repartition("node", "lane")
-        ordered = together.sortWithinPartitions("node", F.col("row_ids").isNotNull())
-        return ordered.mapInArrow(vote, "_row long, vote double")
+        is_wanted = F.col("node").between(nodes.start, nodes.stop - 1) | (F.col("node") == CROWN)
+        parts = self.parts.filter((F.col("group") == group) & is_wanted).toArrow()
+        load, n_roots = self.parts.sparkSession.sparkContext.broadcast(parts), self.group_sizes[group]
+
+        def vote(*inputs: pa.Array) -> pa.Array:
+            stored = {part["node"]: part for part in records(load.value.to_batches())}
+            crown, codes = Levels.unpack(stored[CROWN], n_roots), bins.locate(as_numpy(inputs))
+            total, n_votes = np.zeros(len(codes)), np.zeros(len(codes), np.int32)
+            for root in np.unique(crown.root_of[max(nodes.start, 0) : nodes.stop]):
+                for node, rows in zip(*rows_by_node(crown.descend(bins, codes, root))):
+                    if node in stored:
+                        subtree = Levels.unpack(stored[node])
+                        total[rows] += subtree.values[subtree.descend(bins, codes[rows], 0)]
+                        n_votes[rows] += 1
+                    elif crown.bins[node] == LEAF and int(node) in nodes:
+                        total[rows] += crown.values[node]
+                        n_votes[rows] += 1
+            return pa.StructArray.from_arrays([total, n_votes], ["total", "n"])
+
+        # The mark keeps Spark from copying the call into the two sums and into later filters.
+        return F.arrow_udf(vote, "total double, n int").asNondeterministic()(*columns)
 
 
 @dataclass(frozen=True)
@@ -119,7 +126,7 @@ class RandomForest(Learner):
     subtree_rows: int = SUBTREE_ROWS
 
     def fit_predictors(self, sets: Sequence[TrainingSet]) -> list[StoredForest]:
-        packed = PackedSets(sets)
+        packed = PackedSets(sets, self.min_leaf_rows)
         blocks = materialize(packed.blocks)
         fits = [
             partial(self._fit_one, blocks.filter(F.col("set_no") == set_no), summary)
@@ -140,7 +147,8 @@ class RandomForest(Learner):
             parts.append(materialize(subtrees.union(crown_part).withColumn("group", F.lit(number))))
         cuts = [thresholds.tolist() for thresholds in summary.bins.cuts]
         rent_range = summary.min_rent, summary.max_rent
-        return StoredForest(stack(parts), list(map(len, groups)), cuts, summary.unit(), summary.n_train, rent_range)
+        inputs, sizes = summary.bins.inputs.tolist(), list(map(len, groups))
+        return StoredForest(stack(parts), sizes, cuts, summary.unit(), summary.n_train, rent_range, inputs)
 
     def _grow_crown(self, blocks: DataFrame, summary: SetSummary, seeds: list[int]) -> tuple[Levels, np.ndarray]:
         """Split the large nodes of all trees, one scan per level. Returns the crown and its inner nodes' depths."""
@@ -148,10 +156,12 @@ class RandomForest(Learner):
         # The counters of one level's nodes. A resample has about as many rows as the training set.
         level = np.full(len(seeds), complex(0, summary.n_train))
         for depth in range(self.max_depth):
-            split_bins, next_level = np.where(level.imag <= self.subtree_rows, OPEN, LEAF), np.zeros(0, complex)
+            is_handed_over = (level.imag <= self.subtree_rows) & (depth >= CROWN_LEVELS)
+            split_bins, next_level = np.where(is_handed_over, OPEN, LEAF), np.zeros(0, complex)
             if (split_bins == LEAF).any():
                 first, unsplit = len(crown.bins), crown.extended(split_bins, level)
                 nodes, best_bins, inside, total = self._split_large_nodes(blocks, summary, seeds, unsplit, first)
+                split_bins[:] = OPEN
                 split_bins[nodes - first], level[nodes - first] = best_bins, total
                 next_level = child_counters(best_bins, inside, total)
             crown = crown.extended(split_bins, level)
@@ -219,7 +229,7 @@ def _resampled(
 ) -> Iterator[tuple[Sample, np.ndarray]]:
     """For each block and tree, the tree's resample of the block and the crown node that each of its rows reaches."""
     for record in records(batches):
-        block = Block.unpack([record], summary.bins)
+        block = Block.unpack(record, summary.bins)
         for root, seed in enumerate(seeds):
             sample = Sample.drawn(block, seed, summary.unit())
             yield sample, crown.descend(summary.bins, sample.codes, root)

@@ -1,5 +1,7 @@
 """Single models, fitted on the listings before the test period and applied to all."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +97,10 @@ def fit_depthwise_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_log_target_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's rent by trees boosted on ln(1 + rent), in euros and on the trees' own scale."""
-    return _predictions(spark, data_dir, "log_boosted").withColumn("log_prediction", F.log1p(PREDICTION))
+    table = _split_table(spark, data_dir)
+    model = _fit(table, "log_boosted")
+    summed = replace(model, predictor=replace(model.predictor, expm1=False)).transform(table, "log_prediction")
+    return summed.select(LISTING_ID, SIDE, TARGET, F.expm1("log_prediction").alias(PREDICTION), "log_prediction")
 
 
 def export_trained_forest(spark: SparkSession, data_dir: str) -> DataFrame:

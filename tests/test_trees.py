@@ -4,13 +4,15 @@ import json
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flatgauge.models import boosting_scans, random_forest
+from flatgauge.models import boosting, boosting_scans, random_forest
 from flatgauge.models.base import RentModel, training_sets
+from flatgauge.models.batches import records
 from flatgauge.models.blocks import Block, PackedSets
-from flatgauge.models.boosting import boost, boost_block
+from flatgauge.models.boosting import OVERLAP, Progress, boost
 from flatgauge.models.boosting_tree import BoostingSettings, Fit
 from flatgauge.models.deep_trees import Levels, Sample
 from flatgauge.models.mllib import forest_from_mllib
@@ -49,11 +51,26 @@ def packed(sets):
 @pytest.fixture(scope="module")
 def blocks(packed):
     """Each set's rows as one block."""
-    stored = packed.blocks.toArrow().to_pylist()
-    return [
-        Block.unpack([record for record in stored if record["set_no"] == number], summary.bins)
-        for number, summary in enumerate(packed.summaries)
-    ]
+    stored = packed.blocks.toPandas().drop(columns="part").groupby("set_no").agg(b"".join)
+    return [Block.unpack(stored.loc[number], summary.bins) for number, summary in enumerate(packed.summaries)]
+
+
+def boost_block(block, fit, overlap=OVERLAP):
+    """The trees of a single block, without Spark and without checkpoints."""
+    record = {name: [getattr(block, name).tobytes()] for name in ("codes", "rents", "tickets", "is_train")}
+    batch, run = pa.record_batch(record | dict(fit_nos=[[0]], residuals=[None])), Progress(fit, overlap=overlap)
+    while not run.is_done:
+        order = run.next_order()
+        run.receive(*order.question.answer(records(boosting_scans._count([batch], {0: order}))))
+    return run.recent
+
+
+def leaves_of(tree, block, bins):
+    leaves = np.zeros(len(block.rents), int)
+    for new_leaf, (parent, bin_no) in enumerate(zip(tree.parents, tree.bins), start=1):
+        found = block.codes[:, bins.column_of[bin_no]]
+        leaves[(leaves == parent) & (found <= bin_no if bin_no < bins.n_ordered else found == bin_no)] = new_leaf
+    return leaves
 
 
 def exhaustive_tree(bins, codes, labels, depth, min_rows, penalty=0.0):
@@ -85,9 +102,10 @@ def held_out_mae(frame):
 def test_a_boosted_tree_makes_the_best_splits(packed, blocks, penalty):
     settings = BoostingSettings(rounds=1, learning_rate=1, leaves=8, max_depth=3, min_leaf_rows=9, l2_penalty=penalty)
     fit, block = Fit(0, packed.summaries[0], settings), blocks[0]
-    ((tree,), _), rows = boost_block(block, fit), block.is_train
-    expected = exhaustive_tree(fit.summary.bins, block.codes[rows], fit.first_residuals(block)[rows], 3, 9, penalty)
-    assert np.allclose(tree.values[fit.reader(block).follow(tree.splits).leaf][rows], expected, atol=0.51)
+    (tree,), rows = boost_block(block, fit), block.is_train
+    bins, labels = fit.summary.bins, fit.first_residuals(block).astype(float)
+    expected = exhaustive_tree(bins, block.codes[rows], labels[rows], 3, 9, penalty)
+    assert np.allclose(np.take(tree.values, leaves_of(tree, block, bins))[rows], expected, atol=0.51)
 
 
 def test_a_deep_tree_makes_the_best_splits(packed, blocks):
@@ -95,49 +113,72 @@ def test_a_deep_tree_makes_the_best_splits(packed, blocks):
     assert sample.copies.sum() == pytest.approx(len(blocks[0].rents), rel=0.15)
     tree, rows = Levels.grown(bins, sample, 5, 8), np.repeat(np.arange(len(sample.copies)), sample.copies)
     expected = exhaustive_tree(bins, sample.codes[rows], sample.labels[rows].astype(float), 5, 8)
-    assert np.allclose(tree.values[tree.descend(bins, sample.codes[rows], 0)], expected, atol=0.51)
+    found, labels = tree.values[tree.descend(bins, sample.codes[rows], 0)], sample.labels[rows]
+    # Two splits may be exactly as good. Either gives the same leaf values and, up to their rounding, the same error.
+    assert np.allclose(np.sort(found), np.sort(expected), atol=0.51)
+    assert np.square(labels - found).mean() == pytest.approx(np.square(labels - expected).mean(), abs=0.25)
 
 
 def test_trees_keep_their_limits(packed, blocks):
     fit = Fit(0, packed.summaries[0], replace(SAMPLED, leaves=13, max_depth=20, min_leaf_rows=7))
-    trees, _ = boost_block(blocks[0], fit)
-    assert [len(tree.values) for tree in trees] == [13] * 4 and min(tree.n_rows.min() for tree in trees) >= 7
-    assert all(tree.n_rows.sum() == pytest.approx(0.7 * fit.summary.n_train, rel=0.15) for tree in trees)
-
-
-def overlapping_trees(block, fit):
-    """The trees of `boost_by_scans` for a single block, without Spark and without checkpoints."""
-    run = boosting_scans.Progress(fit)
-    for scan_no in range(fit.settings.rounds + fit.settings.waves):
-        order = run.next_order(scan_no)
-        run.receive(order, order.read(block, fit.first_residuals(block)))
-    assert run.is_done
-    return run.finished
+    trees = boost_block(blocks[0], fit)
+    assert [len(tree.values) for tree in trees] == [13] * 4 and min(min(tree.n_rows) for tree in trees) >= 7
+    assert all(sum(tree.n_rows) == pytest.approx(0.7 * fit.summary.n_train, rel=0.15) for tree in trees)
 
 
 def test_overlapping_trees_have_exact_leaves_and_fit_as_well_as_consecutive_ones(packed, blocks):
     fit, block = Fit(0, packed.summaries[0], BoostingSettings(rounds=40, leaves=12)), blocks[0]
 
     def training_error(trees):
-        residuals = fit.first_residuals(block)[block.is_train]
+        residuals = fit.first_residuals(block)[block.is_train].astype(float)
         for tree in trees:
-            leaf = fit.reader(block).follow(tree.splits).leaf[block.is_train]
+            leaf = leaves_of(tree, block, fit.summary.bins)[block.is_train]
             assert np.allclose(tree.values, 0.1 * np.bincount(leaf, residuals) / np.bincount(leaf), atol=0.51)
-            residuals -= tree.values[leaf]
+            residuals -= np.take(tree.values, leaf)
         return residuals.std()
 
-    assert training_error(overlapping_trees(block, fit)) <= 1.03 * training_error(boost_block(block, fit)[0])
+    assert training_error(boost_block(block, fit)) <= 1.03 * training_error(boost_block(block, fit, overlap=1))
 
 
-def test_scans_over_partitions_give_the_trees_of_a_single_block(packed, blocks, sets, monkeypatch):
-    monkeypatch.setattr(boosting_scans, "SCANS_PER_CHECKPOINT", 4)
+def test_a_forest_is_the_same_for_any_blocks_parts_and_company(packed, blocks, sets, monkeypatch):
+    monkeypatch.setattr(boosting, "SCANS_PER_CHECKPOINT", 4)
     wanted = [(0, replace(SMALL, rounds=10)), (1, SAMPLED)]
-    for (number, settings), outcome in zip(wanted, boost(packed, wanted)):
+    outcomes = boost(packed, wanted)
+    for (number, settings), outcome in zip(wanted, outcomes):
         fit = Fit(number, packed.summaries[number], settings)
-        assert outcome.forest == fit.forest(overlapping_trees(blocks[number], fit))
+        assert outcome.forest == fit.forest(boost_block(blocks[number], fit))
         scored = RentModel(sets[number].encoding, outcome.forest).transform(sets[number].held_out)
         assert outcome.held_out_mae == pytest.approx(held_out_mae(scored.toPandas()))
 
+    monkeypatch.setattr(boosting_scans, "MAX_COLLECTED_COUNTERS", 0)
+    alone = PackedSets(sets[1:], SAMPLED.min_leaf_rows, with_held_out=True)
+    assert (alone.n_parts, packed.n_parts) == (2, 4) and alone.summaries[0].bins.count < packed.summaries[1].bins.count
+    assert boost(alone, [(0, SAMPLED)]) == outcomes[1:]
+
+
+def flats_of(spark, rows, columns):
+    return with_all_columns(local_frame(spark, rows, f"listing_id long, {columns}, base_rent double"), MODELLING_TABLE)
+
+
+@pytest.mark.parametrize("max_depth, n_leaves", [(40, 31), (12, 13)])
+def test_only_leaves_and_depth_bound_a_tree(spark, max_depth, n_leaves):
+    """Postal codes are split off one by one, so the tree is a chain."""
+    flats = flats_of(spark, [(row, f"{row % 40:05}", 500.0 + (row % 40) ** 2) for row in range(200)], "geo_plz string")
+    (tree,) = learner_named("boosted", rounds=1, min_leaf_rows=5, max_depth=max_depth).fit(flats).predictor.trees
+
+    def depth(node):
+        return 1 + max(depth(tree[node.left]), depth(tree[node.right])) if node.test else 0
+
+    assert (sum(not node.test for node in tree), depth(tree[0])) == (n_leaves, n_leaves - 1)
+
+
+def test_a_wild_floor_leaves_the_ordinary_floors_separable(spark):
+    rows = [(row, row % 8, 500.0 + 100 * (row % 8)) for row in range(80)]
+    flats = flats_of(spark, [*rows, (80, 9_999_999, 1200.0)], "floor_no int")
+    model = learner_named("boosted", rounds=1, learning_rate=1, min_leaf_rows=5).fit(flats)
+    scored = model.transform(flats).toPandas()
+    assert np.allclose(scored.predicted_rent, scored.base_rent)
+
 
 def test_a_random_forest_is_the_same_however_its_nodes_are_spread(spark, table, sets, tmp_path, monkeypatch):
     def predictions(model):
@@ -149,7 +190,11 @@ def test_a_random_forest_is_the_same_however_its_nodes_are_spread(spark, table,
     spread = replace(learner, subtree_rows=60).fit_each(training)["older"]
     assert spread.predictor.group_sizes == [2, 1]
     save_model(spark, spread, str(tmp_path))
-    assert predictions(load_model(spark, str(tmp_path))) == predictions(whole)
+    expected = predictions(whole)
+    assert "Exchange hash" not in whole.transform(table)._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(random_forest, "LOAD_BYTES", 300)
+    assert len(list(spread.predictor._loads())) > 2
+    assert predictions(load_model(spark, str(tmp_path))) == expected
 
 
 def test_more_identical_flats_than_a_task_may_hold_end_in_a_leaf_of_the_crown(spark):
@@ -204,6 +249,8 @@ def test_trees_beat_a_flat_rate_per_m2_on_new_listings(spark, medium_dir, query,
     assert sorted(found.listing_id) == list(flats.listing_id) and np.isfinite(found.predicted_rent).all()
     rule_of_thumb = brute_force.rate_per_m2_mae(flats[~flats.is_test], flats[flats.is_test])
     assert held_out_mae(found[found.side == "test"]) <= share * rule_of_thumb
+    if query is fits.fit_log_target_boosting:
+        assert np.allclose(np.exp(found.log_prediction) - 1, found.predicted_rent, rtol=1e-12)
 
 
 def test_an_exported_forest_predicts_like_the_trained_one(spark, odd_dir):
@@ -222,7 +269,7 @@ def test_a_forest_converted_from_mllib_predicts_like_the_original(table, sets):
 
 def test_the_json_of_a_forest_can_be_scored_without_the_library(odd_dir, table, sets, packed, blocks):
     fit, flats = Fit(0, packed.summaries[0], SAMPLED), brute_force.modelling_table(odd_dir)
-    forest = fit.forest(boost_block(blocks[0], fit)[0])
+    forest = fit.forest(boost_block(blocks[0], fit))
     inputs = brute_force.fitted_inputs(flats[~flats.is_test], flats).to_numpy()
     found = RentModel(sets[0].encoding, forest).transform(table).toPandas().sort_values("listing_id")
     assert np.allclose(found.predicted_rent, brute_force.forest_predictions(json.loads(forest.to_json()), inputs))
