@@ -20,7 +20,11 @@ FOREST_FILE = f"{SERVED_MODEL}_trees.json"
 
 
 def export_assets(spark: SparkSession, table: str, model: str, output: str) -> DataFrame:
-    """Replace the portable forest and the form's drop-down options under `output`."""
+    """Replace the portable forest and the form's drop-down options under `output`.
+
+    The current files are always `forest/final_model_trees.json` and `options/options.json`; earlier ones stay in
+    numbered folders beside them.
+    """
     export_forest(spark, load_model(spark, model), f"{output}/forest")
     return export_options(read_modelling_table(spark, table), output)
 
@@ -32,8 +36,7 @@ def export_options(training: DataFrame, output: str) -> DataFrame:
     options = publish(ranked, f"{output}/option_table")
     rows = sorted(collect_at_most(options, MAX_CATEGORIES, "form options"), key=lambda row: row.place)
     document = {field: [row.option_value for row in rows if row.field == field] for field in FORM_FIELDS}
-    with new_version(spark, f"{output}/options") as folder:
-        files.write_text(spark, f"{folder}/{OPTIONS_FILE}", json.dumps(document, ensure_ascii=False))
+    _publish_file(spark, f"{output}/options", OPTIONS_FILE, json.dumps(document, ensure_ascii=False))
     return options
 
 
@@ -41,8 +44,13 @@ def export_forest(spark: SparkSession, model: RentModel, output: str) -> None:
     """Write a boosted model's trees and log-target flag as one JSON file."""
     if not isinstance(model.predictor, Forest):
         raise ValueError("Only boosted trees can be exported as a portable forest")
+    _publish_file(spark, output, FOREST_FILE, model.predictor.to_json())
+
+
+def _publish_file(spark: SparkSession, output: str, name: str, text: str) -> None:
     with new_version(spark, output) as folder:
-        files.write_text(spark, f"{folder}/{FOREST_FILE}", model.predictor.to_json())
+        files.write_text(spark, f"{folder}/{name}", text)
+    files.replace_text(spark, f"{output}/{name}", text)
 
 
 def import_forest(spark: SparkSession, forest: str, model: str) -> RentModel:

@@ -47,8 +47,9 @@ def answer(checked: DataFrame, model: RentModel, output: str, part: str) -> Data
     Amounts are rounded to cents, and null for a rejected request. Log and quarantine are derived from the stored
     answers, so a retry of the part completes them without scoring or writing anything twice.
     """
-    amounts = [F.when(F.col("accepted"), F.bround(name, 2)).alias(name) for name in AMOUNTS]
-    scored = model.price(checked).select(*checked.columns, *amounts)
+    amounts = [F.bround(name, 2).alias(name) for name in AMOUNTS]
+    priced = model.price(checked.filter("accepted")).select(*checked.columns, *amounts)
+    scored = priced.unionByName(checked.filter(~F.col("accepted")), allowMissingColumns=True)
     answers = append_once(scored, f"{output}/{ANSWERS}", part)
     run_together(
         checked.sparkSession,

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -48,14 +49,29 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create one UTF-8 file; it is an error if the file exists."""
+    _write(spark, path, text, overwrite=False)
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give one small UTF-8 file this content, whether or not it exists."""
+    _write(spark, path, text, overwrite=True)
+
+
+def _write(spark: SparkSession, path: str, text: str, overwrite: bool) -> None:
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, overwrite)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
-    return spark.read.text(path, wholetext=True).first().value
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not taken yet."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"Could not rename {path} to {new_path}")

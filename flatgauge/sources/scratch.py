@@ -1,5 +1,7 @@
 """Working storage that outlives any executor: the shared folder named by `spark.checkpoint.dir`."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -12,7 +14,7 @@ _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on a single machine may fall back to a temporary one."""
+    """The session's checkpoint folder. A session on a single machine that names none gets one until Python exits."""
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -20,6 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.split("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="flatgauge-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

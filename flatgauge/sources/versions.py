@@ -2,10 +2,12 @@
 
 An output is a folder of numbered versions. A writer fills a new version and marks it when everything is there; readers
 take the newest marked one. A crash therefore never exposes half an output, a job may read the table that it replaces,
-and earlier versions stay available until the storage's own retention rules remove them.
+and earlier versions stay available until the storage's own retention rules remove them. For readers outside this
+library, the file `_CURRENT` in the output's folder holds the name of the current version.
 """
 
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,7 +17,7 @@ from flatgauge.sources import files
 
 log = logging.getLogger(__name__)
 
-MARKER = "_PUBLISHED"
+MARKER, POINTER = "_PUBLISHED", "_CURRENT"
 VERSION_DIGITS = 8
 VERSION_PATTERN = "v" + "[0-9]" * VERSION_DIGITS
 
@@ -25,12 +27,17 @@ def new_version(spark: SparkSession, output: str) -> Iterator[str]:
     """Yield an empty folder that becomes the current version of `output` if the block succeeds."""
     attempts = files.matching(spark, f"{output}/{VERSION_PATTERN}")
     number = int(attempts[-1][-VERSION_DIGITS:]) + 1 if attempts else 1
-    folder = f"{output}/v{number:0{VERSION_DIGITS}d}"
+    folder = f"{output}/{_version_name(number)}"
     yield folder
     files.write_text(spark, f"{folder}/{MARKER}", "")
+    files.replace_text(spark, f"{output}/{POINTER}", _version_name(number))
     log.info("Published %s", folder)
 
 
+def _version_name(number: int) -> str:
+    return f"v{number:0{VERSION_DIGITS}d}"
+
+
 def published_versions(spark: SparkSession, output: str) -> list[str]:
     """Folders of the finished versions, oldest first. `output` may be a glob pattern."""
     return [path.removesuffix(f"/{MARKER}") for path in files.matching(spark, f"{output}/{VERSION_PATTERN}/{MARKER}")]
@@ -54,16 +61,30 @@ def publish(frame: DataFrame, output: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def new_part(spark: SparkSession, output: str, part: str) -> Iterator[str]:
+    """Yield an empty folder that becomes the named part of a growing output if the block succeeds.
+
+    Until then its name starts with an underscore, which hides it from a stream that follows the output.
+    """
+    attempt = f"{output}/{part}/_attempt-{uuid.uuid4().hex}"
+    yield attempt
+    files.write_text(spark, f"{attempt}/{MARKER}", "")
+    files.rename(spark, attempt, f"{output}/{part}/{_version_name(1)}")
+
+
+def finished_part(spark: SparkSession, output: str, part: str) -> str | None:
+    """The folder of the named part of a growing output, if it is finished."""
+    return max(published_versions(spark, f"{output}/{part}"), default=None)
+
+
 def append_once(frame: DataFrame, output: str, part: str, file_format: str = "parquet") -> DataFrame:
     """Add a named part to a growing output unless it is there already, so a retry repeats nothing. Returns the part."""
     spark = frame.sparkSession
-    finished = published_versions(spark, f"{output}/{part}")
-    if finished:
-        folder = finished[-1]
-    else:
-        with new_version(spark, f"{output}/{part}") as folder:
+    if not finished_part(spark, output, part):
+        with new_part(spark, output, part) as folder:
             frame.write.format(file_format).save(folder)
-    return spark.read.schema(frame.schema).format(file_format).load(folder)
+    return spark.read.schema(frame.schema).format(file_format).load(finished_part(spark, output, part))
 
 
 def appended_parts(spark: SparkSession, output: str) -> dict[str, str]:

@@ -10,7 +10,8 @@ from flatgauge.sources import schemas
 from flatgauge.sources.request_log import parse_log
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.versions import publish, published_versions
-from flatgauge.streaming.runner import UpsertTable, read_stream, start
+from flatgauge.streaming.runner import read_stream, start
+from flatgauge.streaming.upserts import UpsertTable
 
 STATE_PARTITIONS = 2
 DAILY_DRIFT_SCHEMA = "log_day date, feature string, n_live long, psi double, verdict string"
@@ -18,7 +19,7 @@ DAILY_DRIFT_SCHEMA = "log_day date, feature string, n_live long, psi double, ver
 
 def daily_drift_table(output: str) -> UpsertTable:
     """The table that the stream keeps up to date."""
-    return UpsertTable(f"{output}/daily_drift", DAILY_DRIFT_SCHEMA, ["log_day", "feature"])
+    return UpsertTable(f"{output}/daily_drift", DAILY_DRIFT_SCHEMA, ["log_day", "feature"], partition="year(log_day)")
 
 
 def start_drift_stream(
@@ -28,6 +29,7 @@ def start_drift_stream(
     output: str,
     interval: str | None = None,
     close_after: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Count arriving log lines into the training bins, and update the PSI of every day that they touch.
 
@@ -52,4 +54,4 @@ def start_drift_stream(
         values = values.withWatermark("day_start", close_after)
     days = profile.compare(values, ["log_day", "day_start"])
     verdicts = days.select("log_day", "feature", "n_live", "psi", "verdict")
-    return start(verdicts, daily_drift_table(output).upsert, output, interval, STATE_PARTITIONS)
+    return start(verdicts, daily_drift_table(output).upsert, output, interval, state_partitions)

@@ -8,7 +8,8 @@ from flatgauge.domain import DISTRICT
 from flatgauge.functions.listing import category
 from flatgauge.operators.evaluation import measure_errors
 from flatgauge.sources import schemas
-from flatgauge.streaming.runner import UpsertTable, read_stream, start
+from flatgauge.streaming.runner import read_stream, start
+from flatgauge.streaming.upserts import UpsertTable
 
 KEYS = ("scored_on", "model_name", "district")
 STATE_PARTITIONS = 4
@@ -19,15 +20,26 @@ DAILY_ERRORS_SCHEMA = (
 
 def daily_errors_table(output: str) -> UpsertTable:
     """The table that the stream keeps up to date."""
-    return UpsertTable(f"{output}/daily_errors", DAILY_ERRORS_SCHEMA, KEYS)
+    return UpsertTable(f"{output}/daily_errors", DAILY_ERRORS_SCHEMA, KEYS, partition="trunc(scored_on, 'month')")
 
 
-def start_error_stream(spark: SparkSession, estimates: str, output: str, interval: str | None = None) -> StreamingQuery:
+def start_error_stream(
+    spark: SparkSession,
+    estimates: str,
+    output: str,
+    interval: str | None = None,
+    close_after: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
+) -> StreamingQuery:
     """Add arriving live estimates to the figures of their own day, however late they are.
 
-    The state is a few sums per row of the table, whatever the number of estimates.
+    The state is a few sums per row of the table, whatever the number of estimates. To bound it, pass `close_after`,
+    such as "60 days": a day's figures then become final once estimates from that much later have been seen.
     """
     live = read_stream(spark, estimates, schemas.PAST_ESTIMATES).filter(F.col("stage") == "live")
-    keyed = live.withColumns({"scored_on": F.to_date("scored_at"), "district": category(DISTRICT)})
-    figures = measure_errors(keyed, KEYS, ["mae", "rmse", "pct_within_100"])
-    return start(figures, daily_errors_table(output).upsert, output, interval, STATE_PARTITIONS)
+    keyed = live.withColumns({"day": F.to_timestamp(F.to_date("scored_at")), "district": category(DISTRICT)})
+    if close_after:
+        keyed = keyed.withWatermark("day", close_after)
+    figures = measure_errors(keyed, ["day", "model_name", "district"], ["mae", "rmse", "pct_within_100"])
+    dated = figures.select(F.to_date("day").alias("scored_on"), *figures.columns[1:])
+    return start(dated, daily_errors_table(output).upsert, output, interval, state_partitions)

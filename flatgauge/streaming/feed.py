@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatgauge.domain import LISTING_ID, LIVING_SPACE_RANGE, PREDICTION, REGION, ROOMS_RANGE, TARGET
-from flatgauge.functions.numbers import within
+from flatgauge.functions.numbers import holds, within
 from flatgauge.operators.duplicates import drop_duplicates
 from flatgauge.operators.features import derive_features, with_model_names
 from flatgauge.session import run_together
@@ -13,14 +13,19 @@ from flatgauge.sources import schemas
 from flatgauge.sources.artifacts import load_model
 from flatgauge.sources.listing_feed import VERSION_ORDER, faulty_records, parse_feed
 from flatgauge.sources.versions import append_once
-from flatgauge.streaming.runner import UpsertTable, batch_name, read_stream, start
+from flatgauge.streaming.runner import batch_name, read_stream, start
+from flatgauge.streaming.upserts import UpsertTable
 
 ESTIMATES_SCHEMA = "listing_id long, changed_at timestamp_ntz, record_no long, base_rent double, predicted_rent double"
 
+# New postings have high numbers, so a feed mostly touches the last ranges. Ranges widen by an eighth of a doubling,
+# which bounds their count whatever the numbers are.
+ID_RANGE = "floor(8 * log2(greatest(listing_id, 1048576)))"
+
 
 def estimates_table(output: str) -> UpsertTable:
     """The table that the stream keeps up to date. A late older version of a posting never replaces a newer one."""
-    return UpsertTable(f"{output}/estimates", ESTIMATES_SCHEMA, [LISTING_ID], VERSION_ORDER)
+    return UpsertTable(f"{output}/estimates", ESTIMATES_SCHEMA, [LISTING_ID], VERSION_ORDER, ID_RANGE)
 
 
 def start_feed_stream(
@@ -32,15 +37,16 @@ def start_feed_stream(
     """
     saved = load_model(spark, model)
     is_plausible = within("living_space", *LIVING_SPACE_RANGE) & within("rooms", *ROOMS_RANGE)
-    can_be_priced = (F.col(REGION) == region) & is_plausible
-    estimate = F.when(can_be_priced, F.col(PREDICTION)).alias(PREDICTION)
+    can_be_priced = holds((F.col(REGION) == region) & is_plausible)
 
     def update_estimates(batch: DataFrame, batch_id: int) -> None:
         records = batch.persist()
         try:
             good = records.filter(F.col("fault").isNull()).drop("fault", "csv_record")
             flats = derive_features(with_model_names(drop_duplicates(good, [LISTING_ID], "last", VERSION_ORDER)))
-            changes = saved.transform(flats).select(LISTING_ID, *VERSION_ORDER, TARGET, estimate)
+            priced = saved.transform(flats.filter(can_be_priced)).select(LISTING_ID, *VERSION_ORDER, TARGET, PREDICTION)
+            others = flats.filter(~can_be_priced).select(LISTING_ID, *VERSION_ORDER, TARGET)
+            changes = priced.unionByName(others, allowMissingColumns=True)
             run_together(
                 batch.sparkSession,
                 lambda: estimates_table(output).upsert(changes, batch_id),

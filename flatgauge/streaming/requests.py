@@ -10,12 +10,16 @@ from flatgauge.sources import schemas
 from flatgauge.sources.artifacts import load_model
 from flatgauge.sources.versions import appended_parts
 from flatgauge.streaming.runner import batch_name, read_parts, read_stream, start
+from flatgauge.streaming.upserts import UpsertTable
 
 ANSWER_SCHEMA = (
     "request_id long, received_at timestamp_ntz, accepted boolean, "
     "predicted_rent double, interval_low double, interval_high double"
 )
 
+# The day under which a request is remembered. One without a time gets a day of its own.
+REQUEST_DAY = "coalesce(to_date(received_at), DATE '1970-01-01')"
+
 
 def start_request_stream(
     spark: SparkSession, requests: str, model: str, output: str, interval: str | None = None
@@ -23,21 +27,18 @@ def start_request_stream(
     """Score arriving request files into the answers, the request log and the quarantine under `output`.
 
     A repeat may arrive weeks late, so no watermark could expire the ids that were seen. Instead of keeping them all in
-    stream state, a batch is checked against the stored answers. Repeats share their `received_at`, so only answers from
-    the batch's own span of time are read.
+    stream state, a batch is checked against a table of them. Repeats share their `received_at`, so the table is
+    partitioned by day, and a batch reads only its own days.
     """
     saved = load_model(spark, model)
+    seen = UpsertTable(f"{output}/seen_requests", "request_id long, day date", [REQUEST_ID], partition="day")
 
     def answer_new_requests(batch: DataFrame, batch_id: int) -> None:
-        session, part, checked = batch.sparkSession, batch_name(batch_id), check_requests(batch)
-        earlier = [folder for name, folder in appended_parts(session, f"{output}/{ANSWERS}").items() if name < part]
-        if earlier:
-            times = batch.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
-            in_span = F.col("received_at").between(*[F.lit(time).cast("timestamp_ntz") for time in times])
-            # Narrowing the answers to the batch's ids first spares them a shuffle whenever the batch is small.
-            repeats = read_parts(session, earlier, ANSWER_SCHEMA).filter(in_span).join(checked, REQUEST_ID, "left_semi")
-            checked = checked.join(repeats, REQUEST_ID, "left_anti")
-        answer(checked, saved, output, part)
+        days = [day for (day,) in batch.selectExpr(REQUEST_DAY).distinct().collect()] if batch_id else []
+        earlier = seen.keys_before(batch.sparkSession, batch_id, days)
+        fresh = check_requests(batch).join(earlier, REQUEST_ID, "left_anti")
+        answers = answer(fresh, saved, output, batch_name(batch_id))
+        seen.upsert(answers.select(REQUEST_ID, F.expr(REQUEST_DAY).alias("day")), batch_id)
 
     return start(read_stream(spark, requests, schemas.RENT_REQUESTS), answer_new_requests, output, interval)
 

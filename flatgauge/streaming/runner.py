@@ -1,18 +1,14 @@
-"""What the streams share: file sources, restartable queries, and a table that batches upsert into."""
+"""What the streams share: file sources and restartable queries."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from flatgauge.operators.duplicates import drop_duplicates
 from flatgauge.operators.lookup import local_frame
 from flatgauge.session import overriding
 from flatgauge.sources import files
-from flatgauge.sources.versions import append_once, appended_parts, published_versions
 
 # Input per batch, so that a backlog is worked off in steps of bounded size.
 BATCH_BYTES = 64 * 2**30
@@ -25,10 +21,6 @@ LOCAL_CHECKPOINTS = {
     )
 }
 
-# Every so many batches an upsert table is written in full, which bounds the changes that a reader has to merge.
-BATCHES_PER_SNAPSHOT = 32
-SNAPSHOT_SUFFIX = "-full"
-
 
 def read_stream(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
     """The files that arrive in a folder, or one file, as a stream. A file counts however old its timestamp is."""
@@ -68,40 +60,3 @@ def batch_name(batch_id: int) -> str:
 def read_parts(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
     """Parquet folders as one table, which is empty if there are none."""
     return spark.read.schema(schema).parquet(*folders) if folders else local_frame(spark, [], schema)
-
-
-@dataclass(frozen=True)
-class UpsertTable:
-    """A table with one current row per key. A batch writes only its changes, and readers take each key's latest row.
-
-    Rows are ordered by the `order` columns and then by their batch.
-    """
-
-    path: str
-    schema: str
-    keys: Sequence[str]
-    order: Sequence[str] = ()
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply a batch that has one row per key. Applying it again after a restart changes nothing."""
-        spark, is_snapshot = changes.sparkSession, batch_id % BATCHES_PER_SNAPSHOT == 0
-        part = batch_name(batch_id) + (SNAPSHOT_SUFFIX if is_snapshot else "")
-        if published_versions(spark, f"{self.path}/{part}"):
-            # An aggregating stream commits its state only when the batch is computed.
-            changes.write.format("noop").mode("append").save()
-            return
-        rows = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        append_once(self._latest(self._versions(spark).unionByName(rows)) if is_snapshot else rows, self.path, part)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        return self._latest(self._versions(spark)).drop("batch_id")
-
-    def _versions(self, spark: SparkSession) -> DataFrame:
-        parts = appended_parts(spark, self.path)
-        snapshot = max((name for name in parts if name.endswith(SNAPSHOT_SUFFIX)), default="")
-        needed = [folder for name, folder in parts.items() if name >= snapshot]
-        return read_parts(spark, needed, f"{self.schema}, batch_id long")
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return drop_duplicates(versions, self.keys, "last", [*self.order, "batch_id"])

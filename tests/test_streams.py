@@ -1,5 +1,6 @@
 """Streams give the result of one batch over everything, whatever the batching, arrival order and crashes."""
 
+import datetime
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flatgauge.jobs.score import score
 from flatgauge.operators.lookup import local_frame
 from flatgauge.plans import streams
 from flatgauge.plans.inputs import city_flats
@@ -16,7 +18,7 @@ from flatgauge.sources import files
 from flatgauge.sources.listing_feed import parse_feed
 from flatgauge.sources.request_log import read_log
 from flatgauge.sources.versions import read_appended
-from flatgauge.streaming import runner
+from flatgauge.streaming import upserts
 from flatgauge.streaming.drift import daily_drift_table, start_drift_stream
 from flatgauge.streaming.errors import daily_errors_table, start_error_stream
 from flatgauge.streaming.feed import estimates_table, start_feed_stream
@@ -26,17 +28,17 @@ from tests.records import csv_record, feed_rows
 
 
 @contextmanager
-def crash_at(output_name, after_marking=False):
+def crash_at(output_name, after_marking=False, error=StreamingQueryException):
     """Make a stream fail once it has written a part of that output, just before or after marking it as finished."""
-    write_text = files.write_text
+    rename = files.rename
 
-    def write_or_fail(spark, path, text):
+    def rename_or_fail(spark, path, new_path):
         if after_marking or f"/{output_name}/" not in path:
-            write_text(spark, path, text)
+            rename(spark, path, new_path)
         if f"/{output_name}/" in path:
             raise OSError("made-up outage")
 
-    with patch.object(files, "write_text", write_or_fail), pytest.raises(StreamingQueryException, match="outage"):
+    with patch.object(files, "rename", rename_or_fail), pytest.raises(error, match="outage"):
         yield
 
 
@@ -98,6 +100,30 @@ def test_a_watermark_closes_old_days_of_a_text_log(spark, tmp_path):
     assert counted == {1: 1, 8: 1, 9: 2}
 
 
+def test_the_drift_stream_does_not_see_a_log_part_whose_writer_crashed(spark, small_dir, tmp_path):
+    requests, service, output = (str(tmp_path / name) for name in ("requests", "service", "output"))
+    asked = spark.range(10).selectExpr("id AS request_id", "60d AS living_space", "1d + id % 3 AS rooms")
+    asked.write.parquet(requests)
+    with crash_at("request_log", error=OSError):
+        score(spark, requests, small_dir, service, "night")
+    score(spark, requests, small_dir, service, "night")
+    start_drift_stream(spark, f"{service}/request_log", asked, output).awaitTermination()
+    assert {row.n_live for row in daily_drift_table(output).read(spark).collect()} == {10}
+    assert read_log(spark, f"{service}/request_log").count() == 10
+
+
+def test_a_watermark_bounds_the_state_of_daily_errors(spark, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    schema = "model_name string, stage string, scored_at timestamp_ntz, actual_rent double, predicted_rent double"
+    for days in ([1, 9], [1, 9]):
+        rows = [("ridge", "live", datetime.datetime(2026, 7, day, 12), 900.0, 800.0) for day in days]
+        local_frame(spark, rows, schema).write.mode("append").parquet(inbox)
+        query = start_error_stream(spark, inbox, output, close_after="2 days", state_partitions=1)
+        query.awaitTermination()
+    assert {row.scored_on.day: row.n for row in daily_errors_table(output).read(spark).collect()} == {1: 1, 9: 2}
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_daily_errors_count_late_rows_once(spark, odd_dir, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
@@ -147,10 +173,17 @@ def test_feed_estimates_are_those_of_the_saved_forest(spark, medium_dir):
     assert_same_table(streams.stream_listing_feed(spark, medium_dir).toArrow(), duck.sql(sql).to_arrow_table())
 
 
-def test_an_upsert_table_keeps_old_rows_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "BATCHES_PER_SNAPSHOT", 2)
-    table = runner.UpsertTable(str(tmp_path), "key string, value int", ["key"])
+def test_an_upsert_table_keeps_old_rows_and_reads_no_more_files_as_it_ages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_PIECES", 3)
+    table = upserts.UpsertTable(str(tmp_path), "key int, value int", ["key"], partition="key div 100")
     assert table.read(spark).isEmpty()
-    for batch_id, keys in enumerate(["ab", "bc", "d", "c"]):
-        table.upsert(local_frame(spark, [(key, batch_id) for key in keys], table.schema), batch_id)
-    assert dict(table.read(spark).collect()) == {"a": 0, "b": 1, "c": 3, "d": 2}
+    expected, folders_read, read_parts = {}, [], upserts.read_parts
+    monkeypatch.setattr(upserts, "read_parts", lambda *call: folders_read.append(call[1]) or read_parts(*call))
+    for batch_id in range(14):
+        changes = dict.fromkeys([batch_id % 3, 10 + batch_id] if batch_id else [0, 500], batch_id)
+        table.upsert(local_frame(spark, changes.items(), table.schema), batch_id)
+        expected |= changes
+    assert len(folders_read) > 3 and max(map(len, folders_read)) <= 3
+    assert not any(folder.endswith("=5") for folders in folders_read for folder in folders)
+    assert dict(table.read(spark).collect()) == expected and len(table.read(spark).inputFiles()) <= 4
+    assert [row.key for row in table.keys_before(spark, 14, [5, 6]).collect()] == [500]
