@@ -1,14 +1,17 @@
 """Bring raw text into typed tables. Whatever cannot be read is quarantined with its text, never dropped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.domain import FLAT, LISTING_ID, POSTING_ORDER
 from flatgauge.jobs.workspace import log
 from flatgauge.operators.duplicates import drop_duplicates
-from flatgauge.operators.reshape import without_nan
+from flatgauge.operators.reshape import with_all_columns, without_nan
 from flatgauge.session import run_together
 from flatgauge.sources import schemas
+from flatgauge.sources.listing_export import DATE_FORMATS, ParsedExport
 from flatgauge.sources.listing_feed import VERSION_ORDER, faulty_records, good_records, parse_feed
 from flatgauge.sources.request_log import parse_log, read_log
 from flatgauge.sources.scratch import materialize
@@ -18,6 +21,24 @@ from flatgauge.sources.versions import publish
 REPORTED_COLUMNS = ("listed_on", "regio1", "geo_plz", "base_rent", "living_space", "flat_condition")
 
 
+def load_export(spark: SparkSession, export: str, output: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Write the good records of the portal's CSV export as typed listings and quarantine the others.
+
+    The preparation and training jobs read `<output>/listings`. Returns every record with its `fault`, and with its
+    `raw_record` if it has one.
+    """
+    parsed = ParsedExport.read(spark, export, date_formats)
+    faults, *_ = run_together(
+        spark,
+        parsed.count_faults,
+        lambda: publish(parsed.listings, f"{output}/listings"),
+        lambda: publish(parsed.faulty, f"{output}/quarantine"),
+    )
+    n_records, n_good = sum(faults.values()), faults.pop(None, 0)
+    log.info("Read %d records of %d columns: %d good, faults %s", n_records, len(parsed.header), n_good, faults)
+    return with_all_columns(parsed.records, schemas.LISTINGS).select("fault", "raw_record", *schemas.LISTINGS.names)
+
+
 def ingest_feed(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Write the feed's good records as typed listings and quarantine the others.
 
@@ -35,17 +56,18 @@ def ingest_feed(spark: SparkSession, feed: str, output: str) -> DataFrame:
 def upsert_feed(spark: SparkSession, listings: str, feed: str, output: str, quarantine: str) -> DataFrame:
     """Merge the feed's good records into the listings and replace the table at `output`, which may be `listings`.
 
-    Per listing the latest record wins. Any record beats the stored row, which has no time of change, so `feed` must
-    hold all records that may overtake each other. Returns a report on every listing: its `outcome` (`kept`, `updated`
-    or `inserted`), the winning `record_no` and its main columns.
+    Per listing the latest record wins. Its time and number are stored with it, so that an older record in a later feed
+    cannot replace it; a row that never came from a feed loses to any record. Returns a report on every listing: its
+    `outcome` (`kept`, `updated` or `inserted`), the winning `record_no` and its main columns.
     """
-    stored, parsed = read_table(spark, listings, schemas.LISTINGS, "listings"), _parsed_feed(spark, feed)
+    stored, parsed = read_table(spark, listings, schemas.MERGED_LISTINGS, "listings"), _parsed_feed(spark, feed)
     run_together(
         spark,
         lambda: publish(_merged(stored, good_records(parsed)).select(*stored.columns), output),
         lambda: publish(faulty_records(parsed), quarantine),
     )
-    return _merged(stored.select(LISTING_ID, *REPORTED_COLUMNS), good_records(parsed))
+    report = _merged(stored.select(LISTING_ID, *VERSION_ORDER, *REPORTED_COLUMNS), good_records(parsed))
+    return report.withColumn("record_no", F.when(F.col("outcome") != "kept", F.col("record_no"))).drop("changed_at")
 
 
 def remove_reposts(spark: SparkSession, listings: str, output: str, keep: str = "first") -> DataFrame:
@@ -79,10 +101,10 @@ def _parsed_feed(spark: SparkSession, feed: str) -> DataFrame:
 
 def _merged(stored: DataFrame, records: DataFrame) -> DataFrame:
     """One aggregation over both inputs needs no join, and shrinks a posting with many versions before the shuffle."""
-    changes = records.select(*VERSION_ORDER, *stored.columns)
-    versions = changes.unionByName(without_nan(stored), allowMissingColumns=True)
-    is_stored = F.col("record_no").isNull()
-    outcome = F.when(F.bool_and(is_stored), "kept").when(F.bool_or(is_stored), "updated").otherwise("inserted")
-    winner = F.max_by(F.struct("record_no", *stored.drop(LISTING_ID).columns), F.struct(*VERSION_ORDER))
+    changes = records.select(*stored.columns, F.lit(False).alias("is_stored"))
+    versions = changes.union(without_nan(stored).withColumn("is_stored", F.lit(True)))
+    rank = F.struct(*VERSION_ORDER, ~F.col("is_stored"))
+    outcome = F.when(F.max_by("is_stored", rank), "kept").when(F.bool_or("is_stored"), "updated").otherwise("inserted")
+    winner = F.max_by(F.struct(*stored.drop(LISTING_ID).columns), rank)
     merged = versions.groupBy(LISTING_ID).agg(outcome.alias("outcome"), winner.alias("winner"))
     return merged.select(LISTING_ID, "outcome", "winner.*")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flatgauge.domain import CALIBRATION_SEED, DISTRICT, LISTING_ID, POSTAL_CODE, SEED, TEST_SHARE
 from flatgauge.functions.numbers import as_fraction, holds
 from flatgauge.operators.quantiles import Quantile, summarize
-from flatgauge.operators.reshape import as_rows
+from flatgauge.operators.reshape import as_rows, text_columns
 from flatgauge.sources.scratch import materialize
 
 SIDE = "side"
@@ -132,20 +132,29 @@ class SpatialSplit(Split):
 
     def _check(self, frame: DataFrame, is_test: Column) -> None:
         if frame.filter(is_test).isEmpty():
-            available = frame.select(self.column).dropna().distinct().orderBy(self.column).take(PLACES_SHOWN)
-            raise ValueError(f"{self} leaves no test rows; available: {[place for (place,) in available]}")
+            available = frame.select(self.column).dropna().distinct().orderBy(self.column).take(PLACES_SHOWN + 1)
+            shown = [place for (place,) in available[:PLACES_SHOWN]]
+            rest = " and more" if len(available) > PLACES_SHOWN else ""
+            raise ValueError(f"{self} leaves no test rows; available: {shown}{rest}")
 
 
 @dataclass(frozen=True)
 class TemporalSplit(Split):
-    """Hold out the days from `test_start` (YYYY-MM-DD) on, or else the latest share of the rows. Undated rows train."""
+    """Hold out the days from `test_start` (YYYY-MM-DD) on, or else the latest share of the rows. Undated rows train.
+
+    Dates held as text are read in `date_format`, by default ISO. Text that is no such date is an error.
+    """
 
     test_start: str | None = None
     test_share: Fraction | float = TEST_SHARE
     column: str = "listed_on"
+    date_format: str | None = None
 
     def _condition(self, frame: DataFrame) -> Column:
-        day = F.col(self.column).try_cast("date")
+        day = F.try_to_date(self.column, self.date_format) if self.date_format else F.col(self.column).try_cast("date")
+        if self.column in text_columns(frame):
+            complaint = F.concat(F.lit(f"Unreadable date in {self.column}: "), self.column)
+            day = F.when(day.isNull() & F.col(self.column).isNotNull(), F.raise_error(complaint)).otherwise(day)
         if self.test_start is not None:
             return day >= datetime.date.fromisoformat(self.test_start)
         cut_off = summarize(frame, [], F.unix_date(day), {"day": Quantile(1 - as_fraction(self.test_share))}).first()

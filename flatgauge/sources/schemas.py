@@ -99,6 +99,7 @@ PAST_ESTIMATES = _schema(
 )
 
 LISTING_FEED = _schema(record_no=BIGINT, changed_at=TIME, csv_record=TEXT)
+MERGED_LISTINGS = StructType([*LISTINGS, *_schema(changed_at=TIME, record_no=BIGINT)])
 REQUEST_LOG = _schema(line_no=BIGINT, json_line=TEXT)
 
 SAVED_MODELS = _schema(model_name=TEXT, model_json=TEXT, conformal_q=DOUBLE)

@@ -1,5 +1,6 @@
 """Readers for Parquet tables and for the portal's raw export."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,33 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from flatgauge.domain import LISTING_ID
+from flatgauge.operators.reshape import without_nan
 from flatgauge.sources import files, schemas
+from flatgauge.sources.listing_export import ParsedExport
+from flatgauge.sources.listing_feed import VERSION_ORDER
 from flatgauge.sources.versions import current_version
 
+log = logging.getLogger(__name__)
+
 # File names under which a folder may hold the export, in order of preference.
 EXPORT_NAMES = ("listings.parquet", "listings.csv")
 
-# Headers of the portal's CSV export that differ from the stored column names.
-EXPORT_HEADERS = {
-    "scoutId": "listing_id",
-    "date": "listed_on",
-    "baseRent": "base_rent",
-    "serviceCharge": "service_charge",
-    "heatingCosts": "heating_costs",
-    "totalRent": "total_rent",
-    "livingSpace": "living_space",
-    "noRooms": "no_rooms",
-    "floor": "floor_no",
-    "yearConstructed": "year_constructed",
-    "hasKitchen": "has_kitchen",
-    "hasBalcony": "balcony",
-    "hasGarden": "garden",
-    "condition": "flat_condition",
-    "interiorQual": "interior_qual",
-    "heatingType": "heating_type",
-    "firingTypes": "firing_types",
-}
-
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None, what: str = "table") -> DataFrame:
     """A plain or published Parquet table. `what` names it in the error if it is absent."""
@@ -50,23 +35,27 @@ def read_export(spark: SparkSession, path: str, names: Sequence[str] = EXPORT_NA
     """Raw listings from Parquet or CSV, with the declared types and exactly the columns that are stored.
 
     Unlike `read_table` this does not pad absent columns with nulls, so that validation can notice them. `path` is the
-    export itself or a folder that holds it under one of `names`. A value that does not fit its type reads as null.
-    An export without ids gets a hash of each row as its id, so that only equal rows count as repeats.
+    export itself or a folder that holds it under one of `names`. Faulty CSV records are counted in a warning and left
+    out; the loading job also keeps them. A Parquet value that does not fit its type is an error. An export without ids
+    gets a hash of each row as its id, so that only equal rows count as repeats.
     """
     path = next((f"{path}/{name}" for name in names if files.exists(spark, f"{path}/{name}")), path)
     if path.endswith((".csv", ".csv.gz")):
-        files.require(spark, path, "listings")
-        stored = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="NA", enforceSchema=False)
-        stored = stored.withColumnsRenamed(EXPORT_HEADERS)
-    else:
-        stored = read_table(spark, path, what="listings")
+        export = ParsedExport.read(spark, path)
+        if faults := {fault: count for fault, count in export.count_faults().items() if fault}:
+            log.warning("Left out %d faulty records of %s: %s", sum(faults.values()), path, faults)
+        return export.listings
+    stored = read_table(spark, path, what="listings").drop(*VERSION_ORDER)
     declared = [field for field in schemas.LISTINGS if field.name in stored.columns]
     mistyped = [field for field in declared if field.dataType != stored.schema[field.name].dataType]
-    typed = stored.withColumns({field.name: _as_declared(field) for field in mistyped})
+    typed = (without_nan(stored) if mistyped else stored).withColumns({one.name: _as_declared(one) for one in mistyped})
     return typed if LISTING_ID in typed.columns else typed.withColumn(LISTING_ID, F.xxhash64(F.to_json(F.struct("*"))))
 
 
 def _as_declared(field: StructField) -> Column:
     """Tools that have no missing integers write floors and years as `2.0`, so those go through a double."""
     value = F.col(field.name)
-    return (value.try_cast("double") if field.dataType == schemas.INT else value).try_cast(field.dataType)
+    whole = F.when(value.try_cast("double") % 1 == 0, value.try_cast("double"))
+    typed = (whole if field.dataType == schemas.INT else value).try_cast(field.dataType)
+    complaint = F.concat(F.lit(f"{field.name} does not fit {field.dataType.simpleString()}: "), value.cast("string"))
+    return F.when(typed.isNull() & value.isNotNull(), F.raise_error(complaint)).otherwise(typed)

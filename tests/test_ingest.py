@@ -13,7 +13,7 @@ from flatgauge.plans import workflows
 from flatgauge.sources import schemas
 from flatgauge.sources.listing_feed import parse_feed
 from flatgauge.sources.request_log import FIELDS, parse_log
-from flatgauge.sources.tables import read_export, read_table
+from flatgauge.sources.tables import read_table
 from flatgauge.sources.versions import publish
 from tests.comparing import assert_same_rows
 from tests.records import csv_record, feed_rows
@@ -104,7 +104,13 @@ def test_an_upsert_takes_the_latest_version_and_can_be_repeated(spark, tmp_path)
     once = read_table(spark, table).collect()
     ingest.upsert_feed(spark, table, feed, table, quarantine)
     assert_same_rows(read_table(spark, table).collect(), once)
-    assert list(once[0].asDict()) == schemas.LISTINGS.names
+    assert list(once[0].asDict()) == [*schemas.LISTINGS.names, "changed_at", "record_no"]
+
+    late = [(8, csv_record(listing_id=2, base_rent=5)), (2, csv_record(listing_id=3, base_rent=6))]
+    feed_rows(spark, late, first_number=5).write.parquet(f"{feed}-later")
+    merged = ingest.upsert_feed(spark, table, f"{feed}-later", table, quarantine)
+    assert dict(merged.select("listing_id", "outcome").collect()) == {1: "kept", 2: "kept", 3: "updated"}
+    assert dict(read_table(spark, table).select("listing_id", "base_rent").collect()) == {1: None, 2: 2, 3: 6}
 
 
 def test_the_merged_table_has_every_listing_of_both_inputs(spark, odd_dir):
@@ -153,12 +159,3 @@ def test_torn_lines_of_a_text_log_are_quarantined(spark, tmp_path):
     ingest.ingest_log(spark, str(tmp_path / "log.jsonl"), str(tmp_path))
     assert [row.rooms for row in read_table(spark, f"{tmp_path}/entries").collect()] == [2]
     assert [row.json_line for row in read_table(spark, f"{tmp_path}/quarantine").collect()] == ['{"roo']
-
-
-def test_a_csv_export_is_read_with_declared_types(spark, tmp_path):
-    header = "geo_plz,scoutId,baseRent,hasKitchen,floor,description"
-    lines = [header, '01067,7,512.5,TRUE,NA,"a ""b"",\nc"', "x,8,dear,,2.0,"]
-    (tmp_path / "listings.csv").write_text("\n".join(lines))
-    export = read_export(spark, str(tmp_path))
-    assert export.columns == ["geo_plz", "listing_id", "base_rent", "has_kitchen", "floor_no", "description"]
-    assert_same_rows(export.collect(), [("01067", 7, 512.5, True, None, 'a "b",\nc'), ("x", 8, None, None, 2, None)])
