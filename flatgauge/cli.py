@@ -25,13 +25,15 @@ def follow_drift(
     output: str,
     interval: str | None = None,
     close_after: str | None = None,
+    state_partitions: int = drift.STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Follow the request log and keep a drift verdict per day and feature."""
     training = read_modelling_table(spark, table)
-    return drift.start_drift_stream(spark, request_log, training, output, interval, close_after)
+    return drift.start_drift_stream(spark, request_log, training, output, interval, close_after, state_partitions)
 
 
 COMMANDS: dict[str, Callable] = {
+    "load-export": ingest.load_export,
     "ingest-feed": ingest.ingest_feed,
     "upsert-feed": ingest.upsert_feed,
     "remove-reposts": ingest.remove_reposts,
@@ -44,10 +46,12 @@ COMMANDS: dict[str, Callable] = {
     "describe": review.describe_model,
     "analyze": review.analyze_errors,
     "explain": review.explain_model,
+    "explain-listings": review.explain_listings,
     "export": export.export_assets,
     "screen": score.screen_requests,
     "score": score.score,
     "drift": monitor.check_drift,
+    "replay": monitor.replay_log,
     "metrics": monitor.publish_metrics,
     "follow-requests": requests.start_request_stream,
     "follow-drift": follow_drift,
@@ -56,10 +60,12 @@ COMMANDS: dict[str, Callable] = {
 }
 
 # Commands whose result is a short report, which is printed.
-REPORTS = {"train-regions", "analyze", "explain", "drift", "metrics"}
+REPORTS = {"train-regions", "analyze", "explain", "drift", "replay", "metrics"}
 
 OPTIONS = {
     "listings": dict(help="raw listings"),
+    "export": dict(help="the portal's CSV export, with its header line"),
+    "date_formats": dict(nargs="+", help="how the export writes dates, such as dd.MM.yyyy"),
     "feed": dict(help="table of raw CSV records"),
     "requests": dict(help="table of requests"),
     "request_log": dict(help="JSON-lines log, or a .parquet table of its lines"),
@@ -80,7 +86,8 @@ OPTIONS = {
     "run_id": dict(help="name of the run; repeat it to resume the run"),
     "test_rows_only": dict(action="store_true", help="use only the postal codes that training held out"),
     "interval": dict(help='keep running and start a batch this often, such as "1 minute"'),
-    "close_after": dict(help='ignore lines that are this late, such as "2 days"'),
+    "close_after": dict(help='ignore rows that are this late, such as "2 days"'),
+    "state_partitions": dict(type=int, help="partitions of a new stream's state"),
 }
 
 

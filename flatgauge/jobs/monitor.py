@@ -1,18 +1,22 @@
-"""Watch a model in service: drift of its requests, and the accuracy of its past estimates."""
+"""Watch a model in service: drift of its requests, changes in its answers, and the accuracy of past estimates."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatgauge.domain import DRIFT_FEATURES
+from flatgauge.domain import DISTRICT, DRIFT_FEATURES, PREDICTION
+from flatgauge.functions.listing import category
+from flatgauge.functions.numbers import is_finite
 from flatgauge.jobs.workspace import log
 from flatgauge.operators.conformal import calibrate, interval_quality, with_intervals
 from flatgauge.operators.drift import DriftProfile, feature_values
 from flatgauge.operators.evaluation import measure_errors, usable
+from flatgauge.operators.requests import meets_all_rules
 from flatgauge.operators.splits import CALIBRATION, TEST
 from flatgauge.session import run_together
 from flatgauge.sources import schemas
+from flatgauge.sources.artifacts import load_model
 from flatgauge.sources.request_log import parse_log, read_log
 from flatgauge.sources.run_history import record_run
 from flatgauge.sources.scratch import materialize
@@ -39,6 +43,26 @@ def check_drift(
     return compared.select("feature", "n_reference", "n_live", "psi", "verdict")
 
 
+def replay_log(spark: SparkSession, request_log: str, model: str, output: str) -> DataFrame:
+    """Answer the logged requests again with the saved model, and report by district how the answers change.
+
+    Every readable line with a finite logged answer and valid fields is replayed, repeats included. These lines go to
+    the audit table at `output` with their `logged_rent`, their `replayed_rent` and the `change` between the two.
+    """
+    lines, saved = read_log(spark, request_log), load_model(spark, model)
+    asked = parse_log(lines).filter(is_finite("prediction") & meets_all_rules()).drop("json_line", "readable")
+    asked = asked.withColumnRenamed("prediction", "logged_rent")
+    replayed = saved.price(asked).select(*asked.columns, F.col(PREDICTION).alias("replayed_rent"))
+    audit = publish(replayed.withColumn("change", F.col("replayed_rent") - F.col("logged_rent")), output)
+    return audit.groupBy(category(DISTRICT).alias("district")).agg(
+        F.count("*").alias("n"),
+        F.avg("logged_rent").alias("mean_logged"),
+        F.avg("replayed_rent").alias("mean_replayed"),
+        F.avg(F.abs("change")).alias("mean_abs_change"),
+        F.max(F.abs("change")).alias("max_abs_change"),
+    )
+
+
 def publish_metrics(spark: SparkSession, estimates: str, output: str, run_id: str | None = None) -> DataFrame:
     """Replace the table of each run's test accuracy and interval quality, and append the figures to the run history."""
     rows = read_table(spark, estimates, schemas.PAST_ESTIMATES, "estimates")

@@ -21,6 +21,11 @@ def _rules() -> dict[str, Column]:
     return required | {name: F.col(name).isNull() | within(name, *bounds) for name, bounds in OPTIONAL_FIELDS.items()}
 
 
+def meets_all_rules() -> Column:
+    """True for a request that the service accepts."""
+    return reduce(and_, _rules().values())
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with the `bad_fields` that break a rule and whether it is `accepted`.
 
@@ -33,5 +38,4 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def accepted_requests(requests: DataFrame) -> DataFrame:
     """Each accepted request once. The rules reach the scan, so prefer this where rejections are of no interest."""
-    meets_all_rules = reduce(and_, _rules().values())
-    return with_all_columns(requests, RENT_REQUESTS).filter(meets_all_rules).dropDuplicates([REQUEST_ID])
+    return with_all_columns(requests, RENT_REQUESTS).filter(meets_all_rules()).dropDuplicates([REQUEST_ID])

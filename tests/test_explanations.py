@@ -1,19 +1,27 @@
 """Forest scoring and attributions against their definitions."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from flatgauge.domain import FEATURES
+from flatgauge.jobs import review
 from flatgauge.models import agnostic
 from flatgauge.models.forest import Decisions, Forest, InputLayout
+from flatgauge.models.registry import learner_named
 from flatgauge.models.shapley import attributions
 from flatgauge.operators.lookup import local_frame
 from flatgauge.plans import explanations, workflows
-from flatgauge.sources.artifacts import load_model
+from flatgauge.plans.inputs import store, stored_modelling_table
+from flatgauge.sources.artifacts import load_model, save_model
 from flatgauge.sources.schemas import MODELLING_TABLE
 from tests import brute_force
 
+EXPLAINERS = [agnostic.shapley_importance, agnostic.permutation_importance, agnostic.shapley_attributions]
+
 
 @pytest.fixture(scope="module")
 def flats(odd_dir):
@@ -97,22 +105,50 @@ def test_permutation_importance_is_near_its_expectation(spark, odd_dir, flats, i
         assert abs(row.mae_increase - expected) <= 0.02 * abs(expected) + 250 / len(flats) ** 0.5
 
 
-def test_sampled_shapley_importance_is_near_the_exact_one(spark, odd_dir, flats):
+def exact_game(odd_dir, flats, n_flats):
+    """Flats that differ in five features only, and these features' exact Shapley values under the served model."""
     players = ["living_space", "log_size", "building_age", "geo_bln", "size_bin"]
-    few = flats.tail(25).assign(**{name: flats[name].dropna().iloc[-1] for name in FEATURES if name not in players})
+    constants = {name: flats[name].dropna().iloc[-1] for name in FEATURES if name not in players}
+    few = flats.tail(n_flats).assign(**constants)
     inputs, document = brute_force.saved_inputs(odd_dir, few), brute_force.saved_document(odd_dir, "final_model")
 
     def worth(known):
         is_own = np.any([inputs_of(name, inputs.columns) for name in (None, *known)], axis=0)
-        mixed = np.where(is_own, inputs.to_numpy()[:, None], inputs.to_numpy()[None])
-        return brute_force.forest_predictions(document, mixed.reshape(25 * 25, -1)).reshape(25, 25).mean(axis=1)
+        mixed = np.where(is_own, inputs.to_numpy()[:, None], inputs.to_numpy()[None]).reshape(n_flats**2, -1)
+        return brute_force.forest_predictions(document, np.asfortranarray(mixed)).reshape(n_flats, -1).mean(axis=1)
+
+    return few.drop(columns="listed_on"), pd.DataFrame(brute_force.shapley_values(players, worth), few.listing_id)
 
-    expected = {name: abs(values).mean() for name, values in brute_force.shapley_values(players, worth).items()}
-    frame, model = spark.createDataFrame(few.drop(columns="listed_on")), load_model(spark, odd_dir)
-    found = agnostic.shapley_importance(model, frame).collect()
+
+def test_sampled_shapley_importance_is_near_the_exact_one(spark, odd_dir, flats):
+    few, exact = exact_game(odd_dir, flats, 25)
+    found = agnostic.shapley_importance(load_model(spark, odd_dir), spark.createDataFrame(few), draws=2000).collect()
     assert [row.place for row in sorted(found, key=lambda row: (-row.importance, row.feature))] == list(range(1, 14))
     importance = {row.feature: row.importance for row in found}
-    assert importance == pytest.approx(dict.fromkeys(FEATURES, 0) | expected, rel=0.03, abs=0.5)
+    assert importance == pytest.approx(dict.fromkeys(FEATURES, 0) | dict(abs(exact).mean()), rel=0.03, abs=0.5)
+
+
+def test_the_usual_numbers_of_draws_are_accurate_enough(spark, odd_dir, flats):
+    """Twenty copies of each flat leave the exact values as they are, and let a flat meet only some of the others."""
+    few, exact = exact_game(odd_dir, flats, 60)
+    many = pd.concat(few.assign(listing_id=np.arange(60) + 60 * copy) for copy in range(20))
+    frame, model = spark.createDataFrame(many), load_model(spark, odd_dir)
+    expected = pd.concat([exact] * 20, ignore_index=True).reindex(columns=sorted(FEATURES), fill_value=0)
+    for row in agnostic.shapley_importance(model, frame).collect():
+        assert abs(row.importance - abs(expected[row.feature]).mean()) <= 0.05 * abs(expected[row.feature]).mean() + 1.5
+
+    found = agnostic.shapley_attributions(model, frame).toPandas()
+    values = found.pivot(index="listing_id", columns="feature", values="attribution").to_numpy()
+    assert np.linalg.norm(values - expected) <= 0.12 * np.linalg.norm(expected)
+
+
+@pytest.mark.parametrize("explain", EXPLAINERS)
+def test_explanations_do_not_depend_on_the_cluster_or_the_row_order(spark, odd_dir, explain):
+    table, model, results = stored_modelling_table(spark, odd_dir), load_model(spark, odd_dir, "previous_model"), []
+    for slots in (1, 8):
+        with patch.object(SparkContext, "defaultParallelism", slots):
+            results.append(sorted(explain(model, table.repartition(slots)).collect()))
+    assert results[0] == results[1] and len(results[0]) >= 13
 
 
 def test_model_agnostic_importance_repeats_itself(spark, odd_dir):
@@ -120,6 +156,29 @@ def test_model_agnostic_importance_repeats_itself(spark, odd_dir):
     assert first == second and len(first) == 13
 
 
-@pytest.mark.parametrize("importance", [agnostic.shapley_importance, agnostic.permutation_importance])
+def test_every_saved_model_is_explained_in_euros(spark, odd_dir, flats, reports):
+    found = workflows.explain_any_saved_model(spark, odd_dir).toPandas()
+    assert len(found) == 3 * len(flats) * 13 and reports.text.count("Example listings of") == 3
+    ordered = found.assign(size=-abs(found.attribution)).sort_values(["model_name", "listing_id", "size", "feature"])
+    assert list(ordered.place) == list(range(1, 14)) * 3 * len(flats)
+    sums = found.groupby(["model_name", "listing_id"]).agg({"attribution": "sum", "predicted_rent": "first"})
+    mean_rents = sums.groupby("model_name").predicted_rent.transform("mean")
+    assert np.allclose(sums.attribution, sums.predicted_rent - mean_rents)
+
+    exact = explanations.explain_linear_model(spark, odd_dir).toPandas()
+    both = exact.merge(found[found.model_name == "linear_model"], on=["listing_id", "feature"])
+    assert np.linalg.norm(both.attribution_x - both.attribution_y) <= 0.12 * np.linalg.norm(both.attribution_x)
+
+
+@pytest.mark.parametrize("name, settings", [("mean", {}), ("random_forest", {"trees": 2, "max_depth": 4})])
+def test_models_other_than_boosted_trees_get_example_listings(spark, small_dir, tmp_path, reports, name, settings):
+    table = stored_modelling_table(spark, small_dir)
+    save_model(spark, learner_named(name, **settings).fit(table), f"{tmp_path}/model")
+    assert review.explain_model(spark, store(table), f"{tmp_path}/model", f"{tmp_path}/ranking").count() == 13
+    (examples,) = [message for message in reports.messages if message.startswith("Example listings")]
+    assert len(examples.splitlines()) == 2 + 3 * 5
+
+
+@pytest.mark.parametrize("importance", EXPLAINERS)
 def test_no_flats_give_no_importance(spark, small_dir, importance):
     assert importance(load_model(spark, small_dir, "linear_model"), local_frame(spark, [], MODELLING_TABLE)).isEmpty()

@@ -10,7 +10,7 @@ import pytest
 from flatgauge import cli
 from flatgauge.jobs import export, monitor, retrain, review, score
 from flatgauge.jobs.prepare import prepare
-from flatgauge.jobs.train import train
+from flatgauge.jobs.train import select_model, train
 from flatgauge.jobs.tune import tune
 from flatgauge.jobs.workspace import Workspace
 from flatgauge.models.boosting_tree import BoostingSettings
@@ -63,6 +63,13 @@ def test_training_saves_the_best_model_of_the_grouped_split(spark, medium_dir, t
     assert abs(scored.base_rent - scored.predicted_rent).mean() == pytest.approx(results.mae["grouped"].min())
 
 
+def test_a_random_split_never_selects_the_model(spark, tmp_path):
+    rows = spark.range(10).selectExpr("id AS listing_id", "'08150' AS geo_plz", "500d + id AS base_rent")
+    publish(rows, Workspace(str(tmp_path)).modelling_table)
+    with pytest.raises(ValueError, match="too few postal codes"):
+        select_model(spark, str(tmp_path), ["mean"])
+
+
 @pytest.fixture(scope="module")
 def resumed_run(spark, medium_dir, tmp_path_factory):
     """A retraining that failed at the end of tuning and was started again."""
@@ -131,6 +138,21 @@ def test_scoring_logs_what_the_drift_job_reads(spark, small_dir, tmp_path):
     assert (drift.feature, drift.n_reference, drift.n_live, drift.verdict) == ("living_space", 100, 4, "SHIFTED")
 
 
+def test_a_replay_compares_logged_answers_with_new_ones(spark, small_dir, tmp_path):
+    flat = local_frame(spark, [(60.0, 2.0)], "living_space double, rooms double")
+    rent, asked = load_model(spark, small_dir).price(flat).first().predicted_rent, {"livingSpace": 60, "rooms": 2}
+    entries = [asked | {"prediction": rent + 30}] * 2 + [asked | {"prediction": rent - 90, "geo_bln": "unknown"}]
+    entries += [asked | {"prediction": rent, "geo_bln": "Elsewhere"}, asked, asked | {"prediction": rent, "floor": 99}]
+    text = "\n".join([*map(json.dumps, entries), '{"rooms": 2, "livingSpace": 60, "prediction": 1'])
+    (tmp_path / "log").write_text(text)
+    found = monitor.replay_log(spark, str(tmp_path / "log"), small_dir, str(tmp_path / "audit"))
+    expected = [("unknown", 3, rent - 10, rent, 50.0, 90.0), ("Elsewhere", 1, rent, rent, 0.0, 0.0)]
+    assert_same_rows(found.collect(), expected)
+    changes = read_table(spark, str(tmp_path / "audit")).select("change").collect()
+    assert_same_rows(changes, [(-30.0,), (-30.0,), (0.0,), (90.0,)])
+    assert (tmp_path / "log").read_text() == text
+
+
 def test_exports_are_plain_json_and_replace_earlier_ones(spark, small_dir, tmp_path):
     table, output = str(tmp_path / "table"), str(tmp_path / "assets")
     for districts in (["Old"], ["Zwolk", "Grünvesk", None]):
@@ -138,7 +160,9 @@ def test_exports_are_plain_json_and_replace_earlier_ones(spark, small_dir, tmp_p
         export.export_assets(spark, table, small_dir, output)
 
     def text(folder, name):
-        return Path(current_version(spark, f"{output}/{folder}", folder).removeprefix("file:"), name).read_text("utf-8")
+        versioned = Path(current_version(spark, f"{output}/{folder}", folder).removeprefix("file:"), name)
+        assert versioned.read_bytes() == Path(output, folder, name).read_bytes()
+        return versioned.read_text("utf-8")
 
     assert '"geo_bln": ["Grünvesk", "Zwolk", "unknown"]' in text("options", export.OPTIONS_FILE)
     assert json.loads(text("forest", export.FOREST_FILE)) == brute_force.saved_document(small_dir, "final_model")
@@ -152,6 +176,10 @@ def test_absent_inputs_stop_a_job_with_a_clear_error(spark, small_dir, tmp_path)
         (lambda: review.describe_model(spark, small_dir, "next_model"), "saved model named next_model"),
         (lambda: score.score(spark, present, absent, absent), "saved model"),
         (lambda: export.export_assets(spark, present, absent, absent), "saved model"),
+        (lambda: review.explain_listings(spark, absent, small_dir, absent), "modelling table"),
+        (lambda: review.explain_listings(spark, present, absent, absent), "saved model"),
+        (lambda: monitor.replay_log(spark, absent, small_dir, absent), "request log"),
+        (lambda: monitor.replay_log(spark, present, absent, absent), "saved model"),
         (lambda: monitor.check_drift(spark, absent, present), "request log"),
     ]:
         with pytest.raises(FileNotFoundError, match=f"No {what} found"):
