@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flatgauge.domain import TARGET
 from flatgauge.functions.listing import category
 from flatgauge.operators.reshape import as_rows
+from flatgauge.sources.scratch import materialize
 
 INTERCEPT = "intercept"
 WEIGHT_COLUMNS = "feature string, category string, input_index long, weight double"
@@ -26,6 +27,9 @@ WEIGHT_COLUMNS = "feature string, category string, input_index long, weight doub
 TOLERANCE, L1_TOLERANCE = 1e-13, 1e-9
 MAX_STEPS = 100_000
 
+# Most sums of products that one task may receive; they take about two gigabytes there.
+MAX_GROUP_SUMS = 5_000_000
+
 
 def fit_weights(
     rows: DataFrame, keys: Sequence[str], numbers: Mapping[str, Column], texts: Sequence[str], l1: float, l2: float
@@ -49,7 +53,9 @@ def fit_weights(
             }
         )
 
-    products = _sums_of_products(rows, keys, [F.lit(1.0), *numbers.values()], texts)
+    products = materialize(_sums_of_products(rows, keys, [F.lit(1.0), *numbers.values()], texts))
+    if oversized := products.groupBy(*keys).count().filter(F.col("count") > MAX_GROUP_SUMS).first():
+        raise ValueError(f"A linear model may have {MAX_GROUP_SUMS:,} categories and pairs of them, not {oversized}")
     schema = ", ".join([*(" ".join(column) for column in rows.select(*keys).dtypes), WEIGHT_COLUMNS])
     return products.groupBy(*keys).applyInPandas(solve, schema)
 

@@ -8,6 +8,7 @@ none.
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from flatgauge.domain import NUMERIC_FEATURES, TEXT_FEATURES
 from flatgauge.functions.listing import category
 from flatgauge.functions.numbers import finite, number_of
-from flatgauge.operators.lookup import Lookup, collect_at_most, local_frame
+from flatgauge.operators.lookup import Lookup, collect_at_most
 from flatgauge.operators.quantiles import MEDIAN, summarize
 from flatgauge.operators.ranking import number_rows
 from flatgauge.operators.reshape import as_rows, melt, melt_numbers, names_where, numeric_columns, text_columns
@@ -31,7 +32,7 @@ NO_INPUT = -1
 # For a feature without training values: the infinite spread makes it 0 in every row.
 UNFITTED_SCALING = {"fill_value": 0.0, "center": 0.0, "spread": math.inf}
 
-# A fitted model holds its categories in memory. `fit_vocabulary` has no such limit.
+# One fitted model holds its categories in memory. `fit_vocabulary` and `with_hot_inputs` have no such limit.
 MAX_CATEGORIES = 2_000_000
 
 # Spark searches a map literal from its start, so longer vocabularies are joined instead.
@@ -83,6 +84,17 @@ def fit_vocabulary(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     return ranked.select("feature", "category", name.alias("input_name"), F.when(has_input, index).alias("input_index"))
 
 
+def with_hot_inputs(frame: DataFrame, vocabulary: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    """Add the names of the 0/1 inputs that each row sets, by joining a `fit_vocabulary` table of any size."""
+    inputs = vocabulary.dropna().select("feature", "category", "input_name").toDF("_feature", "_category", "_input")
+    lookup, named = Lookup.of(inputs, ["_category"]), frame
+    for feature in features:
+        own = replace(lookup, table=lookup.table.filter(F.col("_feature") == feature).drop("_feature"))
+        named = own.attach(named.withColumn("_category", category(feature)), "left")
+        named = named.withColumnRenamed("_input", f"_input_{feature}")
+    return named.select(*frame.columns, F.array_compact(F.array(*(f"_input_{each}" for each in features))).alias(name))
+
+
 def unseen_rates(training: DataFrame, requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, how many requests, and how many distinct values, carry a category that training never saw."""
     asked = melt(requests, features, read=category).groupBy("feature", F.col("value").alias("category")).count()
@@ -170,8 +182,8 @@ class Encoding(Model):
                 found[column] = number_of(category(feature), vocabulary)
             else:
                 if feature not in self._lookups:
-                    indexes = local_frame(frame.sparkSession, vocabulary.items(), f"_category string, {column} int")
-                    self._lookups[feature] = Lookup.of(indexes, ["_category"])
+                    spark, schema = frame.sparkSession, f"_category string, {column} int"
+                    self._lookups[feature] = Lookup.of_rows(spark, vocabulary.items(), schema, ["_category"])
                 texts = frame.drop(column).withColumn("_category", category(feature))
                 frame = self._lookups[feature].attach(texts, "left")
                 found[column] = F.col(column)
@@ -227,7 +239,8 @@ class FeatureEncoder(Estimator):
         rows = frame.select(F.explode(memberships).alias("training"), *self.numbers, *self.texts)
 
         def fetch_categories() -> list[Row]:
-            return collect_at_most(seen_categories(rows, self.texts, ["training"]), MAX_CATEGORIES, "categories")
+            seen = seen_categories(rows, self.texts, ["training"])
+            return collect_at_most(seen, MAX_CATEGORIES * len(trainings), f"categories for {len(trainings)} models")
 
         fetched = run_together(
             frame.sparkSession,

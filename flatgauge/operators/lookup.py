@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,8 +27,17 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Fitted values or report lines as a DataFrame. Going through Arrow starts no Python worker and no job."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def _arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """Eight bytes per value, and the length of every text, list and struct."""
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    return F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in varying))) + 8 * len(table.columns)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,11 +61,21 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute the table and measure it."""
-        head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-            return cls(table.sparkSession.createDataFrame(head, table.schema), list(keys), is_small=True)
-        return cls(materialize(table), list(keys), is_small=False)
+        """Compute the table once, measuring it on the way. It is fetched only if it turns out to be small."""
+        size = Observation()
+        measures = F.count("*").alias("n_rows"), F.sum(_row_bytes(table)).alias("n_bytes")
+        stored = materialize(table.observe(size, *measures))
+        if size.get["n_rows"] <= MAX_BROADCAST_ROWS and (size.get["n_bytes"] or 0) <= MAX_BROADCAST_BYTES:
+            return cls(table.sparkSession.createDataFrame(stored.toArrow(), table.schema), list(keys), is_small=True)
+        return cls(stored, list(keys), is_small=False)
+
+    @classmethod
+    def of_rows(cls, spark: SparkSession, rows: Iterable[Sequence], schema: str, keys: Sequence[str]) -> "Lookup":
+        """A lookup of fitted values that are at hand already, and so can be measured without a job."""
+        table = _arrow_table(rows, StructType.fromDDL(schema))
+        is_small = table.num_rows <= MAX_BROADCAST_ROWS and table.nbytes <= MAX_BROADCAST_BYTES
+        frame = spark.createDataFrame(table, schema)
+        return cls(frame if is_small else materialize(frame), list(keys), is_small)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's columns to `rows`, with an `inner` or a `left` join."""

@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatgauge.domain import FALLBACK_TARGET, FORM_FIELDS, LISTING_ID, NUMERIC_FEATURES, POSTAL_CODE, TARGET
+from flatgauge.domain import (
+    FALLBACK_TARGET,
+    FORM_FIELDS,
+    LISTING_ID,
+    NUMERIC_FEATURES,
+    POSTAL_CODE,
+    TARGET,
+    TEXT_FEATURES,
+)
 from flatgauge.operators.cleaning import plausible_listings
-from flatgauge.operators.encoding import FeatureEncoder, fit_scaling, fit_vocabulary, unseen_rates
+from flatgauge.operators.encoding import FeatureEncoder, fit_scaling, fit_vocabulary, unseen_rates, with_hot_inputs
 from flatgauge.operators.features import derive_features, select_features, with_model_names
 from flatgauge.operators.folds import deal_folds
 from flatgauge.operators.reshape import names_where, numeric_columns, only_finite
 from flatgauge.operators.splits import SIDE, TRAIN, with_side
 from flatgauge.plans.inputs import RECENT, city_flats, city_listings, listings, valid_requests
+from flatgauge.session import run_together
 from flatgauge.sources.scratch import materialize
 
 DERIVED_FEATURES = ("building_age", "age_bin", "size_bin", "log_size", "rooms_per_m2", "amenity_score")
@@ -48,9 +57,13 @@ def encode_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing of the modelling table as model inputs, by preprocessing fitted before the test period."""
     flats = city_flats(spark, data_dir)
     flats = materialize(with_side(flats, RECENT.is_test(flats)))
-    encoding = FeatureEncoder().fit(flats.filter(F.col(SIDE) == TRAIN))
-    hot_inputs = encoding.hot_input_names().alias("hot_inputs")
-    return encoding.transform(flats).select(LISTING_ID, SIDE, *map(encoding.columns.get, NUMERIC_FEATURES), hot_inputs)
+    training = flats.filter(F.col(SIDE) == TRAIN)
+    scaling, named = run_together(
+        spark,
+        lambda: FeatureEncoder(texts=[]).fit(training),
+        lambda: with_hot_inputs(flats, fit_vocabulary(training, TEXT_FEATURES), TEXT_FEATURES, "hot_inputs"),
+    )
+    return scaling.transform(named).select(LISTING_ID, SIDE, *scaling.columns.values(), "hot_inputs")
 
 
 def refit_scaling_per_fold(spark: SparkSession, data_dir: str) -> DataFrame:

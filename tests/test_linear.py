@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flatgauge.jobs.regions import train_per_region
 from flatgauge.jobs.retrain import replay_updates
-from flatgauge.models import linear
+from flatgauge.models import linear, normal_equations
 from flatgauge.models.linear import MeanBaseline, Ridge
 from flatgauge.models.registry import learner_named
 from flatgauge.operators.encoding import FeatureEncoder
@@ -154,3 +154,10 @@ def test_the_update_policy_keeps_every_version_and_needs_a_past(spark, tmp_path)
     assert [row[2:] for row in sorted(history.collect())] == [(1, 10, 10, False), (1, 80, 10, True), (2, 5, 5, False)]
     assert [load_model(spark, f"{tmp_path}/version-{number}").predictor.intercept for number in (1, 2)] == [100, 130]
     assert replay_updates(table, MeanBaseline(), datetime.date(2025, 1, 1), str(tmp_path)).isEmpty()
+
+
+def test_a_system_too_large_for_one_task_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(normal_equations, "MAX_GROUP_SUMS", 5)
+    rows = local_frame(spark, [(str(code), 500.0) for code in range(9)], "geo_plz string, base_rent double")
+    with pytest.raises(ValueError, match="categories and pairs"):
+        normal_equations.fit_weights(rows, [], {}, ["geo_plz"], 0.0, 1.0)

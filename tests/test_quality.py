@@ -103,7 +103,8 @@ def test_equal_values_are_no_outliers(spark, values):
     assert outliers.remove_outliers(frame, "x", outliers.fit_fences(frame, "x", method="zscore")).count() == len(values)
 
 
-def test_sketched_fences_keep_their_rank_error_and_count_exactly(spark, odd_dir):
+def test_sketched_fences_keep_their_rank_error_and_count_exactly(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("flatgauge.plans.cleaning.new_folder", lambda *_: str(tmp_path))
     listings = pd.read_parquet(f"{odd_dir}/listings.parquet")
     fences = cap_outliers_approx(spark, odd_dir).collect()
     assert len(fences) == 4
@@ -113,6 +114,8 @@ def test_sketched_fences_keep_their_rank_error_and_count_exactly(spark, odd_dir)
         assert fence.upper_bound == pytest.approx(4 * fence.q3 - 3 * fence.q1)
         counts = len(values), (values < fence.lower_bound).sum(), (values > fence.upper_bound).sum()
         assert (fence.n, fence.n_below, fence.n_above) == counts
+        capped = pd.read_parquet(tmp_path / "v00000001")[fence.column_name][np.isfinite(listings[fence.column_name])]
+        assert np.array_equal(capped, values.clip(fence.lower_bound, fence.upper_bound))
 
 
 def test_cleaning_nothing_still_gives_a_full_audit(spark):

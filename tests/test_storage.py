@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from flatgauge.operators import lookup
 from flatgauge.sources.run_history import read_history, record_run
 from flatgauge.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
 from flatgauge.sources.tables import read_table
@@ -29,6 +30,7 @@ def test_readers_see_only_the_newest_finished_version(spark, tmp_path):
     publish(spark.range(2), output)
     crash_while_writing(spark, output)
     assert read_table(spark, output).count() == 2 and first.count() == 1
+    assert spark.read.parquet(f"{output}/{Path(output, '_CURRENT').read_text()}").count() == 2
 
 
 def test_the_history_keeps_earlier_runs_and_records_a_run_once(spark, tmp_path):
@@ -37,6 +39,15 @@ def test_the_history_keeps_earlier_runs_and_records_a_run_once(spark, tmp_path):
     assert dict(read_history(spark, str(tmp_path)).groupBy("run_id").count().collect()) == {"monday": 1, "tuesday": 2}
 
 
+@pytest.mark.parametrize("max_bytes, is_small", [(20_000, True), (10_000, False)])
+def test_a_lookup_is_computed_once_and_measured_before_it_is_fetched(spark, monkeypatch, max_bytes, is_small):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_bytes)
+    n_computed = spark.sparkContext.accumulator(0)
+    keys = spark.range(100).mapInArrow(lambda batches: (n_computed.add(len(one)) or one for one in batches), "id long")
+    texts = lookup.Lookup.of(keys.selectExpr("id", "repeat('x', 100) AS text"), ["id"])
+    assert (texts.is_small, texts.attach(spark.range(50, 500)).count(), n_computed.value) == (is_small, 50, 100)
+
+
 def test_working_storage_lies_in_the_configured_folder(spark):
     assert Path(new_folder(spark, "test")).parent == Path(spark.conf.get(CHECKPOINT_SETTING))
 
