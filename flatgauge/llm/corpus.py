@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A table of this many narrow rows takes a few tens of megabytes as a broadcast hash table.
 MAX_BROADCAST_ROWS = 500_000
 
+# Spark holds several copies of each batch that it hands to Python, most of them outside its heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 class CorpusSize(NamedTuple):
     n_documents: int
@@ -20,7 +23,13 @@ def identified(documents: DataFrame) -> DataFrame:
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """`doc_id` and `text` of the rows that have an id, with null texts made empty."""
+    """`doc_id` and `text` of the rows that have an id, with null texts made empty.
+
+    Texts make wide rows, so this also bounds the session's Arrow batches in bytes, unless it has its own bound.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return identified(documents).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 

@@ -26,7 +26,7 @@ from flatgauge.llm.words import is_space
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SLICE_BYTES = 2**22
 # A worker remembers the ids of this many pieces of text. Those it meets first are mostly the frequent ones.
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 450_000
 # The tokenizer gets this much text per call, as strings of up to this many pieces.
 CALL_BYTES = 2**17
 JOINED_PIECES = 128
@@ -68,6 +68,7 @@ class SharedTokenizer:
             state["encoder"] = Encoder(state["definition"])
         for batch in text_slices(batches, SLICE_BYTES):
             ids, offsets = state["encoder"].encode(batch["text"])
+            pa.default_memory_pool().release_unused()
             yield batch["doc_id"], np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
