@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
@@ -27,6 +28,7 @@ from flatgauge.models.blocks import PackedSets, tree_seeds
 from flatgauge.models.boosting_scans import Order, ResidualTable
 from flatgauge.models.boosting_tree import BoostingSettings, Choice, Fit, GrowingTree
 from flatgauge.models.forest import Forest
+from flatgauge.session import run_together
 
 # Most trees of one fit that grow at the same time.
 OVERLAP = 12
@@ -34,6 +36,9 @@ OVERLAP = 12
 # Scans between two checkpoints of the residuals. In between, tasks replay the trees finished since the last one.
 SCANS_PER_CHECKPOINT = 16
 
+# So many fits are boosted in two halves, so that the executors scan for one while the other's trees are updated.
+MIN_FITS_FOR_TURNS = 32
+
 
 class Outcome(NamedTuple):
     """A fit's forest, if it was asked for, and its MAE in euros on the set's held-out rows, if any were packed."""
@@ -95,6 +100,14 @@ def boost(
 ) -> list[Outcome]:
     """Fit each pair of set number and settings."""
     fits = [Fit(set_no, packed.summaries[set_no], settings) for set_no, settings in wanted]
+    if len(fits) < MIN_FITS_FOR_TURNS:
+        return _boost_together(packed, fits, keep_forests)
+    halves = fits[: len(fits) // 2], fits[len(fits) // 2 :]
+    first, second = run_together(packed.spark, *(partial(_boost_together, packed, own, keep_forests) for own in halves))
+    return first + second
+
+
+def _boost_together(packed: PackedSets, fits: Sequence[Fit], keep_forests: bool) -> list[Outcome]:
     runs = {number: Progress(fit, keep_forests) for number, fit in enumerate(fits)}
     with ResidualTable(packed, fits) as rows:
         for scan_no in count(1):

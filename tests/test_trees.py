@@ -153,7 +153,8 @@ def test_a_forest_is_the_same_for_any_blocks_parts_and_company(packed, blocks, s
     monkeypatch.setattr(boosting_scans, "MAX_COLLECTED_COUNTERS", 0)
     alone = PackedSets(sets[1:], SAMPLED.min_leaf_rows, with_held_out=True)
     assert (alone.n_parts, packed.n_parts) == (2, 4) and alone.summaries[0].bins.count < packed.summaries[1].bins.count
-    assert boost(alone, [(0, SAMPLED)]) == outcomes[1:]
+    monkeypatch.setattr(boosting, "MIN_FITS_FOR_TURNS", 2)
+    assert boost(alone, [(0, SAMPLED), (0, replace(SMALL, rounds=1))])[0] == outcomes[1]
 
 
 def flats_of(spark, rows, columns):
