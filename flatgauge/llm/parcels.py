@@ -1,9 +1,11 @@
 """Shuffling tiny records in bulk.
 
 An operator that makes a record for every few bytes of text would spend its time and disk on the framing of Spark rows.
-So the records that a task has for one destination travel as one row, a compressed Arrow table. With very many
-destinations such a parcel would again hold a single record. Parcels are then addressed to ranges of destinations, and
-each further shuffle narrows the range, as the passes of a radix sort do.
+So the records that a task has for one destination travel as one row, a small Parquet table. Numbers are stored as
+differences, so a column that is constant or ascends costs next to nothing.
+
+With very many destinations such a parcel would again hold a single record. Parcels are then addressed to ranges of
+destinations, and each further shuffle narrows the range, as the passes of a radix sort do.
 """
 
 from __future__ import annotations
@@ -14,12 +16,14 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData
 
 from flatgauge.llm.arrays import run_starts
 
 PARCELS = "address long, lot long, parcel binary"
 FAN_OUT = 256
+PARQUET_OPTIONS = {"compression": "zstd", "use_dictionary": False, "write_statistics": False, "store_schema": False}
 
 
 def no_parcels() -> pa.Table:
@@ -29,18 +33,22 @@ def no_parcels() -> pa.Table:
 
 def unpack(parcels: pa.Table) -> pa.Table:
     """The records in one or more parcels."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    parts = [pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all() for parcel in parcels["parcel"]]
+    parts = [pq.ParquetFile(parcel.as_buffer()).read(use_threads=False) for parcel in parcels["parcel"]]
     return pa.concat_tables(parts).combine_chunks()
 
 
 def _pack(records: pa.Table) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
-        writer.write_table(records)
+    sink, encodings = pa.BufferOutputStream(), {field.name: _encoding(field.type) for field in records.schema}
+    pq.write_table(records, sink, column_encoding=encodings, **PARQUET_OPTIONS)
     return sink.getvalue().to_pybytes()
 
 
+def _encoding(kind: pa.DataType) -> str:
+    if pa.types.is_integer(kind):
+        return "DELTA_BINARY_PACKED"
+    return "DELTA_LENGTH_BYTE_ARRAY" if kind in (pa.binary(), pa.large_binary()) else "PLAIN"
+
+
 @dataclass(frozen=True)
 class Route:
     """The way between `n_targets` numbered groups: `hops` shuffles, in each of which a task fills `fan` parcels."""

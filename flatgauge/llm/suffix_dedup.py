@@ -37,7 +37,7 @@ from flatgauge.llm.arrays import (
 )
 from flatgauge.llm.parcels import FAN_OUT, PARCELS, Route, no_parcels, unpack
 from flatgauge.llm.suffix_sorting import WORD_BYTES, common_prefixes, sort_suffixes, word_offsets, word_view
-from flatgauge.llm.text_blocks import BLOCK_BYTES, Block, cut_spans, deal_blocks, merge_spans, read_block
+from flatgauge.llm.text_blocks import BLOCK_BYTES, Block, cut_spans, deal_blocks, merge_spans, read_block, send_spans
 
 HOT_DOCUMENTS = 20_000
 # Steps over every byte work on this many at a time, to stay in the processor's cache.
@@ -85,7 +85,7 @@ def remove_repeated_strings(
         lambda key, rows, parcels: _send_segments(read_block(key, rows), parcels, length, route), PARCELS
     )
     spans = route.deliver(segments).applyInArrow(
-        lambda key, parcels: route.send(_find_repeats(unpack(parcels), length), key[0].as_py()), PARCELS
+        lambda key, parcels: send_spans(_find_repeats(unpack(parcels), length), key[0].as_py(), route), PARCELS
     )
     return cut_spans(blocks, route.deliver(spans))
 
@@ -181,7 +181,7 @@ def _segment_records(block: Block, segments: Segments, length: int) -> pa.Table:
             "sender": np.full(len(sizes), block.number),
             "doc_id": segments.doc_ids,
             "start": segments.starts,
-            "size": sizes.astype(np.int32),
+            "size": sizes,
             "segment": distinct.take(pa.array(codes, mask=is_repeat)),
         }
     )
@@ -197,7 +197,7 @@ def _distinct_segments(strings: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array
 
 def _whole_spans(records: pa.Table) -> pa.Table:
     senders, starts, sizes = columns(records, "sender", "start", "size")
-    return pa.table({"target": senders, "start": starts, "end": starts + sizes})
+    return pa.table({"target": senders, "start": starts, "size": sizes})
 
 
 def _find_repeats(records: pa.Table, length: int) -> pa.Table:
@@ -227,5 +227,5 @@ def _repeats_by_suffix_array(records: pa.Table, length: int) -> list[pa.Table]:
     is_later = doc_ids > earliest[codes]
     n_spans = np.where(is_later, 0, np.diff(first_span)[codes])
     found, shifts = expand(first_span[codes], n_spans), np.repeat(origins - offsets[codes], n_spans)
-    partial = {"target": np.repeat(senders, n_spans), "start": starts[found] + shifts, "end": ends[found] + shifts}
+    partial = {"target": np.repeat(senders, n_spans), "start": starts[found] + shifts, "size": (ends - starts)[found]}
     return [pa.table(partial), _whole_spans(records.filter(is_later))]

@@ -1,7 +1,8 @@
 """Documents dealt into numbered blocks, and the cutting of byte spans out of them.
 
 An operator visits the blocks several times: to describe their content, and at last to cut it. All visits read the same
-shuffle, so the texts are moved once, and records need to name only a block and a position in it.
+shuffle, so the texts are moved once, and records need to name only a block and a position in it. Each text is
+compressed for that shuffle, since Spark's default codec takes little off prose.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from flatgauge.llm.arrays import byte_strings, byte_view, columns, list_array, offsets_of
+from flatgauge.llm.arrays import byte_strings, columns, list_array, offsets_of
 from flatgauge.llm.corpus import measure, texts_of
-from flatgauge.llm.parcels import unpack
+from flatgauge.llm.parcels import Route, unpack
 
 BLOCK_BYTES = 8 * 2**20
 # A small corpus is cut finer than `block_bytes` to use all cores, but not below this size.
 SMALLEST_BLOCK_BYTES = 2**18
+TEXT_CODEC = "zstd"
 
 CUT_TEXTS = "doc_id long, n_bytes long, removed_spans array<struct<start: long, end: long>>, kept binary"
 
@@ -41,13 +43,21 @@ def deal_blocks(documents: DataFrame, block_bytes: int) -> tuple[GroupedData, in
     for_all_cores = min(2 * documents.sparkSession.sparkContext.defaultParallelism, n_bytes // SMALLEST_BLOCK_BYTES)
     n_blocks = max(1, math.ceil(n_bytes / block_bytes), for_all_cores)
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")
-    return texts.select(block, "doc_id", F.col("text").cast("binary")).groupBy("block"), n_blocks
+    packed = F.arrow_udf(_compress, "binary")(F.col("text").cast("binary")).alias("packed")
+    return texts.select(block, "doc_id", F.octet_length("text").alias("n_bytes"), packed).groupBy("block"), n_blocks
+
+
+def _compress(texts: pa.Array) -> pa.Array:
+    codec = pa.Codec(TEXT_CODEC)
+    return pa.array((codec.compress(text.as_buffer(), asbytes=True) for text in texts), pa.binary())
 
 
 def read_block(key: tuple, rows: pa.Table) -> Block:
     """One group of `deal_blocks` as a task receives it."""
-    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return Block(key[0].as_py(), rows["doc_id"].to_numpy(), *byte_view(rows["text"]))
+    rows = rows.sort_by([("doc_id", "ascending"), ("packed", "ascending")])
+    doc_ids, sizes, packed = columns(rows, "doc_id", "n_bytes", "packed")
+    data = b"".join(map(pa.Codec(TEXT_CODEC).decompress, packed, sizes.tolist()))
+    return Block(key[0].as_py(), doc_ids, np.frombuffer(data, np.uint8), offsets_of(sizes))
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,15 +71,20 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tu
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def send_spans(spans: pa.Table, sender: int, route: Route) -> pa.Table:
+    """Parcels with spans of `size` bytes from `start` for the blocks `target`, in the order that packs best."""
+    return route.send(spans.sort_by([("target", "ascending"), ("start", "ascending")]), sender)
+
+
 def cut_spans(blocks: GroupedData, spans: GroupedData) -> DataFrame:
-    """Remove the spans from `start` to `end` that were delivered to each block. One row of `CUT_TEXTS` per text."""
+    """Remove the spans that were sent and delivered to each block. One row of `CUT_TEXTS` per text."""
     return blocks.cogroup(spans).applyInArrow(_cut_block, CUT_TEXTS)
 
 
 def _cut_block(key: tuple, rows: pa.Table, parcels: pa.Table) -> pa.Table:
     block = read_block(key, rows)
-    spans = columns(unpack(parcels), "start", "end") if len(parcels) else np.zeros((2, 0), np.int64)
-    starts, ends, first_span = merge_spans(*spans, block.offsets)
+    starts, sizes = columns(unpack(parcels), "start", "size") if len(parcels) else np.zeros((2, 0), np.int64)
+    starts, ends, first_span = merge_spans(starts, starts + sizes, block.offsets)
     stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(block.data))
     is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     kept = byte_strings(block.data[is_kept], block.offsets - offsets_of(ends - starts)[first_span])

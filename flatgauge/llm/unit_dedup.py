@@ -30,7 +30,7 @@ from flatgauge.llm.arrays import (
     spread_over_runs,
 )
 from flatgauge.llm.parcels import FAN_OUT, PARCELS, Route, unpack
-from flatgauge.llm.text_blocks import BLOCK_BYTES, Block, cut_spans, deal_blocks, read_block
+from flatgauge.llm.text_blocks import BLOCK_BYTES, Block, cut_spans, deal_blocks, read_block, send_spans
 from flatgauge.llm.words import Words, hash_grams, hash_words, split_words
 
 # How many line feeds between two words end a unit.
@@ -74,7 +74,7 @@ def remove_repeated_units(
     route = Route.between(n_blocks, fan_out)
     digests = blocks.applyInArrow(lambda key, rows: _send_digests(read_block(key, rows), units, route), PARCELS)
     spans = route.deliver(digests).applyInArrow(
-        lambda key, parcels: route.send(_repeated_spans(unpack(parcels)), key[0].as_py()), PARCELS
+        lambda key, parcels: send_spans(_repeated_spans(unpack(parcels)), key[0].as_py(), route), PARCELS
     )
     return cut_spans(blocks, route.deliver(spans)).withColumn("text", F.col("kept").cast("string")).drop("kept")
 
@@ -167,5 +167,4 @@ def _ranks_later(records: pa.Table) -> np.ndarray:
 
 def _repeated_spans(records: pa.Table) -> pa.Table:
     repeats = records.filter(_ranks_later(records) | records["is_repeat"].to_numpy())
-    senders, starts, sizes = columns(repeats, "sender", "start", "size")
-    return pa.table({"target": senders, "start": starts, "end": starts + sizes})
+    return pa.table({"target": repeats["sender"], "start": repeats["start"], "size": repeats["size"]})
