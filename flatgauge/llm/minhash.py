@@ -32,11 +32,14 @@ from flatgauge.llm.skew import join_spread, tiles, with_totals
 from flatgauge.llm.words import SLICE_BYTES, hash_grams, hash_words, split_words
 from flatgauge.sources.scratch import materialize
 
-# Both permutations act on this many positions, onto which shingles are hashed.
-UNIVERSE = 2**18
+# Both permutations act on this many positions, onto which shingles are hashed. Even a book fills so few of them that
+# unrelated texts do not meet in buckets by chance.
+UNIVERSE = 2**32
+# The two multipliers of the 32-bit finaliser of MurmurHash3.
+PERMUTATION_FACTORS = (np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35))
 TILE_ROWS = 512
 # Signatures are updated with this many shingles at a time, and bitmaps compared this many 64-bit words at a time.
-CHUNK_SHINGLES = 2048
+CHUNK_SHINGLES = 512
 CHUNK_WORDS = 2**19
 
 SIGNATURES = "doc_id long, n_shingles long, set_hash binary, buckets array<long>"
@@ -115,26 +118,32 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [np.concatenate([part[:1], part[1:][part[1:] != part[:-1]]]) for part in sets]
 
 
+def permute(positions: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """A pseudo-random permutation of the universe, shifted circularly. Every step of it can be undone."""
+    values = positions + shift
+    values *= PERMUTATION_FACTORS[0]
+    values ^= values >> 16
+    values *= PERMUTATION_FACTORS[1]
+    return values
+
+
 class CirculantMinHash:
     """All coordinates of a signature from two permutations.
 
     The first permutation scatters a set over the universe. Coordinate k is the least value that the second permutation,
-    shifted circularly by k places, takes on the scattered set. The values of one element under all shifts are
-    neighbours in memory, so an element costs one lookup and no hashing.
+    shifted circularly by k places, takes on the scattered set. Both are computed, so a task holds no table of them.
     """
 
     def __init__(self, n_coordinates: int, seed: int) -> None:
-        random = np.random.default_rng(seed)
-        self.scatter = random.permutation(UNIVERSE).astype(np.int32)
-        second = random.permutation(UNIVERSE).astype(np.int32)
-        self.shifted = sliding_window_view(np.resize(second, UNIVERSE + n_coordinates - 1), n_coordinates)
+        self.first, self.second = np.random.default_rng(seed).integers(UNIVERSE, size=2, dtype=np.uint32)
+        self.shifts = self.second + np.arange(n_coordinates, dtype=np.uint32)[:, None]
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The signature of one set of shingle hashes."""
-        places = self.scatter[shingles % UNIVERSE]
-        least = np.full(self.shifted.shape[1], UNIVERSE, np.int32)
-        for first in range(0, len(places), CHUNK_SHINGLES):
-            np.minimum(least, self.shifted[places[first : first + CHUNK_SHINGLES]].min(axis=0), out=least)
+        places = permute(shingles.astype(np.uint32), self.first)
+        least = np.full(len(self.shifts), UNIVERSE - 1, np.uint32)
+        for start in range(0, len(places), CHUNK_SHINGLES):
+            np.minimum(least, permute(places[start : start + CHUNK_SHINGLES], self.shifts).min(axis=1), out=least)
         return least
 
 

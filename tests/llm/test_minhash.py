@@ -15,13 +15,34 @@ from tests.llm.corpora import ODD_TEXTS, documents_of, edited, numbered, prose
 
 def test_coordinates_are_circular_shifts_of_one_permutation_and_estimate_the_similarity():
     hashing, shingles = CirculantMinHash(2000, seed=1), np.random.default_rng(0).integers(2**63, size=3000, dtype="u8")
-    second, places = hashing.shifted[:, 0], hashing.scatter[shingles % UNIVERSE]
-    assert len(set(second)) == len(set(hashing.scatter)) == UNIVERSE
-    assert list(hashing.signature(shingles)[:20]) == [np.roll(second, -shift)[places].min() for shift in range(20)]
+    places = minhash.permute(np.uint32(shingles % UNIVERSE), hashing.first).astype(np.int64)
+    shifted = [minhash.permute(np.uint32((places + shift) % UNIVERSE), hashing.second) for shift in range(2000)]
+    assert list(hashing.signature(shingles)) == [values.min() for values in shifted]
     agreement = np.mean(hashing.signature(shingles[:2400]) == hashing.signature(shingles[600:]))
     assert agreement == pytest.approx(0.6, abs=0.04)
 
 
+def test_the_permutation_can_be_undone_also_where_the_shift_wraps_around():
+    positions, shift = [0, UNIVERSE - 1, *random.Random(0).sample(range(UNIVERSE), 1000)], UNIVERSE - 5
+    first, second = (pow(int(factor), -1, UNIVERSE) for factor in minhash.PERMUTATION_FACTORS)
+    values = [value * second % UNIVERSE for value in minhash.permute(np.uint32(positions), np.uint32(shift)).tolist()]
+    assert [((value ^ value >> 16) * first - shift) % UNIVERSE for value in values] == positions
+
+
+def test_bands_agree_as_often_and_as_independently_as_the_miss_rate_assumes():
+    similarity, unions = Similarity(threshold=0.8), np.random.default_rng(3).integers(0, 2**63, (3000, 50), "u8")
+    hashing, chance = CirculantMinHash(similarity.n_bands * similarity.band_rows, seed=0), 0.8**similarity.band_rows
+    is_equal = np.array([hashing.signature(union[:45]) == hashing.signature(union[5:]) for union in unions])
+    n_shared = is_equal.reshape(len(unions), similarity.n_bands, -1).all(axis=2).sum(axis=1)
+    assert n_shared.min() > 0 and n_shared.mean() == pytest.approx(similarity.n_bands * chance, rel=0.02)
+    assert n_shared.var() == pytest.approx(similarity.n_bands * chance * (1 - chance), rel=0.1)
+
+
+def test_unrelated_books_agree_in_no_coordinate():
+    hashing, books = CirculantMinHash(175, seed=0), np.random.default_rng(4).integers(0, 2**63, (2, 300_000), "u8")
+    assert not (hashing.signature(books[0]) == hashing.signature(books[1])).any()
+
+
 def planted_rows():
     rng = random.Random(10)
     original, passage, long_text, chain = prose(rng, 100), prose(rng, 60), prose(rng, 20_000), [prose(rng, 90)]
