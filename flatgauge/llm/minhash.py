@@ -5,8 +5,8 @@ signatures share a bucket. No bucket is expanded into pairs:
 
 1. Each member is verified against the bucket's pivot, the member that shares most buckets with others. That joins a
    group of copies with about one comparison per copy, however large it is.
-2. Members that did not end up with the pivot are held against the whole bucket, tile by tile, by a small bitmap that
-   gives a lower bound on the difference of two sets. Only pairs that it cannot rule out are verified.
+2. Members that no chain of those links connects with the pivot are held against the whole bucket, tile by tile, by a
+   small bitmap that gives a lower bound on the difference of two sets. Only pairs that it cannot rule out are verified.
 
 So every pair in a bucket is connected already, proven dissimilar, or verified on its full sets.
 """
@@ -90,9 +90,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     candidates = texts.join(as_join_side(materialize(members.select("doc_id").distinct())), "doc_id", "left_semi")
     sets = materialize(candidates.distinct().mapInArrow(lambda batches: _describe_sets(batches, similarity), SETS))
 
-    to_pivots = _link_to_pivots(members, sets, similarity)
-    others = _verified(_remaining_candidates(members, to_pivots, sets, similarity), sets, similarity)
-    components = connected_components(to_pivots.select("doc_id", "other_id").union(others))
+    stars = connected_components(_link_to_pivots(members, sets, similarity)).toDF("doc_id", "star")
+    others = _verified(_remaining_candidates(members, stars, sets, similarity), sets, similarity)
+    components = connected_components(stars.union(others))
 
     # Components are attached to distinct sets first, so that the join with all documents is the salted one.
     per_set = _distinct_sets(signatures).select("set_hash", F.col("doc_id").alias("node"))
@@ -197,10 +197,10 @@ def _parity_bitmap(shingles: np.ndarray) -> bytes:
 
 
 def _link_to_pivots(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links from members to the pivots of their buckets, with the pivot's `reach`."""
+    """Verified links from members to the pivots of their buckets."""
     pivots = with_totals(members, ["bucket"], "doc_id", pivot=F.max(F.struct("reach", "doc_id")))
-    pairs = pivots.select("doc_id", F.col("pivot.doc_id").alias("other_id"), "pivot.reach")
-    return materialize(_verified(materialize(pairs.filter("doc_id != other_id").distinct()), sets, similarity))
+    pairs = pivots.select("doc_id", F.col("pivot.doc_id").alias("other_id"))
+    return _verified(materialize(pairs.filter("doc_id != other_id").distinct()), sets, similarity)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,12 +221,11 @@ def _similar(pairs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     return pairs.filter(similarity.allows(sizes - 2 * shared, sizes))
 
 
-def _remaining_candidates(members: DataFrame, links: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_candidates(members: DataFrame, stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs that share a bucket, are not known to be connected, and that their bitmaps do not rule out.
 
-    A member's star is the farthest-reaching pivot that it is linked with, or else itself. A bucket of two is settled.
+    A member's star is the smallest id that it reaches by links to pivots, or else itself. A bucket of two is settled.
     """
-    stars = links.groupBy("doc_id").agg(F.max(F.struct("reach", "other_id"))["other_id"].alias("star"))
     starred = members.filter("size > 2").join(stars, "doc_id", "left").withColumn("star", F.coalesce("star", "doc_id"))
     unsettled = with_totals(
         starred,
