@@ -6,12 +6,19 @@ tasks. No histogram outlives its scan.
 
 from __future__ import annotations
 
+import gc
+import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -25,6 +32,8 @@ from flatgauge.sources.scratch import materialize
 # If the tasks of a scan have no more counters than this, these are collected and searched, which saves a stage.
 # Otherwise they are shuffled by fit and searched on the executors. The choices are the same.
 MAX_COLLECTED_COUNTERS = 2_000_000
+# A task searches about this many counters. With fewer, starting it would take longer than its work.
+SEARCHED_COUNTERS = 2_000_000
 
 # A leaf that splits off a category also splits off the feature's other categories that gain this share as much. One
 # category per wave would make trees slow to grow, since location takes many such splits.
@@ -209,22 +218,14 @@ class ResidualTable:
     def answer(self, orders: Mapping[int, Order]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         """One scan: per fit, the choices and leaf counters that its order asks for."""
         questions = {number: order.question for number, order in orders.items()}
-        counted = self.table.mapInArrow(lambda batches: _count(batches, orders), COUNTERS)
-        if self.n_parts * sum(question.n_counters for question in questions.values()) <= MAX_COLLECTED_COUNTERS:
+        n_counters = self.n_parts * sum(question.n_counters for question in questions.values())
+        with _scanning(self.table, partial(_count, orders=orders)) as counted:
+            if n_counters > MAX_COLLECTED_COUNTERS:
+                return _search_on_executors(counted, questions, math.ceil(n_counters / SEARCHED_COUNTERS))
             parts = defaultdict(list)
             for part in records(counted.toArrow().to_batches()):
                 parts[part["fit_no"]].append(part)
-            return {number: question.answer(parts[number]) for number, question in questions.items()}
-
-        def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            choices, leaves = questions[key[0].as_py()].answer(records(batches))
-            yield pa.record_batch({"fit_no": [key[0]], "choices": [choices.tobytes()], "leaves": [leaves.tobytes()]})
-
-        answers = counted.groupBy("fit_no").applyInArrow(search, "fit_no long, choices binary, leaves binary")
-        return {
-            row["fit_no"]: (np.frombuffer(row["choices"], CHOICE_DTYPE), np.frombuffer(row["leaves"], complex))
-            for row in records(answers.toArrow().to_batches())
-        }
+        return {number: question.answer(parts[number]) for number, question in questions.items()}
 
     def store(self, orders: Mapping[int, Order]) -> None:
         """Subtract the trees of one order per fit from the stored residuals, and cut the lineage."""
@@ -252,6 +253,41 @@ class ResidualTable:
         return dict(errors.groupBy("fit_no").agg(F.try_divide(F.sum("steps") * ERROR_STEP, F.sum("n"))).collect())
 
 
+@contextmanager
+def _scanning(table: DataFrame, count: Callable[[Iterator], Iterator]) -> Iterator[DataFrame]:
+    """The counters of every task. A search makes thousands of short scans, so their fixed costs matter.
+
+    `count` holds at most a few dozen trees per fit, and reaches the tasks sooner in a broadcast than inside the plan.
+    """
+    shared = table.sparkSession.sparkContext.broadcast(cloudpickle.dumps(count))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects its garbage after every task. This keeps that from walking all imported modules each time.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        return pickle.loads(shared.value)(batches)
+
+    try:
+        yield table.mapInArrow(run, COUNTERS)
+    finally:
+        shared.destroy()
+
+
+def _search_on_executors(
+    counted: DataFrame, questions: Mapping[int, Question], n_tasks: int
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        choices, leaves = questions[key[0].as_py()].answer(records(batches))
+        yield pa.record_batch({"fit_no": [key[0]], "choices": [choices.tobytes()], "leaves": [leaves.tobytes()]})
+
+    by_fit = counted.repartition(min(n_tasks, len(questions)), "fit_no").groupBy("fit_no")
+    answers = by_fit.applyInArrow(search, "fit_no long, choices binary, leaves binary")
+    return {
+        row["fit_no"]: (np.frombuffer(row["choices"], CHOICE_DTYPE), np.frombuffer(row["leaves"], complex))
+        for row in records(answers.toArrow().to_batches())
+    }
+
+
 def _unpack(record: Mapping, orders: Mapping[int, Order]) -> tuple[Block, dict[int, np.ndarray]]:
     """A stored block, and its stored residuals for each of its fits that has an order."""
     fits = {number: orders[number].question.fit for number in record["fit_nos"] if number in orders}
