@@ -42,14 +42,16 @@ SLICE_BYTES = 2**20
 class Units:
     """What counts as a unit.
 
-    `kind` is `line` or `paragraph`. Those with fewer than `min_bytes`, counting one byte between words, repeat by
-    chance and are left alone. Of every `passage_stride` consecutive stretches of `passage_words` words at least one is
-    a unit. With the defaults, any passage of 35 words is found, and at most 15 words stay at either of its ends.
+    `kind` is `line` or `paragraph`. Each one that has a word is a unit, since much boilerplate is short. A caller can
+    spare those with fewer than `min_bytes`, counting one byte between words.
+
+    Of every `passage_stride` consecutive stretches of `passage_words` words at least one is a unit. With the defaults,
+    any passage of 35 words is found, and at most 15 words stay at either of its ends.
     `passage_words=None` hashes whole lines or paragraphs only.
     """
 
     kind: str = "line"
-    min_bytes: int = 50
+    min_bytes: int = 0
     passage_words: int | None = 20
     passage_stride: int = 16
 

@@ -29,7 +29,16 @@ def test_the_earliest_occurrence_of_a_normalised_line_stays(spark):
     first = (2, f"short\n{LINE}\nmiddle\n{LINE}")
     rows = [(7, f"short\n{shouted}\nend"), first, first, (9, LINE), (10, f"{LINE} too"), (None, LINE), (11, None)]
     kept = (2, f"short\n{LINE}\nmiddle\n")
-    assert remaining(spark, rows) == [kept, kept, (7, "short\n  end"), (9, ""), (10, f"{LINE} too"), (11, "")]
+    others = [(9, ""), (10, f"{LINE} too"), (11, "")]
+    assert remaining(spark, rows) == [kept, kept, (7, "end"), *others]
+    assert remaining(spark, rows, Units(min_bytes=50)) == [kept, kept, (7, "short\n  end"), *others]
+
+
+def test_repeated_lines_go_however_short_they_are(spark):
+    # This web page is made up for the test.
+    page = "Home\nAll rights reserved.\n語\nx"
+    rows = [(1, page), (2, page), (3, "HOME\nown words\n\nx\ny")]
+    assert remaining(spark, rows) == [(1, page), (2, ""), (3, "own words\n\ny")]
 
 
 def test_paragraphs_are_equal_however_their_lines_are_wrapped(spark):
@@ -48,13 +57,15 @@ def test_passages_inside_lines_are_found_and_other_text_is_left_alone(spark):
 
     found = remaining(spark, rows)
     assert found == remaining(spark, rows, block_bytes=20_000, fan_out=4)
-    assert [text for _, text in found[: len(clean)]] == [text or "" for text in clean]
+    # Among the odd texts, the line "ONE" repeats "one".
+    assert [text for _, text in found[: len(clean)]] == ["" if text in (None, "ONE") else text for text in clean]
     for (before, passage, after), (_, text) in zip(hosts, found[len(clean) :]):
         assert text.startswith(before) and text.endswith(after)
         assert len(text[len(before) : -len(after)].split()) <= min(30, len(passage.split()) - 20)
 
 
-def test_whole_lines_agree_with_a_dictionary_of_lines(spark):
+@pytest.mark.parametrize("min_bytes", [0, 50])
+def test_whole_lines_agree_with_a_dictionary_of_lines(spark, min_bytes):
     rng = random.Random(4)
     lines = [prose(rng, rng.randint(1, 15)) for _ in range(40)]
     rows = numbered(rng, ["\n".join(rng.choices(lines, k=rng.randint(1, 6))) for _ in range(80)])
@@ -62,11 +73,11 @@ def test_whole_lines_agree_with_a_dictionary_of_lines(spark):
     for doc_id, text in sorted(rows):
         kept = ""
         for line in re.findall(r"[^\n]+\n?", text):
-            if len(line.strip().encode()) < 50 or line.strip().casefold() not in seen:
+            if len(line.strip().encode()) < min_bytes or line.strip().casefold() not in seen:
                 kept += line
             seen.add(line.strip().casefold())
         expected.append((doc_id, kept))
-    assert remaining(spark, rows, Units(passage_words=None), block_bytes=4000) == expected
+    assert remaining(spark, rows, Units(min_bytes=min_bytes, passage_words=None), block_bytes=4000) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
