@@ -3,15 +3,18 @@
 A text is cut into units, each unit is normalised and digested, and equal digests are grouped over the whole corpus. The
 earliest occurrence stays and the others are cut out at their original offsets.
 
-A passage pasted into the middle of a line changes that line's digest and would go unseen. So stretches of words are
-units too. They are picked by their content alone (winnowing; Schleimer et al., 2003), so that every copy of a passage
-yields the same stretches wherever it starts.
+A passage pasted into the middle of a line changes that line's digest and would go unseen. So every stretch of words is
+a unit too. Shuffling a digest per word would cost several times the text, so the blocks first compare seeds: a stretch's
+seed is the least hash among its shorter runs of words (winnowing; Schleimer et al., 2003). Equal stretches have equal
+seeds, so digesting only those whose seed occurs in two documents loses no match.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,8 @@ from flatgauge.llm.words import Words, hash_grams, hash_words, split_words
 # How many line feeds between two words end a unit.
 LINE_FEEDS = {"line": 1, "paragraph": 2}
 SLICE_BYTES = 2**20
+# Stretches overlap, so together they hold each word many times. They are digested this many words at a time.
+DIGESTED_WORDS = 2**16
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,8 @@ class Units:
     `kind` is `line` or `paragraph`. Each one that has a word is a unit, since much boilerplate is short. A caller can
     spare those with fewer than `min_bytes`, counting one byte between words.
 
-    Of every `passage_stride` consecutive stretches of `passage_words` words at least one is a unit. With the defaults,
-    any passage of 35 words is found, and at most 15 words stay at either of its ends.
+    Every stretch of `passage_words` words is a unit, so a repeated passage of at least that length is cut to its exact
+    ends. Up to `passage_stride` consecutive stretches share a seed, which shapes the work and never the result.
     `passage_words=None` hashes whole lines or paragraphs only.
     """
 
@@ -60,6 +65,17 @@ class Units:
             raise ValueError(f"Unknown kind of unit {self.kind!r}; choose from {sorted(LINE_FEEDS)}")
 
 
+class Texts(NamedTuple):
+    """Consecutive texts that start at byte `origin` of their block, with their words and a hash of each word."""
+
+    origin: int
+    doc_ids: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+    words: Words
+    hashes: np.ndarray
+
+
 def remove_repeated_units(
     documents: DataFrame, units: Units = Units(), block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
@@ -74,7 +90,13 @@ def remove_repeated_units(
     """
     blocks, n_blocks = deal_blocks(documents, block_bytes)
     route = Route.between(n_blocks, fan_out)
-    digests = blocks.applyInArrow(lambda key, rows: _send_digests(read_block(key, rows), units, route), PARCELS)
+    seeds = blocks.applyInArrow(lambda key, rows: _report_seeds(read_block(key, rows), units, route), PARCELS)
+    shared = route.deliver(seeds).applyInArrow(
+        lambda key, parcels: route.send(_shared_seeds(unpack(parcels)), key[0].as_py()), PARCELS
+    )
+    digests = blocks.cogroup(route.deliver(shared)).applyInArrow(
+        lambda key, rows, parcels: _send_digests(read_block(key, rows), parcels, units, route), PARCELS
+    )
     spans = route.deliver(digests).applyInArrow(
         lambda key, parcels: send_spans(_repeated_spans(unpack(parcels)), key[0].as_py(), route), PARCELS
     )
@@ -88,10 +110,59 @@ def _normalise(word: bytes) -> bytes:
     return text.casefold().encode(errors="surrogateescape")
 
 
-def _send_digests(block: Block, units: Units, route: Route) -> pa.Table:
+def _read_texts(block: Block) -> Iterator[Texts]:
+    for rows in bounded_slices(np.diff(block.offsets), SLICE_BYTES):
+        bounds = block.offsets[rows.start : rows.stop + 1]
+        data, offsets = block.data[bounds[0] : bounds[-1]], bounds - bounds[0]
+        words = split_words(data, offsets)
+        yield Texts(bounds[0], block.doc_ids[rows], data, offsets, words, hash_words(words, _normalise))
+
+
+def _seed_runs(texts: Texts, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All stretches, in runs that share a seed: each run's seed, first word and number of stretches."""
+    if units.passage_words is None:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    offsets, stride = texts.words.offsets, min(units.passage_stride, units.passage_words)
+    grams, gram_offsets = hash_grams(texts.hashes, offsets, units.passage_words - stride + 1)
+    counts = np.maximum(0, np.diff(offsets) - units.passage_words + 1)
+    seeds, firsts = sliding_min(grams, stride)[expand(gram_offsets[:-1], counts)], expand(offsets[:-1], counts)
+    runs = run_starts(seeds, np.repeat(np.arange(len(counts)), counts))
+    return seeds[runs], firsts[runs], np.diff(runs, append=len(seeds))
+
+
+def _report_seeds(block: Block, units: Units, route: Route) -> pa.Table:
+    """Send each seed of a block once to its group, and say whether several of the block's documents have it."""
+    parts = []
+    for texts in _read_texts(block):
+        seeds, firsts, _ = _seed_runs(texts, units)
+        parts.append((seeds, texts.doc_ids[np.searchsorted(texts.words.offsets, firsts, "right") - 1]))
+    seeds, doc_ids = map(np.concatenate, zip(*parts))
+    order = np.argsort(seeds)
+    seeds, doc_ids = seeds[order], doc_ids[order]
+    runs = run_starts(seeds)
+    reports = {
+        "target": (seeds[runs] % np.uint64(route.n_targets)).astype(np.int64),
+        "seed": seeds[runs],
+        "sender": np.full(len(runs), block.number),
+        "is_shared": np.minimum.reduceat(doc_ids, runs) != np.maximum.reduceat(doc_ids, runs),
+    }
+    return route.send(pa.table(reports), block.number)
+
+
+def _shared_seeds(reports: pa.Table) -> pa.Table:
+    """The seeds that occur under two ids, for each block that has them. No id is in two blocks."""
+    reports = reports.sort_by("seed")
+    seeds, is_shared = columns(reports, "seed", "is_shared")
+    n_senders = np.diff(run_starts(seeds), append=len(seeds))
+    shared = reports.filter(is_shared | np.repeat(n_senders > 1, n_senders))
+    return pa.table({"target": shared["sender"], "seed": shared["seed"]})
+
+
+def _send_digests(block: Block, parcels: pa.Table, units: Units, route: Route) -> pa.Table:
     """Send each unit to the group of its digest. Those that the block itself shows to be repeats need not go there."""
-    parts = [_digest_texts(block, rows, units) for rows in bounded_slices(np.diff(block.offsets), SLICE_BYTES)]
-    records = pa.concat_tables(parts)
+    shared = np.sort(unpack(parcels)["seed"].to_numpy()) if len(parcels) else np.zeros(0, np.uint64)
+    records = pa.concat_tables(_digest_texts(texts, block.number, shared, units) for texts in _read_texts(block))
+    records = records.combine_chunks()
     is_repeat = _ranks_later(records)
     homes = (records["high"].to_numpy() % np.uint64(route.n_targets)).astype(np.int64)
     records = records.append_column("is_repeat", pa.array(is_repeat))
@@ -99,31 +170,25 @@ def _send_digests(block: Block, units: Units, route: Route) -> pa.Table:
     return route.send(records, block.number)
 
 
-def _digest_texts(block: Block, rows: slice, units: Units) -> pa.Table:
-    origin = block.offsets[rows.start]
-    data, offsets = block.data[origin : block.offsets[rows.stop]], block.offsets[rows.start : rows.stop + 1] - origin
-    words = split_words(data, offsets)
-    hashes = hash_words(words, _normalise)
-
+def _digest_texts(texts: Texts, sender: int, shared: np.ndarray, units: Units) -> pa.Table:
+    origin, doc_ids, data, offsets, words, hashes = texts
     line_firsts, line_counts = _lines(data, words, units)
-    passage_firsts = _passages(hashes, words.offsets, units)
+    passage_firsts = _passages(texts, shared, units)
     firsts = np.concatenate([line_firsts, passage_firsts])
     counts = np.concatenate([line_counts, np.full(len(passage_firsts), units.passage_words or 0)])
     is_line = np.arange(len(firsts)) < len(line_firsts)
 
-    texts = np.searchsorted(words.offsets, firsts, "right") - 1
+    rows = np.searchsorted(words.offsets, firsts, "right") - 1
     starts = words.starts[firsts]
-    next_starts = np.minimum(np.append(words.starts, len(data))[firsts + counts], offsets[texts + 1])
-    places = expand(np.zeros_like(firsts), counts)
-    members, places = hashes[np.repeat(firsts, counts) + places], places.astype(np.uint64) + 1
-    high, low = (np.add.reduceat(mix(members + places * factor), offsets_of(counts)[:-1]) for factor in MIX_FACTORS)
+    next_starts = np.minimum(np.append(words.starts, len(data))[firsts + counts], offsets[rows + 1])
+    high, low = _digests(hashes, firsts, counts)
     return pa.table(
         {
             "high": high,
             "low": low,
-            "doc_id": block.doc_ids[rows][texts],
-            "rank": np.where(is_line, starts - offsets[texts], 0),
-            "sender": np.full(len(firsts), block.number),
+            "doc_id": doc_ids[rows],
+            "rank": np.where(is_line, starts - offsets[rows], 0),
+            "sender": np.full(len(firsts), sender),
             "start": origin + starts,
             "size": np.where(is_line, next_starts, words.ends[firsts + counts - 1]) - starts,
             "is_line": is_line,
@@ -131,6 +196,17 @@ def _digest_texts(block: Block, rows: slice, units: Units) -> pa.Table:
     )
 
 
+def _digests(hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The two halves of a 128-bit digest of each unit of `counts` words from `firsts`."""
+    digests = np.empty((len(MIX_FACTORS), len(firsts)), np.uint64)
+    for some in bounded_slices(counts, DIGESTED_WORDS):
+        places = expand(np.zeros_like(firsts[some]), counts[some])
+        members, places = hashes[np.repeat(firsts[some], counts[some]) + places], places.astype(np.uint64) + 1
+        starts = offsets_of(counts[some])[:-1]
+        digests[:, some] = [np.add.reduceat(mix(members + places * factor), starts) for factor in MIX_FACTORS]
+    return digests
+
+
 def _lines(data: np.ndarray, words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the number of words of each line or paragraph that is long enough."""
     n_words = len(words.starts)
@@ -142,17 +218,11 @@ def _lines(data: np.ndarray, words: Words, units: Units) -> tuple[np.ndarray, np
     return bounds[:-1][is_long], np.diff(bounds)[is_long]
 
 
-def _passages(hashes: np.ndarray, offsets: np.ndarray, units: Units) -> np.ndarray:
-    """The first word of each stretch whose hash is the least among `passage_stride` consecutive ones of a text."""
-    if units.passage_words is None:
-        return np.zeros(0, np.int64)
-    grams, gram_offsets = hash_grams(hashes, offsets, units.passage_words)
-    # The lower half of a key holds its position, so that the minimum tells where it was found.
-    keys = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
-    windows = expand(gram_offsets[:-1], np.maximum(0, np.diff(gram_offsets) - units.passage_stride + 1))
-    picked = sliding_min(keys, units.passage_stride)[windows].astype(np.uint32).astype(np.int64)
-    picked = picked[run_starts(picked)]
-    return picked + (offsets - gram_offsets)[np.searchsorted(gram_offsets, picked, "right") - 1]
+def _passages(texts: Texts, shared: np.ndarray, units: Units) -> np.ndarray:
+    """The first word of each stretch whose seed is among the sorted `shared` ones."""
+    seeds, firsts, counts = _seed_runs(texts, units)
+    is_shared = np.searchsorted(shared, seeds, "right") > np.searchsorted(shared, seeds)
+    return expand(firsts[is_shared], counts[is_shared])
 
 
 def _ranks_later(records: pa.Table) -> np.ndarray:

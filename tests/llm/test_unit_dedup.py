@@ -59,9 +59,28 @@ def test_passages_inside_lines_are_found_and_other_text_is_left_alone(spark):
     assert found == remaining(spark, rows, block_bytes=20_000, fan_out=4)
     # Among the odd texts, the line "ONE" repeats "one".
     assert [text for _, text in found[: len(clean)]] == ["" if text in (None, "ONE") else text for text in clean]
-    for (before, passage, after), (_, text) in zip(hosts, found[len(clean) :]):
-        assert text.startswith(before) and text.endswith(after)
-        assert len(text[len(before) : -len(after)].split()) <= min(30, len(passage.split()) - 20)
+    earliest = {}
+    for (doc_id, text), (_, kept) in zip(rows, found):
+        words = brute_force.words_of(text)
+        is_kept = [True] * len(words)
+        for start in range(len(words) - 19):
+            if earliest.setdefault(tuple(words[start : start + 20]), doc_id) < doc_id:
+                is_kept[start : start + 20] = [False] * 20
+        if doc_id >= len(clean):
+            assert not all(is_kept)
+            first, last = is_kept.index(False), len(words) - is_kept[::-1].index(False)
+            assert kept == " ".join(text.split()[:first] + [""] + text.split()[last:])
+
+
+@pytest.mark.parametrize("options", [{}, {"block_bytes": 2000, "fan_out": 4}])
+def test_passages_are_cut_to_their_exact_ends(spark, options):
+    rng = random.Random(5)
+    passages = {n_words: prose(rng, n_words) for n_words in (*range(19, 36), 51, 200)}
+    rows, expected = list(passages.items()), list(passages.items())
+    for doc_id, (n_words, passage) in enumerate([*passages.items()] * 2, start=1000):
+        rows.append((doc_id, f"x{doc_id} {passage} y{doc_id}"))
+        expected.append((doc_id, f"x{doc_id} {passage if n_words < 20 else ''} y{doc_id}"))
+    assert remaining(spark, rows, **options) == expected
 
 
 @pytest.mark.parametrize("min_bytes", [0, 50])
