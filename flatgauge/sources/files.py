@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
+from collections.abc import Iterable
 from contextlib import closing
 from typing import Any
 
@@ -70,6 +71,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Create one file from the bytes of `parts`, streamed in that order; it is an error if the file exists."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as target:
+        for part in parts:
+            part_system, part_location = _locate(spark, part)
+            with closing(part_system.open(part_location)) as source:
+                source.transferTo(target)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a name that is not taken yet."""
     (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
