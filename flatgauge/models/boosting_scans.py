@@ -20,20 +20,19 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flatgauge.functions.numbers import constant
-from flatgauge.models.batches import records
+from flatgauge.models.batches import as_numpy, records
 from flatgauge.models.bins import best_splits
 from flatgauge.models.blocks import Block, PackedSets, lottery
 from flatgauge.models.boosting_tree import CHOICE_DTYPE, Fit, GrowingTree
 from flatgauge.sources.scratch import materialize
 
-# If the tasks of a scan have no more counters than this, these are collected and searched, which saves a stage.
-# Otherwise they are shuffled by fit and searched on the executors. The choices are the same.
-MAX_COLLECTED_COUNTERS = 2_000_000
-# A task searches about this many counters. With fewer, starting it would take longer than its work.
-SEARCHED_COUNTERS = 2_000_000
+# A task sums and searches about this many counters. With fewer, starting it would take longer than its work.
+SEARCHED_COUNTERS = 500_000
+# The leaves that a fit asks about are dealt in turn into at least this many lots, each searched on its own.
+MIN_LOTS = 2
 
 # A leaf that splits off a category also splits off the feature's other categories that gain this share as much. One
 # category per wave would make trees slow to grow, since location takes many such splits.
@@ -45,9 +44,8 @@ COUNT_BITS = 18
 # Held-out errors are added up as whole multiples of this many euros.
 ERROR_STEP = 2.0**-16
 
-COUNTERS = StructType(
-    [StructField("fit_no", LongType()), *(StructField(name, BinaryType()) for name in ("occupied", "sums", "counts"))]
-)
+# `leaf` numbers a question's histograms. One more `leaf` after them holds the leaf counters, one in each `bin`.
+COUNTERS = StructType([StructField(name, LongType()) for name in ("fit_no", "leaf", "bin", "total", "n")])
 
 
 class Question(NamedTuple):
@@ -61,21 +59,20 @@ class Question(NamedTuple):
     def n_counters(self) -> int:
         return len(self.seeds) * self.fit.summary.bins.count + self.n_leaves
 
-    def answer(self, parts: Iterable[Mapping]) -> tuple[np.ndarray, np.ndarray]:
-        """The choices and the leaf counters, from what each task has counted."""
+    def answer(self, cells: Iterable[pa.RecordBatch], lot: int = 0, n_lots: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The choices and the leaf counters of one lot, from its rows of `COUNTERS` summed over all tasks."""
         bins, settings = self.fit.summary.bins, self.fit.settings
-        sums, counts = np.zeros((2, self.n_counters), np.int64)
-        for part in parts:
-            cells = np.unpackbits(np.frombuffer(part["occupied"], np.uint8)).view(bool).nonzero()[0]
-            np.add.at(sums, cells, _widened(part["sums"], len(cells)))
-            np.add.at(counts, cells, _widened(part["counts"], len(cells)))
-        counters = np.empty(self.n_counters, complex)
-        counters.real, counters.imag = sums, counts
-        histograms, leaf_counters = np.split(counters, [len(self.seeds) * bins.count])
+        asked = np.arange(lot, len(self.seeds), n_lots)
+        histograms, leaf_counters = np.zeros((len(asked), bins.count), complex), np.zeros(self.n_leaves, complex)
+        for batch in cells:
+            leaf, bin_no, total, n = as_numpy(batch.select(["leaf", "bin", "total", "n"]).columns)
+            counters, is_asked = total + 1j * n, leaf < len(self.seeds)
+            histograms[leaf[is_asked] // n_lots, bin_no[is_asked]] = counters[is_asked]
+            leaf_counters[bin_no[~is_asked]] = counters[~is_asked]
 
         candidates = np.append(bins.candidates, 0)
-        draws = lottery(bins.tickets[candidates], self.seeds[:, None])
-        insides = bins.insides(histograms.reshape(-1, bins.count), bins.candidates)
+        draws = lottery(bins.tickets[candidates], self.seeds[asked, None])
+        insides = bins.insides(histograms, bins.candidates)
         is_usable = draws <= np.uint32(settings.input_share * (2**32 - 1))
         best = best_splits(insides, settings.min_leaf_rows, settings.l2_penalty, is_usable)
 
@@ -86,7 +83,7 @@ class Question(NamedTuple):
         is_chosen[leaves, best.position] = True
         slots, positions = np.divmod(np.flatnonzero(is_chosen), len(candidates))
         positions = positions[np.lexsort((-best.scores[slots, positions], slots))]
-        fields = slots, best.gain[slots], candidates[positions], insides[slots, positions], insides[slots, -1]
+        fields = asked[slots], best.gain[slots], candidates[positions], insides[slots, positions], insides[slots, -1]
         choices = np.empty(len(slots), CHOICE_DTYPE)
         for name, values in zip(CHOICE_DTYPE.names, fields):
             choices[name] = values
@@ -218,14 +215,8 @@ class ResidualTable:
     def answer(self, orders: Mapping[int, Order]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         """One scan: per fit, the choices and leaf counters that its order asks for."""
         questions = {number: order.question for number, order in orders.items()}
-        n_counters = self.n_parts * sum(question.n_counters for question in questions.values())
         with _scanning(self.table, partial(_count, orders=orders)) as counted:
-            if n_counters > MAX_COLLECTED_COUNTERS:
-                return _search_on_executors(counted, questions, math.ceil(n_counters / SEARCHED_COUNTERS))
-            parts = defaultdict(list)
-            for part in records(counted.toArrow().to_batches()):
-                parts[part["fit_no"]].append(part)
-        return {number: question.answer(parts[number]) for number, question in questions.items()}
+            return _search_on_executors(counted, questions, self.n_parts)
 
     def store(self, orders: Mapping[int, Order]) -> None:
         """Subtract the trees of one order per fit from the stored residuals, and cut the lineage."""
@@ -274,18 +265,36 @@ def _scanning(table: DataFrame, count: Callable[[Iterator], Iterator]) -> Iterat
 
 
 def _search_on_executors(
-    counted: DataFrame, questions: Mapping[int, Question], n_tasks: int
+    counted: DataFrame, questions: Mapping[int, Question], n_parts: int
 ) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Sum the counters of `n_parts` parts and search them lot by lot. Only choices and leaf counters come back."""
+    sizes = [n_parts * question.n_counters / SEARCHED_COUNTERS for question in questions.values()]
+    n_lots = max(MIN_LOTS, math.ceil(max(sizes)))
+
     def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        choices, leaves = questions[key[0].as_py()].answer(records(batches))
-        yield pa.record_batch({"fit_no": [key[0]], "choices": [choices.tobytes()], "leaves": [leaves.tobytes()]})
-
-    by_fit = counted.repartition(min(n_tasks, len(questions)), "fit_no").groupBy("fit_no")
-    answers = by_fit.applyInArrow(search, "fit_no long, choices binary, leaves binary")
-    return {
-        row["fit_no"]: (np.frombuffer(row["choices"], CHOICE_DTYPE), np.frombuffer(row["leaves"], complex))
-        for row in records(answers.toArrow().to_batches())
+        number, lot = divmod(key[0].as_py(), n_lots)
+        choices, leaves = questions[number].answer(batches, lot, n_lots)
+        yield pa.record_batch({"lot": [key[0]], "choices": [choices.tobytes()], "leaves": [leaves.tobytes()]})
+
+    searched = (
+        counted.withColumn("lot", F.expr(f"int(fit_no * {n_lots} + leaf % {n_lots})"))
+        .repartitionById(max(n_lots, math.ceil(sum(sizes))), "lot")
+        .groupBy("lot", "leaf", "bin")
+        .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+        .groupBy("lot")
+        .applyInArrow(search, "lot int, choices binary, leaves binary")
+    )
+    found = {
+        row["lot"]: (np.frombuffer(row["choices"], CHOICE_DTYPE), np.frombuffer(row["leaves"], complex))
+        for row in records(searched.toArrow().to_batches())
     }
+    answers = {}
+    for number, question in questions.items():
+        # A lot whose leaves have no rows sends no counters, but is still owed an answer.
+        lots = [found.get(number * n_lots + lot) or question.answer([], lot, n_lots) for lot in range(n_lots)]
+        choices = np.concatenate([own for own, _ in lots])
+        answers[number] = choices[np.argsort(choices["slot"], kind="stable")], sum(leaves for _, leaves in lots)
+    return answers
 
 
 def _unpack(record: Mapping, orders: Mapping[int, Order]) -> tuple[Block, dict[int, np.ndarray]]:
@@ -305,7 +314,7 @@ def _settled(record: Mapping, orders: Mapping[int, Order]) -> tuple[Block, dict[
 
 
 def _count(batches: Iterable[pa.RecordBatch], orders: Mapping[int, Order]) -> Iterator[pa.RecordBatch]:
-    """One row per fit with the sums over the task's blocks. Only counters that have rows are sent."""
+    """One row per counter with its sums over the task's blocks. Only counters that have rows are sent."""
     sums, counts = defaultdict(int), defaultdict(int)
     for record in records(batches):
         if not orders.keys().isdisjoint(record["fit_nos"]):
@@ -316,18 +325,9 @@ def _count(batches: Iterable[pa.RecordBatch], orders: Mapping[int, Order]) -> It
                 packed = orders[number].count(training, tests, own[block.is_train])
                 sums[number] += packed >> COUNT_BITS
                 counts[number] += packed & (2**COUNT_BITS - 1)
-    rows = []
     for number, n_rows in counts.items():
-        is_occupied = n_rows > 0
-        cells, occupied = is_occupied.nonzero()[0], np.packbits(is_occupied).tobytes()
-        rows.append((number, occupied, _narrowed(sums[number].take(cells)), _narrowed(n_rows.take(cells))))
-    if rows:
-        yield pa.record_batch(list(map(list, zip(*rows))), COUNTERS.names)
-
-
-def _narrowed(values: np.ndarray) -> bytes:
-    return values.astype(np.min_scalar_type(-np.abs(values).max(initial=0) - 1)).tobytes()
-
-
-def _widened(stored: pa.Buffer, n_values: int) -> np.ndarray:
-    return np.frombuffer(stored, f"i{len(stored) // n_values if n_values else 1}").astype(np.int64)
+        question, cells = orders[number].question, n_rows.nonzero()[0]
+        n_bins = question.fit.summary.bins.count
+        leaves = np.minimum(cells // n_bins, len(question.seeds))
+        fields = [np.full(len(cells), number), leaves, cells - leaves * n_bins, sums[number][cells], n_rows[cells]]
+        yield pa.record_batch(fields, COUNTERS.names)

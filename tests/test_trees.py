@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from flatgauge.models import boosting, boosting_scans, random_forest
 from flatgauge.models.base import RentModel, training_sets
-from flatgauge.models.batches import records
 from flatgauge.models.blocks import Block, PackedSets
 from flatgauge.models.boosting import OVERLAP, Progress, boost
 from flatgauge.models.boosting_tree import BoostingSettings, Fit
@@ -61,7 +60,7 @@ def boost_block(block, fit, overlap=OVERLAP):
     batch, run = pa.record_batch(record | dict(fit_nos=[[0]], residuals=[None])), Progress(fit, overlap=overlap)
     while not run.is_done:
         order = run.next_order()
-        run.receive(*order.question.answer(records(boosting_scans._count([batch], {0: order}))))
+        run.receive(*order.question.answer(boosting_scans._count([batch], {0: order})))
     return run.recent
 
 
@@ -150,13 +149,22 @@ def test_a_forest_is_the_same_for_any_blocks_parts_and_company(packed, blocks, s
         scored = RentModel(sets[number].encoding, outcome.forest).transform(sets[number].held_out)
         assert outcome.held_out_mae == pytest.approx(held_out_mae(scored.toPandas()))
 
-    monkeypatch.setattr(boosting_scans, "MAX_COLLECTED_COUNTERS", 0)
+    monkeypatch.setattr(boosting_scans, "SEARCHED_COUNTERS", 1000)
     alone = PackedSets(sets[1:], SAMPLED.min_leaf_rows, with_held_out=True)
     assert (alone.n_parts, packed.n_parts) == (2, 4) and alone.summaries[0].bins.count < packed.summaries[1].bins.count
     monkeypatch.setattr(boosting, "MIN_FITS_FOR_TURNS", 2)
     assert boost(alone, [(0, SAMPLED), (0, replace(SMALL, rounds=1))])[0] == outcomes[1]
 
 
+def test_the_histograms_of_a_single_fit_stay_on_the_executors(packed, blocks, monkeypatch):
+    collected, frame_type = [], type(packed.blocks)
+    to_arrow, fit = frame_type.toArrow, Fit(0, packed.summaries[0], replace(SMALL, rounds=2))
+    monkeypatch.setattr(frame_type, "toArrow", lambda frame: collected.append(to_arrow(frame)) or collected[-1])
+    assert boost(packed, [(0, fit.settings)])[0].forest == fit.forest(boost_block(blocks[0], fit))
+    assert {tuple(table.column_names) for table in collected} == {("lot", "choices", "leaves")}
+    assert max(map(len, collected)) > 1
+
+
 def flats_of(spark, rows, columns):
     return with_all_columns(local_frame(spark, rows, f"listing_id long, {columns}, base_rent double"), MODELLING_TABLE)
 
