@@ -55,3 +55,8 @@ def test_features_with_few_combinations_are_counted_together():
 def test_bundles_change_no_tree(n_blocks):
     batches = stored(random_block())
     assert boosted(boosting_scans._bundle(batches, [BINS], n_blocks)) == boosted(batches)
+
+
+def test_a_task_sends_one_row_per_histogram():
+    sent = boosting_scans._count(for_one_fit(stored(random_block())), {0: Progress(FIT).next_order()})
+    assert sum(map(len, sent)) == 1
