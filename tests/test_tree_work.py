@@ -60,3 +60,9 @@ def test_bundles_change_no_tree(n_blocks):
 def test_a_task_sends_one_row_per_histogram():
     sent = boosting_scans._count(for_one_fit(stored(random_block())), {0: Progress(FIT).next_order()})
     assert sum(map(len, sent)) == 1
+
+
+def test_a_bundled_block_of_held_out_rows_adds_nothing():
+    block = random_block()
+    block.is_train[: N_ROWS // 2] = False
+    assert boosted(boosting_scans._bundle(stored(block), [BINS], 20)) == boosted(stored(block)[20:])
