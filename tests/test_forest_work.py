@@ -26,3 +26,12 @@ def test_one_descent_passes_a_crown_and_all_its_subtrees():
     ends = crown.descend(BINS, sample.codes, 0)
     joined = crown.grafted({node: Levels.grown(BINS, sample.take(ends == node), 4, 4) for node in np.unique(ends)})
     assert np.array_equal(*(tree.values[tree.descend(BINS, sample.codes, 0)] for tree in (joined, whole)))
+
+
+def test_the_larger_child_of_a_large_node_is_not_counted(monkeypatch):
+    sample, counted, histograms = Sample.drawn(random_block(), SEED, SUMMARY.unit()), [], Bins.histograms
+    monkeypatch.setattr(Bins, "histograms", lambda *given: counted.append(len(given[1])) or histograms(*given))
+    tree = Levels.grown(BINS, sample, 7, 4)
+    assert sum(counted) <= (1 + 6 / 2) * len(sample.labels)
+    monkeypatch.setattr(deep_trees, "BINS_PER_ROW", 0)
+    assert tree.pack(0) == Levels.grown(BINS, sample, 7, 4).pack(0)
