@@ -34,6 +34,14 @@ def test_records_are_found_wherever_the_file_is_split(spark, tmp_path):
     assert sorted(map(tuple, found)) == [(number, record[:-2]) for number, record in enumerate(records)]
 
 
+@pytest.mark.parametrize("record", ["1234,one line", '12,"two\nlines"'])
+def test_a_longer_export_makes_more_tasks_and_not_larger_ones(spark, tmp_path, record):
+    (tmp_path / "export.csv").write_text(f"{record}\n" * 2000)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        sizes = read_records(spark, str(tmp_path)).selectExpr("spark_partition_id()").toPandas().value_counts()
+    assert sizes.sum() == 2000 and sizes.max() < 200
+
+
 def test_faulty_records_are_counted_and_kept_and_do_not_spoil_later_ones(spark, tmp_path, reports):
     good = ['01067,7,x,31.12.2025,NA,"a ""b"",\nc"', "1,8,,2024-02-29,2,", "2,16,,,,"]
     faulty = {
