@@ -5,6 +5,7 @@ import numpy as np
 from flatgauge.models import deep_trees, random_forest
 from flatgauge.models.bins import LEAF, Bins
 from flatgauge.models.deep_trees import Levels, Sample
+from flatgauge.models.forest import InputLayout
 from tests.test_tree_work import BINS, SUMMARY, random_block, stored
 
 SEED = 987654321
@@ -35,3 +36,9 @@ def test_the_larger_child_of_a_large_node_is_not_counted(monkeypatch):
     assert sum(counted) <= (1 + 6 / 2) * len(sample.labels)
     monkeypatch.setattr(deep_trees, "BINS_PER_ROW", 0)
     assert tree.pack(0) == Levels.grown(BINS, sample, 7, 4).pack(0)
+
+
+def test_a_category_finds_its_bin_without_a_search(monkeypatch):
+    bins = Bins([], InputLayout([0] * 9, 0, 1), [0, 2, 5])
+    monkeypatch.delattr(np, "isin")
+    assert bins.locate([np.arange(-1, 9)]).ravel().tolist() == [0, 1, 0, 2, 0, 0, 3, 0, 0, 0]
