@@ -28,7 +28,8 @@ def fold_sets(table):
 def test_an_encoding_is_the_same_alone_and_among_others(table):
     shared, alone = fold_sets(table)[1].encoding, ENCODER.fit(table.filter("fold != 1"))
     assert shared.categories == alone.categories
-    assert all(own == pytest.approx(tuple(other), rel=1e-12) for own, other in zip(shared.numbers, alone.numbers))
+    for own, other in zip(shared.numbers, alone.numbers, strict=True):
+        assert own[:4] == other[:4] and own[4:] == pytest.approx(other[4:], rel=1e-12)
 
 
 def test_the_bins_of_all_folds_take_one_scan_for_numbers_and_one_for_texts(spark, table):
